@@ -1,0 +1,98 @@
+"""The one step Spark has no built-in for: inflating a member of a zip file. Runs inside tasks."""
+
+import io
+import zipfile
+import zlib
+from collections.abc import Iterator
+from typing import BinaryIO, NamedTuple
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+
+BLOCK_BYTES = 1 << 20
+
+# What the zipfile module raises for truncated, corrupt, encrypted or unsupported content.
+_DAMAGE = (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError, RuntimeError, ValueError)
+
+_ARCHIVE_FIELDS = [("archive_id", pa.int64()), ("file_name", pa.string())]
+FINDINGS = pa.schema(
+    [*_ARCHIVE_FIELDS, ("status", pa.string()), ("member_bytes", pa.int64()), ("line_count", pa.int64())]
+)
+BLOCKS = pa.schema([*_ARCHIVE_FIELDS, ("rejection", pa.string()), ("first_line_no", pa.int64()), ("text", pa.string())])
+
+
+class Finding(NamedTuple):
+    """What reading an archive's dump to its end showed."""
+
+    status: str
+    member_bytes: int | None = None
+    line_count: int | None = None
+    problem: str | None = None
+
+
+def _open(archive: dict) -> BinaryIO:
+    if archive["zip_bytes"] is not None:
+        return io.BytesIO(archive["zip_bytes"])
+    file_system, path = FileSystem.from_uri(archive["path"])
+    return file_system.open_input_file(path)
+
+
+def _blocks(archive: dict) -> Iterator[bytes]:
+    """The archive's dump in pieces that end with a whole line."""
+    with _open(archive) as file, zipfile.ZipFile(file) as zipped, zipped.open(f"{archive['file_name']}.json") as dump:
+        while block := dump.read(BLOCK_BYTES):
+            yield block + dump.readline()
+
+
+def _examine(archive: dict) -> Finding:
+    size = lines = 0
+    try:
+        for block in _blocks(archive):
+            size += len(block)
+            lines += block.count(b"\n") + (not block.endswith(b"\n"))
+    except KeyError as error:
+        return Finding("no_member", problem=repr(error))
+    except _DAMAGE as error:
+        return Finding("unreadable", problem=repr(error))
+    return Finding("ok" if size else "empty", size, lines)
+
+
+def _archives(batch: pa.RecordBatch) -> Iterator[dict]:
+    for index in range(batch.num_rows):
+        yield batch.slice(index, 1).to_pylist()[0]
+
+
+def examine_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row of ``FINDINGS`` per archive."""
+    for batch in batches:
+        rows = [archive | _examine(archive)._asdict() for archive in _archives(batch)]
+        yield pa.RecordBatch.from_pylist(rows, FINDINGS)
+
+
+def _block_rows(archive: dict) -> Iterator[dict]:
+    # Damage may show only in the checksum at the very end, and a damaged archive must give no lines at all.
+    finding = _examine(archive)
+    if finding.problem:
+        yield archive | {"rejection": finding.status, "text": finding.problem}
+        return
+    line_no = 1
+    for block in _blocks(archive):
+        yield archive | {"first_line_no": line_no, "text": block.decode("utf-8", errors="replace")}
+        line_no += block.count(b"\n")
+
+
+def unpack_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of ``BLOCKS``: the text of each sound dump in numbered pieces, and one row for each rejected archive.
+
+    Memory use doesn't depend on the unpacked size.
+    """
+    for batch in batches:
+        rows, size = [], 0
+        for archive in _archives(batch):
+            for row in _block_rows(archive):
+                rows.append(row)
+                size += len(row["text"])
+                if size >= BLOCK_BYTES:
+                    yield pa.RecordBatch.from_pylist(rows, BLOCKS)
+                    rows, size = [], 0
+        yield pa.RecordBatch.from_pylist(rows, BLOCKS)
