@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from placesieve.country import INDIA, Country
-from placesieve.functions.dates import floor_divide, post_day
+from placesieve.functions.dates import epoch_micros, floor_divide, post_day
 from placesieve.functions.locations import is_country_code
 from placesieve.functions.text import terms
 from placesieve.operators.pairs import pairs_in_lists
@@ -61,7 +61,7 @@ def audience_overlap(posts: DataFrame) -> DataFrame:
 def fetch_delay(payloads: DataFrame, accuracy: int = 2000) -> DataFrame:
     """Per batch, quantiles of the seconds from a post's creation to its fetch, ranks within ``1 / accuracy``."""
     percents = (50, 90, 99)
-    delay = floor_divide(F.timestamp_diff("MICROSECOND", "created_at", "fetched_at"), 1_000_000)
+    delay = floor_divide(epoch_micros(F.col("fetched_at")) - epoch_micros(F.col("created_at")), 1_000_000)
     batches = (
         payloads.where(F.col("created_at").isNotNull())
         .groupBy("file_name")

@@ -1,6 +1,6 @@
 """Batch names, dates and times. No result depends on the session's time zone."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,8 +24,8 @@ def _epoch() -> Column:
 
 
 def epoch_micros(time: Column) -> Column:
-    """Microseconds from 1970 to a zone-less UTC time."""
-    return F.timestamp_diff("MICROSECOND", _epoch(), time)
+    """Microseconds from 1970 to a zone-less UTC time. ``timestamp_diff`` would go through the session's zone."""
+    return F.call_function("div", time - _epoch(), F.lit(timedelta(microseconds=1)))
 
 
 def floor_divide(value: Column, divisor: int) -> Column:
@@ -36,7 +36,7 @@ def floor_divide(value: Column, divisor: int) -> Column:
 def parse_feed_time(text: Column) -> Column:
     """A time as the feeds write it, as zone-less UTC; null if it is unreadable."""
     instant = F.try_to_timestamp(F.regexp_extract(text, _FEED_TIME, 1), F.lit(_FEED_TIME_FORMAT))
-    return F.timestamp_add("SECOND", F.unix_seconds(instant), _epoch())
+    return _epoch() + F.lit(timedelta(seconds=1)) * F.unix_seconds(instant)
 
 
 def batch_name(day: Column, date_format: str = DATE_FORMAT) -> Column:

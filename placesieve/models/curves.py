@@ -3,7 +3,7 @@
 from datetime import date
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from placesieve.functions.dates import floor_divide, post_day
@@ -13,6 +13,7 @@ from placesieve.workspace import materialize
 
 _SEEDING_SAMPLE = 5_000
 _SEEDING_TRIALS = 40
+_TOLERANCE = 1e-10
 
 
 def weekly_curves(posts: DataFrame, first_day: date, weeks: int, min_posts: int) -> DataFrame:
@@ -56,6 +57,23 @@ def _assign(curves: DataFrame, centres: np.ndarray) -> DataFrame:
     )
 
 
+def _next_centres(groups: list[Row], clusters: int) -> np.ndarray:
+    """The groups' means, with one change if the worst-fitting curve deserves a centre of its own.
+
+    It does when a centre is free, or when joining two groups to free one costs less than that curve does now.
+    """
+    means, sizes = np.array([group.mean for group in groups]), np.array([group.size for group in groups])
+    outlier = max(group.outlier for group in groups)
+    if len(means) < clusters:
+        return np.vstack([means, outlier.curve]) if outlier.distance > _TOLERANCE**2 else means
+    join_costs = _squared_distances(means, means) / np.add.outer(1 / sizes, 1 / sizes)
+    np.fill_diagonal(join_costs, np.inf)
+    if join_costs.min() < outlier.distance - _TOLERANCE:
+        pair = list(np.unravel_index(join_costs.argmin(), join_costs.shape))
+        means[pair] = np.average(means[pair], axis=0, weights=sizes[pair]), outlier.curve
+    return means
+
+
 def cluster_curves(curves: DataFrame, clusters: int = 4, sample_size: int = _SEEDING_SAMPLE) -> DataFrame:
     """Add each curve's ``cluster_id`` and its squared ``distance`` to the cluster's mean.
 
@@ -70,15 +88,14 @@ def cluster_curves(curves: DataFrame, clusters: int = 4, sample_size: int = _SEE
     random = np.random.default_rng(0)
     trials = (_seeding_trial(sample, clusters, random) for _ in range(_SEEDING_TRIALS))
     centres = min(trials, key=lambda trial: _squared_distances(sample, trial).min(axis=1).sum())
-    mean = F.array(*(F.avg(F.col("curve")[week]) for week in range(sample.shape[1])))
+    statistics = (
+        F.array(*(F.avg(F.col("curve")[week]) for week in range(sample.shape[1]))).alias("mean"),
+        F.count("*").alias("size"),
+        F.max(F.struct("distance", "curve")).alias("outlier"),
+    )
     while True:
         assigned = _assign(curves, centres)
-        outlier = F.max(F.struct("distance", "curve"))
-        groups = sorted(assigned.groupBy("cluster_id").agg(mean.alias("mean"), outlier.alias("outlier")).collect())
-        means = [group.mean for group in groups]
-        farthest = max(group.outlier for group in groups)
-        if len(means) < clusters and farthest.distance > 1e-24:
-            means.append(farthest.curve)
-        if len(means) == len(centres) and np.allclose(means, centres, rtol=0, atol=1e-12):
+        moved = _next_centres(sorted(assigned.groupBy("cluster_id").agg(*statistics).collect()), clusters)
+        if moved.shape == centres.shape and np.allclose(moved, centres, rtol=0, atol=_TOLERANCE):
             return assigned
-        centres = np.array(means)
+        centres = moved

@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from placesieve.functions.values import or_zero
 from placesieve.operators.joins import join_many_to_one
 from placesieve.workspace import cached, materialize, materialize_measured
 
@@ -95,48 +96,55 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return nodes.unionByName(stars).groupBy(F.col("high").alias("node")).agg(F.min("low").alias("component"))
 
 
+def _node_weights(edges: DataFrame, links_per_part: int) -> DataFrame:
+    leaving = edges.select(F.col("source").alias("node"), F.col("weight").alias("leaving"))
+    arriving = edges.select(F.col("target").alias("node"), F.col("weight").alias("arriving"))
+    ends = leaving.unionByName(arriving, allowMissingColumns=True)
+    return ends.groupBy("node").agg(
+        F.sum("leaving").alias("weight_out"),
+        or_zero(F.sum("arriving")).alias("weight_in"),
+        F.greatest(F.ceil(F.count("leaving") / links_per_part), F.lit(1)).alias("parts"),
+    )
+
+
+def _pass_on(flow: DataFrame, links: DataFrame) -> DataFrame:
+    senders = flow.select("node", "amount", F.explode(F.sequence(F.lit(1), "parts")).alias("part"))
+    receivers = links.join(senders, ["node", "part"]).groupBy(F.col("target").alias("node"), "parts")
+    return receivers.agg(F.sum(F.col("amount") * F.col("share")).alias("amount"))
+
+
 def pagerank(edges: DataFrame, iterations: int, damping: float = 0.85, links_per_part: int = 1_000_000) -> DataFrame:
-    """``node``, ``score`` and ``weight_in`` from distinct weighted edges. Scores sum to 1.
+    """``node``, ``score`` and ``weight_in`` from distinct weighted edges, after exactly ``iterations`` steps.
+
+    In each step, all score that isn't passed on over an edge is shared evenly, so scores always sum to 1. The
+    final score is therefore a weighted sum of flows: what is left of an even share after 0, 1, 2, ... hops. The
+    loop computes just these flows, which involve ever fewer nodes and need no global total between steps.
 
-    The score of nodes without outgoing edges is shared evenly. Edges are partitioned once and stay in place;
-    only scores travel. A node with more than ``links_per_part`` outgoing edges has them split into parts, each
-    of which is sent the node's score.
+    Edges are partitioned once and stay in place. A node with more than ``links_per_part`` outgoing edges has them
+    split into parts, each of which is sent the node's amount.
     """
     edges = materialize(edges)
-    leaving = edges.select(F.col("source").alias("node"), F.col("weight").alias("leaving"))
-    arriving = edges.select(F.col("target").alias("node"), F.col("weight").alias("arriving"))
-    nodes, graph = materialize_measured(
-        leaving.unionByName(arriving, allowMissingColumns=True)
-        .groupBy("node")
-        .agg(
-            F.sum("leaving").alias("weight_out"),
-            F.coalesce(F.sum("arriving"), F.lit(0)).alias("weight_in"),
-            F.greatest(F.ceil(F.count("leaving") / links_per_part), F.lit(1)).alias("parts"),
-        ),
-        size=F.count("*"),
-    )
+    nodes = materialize(_node_weights(edges, links_per_part))
     shares = join_many_to_one(edges.withColumnRenamed("source", "node"), nodes, ["node"]).select(
         "node",
         (F.pmod(F.xxhash64("target"), F.col("parts")) + 1).alias("part"),
         "target",
         (damping * F.col("weight") / F.col("weight_out")).alias("share"),
     )
-    # A score is what the node received over edges plus an even part of all that wasn't passed on.
-    size = max(graph["size"], 1)
-    nothing_received = nodes.select("node", "parts", F.lit(0.0).alias("received"))
-    state, even_part = nothing_received, 1 / size
-    with cached(shares.repartition("node", "part").sortWithinPartitions("node", "part")) as links:
+    shares = join_many_to_one(shares, nodes.select(F.col("node").alias("target"), "parts"), ["target"])
+    flows = [nodes.select("node", "parts", F.lit(1.0).alias("amount"))]
+    with cached(materialize(shares).repartition("node", "part").sortWithinPartitions("node", "part")) as links:
         for _ in range(iterations):
-            senders = state.select("node", "received", F.explode(F.sequence(F.lit(1), "parts")).alias("part"))
-            sent = links.join(senders, ["node", "part"]).select(
-                F.col("target").alias("node"), ((F.col("received") + even_part) * F.col("share")).alias("received")
-            )
-            totals = nothing_received.unionByName(sent, allowMissingColumns=True).groupBy("node")
-            state, passed_on = materialize_measured(
-                totals.agg(F.max("parts").alias("parts"), F.sum("received").alias("received")), total=F.sum("received")
-            )
-            even_part = (1 - (passed_on["total"] or 0.0)) / size
-    scores = state.select("node", (F.col("received") + even_part).alias("score"))
+            flows.append(materialize(_pass_on(flows[-1], links)))
+    stacked = _stack([flow.withColumn("hops", F.lit(hops)) for hops, flow in enumerate(flows)])
+    remaining = dict(stacked.groupBy("hops").sum("amount").collect())
+
+    # The even shares of all steps, newest first. Each is what the earlier ones have lost, divided by the nodes.
+    even_shares: list[float] = []
+    for _ in flows:
+        kept = sum(share * remaining.get(hops, 0.0) for hops, share in enumerate(even_shares, start=1))
+        even_shares.insert(0, (1 - kept) / remaining.get(0, 1.0))
+    scores = stacked.groupBy("node").agg(F.sum(F.col("amount") * F.lit(even_shares)[F.col("hops")]).alias("score"))
     return scores.join(nodes.select("node", "weight_in"), "node")
 
 

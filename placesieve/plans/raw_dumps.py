@@ -6,15 +6,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placesieve.operators.batches import DateRange, batch_names, in_batches
+from placesieve.operators.refine import matching_posts
 from placesieve.plans.curation import RunReport, finish_run, sort_batches
 from placesieve.sinks.outputs import Outputs
 from placesieve.sources.archives import in_arrival_order, parse_archives
 from placesieve.sources.files import RawFolder
 from placesieve.sources.json_lines import parse_payload_lines, parse_post_lines
-from placesieve.sources.rejects import ARCHIVE_REASONS, bad_rows, stop_at_bad_lines, valid_rows
+from placesieve.sources.rejects import bad_rows, rejects_archive, stop_at_bad_lines, valid_rows
 from placesieve.workspace import cached
 
 
+def _parse_dumps(dumps: DataFrame) -> DataFrame:
+    return in_arrival_order(parse_archives(dumps)) if "zip_bytes" in dumps.columns else parse_post_lines(dumps)
+
+
+def _damaged_batches(parsed_dumps: DataFrame) -> dict[str, str]:
+    return dict(parsed_dumps.where(rejects_archive()).groupBy("file_name").agg(F.max("reason")).collect())
+
+
+def _wanted_batches(dumps: RawFolder, period: DateRange | None) -> set[str]:
+    return set(dumps.batch_paths() if period is None else period.batches(dumps.spark))
+
+
+def _read_dumps(dumps: RawFolder, batches: Iterable[str]) -> DataFrame:
+    return dumps.archives(batches) if dumps.extension == "zip" else dumps.lines(batches)
+
+
 def curate_raw(
     dumps: DataFrame,
     payload_lines: DataFrame,
@@ -25,36 +42,42 @@ def curate_raw(
 ) -> RunReport:
     """Parse and curate the unfinished ones of ``batches``. ``dumps`` holds either archives or raw lines.
 
-    Bad lines go to quarantine, or stop the run before it writes anything if it is ``strict``. A batch with a
+    Bad lines go to quarantine, or stop the run before it writes any rows if it is ``strict``. A batch with a
     damaged archive stays pending as a whole, since part of a day would give wrong counts. ``delivered`` names
     the batches that have input, for when some of them have no rows in ``dumps``; they get a summary of zeros.
     """
     wanted = set(batches)
     unfinished = wanted - outputs.summary.finished_batches()
     dumps = in_batches(dumps, unfinished)
-    zipped = "zip_bytes" in dumps.columns
-    parsed = [
-        parse_archives(dumps) if zipped else parse_post_lines(dumps),
-        parse_payload_lines(in_batches(payload_lines, unfinished)),
-    ]
+    posts, payloads = _parse_dumps(dumps), parse_payload_lines(in_batches(payload_lines, unfinished))
     if strict:
-        parsed = [stop_at_bad_lines(rows) for rows in parsed]
+        posts, payloads = stop_at_bad_lines(posts), stop_at_bad_lines(payloads)
 
-    with cached(parsed[0]) as post_rows, cached(parsed[1]) as payload_rows:
-        whole_archive = F.col("reason").isin(*ARCHIVE_REASONS)
-        damaged = dict(post_rows.where(whole_archive).groupBy("file_name").agg(F.max("reason")).collect())
-        report = sort_batches(wanted, unfinished, batch_names(dumps) if delivered is None else set(delivered), damaged)
-        for feed, rows in {"payloads": payload_rows, "posts": post_rows}.items():
-            outputs.quarantine(feed, bad_rows(rows).where(whole_archive | F.col("file_name").isin(report.processed)))
-        posts = in_arrival_order(valid_rows(post_rows)) if zipped else valid_rows(post_rows)
-        return finish_run(posts, valid_rows(payload_rows), outputs, report)
+    with cached(posts), cached(payloads):
+        present = batch_names(dumps) if delivered is None else set(delivered)
+        report = sort_batches(wanted, unfinished, present, _damaged_batches(posts))
+        in_this_run = rejects_archive() | F.col("file_name").isin(report.processed)
+        outputs.quarantine("payloads", bad_rows(payloads).where(in_this_run))
+        outputs.quarantine("posts", bad_rows(posts).where(in_this_run))
+        return finish_run(valid_rows(posts), valid_rows(payloads), outputs, report)
 
 
 def curate_folders(
     dumps: RawFolder, payloads: RawFolder, outputs: Outputs, period: DateRange | None = None, strict: bool = False
 ) -> RunReport:
     """Curate the batches of ``period``, or all there are, from folders of ``zip`` or ``json`` files."""
-    wanted = set(dumps.batch_paths() if period is None else period.batches(outputs.spark))
+    wanted = _wanted_batches(dumps, period)
     delivered = dumps.batch_paths(wanted - outputs.summary.finished_batches())
-    rows = dumps.archives(delivered) if dumps.extension == "zip" else dumps.lines(delivered)
-    return curate_raw(rows, payloads.lines(delivered), outputs, wanted, strict, delivered)
+    return curate_raw(_read_dumps(dumps, delivered), payloads.lines(delivered), outputs, wanted, strict, delivered)
+
+
+def export_ids(dumps: RawFolder, outputs: Outputs, period: DateRange | None = None) -> RunReport:
+    """The step before any fetch: write the id lists that are still missing. No batch is marked as done."""
+    wanted = _wanted_batches(dumps, period)
+    unlisted = wanted - outputs.ids.batches()
+    delivered = dumps.batch_paths(unlisted)
+    with cached(_parse_dumps(_read_dumps(dumps, delivered))) as posts:
+        report = sort_batches(wanted, unlisted, set(delivered), _damaged_batches(posts))
+        matching = matching_posts(in_batches(valid_rows(posts), report.processed), country=outputs.country)
+        outputs.ids.replace(matching.select("file_name", "tweet_id"))
+    return report

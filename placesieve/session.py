@@ -9,7 +9,10 @@ from placesieve.workspace import runs_locally
 
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The jobs build wide plans and run many short steps: skip call-site capture and keep compiled code.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 _SQL_SETTINGS = {
@@ -21,10 +24,12 @@ _SQL_SETTINGS = {
 # On one machine, inputs are small and listing folders is cheap: use every core and start no listing jobs.
 _LOCAL_SQL_SETTINGS = {
     "spark.sql.files.openCostInBytes": "256k",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
 }
 
+# Creating a file takes as long however little goes into it, so a write of many small files should use all cores.
+MANY_FILES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+
 
 def _set_where_unset(spark: SparkSession, settings: dict[str, str]) -> list[str]:
     unset = [name for name in settings if spark.conf.get(name, None) is None]

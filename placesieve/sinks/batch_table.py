@@ -9,6 +9,7 @@ from pyspark.sql.types import ArrayType, MapType, StructField, StructType
 
 from placesieve import schemas, storage
 from placesieve.operators.batches import batch_names, batch_table, outside_batches
+from placesieve.session import MANY_FILES, default_settings
 
 
 @dataclass(frozen=True)
@@ -23,6 +24,7 @@ class FileFormat:
 _CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -96,4 +98,5 @@ class BatchTable:
         return self.file_format.name == "csv" and isinstance(column.dataType, StructType | ArrayType | MapType)
 
     def _write(self, rows: DataFrame, options: dict[str, str]) -> None:
-        storage.replacing(rows, "file_name").save(self.path, self.file_format.name, **options)
+        with default_settings(self.spark, MANY_FILES):
+            storage.replacing(rows, "file_name").save(self.path, self.file_format.name, **options)

@@ -64,7 +64,7 @@ class RawFolder:
             F.rtrim("value", F.lit("\r")).alias("raw_line"),
         )
 
-    def whole_texts(self, batches: Iterable[str] | None = None) -> DataFrame:
+    def csv_texts(self, batches: Iterable[str] | None = None) -> DataFrame:
         """``file_id``, ``file_name`` and ``csv_text`` of files whose records may span lines."""
         path = F.col("_metadata.file_path")
         text = self.spark.read.text(self._paths(batches), wholetext=True, recursiveFileLookup=True)

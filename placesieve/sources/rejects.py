@@ -4,7 +4,7 @@ Every parser returns one table for both, so that the input is parsed once. A bad
 its ``raw_line``; in a valid row both are null.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placesieve.workspace import materialize
@@ -12,8 +12,10 @@ from placesieve.workspace import materialize
 # Columns that say where a row stood in its input; which of them a row has depends on its source.
 _POSITION_COLUMNS = ("seq", "archive_id", "line_no", "file_id", "record_no")
 
-# Reasons that reject a whole archive instead of one line.
-ARCHIVE_REASONS = ("unreadable", "no_member")
+
+def rejects_archive() -> Column:
+    """Whether a bad row stands for a whole archive instead of one line; null for a valid row."""
+    return F.col("reason").isin("unreadable", "no_member")
 
 
 def valid_rows(parsed: DataFrame) -> DataFrame:
@@ -31,7 +33,7 @@ def stop_at_bad_lines(parsed: DataFrame) -> DataFrame:
     """Strict mode: the job that meets a bad line fails and names it. Rejected archives are still only reported."""
     reason = F.col("reason")
     message = F.format_string("bad line in batch %s (%s): %s", "file_name", reason, "raw_line")
-    return parsed.withColumn("reason", F.when(~reason.isin(*ARCHIVE_REASONS), F.raise_error(message)).otherwise(reason))
+    return parsed.withColumn("reason", F.when(~rejects_archive(), F.raise_error(message)).otherwise(reason))
 
 
 def load(parsed: DataFrame, quarantine: str, strict: bool = False) -> DataFrame:

@@ -2,7 +2,6 @@
 
 import io
 import zipfile
-import zlib
 from collections.abc import Iterator
 from typing import BinaryIO, NamedTuple
 
@@ -11,9 +10,6 @@ from pyarrow.fs import FileSystem
 
 BLOCK_BYTES = 1 << 20
 
-# What the zipfile module raises for truncated, corrupt, encrypted or unsupported content.
-_DAMAGE = (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError, RuntimeError, ValueError)
-
 _ARCHIVE_FIELDS = [("archive_id", pa.int64()), ("file_name", pa.string())]
 FINDINGS = pa.schema(
     [*_ARCHIVE_FIELDS, ("status", pa.string()), ("member_bytes", pa.int64()), ("line_count", pa.int64())]
@@ -52,7 +48,10 @@ def _examine(archive: dict) -> Finding:
             lines += block.count(b"\n") + (not block.endswith(b"\n"))
     except KeyError as error:
         return Finding("no_member", problem=repr(error))
-    except _DAMAGE as error:
+    except Exception as error:
+        # Every decompressor reports damage in its own way. Only failing storage is worth a retry of the task.
+        if isinstance(error, OSError) and archive["zip_bytes"] is None:
+            raise
         return Finding("unreadable", problem=repr(error))
     return Finding("ok" if size else "empty", size, lines)
 

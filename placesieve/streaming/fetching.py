@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from placesieve.country import INDIA, Country
+from placesieve.functions.dates import epoch_micros
 from placesieve.operators.batches import batch_names, in_batches, union_batches
 from placesieve.operators.dedup import POST_KEY
 from placesieve.operators.joins import join_many_to_one
@@ -64,6 +65,7 @@ class FetchDeadlineStream(StreamJob):
         self._waiting = self._table("waiting", record(_POST, overdue=BooleanType()), keep=2)
         self._outcomes = self._table("outcomes", _OUTCOME)
         self._due = F.col("created_at") + F.lit(deadline)
+        self._clock: int | None = None
 
     def apply(self, delivery: DataFrame, epoch: int) -> None:
         new = self._log.put(delivery, epoch)
@@ -76,11 +78,10 @@ class FetchDeadlineStream(StreamJob):
             .where(F.col("fetched_at").between(F.col("created_at"), self._due))
         )
         still_waiting = self._waiting.at(epoch - 1).where(~F.col("overdue"))
-        fetcher_clock = new.agg(F.max("fetched_at")).scalar()
         waiting = self._waiting.put(
             union_batches(still_waiting, new.where(is_post))
             .join(pairs.select(*POST_KEY).distinct(), POST_KEY, "left_anti")
-            .withColumn("overdue", F.coalesce(self._due < fetcher_clock, F.lit(False))),
+            .withColumn("overdue", F.coalesce(epoch_micros(self._due) < self._advance_clock(new), F.lit(False))),
             epoch,
         )
         fetched = pairs.withColumn("status", F.lit("fetched"))
@@ -95,6 +96,12 @@ class FetchDeadlineStream(StreamJob):
     def read(self) -> DataFrame:
         return self._outcomes.read().drop("epoch")
 
+    def _advance_clock(self, new: DataFrame) -> int | None:
+        """The time of the latest fetch so far. Only after a restart is the whole log needed to find it."""
+        arrivals = self._log.read() if self._clock is None else new
+        self._clock = arrivals.agg(F.greatest(epoch_micros(F.max("fetched_at")), F.lit(self._clock))).first()[0]
+        return self._clock
+
     @staticmethod
     def _as_overdue(posts: DataFrame) -> DataFrame:
         return posts.select(*_POST.names, F.lit("overdue").alias("status")).to(_OUTCOME)

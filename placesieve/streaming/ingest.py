@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from placesieve.operators.batches import counts_for_batches
 from placesieve.schemas import LONG, POST_JSON, TEXT, record
 from placesieve.sources.archives import parse_archives
-from placesieve.sources.rejects import ARCHIVE_REASONS, bad_rows, valid_rows
+from placesieve.sources.rejects import bad_rows, rejects_archive, valid_rows
 from placesieve.streaming.job import StreamJob
 from placesieve.workspace import cached
 
@@ -31,13 +31,14 @@ class ArchiveStream(StreamJob):
 
     def read(self) -> DataFrame:
         """Per batch, the archives seen and rejected, the posts loaded and the bad lines."""
-        whole_archive = F.col("reason").isin(*ARCHIVE_REASONS)
-        seen, loaded, refused = (table.read().groupBy("file_name") for table in (self._seen, self.posts, self.quarantine))
+        loaded = F.count("*").alias("post_rows"), F.count_distinct("tweet_id").alias("distinct_ids")
+        refused = (
+            F.count_if(rejects_archive()).alias("rejected_archives"),
+            F.count_if(~rejects_archive()).alias("bad_lines"),
+        )
         counts = counts_for_batches(
-            seen.agg(F.count("*").alias("archives")),
-            loaded.agg(F.count("*").alias("post_rows"), F.count_distinct("tweet_id").alias("distinct_ids")),
-            refused.agg(
-                F.count_if(whole_archive).alias("rejected_archives"), F.count_if(~whole_archive).alias("bad_lines")
-            ),
+            self._seen.read().groupBy("file_name").agg(F.count("*").alias("archives")),
+            self.posts.read().groupBy("file_name").agg(*loaded),
+            self.quarantine.read().groupBy("file_name").agg(*refused),
         )
         return counts.select("file_name", "archives", "rejected_archives", "post_rows", "distinct_ids", "bad_lines")
