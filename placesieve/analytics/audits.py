@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, VariantType
 
 from placesieve.country import INDIA, Country
 from placesieve.functions.dates import batch_date
-from placesieve.functions.locations import is_country_code, mentions_country
+from placesieve.functions.locations import author_is_local, is_country_code, mentions_country, resembles_country
 from placesieve.functions.text import Entity, normalize_stripped, strip_entities
 from placesieve.functions.values import flag, is_filled, or_zero
 from placesieve.operators.batches import counts_for_batches
@@ -17,7 +16,6 @@ from placesieve.operators.payloads import keyed_like_posts
 from placesieve.operators.ranking import first_per_group
 from placesieve.operators.refine import NESTED_COLUMNS, SINGLE_LOCATIONS, matching_posts
 from placesieve.operators.summary import tally_payloads
-from placesieve.schemas import TEXT
 from placesieve.sources.json_lines import with_json_object
 from placesieve.workspace import materialize
 
@@ -36,7 +34,7 @@ _JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "OBJECT": "object", "AR
 
 def schema_drift(lines: DataFrame) -> DataFrame:
     """Per ``feed``, each top-level key and JSON type that occurs, how often, and in which batches."""
-    objects = with_json_object(lines, "object", MapType(TEXT, VariantType())).where(F.col("object").isNotNull())
+    objects = with_json_object(lines, "object", "map<string, variant>").where(F.col("object").isNotNull())
     entries = objects.select("feed", "file_name", F.posexplode_outer("object").alias("position", "json_key", "value"))
     named_types = [F.when(F.col("schema").startswith(prefix), name) for prefix, name in _JSON_TYPES.items()]
     per_batch = (
@@ -114,7 +112,7 @@ def location_completeness(posts: DataFrame, country: Country = INDIA) -> DataFra
             F.count_if(is_filled(code)).alias("with_country"),
             *(F.count_if(is_filled(F.col("location")[f])).alias(f"with_{f}") for f in ("state", "county", "city")),
             F.count_if(~is_country_code(code)).alias("odd_codes"),
-            F.count_if((code != country.code) & code.rlike(rf"(?i)\A *\Q{country.code}\E *\z")).alias("near_misses"),
+            F.count_if((code != country.code) & resembles_country(code, country)).alias("near_misses"),
         )
     )
 
@@ -139,6 +137,28 @@ def location_agreement(posts: DataFrame) -> DataFrame:
     )
 
 
+def missed_posts(posts: DataFrame, country: Country = INDIA) -> DataFrame:
+    """Per batch, the posts that the mention filter leaves out although something ties them to the country.
+
+    Each counts once, under its strongest tie: a mention with a sloppy code, a device or tagged location in the
+    country, or only its author's profile.
+    """
+    codes = F.col("tweet_locations.country_code")
+    ties = {
+        "selected": mentions_country(country) == 1,
+        "sloppy_mention": F.exists(codes, lambda code: resembles_country(code, country)),
+        "sent_from_country": F.array_contains(F.array("geo.country_code", "place.country_code"), country.code),
+        "local_author": author_is_local(country) == 1,
+    }
+    strongest = F.coalesce(*(F.when(holds, name) for name, holds in ties.items())).alias("tie")
+    return (
+        kept_posts(posts, strongest)
+        .groupBy("file_name")
+        .agg(*(F.count_if(F.col("tie") == name).alias(name) for name in ties), F.count("tie").alias("tied_posts"))
+        .withColumn("selected_share", F.try_divide("selected", "tied_posts"))
+    )
+
+
 def fetch_reconciliation(posts: DataFrame, payloads: DataFrame, country: Country = INDIA) -> DataFrame:
     """Per batch, the ids it requested against what its fetch returned: gaps, strays, repeats and total failure."""
     requests = matching_posts(posts, country=country).select(*POST_KEY, F.lit(True).alias("is_request"))

@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from placesieve.country import INDIA, Country
 from placesieve.functions.dates import post_day
 from placesieve.functions.locations import author_is_local, mentioned_countries, mentioned_places, mentioned_states
+from placesieve.functions.text import collapse_whitespace, lower_and_trim
 from placesieve.functions.values import or_zero, with_total_marker
 from placesieve.operators.batches import days_between
 from placesieve.operators.dedup import distinct_posts, kept_posts
+from placesieve.operators.joins import join_many_to_one
 from placesieve.operators.pairs import count_cooccurrences
-from placesieve.operators.ranking import top_per_group
+from placesieve.operators.ranking import first_per_group, top_per_group
 from placesieve.schemas import LOCATION
 from placesieve.workspace import materialize
 
@@ -55,6 +57,28 @@ def place_mention_rollup(posts: DataFrame) -> DataFrame:
     )
 
 
+def name_variants(posts: DataFrame) -> DataFrame:
+    """The spellings of a mentioned state, county or city that differ from its commonest one in case or spacing.
+
+    Reports compare names as written, so each such spelling takes its ``mentions`` away from the ``usual_name``.
+    """
+    place = F.col("mention")
+    names = [F.struct(F.lit(level).alias("level"), place[level].alias("name")) for level in _LEVELS[1:]]
+    key = ["country_code", "level", "plain_name"]
+    spellings = materialize(
+        distinct_posts(posts, "tweet_locations")
+        .select(F.explode("tweet_locations").alias("mention"))
+        .select("mention.country_code", F.inline(F.array(*names)))
+        .dropna()
+        .groupBy("country_code", "level", "name")
+        .agg(F.count("*").alias("mentions"))
+        .withColumn("plain_name", lower_and_trim(collapse_whitespace(F.col("name"))))
+    )
+    usual = first_per_group(spellings, key, [F.desc("mentions"), "name"])
+    usual = usual.withColumnsRenamed({"name": "usual_name", "mentions": "usual_mentions"})
+    return join_many_to_one(spellings, usual, key).where(F.col("name") != F.col("usual_name")).drop("plain_name")
+
+
 def top_cities(posts: DataFrame, country: Country = INDIA, size: int = 10) -> DataFrame:
     """The country's most mentioned cities in every batch, with the posts that local authors wrote."""
     cities = mentioned_places("state", "city", filled=("city",), country=country)

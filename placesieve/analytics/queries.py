@@ -45,6 +45,11 @@ def location_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.location_agreement(Tables(spark, data_dir).posts())
 
 
+def missed_country_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a wider filter would add to each batch: posts tied to the country in other ways than an exact mention."""
+    return audits.missed_posts(Tables(spark, data_dir).posts())
+
+
 def fetch_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids each batch requested against what its fetch returned."""
     tables = Tables(spark, data_dir)
@@ -67,6 +72,11 @@ def place_mention_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.place_mention_rollup(Tables(spark, data_dir).posts())
 
 
+def place_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spellings that split the counts of one place, each with the usual spelling to map it to."""
+    return places.name_variants(Tables(spark, data_dir).posts())
+
+
 def top_cities_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The country's ten most mentioned cities in every batch."""
     return places.top_cities(Tables(spark, data_dir).posts())

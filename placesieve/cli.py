@@ -53,7 +53,7 @@ def _reclean(spark: SparkSession, args: argparse.Namespace) -> None:
 def _export_merged(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the merged tables once more as CSV, with nested values as JSON."""
     outputs = _outputs(spark, args)
-    outputs.export_merged_csv(outputs.merged.read(spark.read.parquet(outputs.merged.path).schema))
+    outputs.export_merged_csv(outputs.merged.read())
 
 
 def _status(spark: SparkSession, args: argparse.Namespace) -> None:

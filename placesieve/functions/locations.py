@@ -12,6 +12,11 @@ def is_country_code(code: Column) -> Column:
     return code.rlike(r"\A[a-z]{2}\z")
 
 
+def resembles_country(code: Column, country: Country = INDIA) -> Column:
+    """Whether a code is the country's if case and spaces at its ends are ignored."""
+    return code.rlike(rf"(?i)\A *\Q{country.code}\E *\z")
+
+
 def author_is_local(country: Country = INDIA) -> Column:
     """1 if the author's profile lies in the country; 0 otherwise, also when it is unknown."""
     return flag(F.col("user_location.country_code") == country.code)

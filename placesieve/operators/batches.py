@@ -74,6 +74,11 @@ def union_batches(*tables: DataFrame) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
 
 
+def rows_per_batch(rows: DataFrame, name: str) -> DataFrame:
+    """``file_name`` and, as ``name``, its number of rows."""
+    return rows.groupBy("file_name").agg(F.count("*").alias(name))
+
+
 def counts_for_batches(*counts: DataFrame) -> DataFrame:
     """Put tables of per-batch counts side by side, with a row for every batch of any and 0 for what it lacks."""
     stacked = union_batches(*counts)

@@ -29,6 +29,14 @@ def pairs_in_lists(lists: DataFrame) -> DataFrame:
     return firsts.withColumn("item_b", F.explode(later_items)).drop("items", "position")
 
 
+def _without_rare_items(lists: DataFrame, min_posts: int) -> DataFrame:
+    """A pair can't be in more posts than either item, so dropping rare items first loses none and shortens lists."""
+    frequent = count_items(lists).where(F.col("posts") >= min_posts).select("item")
+    named = lists.where(F.size("items") > 1).withColumn("list", F.sha2(F.to_json("items"), 256))
+    members = join_many_to_one(named.select("list", "posts", F.explode("items").alias("item")), frequent, ["item"])
+    return members.groupBy("list", "posts").agg(F.sort_array(F.collect_list("item")).alias("items"))
+
+
 def count_cooccurrences(item_sets: DataFrame, min_posts: int = 1) -> DataFrame:
     """How many posts hold both of two items, from one array of distinct ``items`` per post.
 
@@ -36,8 +44,12 @@ def count_cooccurrences(item_sets: DataFrame, min_posts: int = 1) -> DataFrame:
     ``posts_with_items``.
     """
     lists = count_lists(item_sets)
-    pairs = pairs_in_lists(lists).groupBy("item_a", "item_b").agg(F.sum("posts").alias("pair_posts"))
-    pairs = pairs.where(F.col("pair_posts") >= min_posts)
+    pairs = (
+        pairs_in_lists(_without_rare_items(lists, min_posts) if min_posts > 1 else lists)
+        .groupBy("item_a", "item_b")
+        .agg(F.sum("posts").alias("pair_posts"))
+        .where(F.col("pair_posts") >= min_posts)
+    )
     for side in "ab":
         pairs = join_many_to_one(pairs, count_items(lists).toDF(f"item_{side}", f"posts_{side}"), [f"item_{side}"])
     total = lists.agg(F.sum("posts")).scalar().alias("posts_with_items")

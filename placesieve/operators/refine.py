@@ -1,11 +1,13 @@
 """From dump rows to flat, flagged posts."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placesieve.country import INDIA, Country
 from placesieve.functions.locations import author_is_local, mentions_country
-from placesieve.operators.dedup import first_in_batch, kept_posts
+from placesieve.operators.dedup import POST_KEY, first_in_batch, kept_posts
 from placesieve.schemas import LOCATION
 
 SINGLE_LOCATIONS = ("user_location", "geo", "place")
@@ -39,8 +41,9 @@ def rename_raw_columns(posts: DataFrame) -> DataFrame:
 
 
 def widen(posts: DataFrame, country: Country = INDIA) -> DataFrame:
-    """Flatten, flag and rename. Columns this module doesn't know pass through."""
-    return rename_raw_columns(flag_country(flatten_locations(posts, *NESTED_COLUMNS), country))
+    """Flatten, put the flags last and rename. Columns this module doesn't know pass through."""
+    flat = flatten_locations(posts.drop(country.author_flag, country.mention_flag), *NESTED_COLUMNS)
+    return rename_raw_columns(flag_country(flat, country))
 
 
 def refine(posts: DataFrame, country: Country = INDIA) -> DataFrame:
@@ -53,6 +56,16 @@ def keep_matching(flagged: DataFrame, country: Country = INDIA) -> DataFrame:
     return flagged.where(F.col(country.mention_flag) == 1)
 
 
+def blank_unmatched(posts: DataFrame, country: Country = INDIA, keep: Sequence[str] = ()) -> DataFrame:
+    """Null all but key, position and ``keep`` in the dump rows that don't mention the country.
+
+    Such rows are most of the input and are needed only to be counted and to displace later copies, so there is no
+    point in caching or shuffling their content.
+    """
+    details = {name: F.when(F.col("_matches"), F.col(name)) for name in posts.drop("seq", *POST_KEY, *keep).columns}
+    return posts.withColumn("_matches", mentions_country(country) == 1).withColumns(details).drop("_matches")
+
+
 def flagged_posts(posts: DataFrame, *columns: Column | str, country: Country = INDIA) -> DataFrame:
     """The narrow form of :func:`refine`: batch, id, both flags and ``columns``."""
     return kept_posts(flag_country(posts, country), country.author_flag, country.mention_flag, *columns)

@@ -5,22 +5,21 @@ written last, so a run that stops anywhere is repaired by running it again.
 """
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placesieve.country import Country
-from placesieve.functions.locations import mentions_country
-from placesieve.operators.batches import batch_names, batch_table, counts_for_batches, in_batches
+from placesieve.operators.batches import batch_names, batch_table, counts_for_batches, in_batches, rows_per_batch
 from placesieve.operators.corpus import clean_texts, drop_missing_text
-from placesieve.operators.dedup import POST_KEY, first_in_batch
+from placesieve.operators.dedup import first_in_batch
 from placesieve.operators.payloads import merge_payloads
-from placesieve.operators.refine import keep_matching, widen
+from placesieve.operators.refine import blank_unmatched, flag_country, keep_matching, widen
 from placesieve.operators.summary import count_posts, count_texts
 from placesieve.sinks.outputs import Outputs
-from placesieve.workspace import cached, materialize
+from placesieve.workspace import cached
 
 logger = logging.getLogger(__name__)
 
@@ -36,35 +35,27 @@ class RunReport:
     pending: dict[str, str]
 
 
-def _first_copies(posts: DataFrame, country: Country) -> DataFrame:
-    """Deduplicated posts with their mention flag.
-
-    A row that doesn't match is needed only to be counted and to displace later copies, so it crosses the
-    shuffle with nothing but its key and position.
-    """
-    matches = F.col(country.mention_flag) == 1
-    details = {name: F.when(matches, F.col(name)) for name in posts.drop("seq", *POST_KEY).columns}
-    return first_in_batch(posts.withColumn(country.mention_flag, mentions_country(country)).withColumns(details))
-
-
-def write_batches(
+@contextmanager
+def written_batches(
     posts: DataFrame, payloads: DataFrame, outputs: Outputs, batches: Iterable[str], per_batch: bool = True
-) -> DataFrame:
-    """Write the id lists, merged tables and corpus of ``batches`` afresh and return their summary rows.
+) -> Iterator[DataFrame]:
+    """Write the id lists, merged tables and corpus of ``batches`` afresh, and yield their summary rows.
 
-    The rows are not stored here: appending them is what marks the batches as done. Without ``per_batch`` a
-    post also meets payloads that were fetched for other batches.
+    Storing those rows is left to the caller, since it is what marks the batches as done. Posts are scanned and
+    deduplicated once and every text is cleaned once. Without ``per_batch`` a post also meets the payloads that
+    were fetched for other batches.
     """
     country, batches = outputs.country, set(batches)
     fetched = in_batches(payloads, batches) if per_batch else payloads
-    with cached(_first_copies(in_batches(posts, batches), country)) as kept:
-        matching = widen(keep_matching(kept, country).drop(country.mention_flag), country)
+    first_copies = first_in_batch(blank_unmatched(in_batches(posts, batches), country))
+    with cached(flag_country(first_copies, country)) as kept:
+        matching = keep_matching(kept, country)
         outputs.ids.rewrite(batches, matching.select("file_name", "tweet_id"))
-        outputs.merged.rewrite(batches, merge_payloads(matching, fetched, per_batch))
-        with cached(clean_texts(in_batches(outputs.merged.read(), batches))) as cleaned:
+        outputs.merged.rewrite(batches, merge_payloads(widen(matching, country), fetched, per_batch))
+        with cached(clean_texts(in_batches(outputs.merged.read(outputs.corpus.schema), batches))) as cleaned:
             outputs.corpus.rewrite(batches, drop_missing_text(cleaned))
             counts = count_posts(kept, country), count_texts(cleaned, country)
-            return materialize(counts_for_batches(batch_table(outputs.spark, batches), *counts))
+            yield counts_for_batches(batch_table(outputs.spark, batches), *counts)
 
 
 def finish_run(
@@ -72,7 +63,8 @@ def finish_run(
 ) -> RunReport:
     """Write the batches that ``report`` lists as processed, mark them as done and log what stays pending."""
     if report.processed:
-        outputs.summary.append(write_batches(posts, payloads, outputs, report.processed, per_batch))
+        with written_batches(posts, payloads, outputs, report.processed, per_batch) as summary:
+            outputs.summary.append(summary)
     if report.pending:
         logger.warning("%d batches stay pending: %s", len(report.pending), report.pending)
     return report
@@ -88,7 +80,7 @@ def curate(
     posts: DataFrame,
     payloads: DataFrame,
     outputs: Outputs,
-    batches: Iterable[str] | None = None,
+    batches: Collection[str] | None = None,
     skip: Iterable[str] = (),
     per_batch: bool = True,
 ) -> RunReport:
@@ -96,8 +88,8 @@ def curate(
 
     A batch without posts stays pending. The outputs of finished batches are not touched.
     """
-    delivered = batch_names(posts if batches is None else in_batches(posts, batches := set(batches)))
-    wanted = delivered if batches is None else batches
+    delivered = batch_names(posts if batches is None else in_batches(posts, batches))
+    wanted = delivered if batches is None else set(batches)
     unfinished = wanted - outputs.summary.finished_batches() - set(skip)
     return finish_run(posts, payloads, outputs, sort_batches(wanted, unfinished, delivered, {}), per_batch)
 
@@ -106,7 +98,7 @@ def count_stored_rows(outputs: Outputs) -> DataFrame:
     """Per batch, the rows each output really holds and the run that finished it, to check a folder against itself."""
     summary = outputs.summary.read()
     tables = {"id_rows": outputs.ids, "merged_rows": outputs.merged, "corpus_rows": outputs.corpus}
-    stored = [table.read().groupBy("file_name").agg(F.count("*").alias(name)) for name, table in tables.items()]
+    stored = [rows_per_batch(table.read(table.schema), name) for name, table in tables.items()]
     marks = summary.groupBy("file_name").agg(F.count("*").alias("summary_rows"), F.max("run_no").alias("finished_in"))
     counts = counts_for_batches(*stored, marks)
     return counts.withColumn("finished_in", F.nullif(F.col("finished_in").cast("int"), F.lit(0)))

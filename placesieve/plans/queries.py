@@ -13,8 +13,9 @@ from placesieve.operators.corpus import build_corpus, corpus_columns
 from placesieve.operators.joins import join_many_to_one
 from placesieve.operators.payloads import withdrawn_ids
 from placesieve.operators.refine import flat_names, flatten_locations
+from placesieve.operators.summary import summarize
 from placesieve.plans import all_countries, resume, stores, upkeep
-from placesieve.plans.curation import count_stored_rows, curate, write_batches
+from placesieve.plans.curation import count_stored_rows, curate, written_batches
 from placesieve.plans.raw_dumps import curate_folders, curate_raw
 from placesieve.sinks.batch_table import CSV
 from placesieve.sinks.outputs import Outputs
@@ -68,8 +69,8 @@ def curate_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each output holds after a run that marked only February as done was followed by an ordinary one."""
     tables, outputs = Tables(spark, data_dir), _new_outputs(spark)
     posts, payloads, period = tables.posts(), tables.payloads(), STUDY_PERIOD.batches(spark)
-    summary = write_batches(posts, payloads, outputs, batch_names(in_batches(posts, period)))
-    outputs.summary.append(in_batches(summary, replace(STUDY_PERIOD, end="2020-02-29").batches(spark)))
+    with written_batches(posts, payloads, outputs, batch_names(in_batches(posts, period))) as summary:
+        outputs.summary.append(in_batches(summary, replace(STUDY_PERIOD, end="2020-02-29").batches(spark)))
     curate(posts, payloads, outputs, period)
     return count_stored_rows(outputs)
 
@@ -106,6 +107,12 @@ def pending_batches(spark: SparkSession, data_dir: str, period: DateRange = STUD
     return resume.plan_batches(period, tables.stage_files(), tables.posts())
 
 
+def stage_listing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leftover files that should be redone before a run resumes from them, with the rows they should hold."""
+    tables = Tables(spark, data_dir)
+    return resume.doubtful_skips(tables.stage_files(), summarize(tables.posts(), tables.payload_texts()))
+
+
 def curate_all_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus of every mentioned country and return the summary by batch and country."""
     tables = Tables(spark, data_dir)
@@ -123,9 +130,9 @@ def backfill_late_payloads(spark: SparkSession, data_dir: str, late_from: str =
 
 def purge_withdrawn_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the corpus, delete the posts whose text the latest fetch no longer returns, and count the deletions."""
-    tables, corpus = Tables(spark, data_dir), _new_outputs(spark).corpus
-    corpus.replace(build_corpus(tables.posts(), tables.payload_texts()))
-    return upkeep.purge(corpus, withdrawn_ids(tables.payloads()))
+    tables, outputs = Tables(spark, data_dir), _new_outputs(spark)
+    outputs.corpus.replace(build_corpus(tables.posts(), tables.payload_texts()))
+    return upkeep.purge(outputs, withdrawn_ids(tables.payloads()))
 
 
 def refetch_backlog(spark: SparkSession, data_dir: str) -> DataFrame:

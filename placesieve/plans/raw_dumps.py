@@ -5,8 +5,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from placesieve.country import Country
 from placesieve.operators.batches import DateRange, batch_names, in_batches
-from placesieve.operators.refine import matching_posts
+from placesieve.operators.refine import blank_unmatched, matching_posts
 from placesieve.plans.curation import RunReport, finish_run, sort_batches
 from placesieve.sinks.outputs import Outputs
 from placesieve.sources.archives import in_arrival_order, parse_archives
@@ -16,8 +17,9 @@ from placesieve.sources.rejects import bad_rows, rejects_archive, stop_at_bad_li
 from placesieve.workspace import cached
 
 
-def _parse_dumps(dumps: DataFrame) -> DataFrame:
-    return in_arrival_order(parse_archives(dumps)) if "zip_bytes" in dumps.columns else parse_post_lines(dumps)
+def _parse_dumps(dumps: DataFrame, country: Country) -> DataFrame:
+    parsed = in_arrival_order(parse_archives(dumps)) if "zip_bytes" in dumps.columns else parse_post_lines(dumps)
+    return blank_unmatched(parsed, country, keep=["reason", "raw_line"])
 
 
 def _damaged_batches(parsed_dumps: DataFrame) -> dict[str, str]:
@@ -49,7 +51,8 @@ def curate_raw(
     wanted = set(batches)
     unfinished = wanted - outputs.summary.finished_batches()
     dumps = in_batches(dumps, unfinished)
-    posts, payloads = _parse_dumps(dumps), parse_payload_lines(in_batches(payload_lines, unfinished))
+    posts = _parse_dumps(dumps, outputs.country)
+    payloads = parse_payload_lines(in_batches(payload_lines, unfinished))
     if strict:
         posts, payloads = stop_at_bad_lines(posts), stop_at_bad_lines(payloads)
 
@@ -76,7 +79,7 @@ def export_ids(dumps: RawFolder, outputs: Outputs, period: DateRange | None = No
     wanted = _wanted_batches(dumps, period)
     unlisted = wanted - outputs.ids.batches()
     delivered = dumps.batch_paths(unlisted)
-    with cached(_parse_dumps(_read_dumps(dumps, delivered))) as posts:
+    with cached(_parse_dumps(_read_dumps(dumps, delivered), outputs.country)) as posts:
         report = sort_batches(wanted, unlisted, set(delivered), _damaged_batches(posts))
         matching = matching_posts(in_batches(valid_rows(posts), report.processed), country=outputs.country)
         outputs.ids.replace(matching.select("file_name", "tweet_id"))

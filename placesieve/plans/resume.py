@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from placesieve.country import INDIA, Country
 from placesieve.functions.values import or_zero
 from placesieve.operators.batches import DateRange, batch_names, in_batches
 from placesieve.operators.corpus import corpus_from_merged
@@ -46,6 +47,25 @@ def cleaned_batches(stage_files: DataFrame) -> set[str]:
     return batch_names(stage_files.where(F.col("stage") == "cleaned"))
 
 
+def doubtful_skips(stage_files: DataFrame, summary: DataFrame, country: Country = INDIA) -> DataFrame:
+    """Listed stages that a resumed run would trust although they should hold rows and show no size.
+
+    A fetch or write that failed leaves just such a file. ``expected_rows`` is what the stage should hold by the
+    batch's ``summary``.
+    """
+    names = country.counts
+    expected = {
+        "filtered": F.col(names.matching),
+        "hydrated": F.col(names.with_text),
+        "merged": F.col(names.with_text) + F.col(names.without_text),
+        "cleaned": F.col(names.local_rows) + F.col(names.other_rows),
+    }
+    rows = F.coalesce(*(F.when(F.col("stage") == stage, count) for stage, count in expected.items()), names.total)
+    sizes = stage_files.groupBy("file_name", "stage").agg(F.max("size_bytes").alias("size_bytes"))
+    empty = sizes.where(or_zero("size_bytes") == 0).join(summary, "file_name")
+    return empty.select(*sizes.columns, rows.alias("expected_rows")).where(F.col("expected_rows") > 0)
+
+
 def reclean(outputs: Outputs) -> None:
     """Rebuild the whole corpus from the folder's own merged tables, as after a change of the cleaning rules."""
     outputs.corpus.rewrite(outputs.merged.batches(), corpus_from_merged(outputs.merged.read(), outputs.country))

@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from placesieve.country import INDIA, Country
 from placesieve.functions.dates import floor_divide
 from placesieve.functions.values import flag
-from placesieve.operators.batches import batch_names, counts_for_batches, in_batches
+from placesieve.operators.batches import batch_names, counts_for_batches, in_batches, rows_per_batch
 from placesieve.operators.dedup import POST_KEY
 from placesieve.operators.joins import join_many_to_one
 from placesieve.operators.ordered import with_running_totals
 from placesieve.operators.payloads import keyed_like_posts
 from placesieve.operators.refine import matching_posts
-from placesieve.plans.curation import write_batches
+from placesieve.plans.curation import written_batches
 from placesieve.sinks.batch_table import BatchTable
 from placesieve.sinks.outputs import Outputs
 from placesieve.workspace import materialize
@@ -22,7 +22,7 @@ IDS_PER_REQUEST = 100
 
 
 def _stored_state(outputs: Outputs, moment: str) -> DataFrame:
-    corpus = outputs.corpus.read().groupBy("file_name").agg(F.count("*").alias(f"corpus_{moment}"))
+    corpus = rows_per_batch(outputs.corpus.read(), f"corpus_{moment}")
     without_text = F.col(outputs.country.counts.without_text).alias(f"without_text_{moment}")
     return counts_for_batches(corpus, outputs.summary.read().select("file_name", without_text))
 
@@ -38,7 +38,8 @@ def backfill(posts: DataFrame, payloads: DataFrame, late_payloads: DataFrame, ou
     affected = batch_names(outputs.ids.read().join(answered, POST_KEY, "left_semi"))
     affected &= outputs.summary.finished_batches()
     if affected:
-        outputs.summary.correct(write_batches(posts, payloads, outputs, affected))
+        with written_batches(posts, payloads, outputs, affected) as summary:
+            outputs.summary.correct(summary)
     return counts_for_batches(before, _stored_state(outputs, "after")).select(
         "file_name",
         flag(F.col("file_name").isin(sorted(affected))).alias("affected"),
@@ -49,15 +50,10 @@ def backfill(posts: DataFrame, payloads: DataFrame, late_payloads: DataFrame, ou
     )
 
 
-def purge(table: BatchTable, unwanted_ids: DataFrame) -> DataFrame:
-    """Delete every row of some posts from a stored table, rewriting only the batches that hold any.
-
-    Returns ``rows_before``, ``rows_deleted``, ``ids_deleted`` and ``rows_after`` for each batch that had rows.
-    """
-    unwanted = materialize(unwanted_ids.select("tweet_id", F.col("tweet_id").alias("unwanted_id")).distinct())
+def _delete_posts(table: BatchTable, unwanted: DataFrame) -> DataFrame:
     stored = table.read()
     deletions = materialize(
-        join_many_to_one(stored, unwanted, ["tweet_id"], "left")
+        join_many_to_one(stored, unwanted.withColumn("unwanted_id", F.col("tweet_id")), ["tweet_id"], "left")
         .groupBy("file_name")
         .agg(
             F.count("*").alias("rows_before"),
@@ -70,7 +66,20 @@ def purge(table: BatchTable, unwanted_ids: DataFrame) -> DataFrame:
         rows = in_batches(stored, [batch.file_name for batch in affected])
         table.replace(join_many_to_one(rows, unwanted, ["tweet_id"], "left_anti").select(*stored.columns))
         table.empty_out(batch.file_name for batch in affected if batch.rows_deleted == batch.rows_before)
-    return counts_for_batches(deletions, table.read().groupBy("file_name").agg(F.count("*").alias("rows_after")))
+    return deletions
+
+
+def purge(outputs: Outputs, unwanted_ids: DataFrame) -> DataFrame:
+    """Delete every row of some posts from the corpus, rewriting only the batches that hold any.
+
+    They go from the merged tables as well, or the next recleaning would bring them back. Returns the corpus's
+    ``rows_before``, ``rows_deleted``, ``ids_deleted`` and ``rows_after`` for each batch that had rows.
+    """
+    unwanted = materialize(unwanted_ids.select("tweet_id").distinct())
+    if outputs.merged.batches():
+        _delete_posts(outputs.merged, unwanted)
+    deletions = _delete_posts(outputs.corpus, unwanted)
+    return counts_for_batches(deletions, rows_per_batch(outputs.corpus.read(), "rows_after"))
 
 
 def refetch_backlog(

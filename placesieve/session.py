@@ -9,7 +9,7 @@ from placesieve.workspace import runs_locally
 
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    # The jobs build wide plans and run many short steps: skip call-site capture and keep compiled code.
+    # The jobs build wide plans and run many short steps: skip call-site capture, and keep and share compiled code.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
@@ -21,16 +21,21 @@ _SQL_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
-# On one machine, inputs are small and listing folders is cheap: use every core and start no listing jobs.
-_LOCAL_SQL_SETTINGS = {
-    "spark.sql.files.openCostInBytes": "256k",
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
-}
-
 # Creating a file takes as long however little goes into it, so a write of many small files should use all cores.
 MANY_FILES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
 
+def local_settings(spark: SparkSession) -> dict[str, str]:
+    """What suits a single machine: one task per core, and no jobs to list folders. Nothing on a cluster."""
+    if not runs_locally(spark):
+        return {}
+    return {
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.files.openCostInBytes": "256k",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+    }
+
+
 def _set_where_unset(spark: SparkSession, settings: dict[str, str]) -> list[str]:
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
@@ -42,11 +47,7 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     """Start a session. SQL settings given here or to ``spark-submit`` win over the library's defaults."""
     builder = SparkSession.builder.appName("placesieve").config(map=_STARTUP_SETTINGS | (settings or {}))
     spark = (builder.master(master) if master else builder).getOrCreate()
-    defaults = dict(_SQL_SETTINGS)
-    if runs_locally(spark):
-        defaults |= _LOCAL_SQL_SETTINGS
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    _set_where_unset(spark, defaults)
+    _set_where_unset(spark, _SQL_SETTINGS | local_settings(spark))
     return spark
 
 

@@ -39,7 +39,10 @@ PLAIN_LIST = FileFormat("csv", {"extension": "txt"})
 
 @dataclass(frozen=True)
 class BatchTable:
-    """A table of posts, partitioned by ``file_name``. CSV holds nested values as JSON."""
+    """A table of posts, partitioned by ``file_name``.
+
+    CSV holds nested values as JSON. Parquet may hold more columns than ``schema`` names.
+    """
 
     spark: SparkSession
     path: str
@@ -51,8 +54,8 @@ class BatchTable:
         return set(storage.partition_values(self.spark, self.path, "file_name"))
 
     def read(self, schema: StructType | None = None) -> DataFrame:
-        """The stored rows, by the table's own schema unless another is given."""
-        wanted = schema or self.schema
+        """The stored rows, with all their columns unless ``schema`` says which."""
+        wanted = schema or self._stored_schema()
         on_disk = schemas.record(**{f.name: schemas.TEXT if self._as_json(f) else f.dataType for f in wanted})
         rows = storage.read_or_empty(self.spark, self.path, on_disk, self.file_format.name, **self.file_format.options)
         decoded = {f.name: F.from_json(f.name, f.dataType) for f in wanted if self._as_json(f)}
@@ -92,7 +95,14 @@ class BatchTable:
             return F.lit(column.name) if has_header else F.lit(None).cast(column.dataType)
 
         fillers = {column.name: filler(column) for column in self.schema if column.name != "file_name"}
-        self._write(batch_table(self.spark, stored).withColumns(fillers), self.file_format.options | {"header": "false"})
+        rows = batch_table(self.spark, stored).withColumns(fillers)
+        self._write(rows, self.file_format.options | {"header": "false"})
+
+    def _stored_schema(self) -> StructType:
+        if self.file_format != PARQUET or not self.batches():
+            return self.schema
+        in_files = self.spark.read.parquet(self.path, mergeSchema=True).drop("file_name").schema
+        return schemas.record(schemas.record(file_name=schemas.TEXT), in_files)
 
     def _as_json(self, column: StructField) -> bool:
         return self.file_format.name == "csv" and isinstance(column.dataType, StructType | ArrayType | MapType)

@@ -34,7 +34,7 @@ class Outputs:
 
     @property
     def merged(self) -> BatchTable:
-        """The matching posts joined to their payloads, text still raw. Reads the corpus columns by default."""
+        """The matching posts joined to their payloads, text still raw."""
         return BatchTable(self.spark, f"{self.root}/merged", PARQUET, corpus_schema(self.country))
 
     @property

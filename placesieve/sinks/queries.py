@@ -7,6 +7,7 @@ from placesieve.country import INDIA
 from placesieve.operators import corpus, payloads, refine
 from placesieve.operators.batches import STUDY_PERIOD, in_batches, outside_batches
 from placesieve.operators.summary import summarize
+from placesieve.schemas import TEXT, record
 from placesieve.sinks.batch_table import CSV
 from placesieve.sinks.outputs import Outputs
 from placesieve.sources.tables import Tables
@@ -29,7 +30,7 @@ def sink_id_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id lists as a fetcher sees them: plain lines of text, without a header."""
     lists = Outputs(spark, new_folder(spark, "id-lists")).ids
     lists.replace(refine.matching_posts(Tables(spark, data_dir).posts()).select("file_name", "tweet_id"))
-    return spark.read.schema("line string, file_name string").text(lists.path).select("file_name", "line")
+    return lists.read(record(file_name=TEXT, tweet_id=TEXT)).withColumnRenamed("tweet_id", "line")
 
 
 def merge_payloads(spark: SparkSession, data_dir: str) -> DataFrame:

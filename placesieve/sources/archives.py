@@ -1,29 +1,28 @@
 """Posts straight out of zipped dumps. An archive's dump is its member named exactly ``<file_name>.json``."""
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from placesieve import schemas
 from placesieve.operators.joins import join_many_to_one
-from placesieve.sources import unzip
+from placesieve.schemas import LONG, POST_JSON, TEXT, record
 from placesieve.sources.json_lines import parse_post_lines
+from placesieve.sources.unpacking import examine_archive, map_files, unpack_archive
 from placesieve.workspace import task_count
 
-# The task code travels with the job, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(unzip)
 
+def _as_files(archives: DataFrame) -> DataFrame:
+    return archives.withColumnRenamed("zip_bytes", "content")
 
-def parse_archives(archives: DataFrame, schema: StructType = schemas.POST_JSON) -> DataFrame:
+
+def parse_archives(archives: DataFrame, schema: StructType = POST_JSON) -> DataFrame:
     """The parsed lines of all dumps, with ``archive_id`` and ``line_no``.
 
     An archive that can't be used gives a single bad row without a line number, whose reason is ``unreadable``
     or ``no_member``. Python only inflates: the text is dealt out in blocks, so that splitting and parsing, by
     far the greater part of the work, run in the JVM and on all cores even for one huge archive.
     """
-    blocks = archives.mapInArrow(unzip.unpack_archives, from_arrow_schema(unzip.BLOCKS))
+    blocks = map_files(_as_files(archives), unpack_archive, record(rejection=TEXT, first_line_no=LONG, text=TEXT))
     lines = (
         blocks.repartition(task_count(archives.sparkSession), "archive_id", "first_line_no")
         .select("*", F.posexplode(F.split("text", r"\r?\n")).alias("offset", "raw_line"))
@@ -43,7 +42,7 @@ def audit_archives(archives: DataFrame) -> DataFrame:
 
     Copies are recognised by SHA-256, so no archive content is shuffled.
     """
-    findings = archives.mapInArrow(unzip.examine_archives, from_arrow_schema(unzip.FINDINGS))
+    findings = map_files(_as_files(archives), examine_archive, record(status=TEXT, member_bytes=LONG, line_count=LONG))
     digests = archives.select("archive_id", "file_name", F.sha2("zip_bytes", 256).alias("digest"))
     originals = digests.groupBy("digest", "file_name").agg(F.min("archive_id").alias("copy_of"))
     copies = join_many_to_one(digests, originals, ["digest", "file_name"]).where("copy_of < archive_id")

@@ -8,16 +8,17 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placesieve import storage
+from placesieve.schemas import LONG, TEXT, record
+from placesieve.sources.unpacking import cut_csv, map_files
+from placesieve.workspace import task_count
 
 _PART_FOLDER = "file_name="
 
-# Larger archives are streamed from storage by the task instead of being loaded as one value.
-_MAX_INLINE_ARCHIVE_BYTES = 256 << 20
-
 
 def batch_of_file(path: Column) -> Column:
     """The batch that a file belongs to, from its URL-encoded path."""
@@ -31,11 +32,16 @@ def batch_of_file(path: Column) -> Column:
 
 @dataclass(frozen=True)
 class RawFolder:
-    """A folder with the files of one kind, such as ``zip``, ``json`` or ``csv``."""
+    """A folder with the files of one kind, such as ``zip``, ``json`` or ``csv``.
+
+    Zip and CSV files above ``max_inline_bytes`` are not loaded as one value but streamed by the task, through
+    pyarrow's file systems.
+    """
 
     spark: SparkSession
     path: str
     extension: str
+    max_inline_bytes: int = 128 << 20
 
     def batch_paths(self, batches: Iterable[str] | None = None) -> dict[str, str]:
         """Where each of ``batches`` that exists lies; by default every batch in the folder."""
@@ -65,28 +71,35 @@ class RawFolder:
         )
 
     def csv_texts(self, batches: Iterable[str] | None = None) -> DataFrame:
-        """``file_id``, ``file_name`` and ``csv_text`` of files whose records may span lines."""
-        path = F.col("_metadata.file_path")
-        text = self.spark.read.text(self._paths(batches), wholetext=True, recursiveFileLookup=True)
-        return text.select(
-            F.xxhash64(path).alias("file_id"), batch_of_file(path).alias("file_name"), F.col("value").alias("csv_text")
-        )
+        """``file_id`` (folder and name), ``file_name`` and ``csv_text`` of CSV files whose records may span lines.
 
-    def archives(
-        self, batches: Iterable[str] | None = None, max_inline_bytes: int = _MAX_INLINE_ARCHIVE_BYTES
-    ) -> DataFrame:
-        """``archive_id`` (in name order), ``file_name``, ``path`` and, unless the file is large, ``zip_bytes``."""
-        files = self.spark.read.load(self._paths(batches), "binaryFile", recursiveFileLookup=True)
-        listing = self.spark.createDataFrame(enumerate(sorted(files.inputFiles())), "archive_id long, path string")
-        small = files.where(F.col("length") <= max_inline_bytes).select(
-            F.col("_metadata.file_path").alias("path"), F.col("content").alias("zip_bytes")
-        )
-        return listing.join(small, "path", "left").withColumn("file_name", batch_of_file(F.col("path")))
+        A large file comes as many rows, numbered by ``seq`` and dealt out over the tasks, each with the header.
+        """
+        blocks = map_files(self._files(batches, "file_id"), cut_csv, record(seq=LONG, text=TEXT))
+        return blocks.repartition(task_count(self.spark), "file_id", "seq").withColumnRenamed("text", "csv_text")
+
+    def archives(self, batches: Iterable[str] | None = None) -> DataFrame:
+        """``archive_id`` (folder and name), ``file_name``, ``path`` and, for small files, ``zip_bytes``."""
+        return self._files(batches, "archive_id").withColumnRenamed("content", "zip_bytes")
 
     def write_lines(self, lines: DataFrame) -> None:
         """Unpack a table of raw lines into this new folder, in parts that :meth:`lines` reads back in order."""
         ordered = lines.repartitionByRange("file_name", "seq").sortWithinPartitions("file_name", "seq")
         ordered.select("file_name", "raw_line").write.partitionBy("file_name").text(self.path)
 
+    def _files(self, batches: Iterable[str] | None, id_column: str) -> DataFrame:
+        """Small files with their content; large ones, and empty ones, which a scan would skip, without."""
+
+        def identified(files: DataFrame) -> DataFrame:
+            path = F.col("path")
+            return files.withColumns({id_column: F.substring_index(path, "/", -2), "file_name": batch_of_file(path)})
+
+        scan = self.spark.read.load(self._paths(batches), "binaryFile", recursiveFileLookup=True)
+        small = scan.where(F.col("length") <= self.max_inline_bytes)
+        inline = identified(small.select(F.col("_metadata.file_path").alias("path"), "content"))
+        listing = identified(self.spark.createDataFrame(pa.table({"path": pa.array(scan.inputFiles(), pa.string())})))
+        others = listing.join(inline, id_column, "left_anti").repartition(task_count(self.spark), id_column)
+        return inline.unionByName(others, allowMissingColumns=True)
+
     def _paths(self, batches: Iterable[str] | None) -> list[str]:
         return list(self.batch_paths(batches).values())

@@ -7,16 +7,7 @@ and then narrowed to the declared schema.
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    BooleanType,
-    DataType,
-    LongType,
-    StringType,
-    StructType,
-    TimestampNTZType,
-    VariantType,
-)
+from pyspark.sql.types import ArrayType, BooleanType, DataType, LongType, StringType, StructType, TimestampNTZType
 
 from placesieve import schemas
 from placesieve.functions.dates import parse_feed_time
@@ -24,8 +15,8 @@ from placesieve.functions.values import parse_id
 from placesieve.operators.columns import with_column_once
 
 
-def with_json_object(lines: DataFrame, name: str, shape: DataType) -> DataFrame:
-    """Add ``raw_line`` as a struct or map of variants; null unless the line is exactly one JSON object.
+def with_json_object(lines: DataFrame, name: str, shape: str) -> DataFrame:
+    """Add ``raw_line`` as the struct or map type ``shape``; null unless the line is exactly one JSON object.
 
     The variant parser stops after the first value. To see that nothing follows it, the line is parsed inside
     an array in which its own hash must come second.
@@ -33,16 +24,17 @@ def with_json_object(lines: DataFrame, name: str, shape: DataType) -> DataFrame:
     seal = F.xxhash64("raw_line")
     sealed = F.try_parse_json(F.concat(F.lit("["), "raw_line", F.lit(","), seal.cast("string"), F.lit("]")))
     whole = F.try_variant_get("_sealed", "$[1]", "bigint") == seal
-    value = F.when(whole, F.try_variant_get("_sealed", "$[0]", "variant").try_cast(shape))
+    value = F.when(whole, F.try_variant_get("_sealed", "$[0]", shape))
     return with_column_once(lines.withColumn("_sealed", sealed), name, value).drop("_sealed")
 
 
-def _with_variant_leaves(kind: DataType) -> DataType:
+def _with_variant_leaves(kind: DataType) -> str:
     if isinstance(kind, StructType):
-        return schemas.record(**{field.name: _with_variant_leaves(field.dataType) for field in kind})
+        fields = ", ".join(f"`{field.name}`: {_with_variant_leaves(field.dataType)}" for field in kind)
+        return f"struct<{fields}>"
     if isinstance(kind, ArrayType):
-        return ArrayType(_with_variant_leaves(kind.elementType))
-    return VariantType()
+        return f"array<{_with_variant_leaves(kind.elementType)}>"
+    return "variant"
 
 
 def _narrow(value: Column, kind: DataType) -> Column:

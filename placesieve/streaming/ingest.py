@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placesieve.operators.batches import counts_for_batches
+from placesieve.operators.batches import counts_for_batches, rows_per_batch
 from placesieve.schemas import LONG, POST_JSON, TEXT, record
 from placesieve.sources.archives import parse_archives
 from placesieve.sources.rejects import bad_rows, rejects_archive, valid_rows
@@ -37,7 +37,7 @@ class ArchiveStream(StreamJob):
             F.count_if(~rejects_archive()).alias("bad_lines"),
         )
         counts = counts_for_batches(
-            self._seen.read().groupBy("file_name").agg(F.count("*").alias("archives")),
+            rows_per_batch(self._seen.read(), "archives"),
             self.posts.read().groupBy("file_name").agg(*loaded),
             self.quarantine.read().groupBy("file_name").agg(*refused),
         )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from placesieve.session import default_settings
+from placesieve.session import default_settings, local_settings
 from placesieve.streaming.epochs import EpochTable
 
 # State holds every id seen, so it belongs on the executors' disks instead of their heaps.
@@ -52,7 +52,7 @@ class StreamJob(ABC):
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start, or resume from the stored progress, with a trigger such as ``processingTime="5 minutes"``."""
         writer = self._changes.writeStream.outputMode("update").foreachBatch(self.apply).trigger(**trigger)
-        with default_settings(self.spark, _STATE_SETTINGS):
+        with default_settings(self.spark, local_settings(self.spark) | _STATE_SETTINGS):
             return writer.option("checkpointLocation", f"{self.folder}/progress").start()
 
     def catch_up(self) -> None:

@@ -149,11 +149,20 @@ def test_purge_empties_a_batch_and_leaves_the_others_alone(spark, posts, payload
     first_day = files_below(f"{outputs.corpus.path}/file_name={DAY_1}")
     refetched = [payload(DAY_3, 8, None, datetime(2020, 3, 1)), payload(DAY_1, 2, "", datetime(2020, 3, 1))]
     withdrawn = withdrawn_ids(frame(spark, schemas.PAYLOADS, PAYLOADS + refetched))
-    assert_rows(upkeep.purge(outputs.corpus, withdrawn), [(DAY_1, 1, 0, 0, 1), (DAY_2, 2, 2, 1, 0)])
-    assert_rows(upkeep.purge(outputs.corpus, withdrawn), [(DAY_1, 1, 0, 0, 1)])
+    assert_rows(upkeep.purge(outputs, withdrawn), [(DAY_1, 1, 0, 0, 1), (DAY_2, 2, 2, 1, 0)])
+    assert_rows(upkeep.purge(outputs, withdrawn), [(DAY_1, 1, 0, 0, 1)])
     assert files_below(f"{outputs.corpus.path}/file_name={DAY_1}") == first_day
 
 
+def test_purged_text_does_not_come_back_with_recleaning(posts, payloads, outputs):
+    curate(posts, payloads, outputs)
+    columns = outputs.merged.read().columns
+    upkeep.purge(outputs, posts.where("tweet_id IN (1, 8)"))
+    resume.reclean(outputs)
+    assert_rows(outputs.corpus.read(), [(DAY_1, 2, "mumbai day 2", 0)])
+    assert sorted(outputs.merged.read().columns) == sorted(columns)
+
+
 def test_date_ranges(spark):
     assert len(DateRange("2020-02-01", "2020-04-30").batches(spark)) == 90
     assert DateRange("2020-02-01", "2020-02-01", with_update_batch=True).batches(spark) == [DAY_1, UPDATE_BATCH]

@@ -78,6 +78,14 @@ def test_a_hot_payload_is_split_in_the_merge(spark, hot_rows, plan_of):
         assert "skew=true" in plan_of(result)
 
 
+def test_the_merge_shuffles_the_posts_once_for_both_halves(spark, sample_dir, plan_of):
+    tables = Tables(spark, sample_dir)
+    with sql_settings(spark, AS_IF_LARGE):
+        merged = merge_payloads(tables.posts(), tables.payloads())
+        merged.collect()
+        assert "ReusedExchange" in plan_of(merged)
+
+
 @pytest.mark.parametrize(
     ("name", "report"),
     [

@@ -122,7 +122,7 @@ def test_lines_of_a_large_zip_file_keep_their_numbers(spark, tmp_path, max_inlin
     batch = "a b+c%20"
     dump = "\n".join(f'{{"tweet_id": {line}, "filler": "{"é" * 100}"}}' for line in range(1, 12_001))
     (tmp_path / f"{batch}.zip").write_bytes(zipped({"other.json": "ignored", f"{batch}.json": dump}))
-    parsed = parse_archives(RawFolder(spark, str(tmp_path), "zip").archives(max_inline_bytes=max_inline_bytes))
+    parsed = parse_archives(RawFolder(spark, str(tmp_path), "zip", max_inline_bytes).archives())
     assert_rows(parsed.groupBy("file_name", F.col("line_no") == F.col("tweet_id")).count(), [(batch, True, 12_000)])
 
 
@@ -137,6 +137,16 @@ def test_saved_records_are_read_by_their_own_header(spark, tmp_path):
     assert_rows(rejects.bad_rows(parsed).select("reason", "raw_line"), broken)
 
 
+@pytest.mark.parametrize("max_inline_bytes", [0, 1 << 30], ids=["streamed", "inline"])
+def test_a_large_saved_file_is_cut_only_between_records(spark, tmp_path, max_inline_bytes):
+    text = '1,""é""\n' * 100
+    (tmp_path / f"{DAY_1}.csv").write_text("tweet_id,full_text\n" + "".join(f'{n},"{text}"\n' for n in range(4_000)))
+    blocks = RawFolder(spark, str(tmp_path), "csv", max_inline_bytes).csv_texts()
+    assert blocks.count() > 2
+    records = parse_merged_files(blocks).groupBy("reason", "full_text").agg(F.count("*"), F.count_distinct("tweet_id"))
+    assert_rows(records, [(None, text.replace('""', '"'), 4_000, 4_000)])
+
+
 def test_scan_zipped_json(spark, data_dir):
     expected = [
         (
