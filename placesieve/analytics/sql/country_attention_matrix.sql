@@ -1,5 +1,8 @@
 WITH audiences AS (
-    SELECT date_trunc('month', created_at)::DATE AS month_start, user_location.country_code AS country, count(*) AS total
+    SELECT
+        date_trunc('month', created_at)::DATE AS month_start,
+        user_location.country_code AS country,
+        count(*) AS total
     FROM {{distinct_posts}}
     GROUP BY ALL
 )

@@ -6,7 +6,8 @@ spellings AS (SELECT *, count(*) AS mentions FROM names WHERE country_code IS NO
 SELECT *, first(name) OVER alike AS usual_name, first(mentions) OVER alike AS usual_mentions
 FROM spellings
 WINDOW alike AS (
-    PARTITION BY country_code, level, trim(lower(regexp_replace(name, '[' || {{whitespace_class}} || ']+', ' ', 'g')), ' ')
+    PARTITION BY
+        country_code, level, trim(lower(regexp_replace(name, '[' || {{whitespace_class}} || ']+', ' ', 'g')), ' ')
     ORDER BY mentions DESC, name
 )
 QUALIFY name <> usual_name

@@ -1,7 +1,11 @@
 -- Walks down from the starts of conversations, and so never reaches a post in or below a cycle.
 WITH RECURSIVE replies AS (SELECT id, in_reply_to_status_id AS parent FROM {{latest_payloads}}),
 walk AS (
-    SELECT id, coalesce(parent, id) AS root_id, (parent IS NOT NULL)::INT AS depth, (parent IS NULL)::INT AS root_fetched
+    SELECT
+        id,
+        coalesce(parent, id) AS root_id,
+        (parent IS NOT NULL)::INT AS depth,
+        (parent IS NULL)::INT AS root_fetched
     FROM replies
     WHERE parent IS NULL OR parent NOT IN (SELECT id FROM replies)
     UNION ALL

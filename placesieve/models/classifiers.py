@@ -3,7 +3,7 @@
 Both learn from the earlier batches and leave the later ones for testing, as a model in use would meet them.
 """
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -15,7 +15,7 @@ from placesieve.functions.text import terms
 from placesieve.operators.corpus import release_corpus
 from placesieve.operators.dedup import distinct_posts
 from placesieve.operators.payloads import keyed_like_posts
-from placesieve.workspace import materialize_measured
+from placesieve.workspace import materialize_measured, new_folder
 
 FIRST_TEST_BATCH = "en_geo_2020-04-01"
 
@@ -24,21 +24,25 @@ def _train_or_test(first_test_batch: str) -> Column:
     return F.when(F.col("file_name") < first_test_batch, "train").otherwise("test")
 
 
-def with_probability(rows: DataFrame, label: str, name: str, buckets: int, penalty: float) -> DataFrame:
+def with_probability(rows: DataFrame, label: str, name: str, penalty: float = 10.0) -> DataFrame:
     """Replace ``tokens`` by the probability of ``label`` 1, learned from the rows whose ``role`` is ``train``.
 
-    Tokens are hashed into ``buckets``, which fixes the model's size whatever the vocabulary. ``penalty`` is the
-    precision of a normal prior on the weights, so it matters less the more rows there are. Without examples of
-    both labels the probability is 0.5.
+    Tokens are hashed into about twice as many buckets as there are examples, and a million at most, which bounds
+    the model whatever the vocabulary. ``penalty`` is the precision of a normal prior on the weights, so it matters
+    less the more examples there are. Without examples of both labels the probability is 0.5.
     """
     trains = F.col("role") == "train"
     rows, seen = materialize_measured(rows, examples=F.count_if(trains), ones=F.count_if(trains & (F.col(label) == 1)))
     kept = rows.drop("tokens").columns
-    if seen["ones"] in (0, seen["examples"]):
+    if seen.ones in (0, seen.examples):
         return rows.select(*kept, F.lit(0.5).alias(name))
+    buckets = 1 << min(max(seen.examples.bit_length() + 1, 12), 20)
     examples = HashingTF(inputCol="tokens", outputCol="features", numFeatures=buckets, binary=True).transform(rows)
-    learner = LogisticRegression(labelCol=label, regParam=penalty / seen["examples"], standardization=False, tol=1e-4)
-    scored = learner.fit(examples.where(trains)).transform(examples)
+    learner = LogisticRegression(labelCol=label, regParam=penalty / seen.examples, standardization=False, tol=1e-4)
+    # Applying the stored model leaves its training summary behind, which holds the session and can't go to tasks.
+    path = new_folder(rows.sparkSession, f"{name}-model")
+    learner.fit(examples.where(trains)).save(path)
+    scored = LogisticRegressionModel.load(path).transform(examples)
     return scored.select(*kept, vector_to_array(F.col("probability"))[1].alias(name))
 
 
@@ -53,7 +57,7 @@ def predict_author_origin(
         country.author_flag,
         terms(F.col("full_text")).alias("tokens"),
     )
-    return with_probability(rows, country.author_flag, "p_local", buckets=1 << 17, penalty=10.0)
+    return with_probability(rows, country.author_flag, "p_local")
 
 
 def _metadata_tokens() -> Column:
@@ -80,4 +84,4 @@ def predict_text_loss(
         .select("tweet_id", _train_or_test(first_test_batch).alias("role"), "text_missing", "tokens")
         .fillna(1, subset="text_missing")
     )
-    return with_probability(rows, "text_missing", "p_missing", buckets=1 << 13, penalty=10.0)
+    return with_probability(rows, "text_missing", "p_missing")

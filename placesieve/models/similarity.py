@@ -5,92 +5,115 @@ singular value decomposition (Levy, Goldberg and Dagan, "Improving Distributiona
 from Word Embeddings", 2015). That takes one counting pass and no training loop.
 """
 
-from collections.abc import Iterator, Sequence
+import sys
+from collections.abc import Collection, Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placesieve.models.vocabulary import common_terms, content_terms
+from placesieve.models.vocabulary import commonest, term_frequencies, with_content_terms
 from placesieve.operators.ranking import top_per_group
 from placesieve.workspace import materialize
 
+# The task code travels with the job, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _CONTEXTS = 1_000
 _DIMENSIONS = 48
 _REACH = 5
 
 
-def _context_profiles(texts: DataFrame, contexts: list[str], min_texts: int) -> DataFrame:
-    """For each frequent enough ``term``, the ``counts`` of the numbered ``contexts`` that occur near it."""
-    numbered = texts.sparkSession.createDataFrame(enumerate(contexts), "context int, neighbour string")
+class _Embedding:
+    """Turns context profiles into unit vectors, along the main directions of the common terms' own profiles."""
+
+    def __init__(self, common_profiles: pd.DataFrame) -> None:
+        counts = self._counts(common_profiles)
+        self._background = (counts.sum(axis=0) + 1) / (counts.sum() + _CONTEXTS)
+        self._basis = np.linalg.svd(self._association(counts), full_matrices=False).Vh[:_DIMENSIONS].T
+
+    def vectors(self, profiles: pd.DataFrame) -> np.ndarray:
+        reduced = self._association(self._counts(profiles)) @ self._basis
+        return reduced / np.linalg.norm(reduced, axis=1, keepdims=True).clip(min=1e-12)
+
+    def _association(self, counts: np.ndarray) -> np.ndarray:
+        """Log of observed over expected, with one added to both so that a single chance meeting weighs little."""
+        expected = counts.sum(axis=1, keepdims=True) * self._background
+        return np.log((counts + 1) / (expected + 1)).clip(min=0)
+
+    @staticmethod
+    def _counts(profiles: pd.DataFrame) -> np.ndarray:
+        counts = np.zeros((len(profiles), _CONTEXTS))
+        for row, contexts, values in zip(counts, profiles["contexts"], profiles["counts"], strict=True):
+            row[contexts] = values
+        return counts
+
+
+def _context_profiles(texts: DataFrame, min_texts: int) -> DataFrame:
+    """For each frequent enough ``term``, the ``counts`` of the numbered ``contexts`` that occur near it.
+
+    The contexts are the commonest terms; for these ``is_common`` is true.
+    """
+    frequent = materialize(term_frequencies(texts).where(F.col("texts") >= min_texts))
+    listed = F.split(F.lit(" ".join(commonest(frequent, _CONTEXTS))), " ")
+    numbered = F.broadcast(texts.sparkSession.range(1).select(F.posexplode(listed).alias("context", "neighbour")))
     position = F.col("position")
     before = F.slice("terms", F.greatest(position - _REACH, F.lit(0)) + 1, F.least(position, F.lit(_REACH)))
     after = F.slice("terms", position + 2, _REACH)
-    profiles = (
+    return (
         texts.select("terms", F.posexplode("terms").alias("position", "term"))
         .select("term", F.explode(F.concat(before, after)).alias("neighbour"))
-        .join(F.broadcast(numbered), "neighbour")
+        .join(numbered, "neighbour")
         .groupBy("term", "context")
         .count()
         .groupBy("term")
         .agg(F.collect_list(F.struct("context", "count")).alias("seen"))
-        .select("term", F.col("seen.context").alias("contexts"), F.col("seen.count").alias("counts"))
+        .join(frequent, "term")
+        .join(numbered.toDF("own_number", "term"), "term", "left")
+        .select(
+            "term",
+            F.col("own_number").isNotNull().alias("is_common"),
+            F.col("seen.context").alias("contexts"),
+            F.col("seen.count").alias("counts"),
+        )
     )
-    frequencies = texts.select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term").count()
-    return profiles.join(frequencies.where(F.col("count") >= min_texts), "term", "left_semi")
+
+
+def _best_matches(
+    embedding: _Embedding, keywords: np.ndarray, targets: np.ndarray, size: int, batches: Iterator[pd.DataFrame]
+) -> Iterator[pd.DataFrame]:
+    """Each keyword's ``size`` nearest terms within each batch, which include its nearest of all."""
+    for batch in batches:
+        profiles = batch.sort_values("term")
+        similarity = (targets @ embedding.vectors(profiles).T).round(9)
+        best = np.argsort(-similarity, axis=1, kind="stable")[:, :size]
+        yield pd.DataFrame(
+            {
+                "term": keywords.repeat(best.shape[1]),
+                "related_term": profiles["term"].to_numpy()[best].ravel(),
+                "similarity": np.take_along_axis(similarity, best, axis=1).ravel(),
+            }
+        )
 
 
 def related_terms(
-    corpus: DataFrame, keywords: Sequence[str] | None = None, size: int = 10, min_texts: int = 5
+    corpus: DataFrame, keywords: Collection[str] | None = None, size: int = 10, min_texts: int = 5
 ) -> DataFrame:
     """For each keyword, the ``size`` terms of the whole vocabulary with the most similar company.
 
-    Without ``keywords``, the thousand commonest terms are taken. Only their vectors and those of the contexts are
-    collected; every other term is scored against them where it lies. Each different text counts once.
+    Without ``keywords``, the thousand commonest terms are taken. Only their profiles are collected; every other
+    term is scored against them where it lies. Each different text counts once.
     """
-    texts = materialize(corpus.select("full_text").distinct().select(content_terms(F.col("full_text")).alias("terms")))
-    contexts = common_terms(texts, _CONTEXTS, min_texts)
-    wanted = set(contexts if keywords is None else keywords)
-    profiles = materialize(_context_profiles(texts, contexts, min_texts))
-    known = profiles.where(F.col("term").isin(sorted(wanted.union(contexts)))).toArrow().sort_by("term").to_pandas()
-
-    def as_matrix(rows: pd.DataFrame) -> np.ndarray:
-        counts = np.zeros((len(rows), len(contexts)))
-        for row, columns, values in zip(counts, rows["contexts"], rows["counts"], strict=True):
-            row[columns] = values
-        return counts
-
-    common = as_matrix(known[known["term"].isin(contexts)])
-    background = (common.sum(axis=0) + 1) / (common.sum() + len(contexts))
-
-    def association(counts: np.ndarray) -> np.ndarray:
-        """Log of observed over expected, with one added to both so that a single chance meeting weighs little."""
-        return np.log((counts + 1) / (counts.sum(axis=1, keepdims=True) * background + 1)).clip(min=0)
-
-    basis = np.linalg.svd(association(common), full_matrices=False).Vh[:_DIMENSIONS].T
-
-    def embed(rows: pd.DataFrame) -> np.ndarray:
-        vectors = association(as_matrix(rows)) @ basis
-        return vectors / np.linalg.norm(vectors, axis=1, keepdims=True).clip(min=1e-12)
-
-    asked = known[known["term"].isin(wanted)]
-    names, targets = asked["term"].to_numpy(), embed(asked)
-
-    def best_matches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            rows = rows.sort_values("term")
-            similarity = (targets @ embed(rows).T).round(9)
-            best = np.argsort(-similarity, axis=1, kind="stable")[:, : size + 1]
-            yield pd.DataFrame(
-                {
-                    "term": names.repeat(best.shape[1]),
-                    "related_term": rows["term"].to_numpy()[best].ravel(),
-                    "similarity": np.take_along_axis(similarity, best, axis=1).ravel(),
-                }
-            )
-
-    matches = profiles.mapInPandas(best_matches, "term string, related_term string, similarity double")
+    texts = materialize(with_content_terms(corpus.select("full_text").distinct()))
+    profiles = materialize(_context_profiles(texts, min_texts))
+    common = profiles.where("is_common").toArrow().sort_by("term").to_pandas()
+    asked = common if keywords is None else profiles.where(F.col("term").isin(list(keywords))).toArrow().to_pandas()
+    embedding = _Embedding(common)
+    score = partial(_best_matches, embedding, asked["term"].to_numpy(), embedding.vectors(asked), size + 1)
+    matches = profiles.mapInPandas(score, "term string, related_term string, similarity double")
     others = matches.where((F.col("term") != F.col("related_term")) & (F.col("similarity") > 0))
     ranked = top_per_group(others, ["term"], [F.desc("similarity"), "related_term"], size, "term_rank")
     return ranked.select("term", "term_rank", "related_term", "similarity")

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from placesieve.country import INDIA, Country
 from placesieve.functions.dates import batch_date, week_start
-from placesieve.models.vocabulary import common_terms, content_terms
-from placesieve.workspace import materialize_measured, task_count
+from placesieve.models.vocabulary import commonest, term_frequencies, with_content_terms
+from placesieve.workspace import cached, materialize
 
-# A term in more than this share of the texts belongs to no topic in particular.
-_MAX_TERM_SHARE = 0.2
+# A rarer term gives nothing to learn from, and a commoner one belongs to no topic in particular.
+_MIN_TEXTS = 3
+_MIN_SHARE_OF_TEXTS = 0.001
+_MAX_SHARE_OF_TEXTS = 0.2
 
 
 def _describe_topics(model: LDAModel, vocabulary: list[str], length: int = 10) -> list[str]:
@@ -24,40 +26,48 @@ def _describe_topics(model: LDAModel, vocabulary: list[str], length: int = 10) -
     return [" ".join(vocabulary[index] for index in topic) for topic in telling.T]
 
 
+def _with_mixtures(
+    texts: DataFrame, topics: int, vocabulary_size: int, iterations: int
+) -> tuple[DataFrame, list[str]]:
+    """Add each text's ``mixture`` of topics, all zero if it has no known term, and describe the topics."""
+    size = texts.count()
+    telling = F.col("texts").between(max(_MIN_TEXTS, _MIN_SHARE_OF_TEXTS * size), _MAX_SHARE_OF_TEXTS * size)
+    vocabulary = commonest(term_frequencies(texts).where(telling), vocabulary_size)
+    if not vocabulary:
+        return texts.withColumn("mixture", F.lit([0.0])), [""]
+    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="features", binary=True)
+    vectors = counter.transform(texts)
+    model = LDA(k=topics, maxIter=iterations, subsamplingRate=0.25, learningOffset=1.0, seed=1).fit(vectors)
+    mixtures = model.transform(vectors).withColumn("mixture", vector_to_array(F.col("topicDistribution")))
+    return mixtures, _describe_topics(model, vocabulary)
+
+
 def weekly_topics(
-    corpus: DataFrame, country: Country = INDIA, topics: int = 10, vocabulary_size: int = 20_000, iterations: int = 20
+    corpus: DataFrame, country: Country = INDIA, topics: int = 15, vocabulary_size: int = 20_000, iterations: int = 20
 ) -> DataFrame:
     """Per week, author origin and topic: the topic's ``top_terms`` and its mean ``share`` in the texts.
 
     The shares of a week and origin sum to 1 over its ``text_rows``, the rows with any vocabulary term. Batches
     without a date have a null week. The model learns from each different text once, so that a text that was
-    reposted a million times doesn't become a topic.
+    reposted a million times doesn't become a topic. Ask for more ``topics`` than you expect: spare ones take
+    up the noise, whereas too few merge real ones.
     """
-    spark = corpus.sparkSession
-    week = week_start(batch_date(F.col("file_name"))).alias("week_start")
-    texts, size = materialize_measured(
-        corpus.groupBy("full_text", week, country.author_flag)
+    group = ["week_start", country.author_flag]
+    different_texts = (
+        corpus.withColumn("week_start", week_start(batch_date(F.col("file_name"))))
+        .groupBy("full_text", *group)
         .agg(F.count("*").alias("rows"))
         .groupBy("full_text")
-        .agg(F.collect_list(F.struct("week_start", country.author_flag, "rows")).alias("uses"))
-        .select(content_terms(F.col("full_text")).alias("terms"), "uses"),
-        texts=F.count("*"),
-    )
-    vocabulary = common_terms(texts, vocabulary_size, min_texts=3, max_texts=_MAX_TERM_SHARE * size.texts)
-    if vocabulary:
-        counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="features", binary=True)
-        learner = LDA(k=topics, maxIter=iterations, subsamplingRate=0.25, learningOffset=1.0, seed=1)
-        # Mini-batches are drawn by position, so a fixed order makes the model repeatable.
-        model = learner.fit(counter.transform(texts.repartition(task_count(spark), "terms").sortWithinPartitions("terms")))
-        mixtures = model.transform(counter.transform(texts)).withColumn("mix", vector_to_array(F.col("topicDistribution")))
-        descriptions = _describe_topics(model, vocabulary)
-    else:
-        mixtures, descriptions = texts.withColumn("mix", F.array(F.lit(0.0))), [""]
-    return (
-        mixtures.select(F.posexplode("mix").alias("topic_id", "weight"), "uses")
-        .where(F.col("weight") > 0)
-        .select(F.inline("uses"), "topic_id", "weight")
-        .groupBy("week_start", country.author_flag, "topic_id")
-        .agg(F.sum("rows").alias("text_rows"), (F.sum(F.col("weight") * F.col("rows")) / F.sum("rows")).alias("share"))
-        .withColumn("top_terms", F.lit(descriptions)[F.col("topic_id")])
+        .agg(F.collect_list(F.struct(*group, "rows")).alias("uses"))
     )
+    with cached(with_content_terms(different_texts)) as texts:
+        mixtures, descriptions = _with_mixtures(texts, topics, vocabulary_size, iterations)
+        share = F.sum(F.col("weight") * F.col("rows")) / F.sum("rows")
+        return materialize(
+            mixtures.select(F.posexplode("mixture").alias("topic_id", "weight"), "uses")
+            .where(F.col("weight") > 0)
+            .select(F.inline("uses"), "topic_id", "weight")
+            .groupBy(*group, "topic_id")
+            .agg(F.sum("rows").alias("text_rows"), share.alias("share"))
+            .withColumn("top_terms", F.lit(descriptions)[F.col("topic_id")])
+        )

@@ -1,20 +1,33 @@
 """The terms worth modelling."""
 
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placesieve.functions.text import terms
+from placesieve.workspace import task_count
 
+# A whole term that begins with a letter and wasn't cut off with the end of a repost.
+_CONTENT_TERM = r"(?<![^ ])\p{L}[^ …]*+(?!…)"
 
-def content_terms(cleaned: Column) -> Column:
-    """The terms of a cleaned text that begin with a letter and are neither English stop words nor cut off."""
-    stop_words = "|".join(StopWordsRemover.loadDefaultStopWords("english"))
-    return F.filter(terms(cleaned), lambda term: term.rlike(rf"\A(?!(?:{stop_words})\z)\p{{L}}[^…]*\z"))
 
+def with_content_terms(texts: DataFrame) -> DataFrame:
+    """Replace a cleaned ``full_text`` by its ``terms`` without numbers, fragments and English stop words.
 
-def common_terms(texts: DataFrame, size: int, min_texts: int, max_texts: float = float("inf")) -> list[str]:
-    """Up to ``size`` of the ``terms`` that most texts hold, commonest first, within the given bounds."""
-    counts = texts.select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term").count()
-    ranked = counts.where(F.col("count").between(min_texts, max_texts)).orderBy(F.desc("count"), "term")
-    return [row.term for row in ranked.limit(size).collect()]
+    Rows are dealt out and ordered by their text. That gives the costly work ahead all cores, and makes models that
+    sample by position repeatable.
+    """
+    ordered = texts.repartition(task_count(texts.sparkSession), "full_text").sortWithinPartitions("full_text")
+    words = ordered.withColumn("words", F.regexp_extract_all("full_text", F.lit(_CONTENT_TERM), 0))
+    remover = StopWordsRemover(inputCol="words", outputCol="terms", caseSensitive=True)
+    return remover.transform(words).drop("full_text", "words")
+
+
+def term_frequencies(texts: DataFrame) -> DataFrame:
+    """Each ``term`` with the number of ``texts`` that hold it."""
+    uses = texts.select(F.explode(F.array_distinct("terms")).alias("term"))
+    return uses.groupBy("term").agg(F.count("*").alias("texts"))
+
+
+def commonest(frequencies: DataFrame, size: int) -> list[str]:
+    """The ``size`` terms that most texts hold, commonest first."""
+    return [row.term for row in frequencies.orderBy(F.desc("texts"), "term").limit(size).collect()]

@@ -22,7 +22,9 @@ def landing_archives(spark: SparkSession, folder: str) -> DataFrame:
     files = spark.readStream.load(folder, "binaryFile", schema, pathGlobFilter="*.zip", recursiveFileLookup=True)
     path = F.col("_metadata.file_path")
     return files.select(
-        F.xxhash64(path).alias("archive_id"), batch_of_file(path).alias("file_name"), F.col("content").alias("zip_bytes")
+        F.xxhash64(path).alias("archive_id"),
+        batch_of_file(path).alias("file_name"),
+        F.col("content").alias("zip_bytes"),
     )
 
 

@@ -4,7 +4,9 @@ WITH pauses AS (
     WHERE user_id IS NOT NULL AND created_at IS NOT NULL
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (pause > INTERVAL 30 MINUTES) OVER (PARTITION BY user_id ORDER BY created_at) AS session_no
+    SELECT
+        *,
+        count(*) FILTER (pause > INTERVAL 30 MINUTES) OVER (PARTITION BY user_id ORDER BY created_at) AS session_no
     FROM pauses
 )
 SELECT

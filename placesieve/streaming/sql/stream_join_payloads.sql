@@ -1,4 +1,6 @@
-SELECT p.file_name, p.tweet_id, p.created_at, y.fetched_at, y.full_text, if(y.id IS NULL, 'overdue', 'fetched') AS status
+SELECT
+    p.file_name, p.tweet_id, p.created_at, y.fetched_at, y.full_text,
+    if(y.id IS NULL, 'overdue', 'fetched') AS status
 FROM {{matching_posts}} AS p
 LEFT JOIN payloads AS y
     ON y.id = p.tweet_id

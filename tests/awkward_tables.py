@@ -20,15 +20,19 @@ BATCHES = [
 ]
 CODES = ["in"] * 7 + ["us", "us", "gb", "IN", "in ", "in\n", "", None]
 NAMES = ["Alda", "Alda", "Alda", "Bore", "alda", "Ünter, O'Berg", "𝒵", "\uffef", "", None]
-WORDS = ["stay", "stay", "home", "Home", "day-2", "NA", 'say "hi"', "a\\b", "don't", "ÉTÉ", "घर", "…", "\\", '"', "&amp;"]
-NOISE = ["RT", "FAV:", "@desk", "#Tag", "#tag", "#घर", "#b_2", "😷\ufe0f", ":D", ":-)", ";P", "=/", "www.Site.test.", "!"]
+WORDS = ["stay", "stay", "home", "Home", "day-2", "NA", 'say "hi"', "a\\b", "don't", "ÉTÉ", "घर", "…"]
+WORDS += ["\\", '"', "&amp;"]
+NOISE = ["RT", "FAV:", "@desk", "#Tag", "#tag", "#घर", "#b_2", "😷\ufe0f", ":D", ":-)", ";P", "=/"]
+NOISE += ["www.Site.test.", "!"]
 LINKS = ["https://WWW.a.test/x#y@z", "http://b-c.test:80", "http://", "HTTP://www.www.d.test"]
 SPACES = [" "] * 8 + ["", "\n", "\r\n", "\t", "\xa0", "\u2028", "\x1f", "\u3000", ", "]
 FIRST_ID = 1_220_000_000_000_000_001
 
 
 def _post_id(rng: random.Random) -> int:
-    return FIRST_ID if rng.random() < 0.2 else rng.choice([FIRST_ID + rng.randrange(400), 2**63 - 1 - rng.randrange(60)])
+    if rng.random() < 0.2:
+        return FIRST_ID
+    return rng.choice([FIRST_ID + rng.randrange(400), 2**63 - 1 - rng.randrange(60)])
 
 
 def _author(rng: random.Random) -> int | None:
@@ -88,7 +92,8 @@ def _damage(rng: random.Random, record: dict, id_key: str) -> str:
     wrong_type = rng.choice([3, "text", [1], {"country_code": 3}, False])
     record[rng.choice(["lang", "geo", "user_id", "user", "new"])] = wrong_type
     line = json.dumps(record, ensure_ascii=rng.random() < 0.5)
-    return rng.choice([line] * 60 + [f" {line}\t", line[:40], line + line, f"{line} x", f"[{line}]", "", " \t", "null", "{}"])
+    odd_lines = [f" {line}\t", line[:40], line + line, f"{line} x", f"[{line}]", "", " \t", "null", "{}"]
+    return rng.choice([line] * 60 + odd_lines)
 
 
 def _post_line(rng: random.Random) -> str:

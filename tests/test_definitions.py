@@ -17,3 +17,8 @@ def test_query_returns_what_its_sql_states(spark, data_dir, name):
     assert expected
     assert result.columns == [column[0] for column in run_sql(f"DESCRIBE {statement}", data_dir)]
     assert_rows(result, expected)
+
+
+@pytest.mark.parametrize("name", ["curate_corpus", *(name for name in QUERIES if not has_definition(name))])
+def test_jobs_and_models_give_no_rows_for_empty_tables(spark, empty_dir, name):
+    assert QUERIES[name](spark, empty_dir).collect() == []

@@ -7,6 +7,8 @@ from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from placesieve import schemas
 from placesieve.definitions import sql_definition
@@ -43,6 +45,12 @@ def test_predict_text_loss(spark, sample_dir):
     assert held_out_auc(result, "text_missing", "p_missing") > 0.68
 
 
+def test_scoring_works_in_a_session_that_has_used_an_observation(spark, awkward_dir):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    scores = [row.p_local for row in queries.predict_author_origin(spark, awkward_dir).collect()]
+    assert 0 < min(scores) < max(scores) < 1
+
+
 def test_labels_outside_the_training_rows_teach_nothing(spark):
     late = "en_geo_2020-04-01"
     posts = frame(spark, schemas.POSTS, [post(1, DAY_1, 1, "in"), post(2, DAY_1, 2, None), post(3, late, 3, "us")])
@@ -175,7 +183,7 @@ def test_corpus_topics_share_out_every_week(spark, sample_dir):
     corpus_size = len(run_sql(sql_definition("curate_corpus"), sample_dir))
     assert weeks["share"].sum().to_numpy() == pytest.approx(1)
     assert 0.95 * corpus_size < weeks["text_rows"].max().sum() <= corpus_size
-    assert rows["top_terms"].nunique() == 10
+    assert rows["top_terms"].nunique() == 15
 
 
 def test_keywords_are_widened_within_their_theme(themed_corpus):

@@ -58,8 +58,8 @@ def test_a_date_range_reaches_the_scan(spark, sample_dir, plan_of):
 def hot_rows(spark):
     """Rows of which a third share one id."""
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
-    text = F.sha2(F.col("id").cast("string"), 256)
-    return spark.range(30_000, numPartitions=8).select(key.alias("id"), F.lit("a").alias("file_name"), text.alias("text"))
+    text = F.sha2(F.col("id").cast("string"), 256).alias("text")
+    return spark.range(30_000, numPartitions=8).select(key.alias("id"), F.lit("a").alias("file_name"), text)
 
 
 def test_a_hot_key_is_split_between_two_aggregates_on_it(spark, hot_rows, plan_of):

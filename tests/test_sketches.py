@@ -77,8 +77,10 @@ def assert_frequent_terms(result, texts):
     for local, term, estimate, total in reported:
         assert total == counts[local].total()
         assert counts[local][term] >= 0.001 * total >= abs(estimate - counts[local][term])
-    frequent = {(local, term) for local, n in counts.items() for term, uses in n.most_common(501) if uses >= 0.002 * n.total()}
-    assert frequent and frequent <= {row[:2] for row in reported}
+    for local, uses in counts.items():
+        threshold = 0.002 * uses.total()
+        frequent = {(local, term) for term, count in uses.items() if count >= threshold}
+        assert frequent and frequent <= {row[:2] for row in reported}
 
 
 def test_approx_frequent_terms(spark, data_dir):

@@ -1,5 +1,6 @@
 """The readers. All broken lines, files and archives here are made up for the tests."""
 
+import json
 import zipfile
 from collections import Counter
 from datetime import datetime
@@ -59,8 +60,8 @@ def test_each_bad_line_gets_the_first_reason_that_applies(spark):
 
 
 def test_a_value_of_the_wrong_type_is_absent_and_spoils_nothing_else(spark):
-    line = '{"tweet_id": 1, "geo": [], "place": {"country_code": 5, "city": "A"}, "tweet_locations": [3, {"city": "B"}]}'
-    parsed = parse_post_lines(lines(spark, line))
+    odd = {"tweet_id": 1, "geo": [], "place": {"country_code": 5, "city": "A"}, "tweet_locations": [3, {"city": "B"}]}
+    parsed = parse_post_lines(lines(spark, json.dumps(odd)))
     assert_rows(parsed.select("geo", "place.*", "tweet_locations.city"), [(None, None, None, None, "A", [None, "B"])])
 
 
@@ -128,7 +129,8 @@ def test_lines_of_a_large_zip_file_keep_their_numbers(spark, tmp_path, max_inlin
 
 def test_saved_records_are_read_by_their_own_header(spark, tmp_path):
     long_text = 'a ""b"", \\\n' * 30_000
-    (tmp_path / f"{DAY_1}.csv").write_text(f'tweet_id,full_text\n1,NA\n2," x\ny "\n3,""\n4,"{long_text}"\n5\nx,y\n6,"cut')
+    saved = f'tweet_id,full_text\n1,NA\n2," x\ny "\n3,""\n4,"{long_text}"\n5\nx,y\n6,"cut'
+    (tmp_path / f"{DAY_1}.csv").write_text(saved)
     (tmp_path / f"{DAY_2}.csv").write_bytes('"full_text",tweet_id\r\n5" wide,7\r\n'.encode("utf-8-sig"))
     parsed = parse_merged_files(RawFolder(spark, str(tmp_path), "csv").csv_texts())
     texts = [(1, "NA"), (2, " x\ny "), (3, None), (4, long_text.replace('""', '"')), (7, '5" wide')]
@@ -165,7 +167,8 @@ def test_archive_audit(spark, data_dir):
     for archive in by_hand.unpacked_archives(data_dir):
         identity = archive["file_name"], archive["zip_bytes"]
         sizes = (None, None) if archive["content"] is None else (len(archive["content"]), len(archive["lines"]))
-        expected.append((archive["archive_id"], archive["file_name"], archive["status"], *sizes, originals.get(identity)))
+        copy_of = originals.get(identity)
+        expected.append((archive["archive_id"], archive["file_name"], archive["status"], *sizes, copy_of))
         originals.setdefault(identity, archive["archive_id"])
     assert_rows(queries.archive_audit(spark, data_dir), expected)
 
