@@ -8,7 +8,7 @@ from placesieve.functions.dates import epoch_micros, floor_divide, post_day
 from placesieve.functions.locations import is_country_code
 from placesieve.functions.text import terms
 from placesieve.operators.pairs import pairs_in_lists
-from placesieve.workspace import materialize
+from placesieve.workspace import materialize, task_count
 
 # HyperLogLog sketches with 2**15 registers: at most 32 KiB each, with a standard error of 0.6%.
 _HLL_BITS = 15
@@ -48,11 +48,12 @@ def audience_overlap(posts: DataFrame) -> DataFrame:
     )
     # Two letters allow 676 codes, which bounds the list of codes, its pairs and the broadcast sketches.
     codes = audiences.agg(F.sort_array(F.collect_list("country_code")).alias("items"))
-    pairs = pairs_in_lists(codes).withColumnsRenamed({"item_a": "country_a", "item_b": "country_b"})
+    pairs = pairs_in_lists(codes).toDF("country_a", "country_b").repartition(task_count(posts.sparkSession))
+    sized = audiences.withColumn("size", F.hll_sketch_estimate("authors"))
     for side in "ab":
-        pairs = pairs.join(F.broadcast(audiences.toDF(f"country_{side}", f"authors_{side}")), f"country_{side}")
-    size_a, size_b = F.hll_sketch_estimate("authors_a"), F.hll_sketch_estimate("authors_b")
-    either = F.col("either_authors")
+        named = sized.toDF(f"country_{side}", f"authors_{side}", f"size_{side}")
+        pairs = pairs.join(F.broadcast(named), f"country_{side}")
+    size_a, size_b, either = F.col("size_a"), F.col("size_b"), F.col("either_authors")
     shared = F.greatest(F.lit(0), F.least(size_a + size_b - either, size_a, size_b, either))
     united = pairs.withColumn("either_authors", F.hll_sketch_estimate(F.hll_union("authors_a", "authors_b")))
     return united.select("country_a", "country_b", either, shared.alias("shared_authors"))

@@ -12,6 +12,9 @@ WHITESPACE = r"\p{IsWhite_Space}\x1C-\x1F"
 # The nine marks that cleaning turns into spaces, as the inside of a regex class.
 PUNCTUATION = r".,!?:;=*\-"
 
+# One or more of the markers that the service puts before reposted and liked texts.
+_MARKERS = rf"(?:(?:RT|FAV)(?:[{WHITESPACE}:]+|\z))++"
+
 
 class Entity(Enum):
     """The kinds of entity and their patterns, in the order they are handled.
@@ -24,7 +27,14 @@ class Entity(Enum):
     HASHTAG = r"#[\p{L}\p{M}\p{N}_]+"
     EMOJI = r"[\x{2600}-\x{27BF}\x{1F000}-\x{1FAFF}][\x{FE0F}\x{200D}]*"
     SMILEY = rf"[:;=]-?(?:[()]+|[DPpOo/](?:[{WHITESPACE}]|\z))"
-    RESERVED = rf"(?:^|[{WHITESPACE}])(?:(?:RT|FAV)(?:[{WHITESPACE}:]+|\z))++"
+    RESERVED = rf"(?:^|[{WHITESPACE}]){_MARKERS}"
+
+
+# Cleaning is the costliest step of most jobs, so it uses quicker patterns that lead to the same final text. Three
+# kinds that can't overlap share a scan, look-aheads pass over ordinary letters, and a lone space is left in place.
+_TAGS = rf"(?=[@#\x{{2600}}-\x{{1FAFF}}])(?:{Entity.MENTION.value}|{Entity.HASHTAG.value}|{Entity.EMOJI.value})"
+_BARE_MARKERS = rf"(?=[RF])(?<![^{WHITESPACE}]){_MARKERS}"
+_GAPS = rf"[{PUNCTUATION}{WHITESPACE}](?:[{PUNCTUATION}{WHITESPACE}]+|(?<! ))"
 
 
 def _in_order(kinds: Iterable[Entity]) -> list[Entity]:
@@ -32,6 +42,10 @@ def _in_order(kinds: Iterable[Entity]) -> list[Entity]:
     return [kind for kind in Entity if kind in chosen]
 
 
+def _placeholder(kind: Entity) -> str:
+    return rf" \${kind.name}\$ "
+
+
 def strip_entities(text: Column, kinds: Iterable[Entity] = Entity) -> Column:
     """Replace every entity of the given kinds by one space."""
     for kind in _in_order(kinds):
@@ -42,7 +56,7 @@ def strip_entities(text: Column, kinds: Iterable[Entity] = Entity) -> Column:
 def mask_entities(text: Column, kinds: Iterable[Entity] = Entity) -> Column:
     """Replace every entity of the given kinds by a placeholder such as ``$URL$``, set off by spaces."""
     for kind in _in_order(kinds):
-        text = F.regexp_replace(text, kind.value, rf" \${kind.name}\$ ")
+        text = F.regexp_replace(text, kind.value, _placeholder(kind))
     return text
 
 
@@ -64,16 +78,29 @@ def lower_and_trim(text: Column) -> Column:
 def normalize_stripped(text: Column) -> Column:
     """Finish cleaning a text whose entities were stripped: mask what stripping exposed, then tidy up.
 
-    Stripping only inserts spaces, so it can expose nothing but the two kinds that a space delimits. Marks and
-    white space both end up as single spaces and are handled in one pass.
+    Stripping only inserts spaces, so it can expose nothing but the two kinds that a space delimits.
     """
-    masked = mask_entities(text, [Entity.SMILEY, Entity.RESERVED])
-    return lower_and_trim(F.regexp_replace(masked, f"[{PUNCTUATION}{WHITESPACE}]+", " "))
+    masked = F.regexp_replace(mask_entities(text, [Entity.SMILEY]), _BARE_MARKERS, _placeholder(Entity.RESERVED))
+    return lower_and_trim(F.regexp_replace(masked, _GAPS, " "))
 
 
 def clean_text(text: Column) -> Column:
-    """Reduce a raw text to lower-case terms between single spaces. Null stays null; the result may be empty."""
-    return normalize_stripped(strip_entities(text))
+    """Reduce a raw text to lower-case terms between single spaces. Null stays null; the result may be empty.
+
+    The result is that of :func:`strip_entities`, :func:`mask_entities`, :func:`punctuation_to_space`,
+    :func:`collapse_whitespace` and :func:`lower_and_trim`, one after the other.
+    """
+    for pattern in (Entity.URL.value, _TAGS, Entity.SMILEY.value, _BARE_MARKERS):
+        text = F.regexp_replace(text, pattern, " ")
+    return normalize_stripped(text)
+
+
+def survives_cleaning(text: Column) -> Column:
+    """Whether :func:`clean_text` would leave anything, mostly without running it.
+
+    A word that starts with a small letter, other than the first letters of links, can't be part of any entity.
+    """
+    return text.rlike("(?:^| )[a-gi-vx-z]") | (clean_text(text) != "")
 
 
 def terms(cleaned: Column) -> Column:

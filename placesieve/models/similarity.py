@@ -55,7 +55,7 @@ class _Embedding:
 def _context_profiles(texts: DataFrame, min_texts: int) -> DataFrame:
     """For each frequent enough ``term``, the ``counts`` of the numbered ``contexts`` that occur near it.
 
-    The contexts are the commonest terms; for these ``is_common`` is true.
+    The contexts are the thousand commonest terms, few enough to broadcast; for these ``is_common`` is true.
     """
     frequent = materialize(term_frequencies(texts).where(F.col("texts") >= min_texts))
     listed = F.split(F.lit(" ".join(commonest(frequent, _CONTEXTS))), " ")

@@ -6,6 +6,11 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A key with more rows than this would hold up its task. Only so many of the heaviest are singled out; any other
+# has less than a thousandth of the rows.
+_HOT_ROWS = 5_000
+_MAX_HOT_KEYS = 1_000
+
 
 def join_many_to_one(
     many: DataFrame,
@@ -24,3 +29,21 @@ def join_many_to_one(
     route = F.xxhash64(*keys)
     joined = many.withColumn("_route", route).join(one.withColumn("_route", route), ["_route", *keys], how)
     return joined.drop("_route")
+
+
+def join_one_to_many(one: DataFrame, many: DataFrame, keys: Sequence[str], hot_rows: int = _HOT_ROWS) -> DataFrame:
+    """Left-join a table with one row per key to a table that may have hot keys. Reads ``many``'s keys at once.
+
+    Spark cannot split a hot key on the right of an outer join. So the values of the first key that have more than
+    ``hot_rows`` rows take another way: an inner join, which it can split, plus the rows that found no partner.
+    All others take the plain join, which reuses the partitioning that ``one`` already has.
+    """
+    heaviest = many.groupBy(keys[0]).count().where(F.col("count") > hot_rows).orderBy(F.desc("count"))
+    hot_values = [row[0] for row in heaviest.limit(_MAX_HOT_KEYS).collect()]
+    is_hot = F.coalesce(F.col(keys[0]).isin(hot_values), F.lit(False)) if hot_values else F.lit(False)
+    joined = one.where(~is_hot).join(many.where(~is_hot), list(keys), "left")
+    if hot_values:
+        answered = join_many_to_one(many.where(is_hot), one.where(is_hot), keys)
+        unanswered = one.where(is_hot).join(many.where(is_hot).select(*keys).distinct(), list(keys), "left_anti")
+        joined = joined.unionByName(answered).unionByName(unanswered, allowMissingColumns=True)
+    return joined.select(*one.columns, *many.drop(*keys).columns)

@@ -30,6 +30,7 @@ def with_running_totals(
     """Add running sums of integers over the whole table, in an ``order`` without ties. Summing 1 gives a rank."""
     sliced = _cut_into_slices(rows, order, slices)
     sums = sliced.groupBy("_slice").agg(*(or_zero(F.sum(value)).alias(name) for name, value in totals.items()))
+    # One row per slice, so what is collected and broadcast is bounded by the number of tasks.
     per_slice = sums.toArrow().to_pandas().set_index("_slice").sort_index()
     before = (per_slice.cumsum() - per_slice).add_prefix("_before_").reset_index()
     offsets = rows.sparkSession.createDataFrame(pa.Table.from_pandas(before))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from placesieve.functions.text import clean_text
 from placesieve.functions.values import flag
 from placesieve.operators.dedup import POST_KEY, latest_payloads
-from placesieve.operators.joins import join_many_to_one
+from placesieve.operators.joins import join_many_to_one, join_one_to_many
 from placesieve.workspace import materialize
 
 
@@ -25,20 +25,13 @@ def merge_payloads(posts: DataFrame, payloads: DataFrame, per_batch: bool = True
 
     With ``per_batch`` a post meets only what was fetched for its own batch; without, any payload of its id.
     Columns both sides have end in ``_x`` for the post and ``_y`` for the payload.
-
-    Spark cannot split a hot key on the right of an outer join, and it is the payloads that may repeat without
-    limit. So the join is an inner one, which it can split, plus the posts that found no partner. Both
-    halves read the same shuffle of the posts.
     """
     keys = POST_KEY if per_batch else ["tweet_id"]
-    posts = posts.drop("seq").where(F.col("tweet_id").isNotNull() & F.col("file_name").isNotNull())
+    posts = posts.drop("seq")
     fetched = keyed_like_posts(payloads).drop("seq", *(set(POST_KEY) - set(keys)))
     shared = (set(posts.columns) & set(fetched.columns)) - set(keys)
     posts = posts.withColumnsRenamed({name: f"{name}_x" for name in shared})
-    fetched = fetched.withColumnsRenamed({name: f"{name}_y" for name in shared})
-
-    unanswered = join_many_to_one(posts, fetched.select(*keys).distinct(), keys, "left_anti").select(*posts.columns)
-    return unanswered.unionByName(join_many_to_one(fetched, posts, keys), allowMissingColumns=True)
+    return join_one_to_many(posts, fetched.withColumnsRenamed({name: f"{name}_y" for name in shared}), keys)
 
 
 def withdrawn_ids(payloads: DataFrame) -> DataFrame:

@@ -40,15 +40,9 @@ def rename_raw_columns(posts: DataFrame) -> DataFrame:
     return posts.withColumnsRenamed({name: f"{name}_raw" for name in NESTED_COLUMNS})
 
 
-def widen(posts: DataFrame, country: Country = INDIA) -> DataFrame:
-    """Flatten, put the flags last and rename. Columns this module doesn't know pass through."""
-    flat = flatten_locations(posts.drop(country.author_flag, country.mention_flag), *NESTED_COLUMNS)
-    return rename_raw_columns(flag_country(flat, country))
-
-
 def refine(posts: DataFrame, country: Country = INDIA) -> DataFrame:
-    """One wide row per batch and id, whether or not it mentions the country."""
-    return widen(first_in_batch(posts), country)
+    """One flat, flagged row per batch and id, whether or not it mentions the country. Other columns pass through."""
+    return rename_raw_columns(flag_country(flatten_locations(first_in_batch(posts), *NESTED_COLUMNS), country))
 
 
 def keep_matching(flagged: DataFrame, country: Country = INDIA) -> DataFrame:
@@ -66,6 +60,11 @@ def blank_unmatched(posts: DataFrame, country: Country = INDIA, keep: Sequence[s
     return posts.withColumn("_matches", mentions_country(country) == 1).withColumns(details).drop("_matches")
 
 
+def refine_matching(posts: DataFrame, country: Country = INDIA) -> DataFrame:
+    """The refined posts that mention the country."""
+    return keep_matching(refine(blank_unmatched(posts, country), country), country)
+
+
 def flagged_posts(posts: DataFrame, *columns: Column | str, country: Country = INDIA) -> DataFrame:
     """The narrow form of :func:`refine`: batch, id, both flags and ``columns``."""
     return kept_posts(flag_country(posts, country), country.author_flag, country.mention_flag, *columns)

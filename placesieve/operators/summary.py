@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from placesieve.country import INDIA, Country
 from placesieve.functions.dates import batch_date, week_start
-from placesieve.functions.text import clean_text
+from placesieve.functions.text import survives_cleaning
 from placesieve.functions.values import flag, or_zero
 from placesieve.operators.dedup import POST_KEY
 from placesieve.operators.payloads import keyed_like_posts
@@ -14,14 +14,13 @@ from placesieve.operators.refine import flagged_posts
 TEXT_TALLIES = ("texts", "null_texts", "usable_texts")
 
 
-def grade_texts(rows: DataFrame, already_cleaned: bool = True) -> DataFrame:
-    """Replace ``full_text`` by the 0/1 columns of ``TEXT_TALLIES``.
+def grade_texts(rows: DataFrame) -> DataFrame:
+    """Replace a raw ``full_text`` by the 0/1 columns of ``TEXT_TALLIES``.
 
     A text that cleaning leaves empty is still a text, but not a usable one.
     """
     text = F.col("full_text")
-    cleaned = text if already_cleaned else clean_text(text)
-    grades = [flag(text.isNotNull()), flag(text.isNull()), flag(cleaned != "")]
+    grades = [flag(text.isNotNull()), flag(text.isNull()), flag(survives_cleaning(text))]
     return rows.withColumns(dict(zip(TEXT_TALLIES, grades, strict=True))).drop("full_text")
 
 
@@ -32,7 +31,7 @@ def sum_tallies(graded: DataFrame) -> DataFrame:
 
 def tally_payloads(payloads: DataFrame) -> DataFrame:
     """One row of ``TEXT_TALLIES`` per batch and id, so that counting never shuffles texts or repeated rows."""
-    return sum_tallies(grade_texts(keyed_like_posts(payloads), already_cleaned=False))
+    return sum_tallies(grade_texts(keyed_like_posts(payloads)))
 
 
 def _post_counts(country: Country) -> list[Column]:
@@ -62,9 +61,9 @@ def count_posts(flagged: DataFrame, country: Country = INDIA) -> DataFrame:
     return flagged.groupBy("file_name").agg(*_post_counts(country))
 
 
-def count_texts(cleaned_merged: DataFrame, country: Country = INDIA) -> DataFrame:
+def count_texts(merged: DataFrame, country: Country = INDIA) -> DataFrame:
     """Per batch, the merged rows with and without text, and the corpus rows by local and other authors."""
-    return grade_texts(cleaned_merged).groupBy("file_name").agg(*_text_counts(country, F.lit(True)))
+    return grade_texts(merged).groupBy("file_name").agg(*_text_counts(country, F.lit(True)))
 
 
 def summarize_tallies(flagged: DataFrame, tallies: DataFrame, country: Country = INDIA) -> DataFrame:

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from placesieve import storage
 from placesieve.functions.locations import is_country_code, mentioned_countries
 from placesieve.functions.values import flag, or_zero
-from placesieve.operators.corpus import clean_texts, drop_missing_text
+from placesieve.operators.corpus import usable_texts
 from placesieve.operators.dedup import POST_KEY, kept_posts
 from placesieve.operators.joins import join_many_to_one
-from placesieve.operators.payloads import keyed_like_posts
-from placesieve.operators.summary import grade_texts, sum_tallies
+from placesieve.operators.summary import tally_payloads
+from placesieve.session import MANY_FILES, default_settings
 from placesieve.sinks.batch_table import CSV
 from placesieve.workspace import cached
 
@@ -20,10 +20,10 @@ def _once_per_country(rows: DataFrame) -> DataFrame:
     return exploded.withColumn("is_local_author", flag(F.col("author_country") == F.col("country_code")))
 
 
-def _summarize(kept: DataFrame, cleaned: DataFrame) -> DataFrame:
+def _summarize(kept: DataFrame, payloads: DataFrame) -> DataFrame:
     usable, local = or_zero("usable_texts"), F.col("is_local_author")
     per_country = (
-        _once_per_country(kept.join(sum_tallies(grade_texts(cleaned)), POST_KEY, "left"))
+        _once_per_country(kept.join(tally_payloads(payloads), POST_KEY, "left"))
         .groupBy("file_name", "country_code")
         .agg(
             F.count("*").alias("country_posts"),
@@ -53,14 +53,14 @@ def curate_all_countries(posts: DataFrame, payloads: DataFrame, root: str) -> Da
     """
     countries = F.filter(mentioned_countries(), is_country_code).alias("countries")
     author_country = F.col("user_location.country_code").alias("author_country")
-    texts = keyed_like_posts(payloads).select(*POST_KEY, "full_text")
-    with cached(kept_posts(posts, countries, author_country)) as kept, cached(clean_texts(texts)) as cleaned:
+    with cached(kept_posts(posts, countries, author_country)) as kept:
         corpus = (
-            _once_per_country(join_many_to_one(drop_missing_text(cleaned), kept, POST_KEY))
+            _once_per_country(join_many_to_one(usable_texts(payloads), kept, POST_KEY))
             .select("country_code", "file_name", "tweet_id", "full_text", "is_local_author")
             .hint("rebalance", "country_code")
         )
-        corpus.write.partitionBy("country_code").save(f"{root}/corpus", CSV.name, **CSV.options)
-        summary = _summarize(kept, cleaned)
+        with default_settings(posts.sparkSession, MANY_FILES):
+            corpus.write.partitionBy("country_code").save(f"{root}/corpus", CSV.name, **CSV.options)
+        summary = _summarize(kept, payloads)
         summary.write.save(f"{root}/summary", CSV.name, **CSV.options)
     return storage.read_or_empty(posts.sparkSession, f"{root}/summary", summary.schema, CSV.name, **CSV.options)

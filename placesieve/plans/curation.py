@@ -13,10 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placesieve.operators.batches import batch_names, batch_table, counts_for_batches, in_batches, rows_per_batch
-from placesieve.operators.corpus import clean_texts, drop_missing_text
-from placesieve.operators.dedup import first_in_batch
+from placesieve.operators.corpus import corpus_from_merged
 from placesieve.operators.payloads import merge_payloads
-from placesieve.operators.refine import blank_unmatched, flag_country, keep_matching, widen
+from placesieve.operators.refine import flagged_posts, keep_matching, refine_matching
 from placesieve.operators.summary import count_posts, count_texts
 from placesieve.sinks.outputs import Outputs
 from placesieve.workspace import cached
@@ -41,21 +40,20 @@ def written_batches(
 ) -> Iterator[DataFrame]:
     """Write the id lists, merged tables and corpus of ``batches`` afresh, and yield their summary rows.
 
-    Storing those rows is left to the caller, since it is what marks the batches as done. Posts are scanned and
-    deduplicated once and every text is cleaned once. Without ``per_batch`` a post also meets the payloads that
-    were fetched for other batches.
+    Storing those rows is left to the caller, since it is what marks the batches as done. Only keys and flags are
+    cached; whole rows go straight into the merged table, from which the corpus is made. Without ``per_batch`` a post
+    also meets the payloads that were fetched for other batches.
     """
     country, batches = outputs.country, set(batches)
-    fetched = in_batches(payloads, batches) if per_batch else payloads
-    first_copies = first_in_batch(blank_unmatched(in_batches(posts, batches), country))
-    with cached(flag_country(first_copies, country)) as kept:
-        matching = keep_matching(kept, country)
-        outputs.ids.rewrite(batches, matching.select("file_name", "tweet_id"))
-        outputs.merged.rewrite(batches, merge_payloads(widen(matching, country), fetched, per_batch))
-        with cached(clean_texts(in_batches(outputs.merged.read(outputs.corpus.schema), batches))) as cleaned:
-            outputs.corpus.rewrite(batches, drop_missing_text(cleaned))
-            counts = count_posts(kept, country), count_texts(cleaned, country)
-            yield counts_for_batches(batch_table(outputs.spark, batches), *counts)
+    posts = in_batches(posts, batches)
+    payloads = in_batches(payloads, batches) if per_batch else payloads
+    with cached(flagged_posts(posts, country=country).drop(country.author_flag)) as kept:
+        outputs.ids.rewrite(batches, keep_matching(kept, country).select("file_name", "tweet_id"))
+        outputs.merged.rewrite(batches, merge_payloads(refine_matching(posts, country), payloads, per_batch))
+        merged = in_batches(outputs.merged.read(outputs.corpus.schema), batches)
+        outputs.corpus.rewrite(batches, corpus_from_merged(merged, country))
+        counts = count_posts(kept, country), count_texts(merged, country)
+        yield counts_for_batches(batch_table(outputs.spark, batches), *counts)
 
 
 def finish_run(

@@ -61,11 +61,10 @@ def _delete_posts(table: BatchTable, unwanted: DataFrame) -> DataFrame:
             F.count_distinct("unwanted_id").alias("ids_deleted"),
         )
     )
-    affected = deletions.where(F.col("rows_deleted") > 0).collect()
+    affected = batch_names(deletions.where(F.col("rows_deleted") > 0))
     if affected:
-        rows = in_batches(stored, [batch.file_name for batch in affected])
-        table.replace(join_many_to_one(rows, unwanted, ["tweet_id"], "left_anti").select(*stored.columns))
-        table.empty_out(batch.file_name for batch in affected if batch.rows_deleted == batch.rows_before)
+        remaining = join_many_to_one(in_batches(stored, affected), unwanted, ["tweet_id"], "left_anti")
+        table.rewrite(affected, remaining.select(*stored.columns))
     return deletions
 
 

@@ -3,12 +3,12 @@
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructField, StructType
 
 from placesieve import schemas, storage
-from placesieve.operators.batches import batch_names, batch_table, outside_batches
+from placesieve.operators.batches import batch_table, outside_batches
 from placesieve.session import MANY_FILES, default_settings
 
 
@@ -51,7 +51,7 @@ class BatchTable:
 
     def batches(self) -> set[str]:
         """The batches that have a folder."""
-        return set(storage.partition_values(self.spark, self.path, "file_name"))
+        return set(self._folders())
 
     def read(self, schema: StructType | None = None) -> DataFrame:
         """The stored rows, with all their columns unless ``schema`` says which."""
@@ -71,33 +71,32 @@ class BatchTable:
 
     def rewrite(self, batches: Iterable[str], rows: DataFrame) -> None:
         """Make ``rows`` the whole content of ``batches``, also of those that were stored and now have no rows."""
-        stored_before = self.batches().intersection(batches)
+        folders = self._folders()
+        old_files = {batch: storage.list_names(self.spark, folders[batch]) for batch in folders.keys() & batches}
         self.replace(rows)
-        if stored_before:
-            self.empty_out(stored_before - batch_names(rows))
+        # Every write gives its files new names, so a batch that still has its old ones got no rows.
+        left = [batch for batch, old in old_files.items() if storage.list_names(self.spark, folders[batch]) == old]
+        if left:
+            self._empty_out(left)
 
     def add_missing(self, rows: DataFrame) -> None:
         """Store only the batches that aren't stored yet."""
         self.replace(outside_batches(rows, self.batches()))
 
-    def empty_out(self, batches: Iterable[str]) -> None:
-        """Leave no rows in those of ``batches`` that are stored.
+    def _empty_out(self, batches: Iterable[str]) -> None:
+        """A write replaces only the partitions it has a row for, so each gets one that reads back as nothing.
 
-        A write replaces only the partitions it has a row for, so each gets one that reads back as nothing: the
-        header line if the format has one, otherwise a row without an id.
+        That is the header line if the format has one, and otherwise a row without an id.
         """
-        stored = self.batches().intersection(batches)
-        if not stored:
-            return
-
-        def filler(column: StructField) -> Column:
-            has_header = "header" in self.file_format.options
-            return F.lit(column.name) if has_header else F.lit(None).cast(column.dataType)
-
-        fillers = {column.name: filler(column) for column in self.schema if column.name != "file_name"}
-        rows = batch_table(self.spark, stored).withColumns(fillers)
+        has_header = "header" in self.file_format.options
+        columns = [column for column in self.schema if column.name != "file_name"]
+        fillers = {c.name: F.lit(c.name) if has_header else F.lit(None).cast(c.dataType) for c in columns}
+        rows = batch_table(self.spark, batches).withColumns(fillers)
         self._write(rows, self.file_format.options | {"header": "false"})
 
+    def _folders(self) -> dict[str, str]:
+        return storage.partition_folders(self.spark, self.path, "file_name")
+
     def _stored_schema(self) -> StructType:
         if self.file_format != PARQUET or not self.batches():
             return self.schema

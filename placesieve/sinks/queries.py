@@ -16,7 +16,7 @@ from placesieve.workspace import new_folder
 
 
 def _wide_merged(tables: Tables) -> DataFrame:
-    return payloads.merge_payloads(refine.keep_matching(refine.refine(tables.posts())), tables.payloads())
+    return payloads.merge_payloads(refine.refine_matching(tables.posts()), tables.payloads())
 
 
 def export_id_lists(spark: SparkSession, data_dir: str) -> DataFrame:

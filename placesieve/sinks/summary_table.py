@@ -31,7 +31,7 @@ class SummaryTable:
 
     def next_run_no(self) -> int:
         """The number that the next appended rows will carry."""
-        return max(map(int, storage.partition_values(self.spark, self.path, "run_no")), default=0) + 1
+        return max(map(int, storage.partition_folders(self.spark, self.path, "run_no")), default=0) + 1
 
     def append(self, rows: DataFrame) -> None:
         """Add the rows of one run. They appear together, when the run's folder is moved into place."""

@@ -6,7 +6,6 @@ other in name order. Only the files of the batches asked for are opened, and mis
 
 from collections.abc import Iterable
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,8 +16,6 @@ from placesieve.schemas import LONG, TEXT, record
 from placesieve.sources.unpacking import cut_csv, map_files
 from placesieve.workspace import task_count
 
-_PART_FOLDER = "file_name="
-
 
 def batch_of_file(path: Column) -> Column:
     """The batch that a file belongs to, from its URL-encoded path."""
@@ -26,7 +23,7 @@ def batch_of_file(path: Column) -> Column:
     def decode(text: Column) -> Column:
         return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
-    from_folder = F.nullif(F.regexp_extract(path, rf"/{_PART_FOLDER}([^/]+)/[^/]+$", 1), F.lit(""))
+    from_folder = F.nullif(F.regexp_extract(path, r"/file_name=([^/]+)/[^/]+$", 1), F.lit(""))
     return F.coalesce(decode(decode(from_folder)), decode(F.regexp_extract(path, r"/([^/]+)\.[^./]+$", 1)))
 
 
@@ -45,12 +42,10 @@ class RawFolder:
 
     def batch_paths(self, batches: Iterable[str] | None = None) -> dict[str, str]:
         """Where each of ``batches`` that exists lies; by default every batch in the folder."""
-        found = {}
-        for name in storage.list_names(self.spark, self.path):
-            if name.startswith(_PART_FOLDER):
-                found[unquote(name.removeprefix(_PART_FOLDER))] = f"{self.path}/{name}"
-            elif name.endswith(f".{self.extension}"):
-                found[name.removesuffix(f".{self.extension}")] = f"{self.path}/{name}"
+        suffix = f".{self.extension}"
+        files = [name for name in storage.list_names(self.spark, self.path) if name.endswith(suffix)]
+        found = {name.removesuffix(suffix): f"{self.path}/{name}" for name in files}
+        found |= storage.partition_folders(self.spark, self.path, "file_name")
         return found if batches is None else {batch: found[batch] for batch in batches if batch in found}
 
     def lines(self, batches: Iterable[str] | None = None) -> DataFrame:

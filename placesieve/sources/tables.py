@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from placesieve import schemas, storage
 
-_SMALL_BYTES_PER_CORE = 8 << 20
+_SMALL_BYTES_PER_CORE = 4 << 20
 
 
 @dataclass(frozen=True)

@@ -28,10 +28,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def partition_values(spark: SparkSession, table: str, column: str) -> list[str]:
-    """The values of a table's first partition column, from its folder names alone."""
+def partition_folders(spark: SparkSession, table: str, column: str) -> dict[str, str]:
+    """The values of a table's first partition column, each with its folder."""
     prefix = f"{column}="
-    return [unquote(name.removeprefix(prefix)) for name in list_names(spark, table) if name.startswith(prefix)]
+    names = [name for name in list_names(spark, table) if name.startswith(prefix)]
+    return {unquote(name.removeprefix(prefix)): f"{table}/{name}" for name in names}
 
 
 def total_bytes(spark: SparkSession, path: str) -> int:

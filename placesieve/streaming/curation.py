@@ -50,7 +50,7 @@ class SummaryStream(StreamJob):
     """
 
     def __init__(self, posts: DataFrame, payloads: DataFrame, folder: str, country: Country = INDIA) -> None:
-        graded = grade_texts(keyed_like_posts(payloads).select(*POST_KEY, "full_text"), already_cleaned=False)
+        graded = grade_texts(keyed_like_posts(payloads).select(*POST_KEY, "full_text"))
         changes = union_batches(flagged_arrivals(posts, country), graded)
         super().__init__(changes, folder)
         counts = dict.fromkeys(country.counts, schemas.LONG)

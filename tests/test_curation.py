@@ -129,7 +129,8 @@ def test_a_stopped_run_is_repaired_even_if_its_input_was_wrong(spark, posts, pay
 
 def test_recleaning_rebuilds_the_same_corpus(posts, payloads, outputs):
     curate(posts, payloads, outputs)
-    outputs.corpus.empty_out([DAY_1, DAY_2])
+    outputs.corpus.rewrite([DAY_1, DAY_2], outputs.corpus.read().limit(0))
+    assert outputs.corpus.read().isEmpty()
     resume.reclean(outputs)
     assert_complete(outputs)
 

@@ -12,6 +12,7 @@ from placesieve.definitions import sql_definition
 from placesieve.operators.corpus import build_corpus
 from placesieve.operators.joins import join_many_to_one
 from placesieve.operators.payloads import merge_payloads
+from placesieve.operators.refine import refine
 from placesieve.sources import queries as sources
 from placesieve.sources.json_lines import parse_post_lines
 from placesieve.sources.rejects import valid_rows
@@ -78,12 +79,17 @@ def test_a_hot_payload_is_split_in_the_merge(spark, hot_rows, plan_of):
         assert "skew=true" in plan_of(result)
 
 
-def test_the_merge_shuffles_the_posts_once_for_both_halves(spark, sample_dir, plan_of):
+def test_a_hot_id_keeps_its_post_in_a_batch_that_fetched_nothing(spark, hot_rows):
+    posts = spark.createDataFrame([(0, "a"), (0, "b"), (1, "a"), (3, "a")], ["tweet_id", "file_name"])
+    merged = merge_payloads(posts, hot_rows).groupBy("tweet_id", "file_name").agg(F.count("*"), F.count("text"))
+    assert_rows(merged, [(0, "a", 10_000, 10_000), (0, "b", 1, 0), (1, "a", 1, 1), (3, "a", 1, 0)])
+
+
+def test_deduplicating_and_merging_shuffle_each_side_once(spark, sample_dir, plan_of):
     tables = Tables(spark, sample_dir)
     with sql_settings(spark, AS_IF_LARGE):
-        merged = merge_payloads(tables.posts(), tables.payloads())
-        merged.collect()
-        assert "ReusedExchange" in plan_of(merged)
+        plan = plan_of(merge_payloads(refine(tables.posts()), tables.payloads()))
+    assert plan.count("hashpartitioning") == 2
 
 
 @pytest.mark.parametrize(

@@ -61,8 +61,8 @@ def test_a_repeated_delivery_loses_and_doubles_nothing(spark, awkward_dir, tmp_p
 )
 def test_two_streams_may_interleave_in_any_way(spark, awkward_dir, tmp_path, name, make_job, posts_first):
     tables, posts, payloads = Tables(spark, awkward_dir), Replay(spark, 2), Replay(spark, 2)
-    fetch_time = epoch_micros(F.col("fetched_at"))
-    arguments = posts.stream(tables.posts(), F.col("seq")), payloads.stream(tables.payloads(), fetch_time), str(tmp_path)
+    fetches = payloads.stream(tables.payloads(), epoch_micros(F.col("fetched_at")))
+    arguments = posts.stream(tables.posts(), F.col("seq")), fetches, str(tmp_path)
     early, late = (posts, payloads) if posts_first else (payloads, posts)
     early.deliver(0)
     early.deliver(1)

@@ -27,7 +27,7 @@ CLEANED = {
     "RT;D:)": "$reserved$ $smiley$",
     "İSTANBUL ΟΔΟΣ": "İSTANBUL ΟΔΟΣ".lower(),
 }
-PIECES = ["RT", "FAV", ":", ";", "-", "D", ")", " ", "\x85", "@", "#", "a", "http://", "www.", "❶", "😷"]
+PIECES = ["RT", "FAV", ":", ";", "-", "D", ")", " ", "\x85", "@", "#", "a", "http://", "www.", "❶", "😷", "𝒵"]
 
 
 def apply(spark, function, texts):
@@ -41,7 +41,15 @@ def test_cleaning_examples(spark):
 
 def test_shortened_cleaning_equals_all_passes_on_every_short_combination(spark):
     texts = ["".join(pieces) for pieces in itertools.product(PIECES, repeat=4)]
-    assert apply(spark, text.clean_text, texts) == {raw: by_hand.clean(raw) for raw in texts}
+    expected = {raw: by_hand.clean(raw) for raw in texts}
+
+    def step_by_step(raw):
+        masked = text.mask_entities(text.strip_entities(raw))
+        return text.lower_and_trim(text.collapse_whitespace(text.punctuation_to_space(masked)))
+
+    assert apply(spark, step_by_step, texts) == expected
+    assert apply(spark, text.clean_text, texts) == expected
+    assert apply(spark, text.survives_cleaning, texts) == {raw: cleaned != "" for raw, cleaned in expected.items()}
 
 
 @settings(max_examples=15, deadline=None, derandomize=True, database=None)
