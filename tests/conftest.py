@@ -8,6 +8,9 @@ from placesieve.session import build_session
 from tests.awkward_tables import write_awkward_tables
 from tests.support import write_tables
 
+# Suits thousands of tiny jobs that each compile code and create files.
+JVM_OPTIONS = "-XX:+UseParallelGC -Xmn384m -XX:ReservedCodeCacheSize=512m -XX:TieredStopAtLevel=1"
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -17,7 +20,7 @@ def spark() -> Iterator[SparkSession]:
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "3g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn384m -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -80,14 +80,18 @@ def _in_order(records: Iterable[tuple]) -> list[tuple]:
     return sorted(map(tuple, records), key=lambda row: repr([v for v in row if not isinstance(v, float)]))
 
 
-def assert_rows(actual: DataFrame, expected: Iterable[tuple]) -> None:
+def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
     """The same rows, repeats included, in any order; floats may differ in their last digits."""
-    found, wanted = _in_order(actual.collect()), _in_order(expected)
+    found, wanted = _in_order(actual), _in_order(expected)
     assert len(found) == len(wanted)
     for row, wanted_row in zip(found, wanted, strict=True):
         assert row == tuple(pytest.approx(v, rel=1e-9) if isinstance(v, float) else v for v in wanted_row), row
 
 
+def assert_rows(actual: DataFrame, expected: Iterable[tuple]) -> None:
+    assert_same_rows(actual.collect(), expected)
+
+
 def files_below(folder: str | Path) -> dict[str, int]:
     """The data files below a folder with their times, to show that they were left alone."""
     return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("part-*")}
@@ -102,4 +106,7 @@ def sql_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None
         yield
     finally:
         for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -1,24 +1,54 @@
 """Every query that SQL can state must return exactly what its SQL does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from placesieve.catalog import all_queries
 from placesieve.definitions import has_definition, sql_definition
-from tests.support import assert_rows, run_sql
+from tests.support import assert_same_rows, run_sql
 
 QUERIES = all_queries()
+DEFINED = [name for name in QUERIES if has_definition(name)]
+UNDEFINED = [name for name in QUERIES if not has_definition(name)]
+
+
+def run_in_plain_session(spark, name, folder):
+    """Columns and rows of a query in a session without the library's SQL settings, which it must leave so."""
+    session = spark.newSession()
+    settings = session.conf.getAll
+    result = QUERIES[name](session, folder)
+    assert session.conf.getAll == settings
+    return result.columns, result.collect()
+
+
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The outcomes of all selected cases. On tables this small a query mostly waits, so several run at a time."""
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["tables"]): pool.submit(
+            run_in_plain_session, spark, case["name"], request.getfixturevalue(case["tables"])
+        )
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if has_definition(name)])
-def test_query_returns_what_its_sql_states(spark, data_dir, name):
-    result = QUERIES[name](spark, data_dir)
-    statement = sql_definition(name)
-    expected = run_sql(statement, data_dir)
+@pytest.mark.parametrize("name", DEFINED)
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
+def test_query_returns_what_its_sql_states(results, request, name, tables):
+    statement, folder = sql_definition(name), request.getfixturevalue(tables)
+    expected = run_sql(statement, folder)
     assert expected
-    assert result.columns == [column[0] for column in run_sql(f"DESCRIBE {statement}", data_dir)]
-    assert_rows(result, expected)
+    columns, rows = results[name, tables].result()
+    assert columns == [column[0] for column in run_sql(f"DESCRIBE {statement}", folder)]
+    assert_same_rows(rows, expected)
 
 
-@pytest.mark.parametrize("name", ["curate_corpus", *(name for name in QUERIES if not has_definition(name))])
-def test_jobs_and_models_give_no_rows_for_empty_tables(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).collect() == []
+@pytest.mark.parametrize("name", ["curate_corpus", *UNDEFINED])
+@pytest.mark.parametrize("tables", ["empty_dir"])
+def test_jobs_and_models_give_no_rows_for_empty_tables(results, name, tables):
+    _, rows = results[name, tables].result()
+    assert rows == []
