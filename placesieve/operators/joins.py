@@ -31,19 +31,18 @@ def join_many_to_one(
     return joined.drop("_route")
 
 
-def join_one_to_many(one: DataFrame, many: DataFrame, keys: Sequence[str], hot_rows: int = _HOT_ROWS) -> DataFrame:
-    """Left-join a table with one row per key to a table that may have hot keys. Reads ``many``'s keys at once.
+def join_one_to_many(one: DataFrame, many: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join a table with one row per key, or per key and batch, to a table that may have hot keys.
 
-    Spark cannot split a hot key on the right of an outer join. So the values of the first key that have more than
-    ``hot_rows`` rows take another way: an inner join, which it can split, plus the rows that found no partner.
-    All others take the plain join, which reuses the partitioning that ``one`` already has.
+    Spark cannot split a hot key on the right of an outer join. So the keys are counted right away, and the rows of
+    hot ones aren't shuffled at all: their partners, which ``_MAX_HOT_KEYS`` bounds, are broadcast to them. All other
+    rows take the plain join, which reuses the partitioning that ``one`` already has.
     """
-    heaviest = many.groupBy(keys[0]).count().where(F.col("count") > hot_rows).orderBy(F.desc("count"))
-    hot_values = [row[0] for row in heaviest.limit(_MAX_HOT_KEYS).collect()]
-    is_hot = F.coalesce(F.col(keys[0]).isin(hot_values), F.lit(False)) if hot_values else F.lit(False)
-    joined = one.where(~is_hot).join(many.where(~is_hot), list(keys), "left")
-    if hot_values:
-        answered = join_many_to_one(many.where(is_hot), one.where(is_hot), keys)
-        unanswered = one.where(is_hot).join(many.where(is_hot).select(*keys).distinct(), list(keys), "left_anti")
-        joined = joined.unionByName(answered).unionByName(unanswered, allowMissingColumns=True)
+    keys = list(keys)
+    heavy = many.groupBy(keys).count().where(F.col("count") > _HOT_ROWS).dropna()
+    hot_keys = heavy.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS).collect()
+    is_hot = F.struct(*keys).isin([F.struct(*(F.lit(row[key]).alias(key) for key in keys)) for row in hot_keys])
+    joined = one.where(~is_hot).join(many.where(~is_hot), keys, "left")
+    if hot_keys:
+        joined = joined.unionByName(many.where(is_hot).join(F.broadcast(one.where(is_hot)), keys))
     return joined.select(*one.columns, *many.drop(*keys).columns)

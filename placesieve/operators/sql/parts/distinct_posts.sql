@@ -1 +1 @@
-SELECT * FROM {{flagged_rows}} WHERE seq IN (SELECT min(seq) FROM posts GROUP BY tweet_id)
+SELECT * FROM {{flagged_rows}} QUALIFY seq = min(seq) OVER (PARTITION BY tweet_id)

@@ -71,12 +71,12 @@ def test_a_hot_key_is_split_between_two_aggregates_on_it(spark, hot_rows, plan_o
         assert "skew=true" in plan_of(result)
 
 
-def test_a_hot_payload_is_split_in_the_merge(spark, hot_rows, plan_of):
+def test_a_hot_payload_is_split_in_the_merge(spark, hot_rows):
     posts = spark.range(30_000).select(F.col("id").alias("tweet_id"), F.lit("a").alias("file_name")).distinct()
     with sql_settings(spark, AS_IF_LARGE):
-        result = merge_payloads(posts, hot_rows).agg(F.count("*"), F.count_if(F.length("text") > 0))
-        assert result.collect() == [(39_999, 30_000)]
-        assert "skew=true" in plan_of(result)
+        merged = merge_payloads(posts, hot_rows).withColumn("task", F.spark_partition_id()).toPandas()
+    assert (len(merged), merged["text"].count()) == (39_999, 30_000)
+    assert merged[merged["tweet_id"] == 0]["task"].value_counts().max() == 10_000 / 8
 
 
 def test_a_hot_id_keeps_its_post_in_a_batch_that_fetched_nothing(spark, hot_rows):
