@@ -34,8 +34,9 @@ _JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "OBJECT": "object", "AR
 
 def schema_drift(lines: DataFrame) -> DataFrame:
     """Per ``feed``, each top-level key and JSON type that occurs, how often, and in which batches."""
-    objects = with_json_object(lines, "object", "map<string, variant>").where(F.col("object").isNotNull())
-    entries = objects.select("feed", "file_name", F.posexplode_outer("object").alias("position", "json_key", "value"))
+    objects = with_json_object(lines, "object", "struct<>").where(F.col("object").isNotNull())
+    members = F.from_json("raw_line", "map<string, variant>")
+    entries = objects.select("feed", "file_name", F.posexplode_outer(members).alias("position", "json_key", "value"))
     named_types = [F.when(F.col("schema").startswith(prefix), name) for prefix, name in _JSON_TYPES.items()]
     per_batch = (
         entries.withColumn("schema", F.schema_of_variant("value"))

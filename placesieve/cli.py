@@ -38,7 +38,7 @@ def _export_ids(spark: SparkSession, args: argparse.Namespace) -> None:
 def _curate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn dumps and fetched payloads into id lists, merged tables, corpus and summary, skipping finished days."""
     dumps, payloads = RawFolder(spark, args.dumps, args.dump_type), RawFolder(spark, args.payloads, "json")
-    report = raw_dumps.curate_folders(dumps, payloads, _outputs(spark, args), _period(args), args.strict)
+    report = raw_dumps.curate_folders(dumps, payloads, _outputs(spark, args), _period(args), args.strict, args.redo)
     print(json.dumps(asdict(report)))
 
 
@@ -97,6 +97,7 @@ def _parser() -> argparse.ArgumentParser:
     curate = add("curate", _curate, source, target)
     curate.add_argument("--payloads", required=True, help="folder with one JSON-lines file per batch")
     curate.add_argument("--strict", action="store_true", help="stop at a bad line instead of setting it aside")
+    curate.add_argument("--redo", action="store_true", help="curate finished days of the period again")
     add("reclean", _reclean, target).add_argument("--saved-csv", help="folder of merged CSV files to use instead")
     add("export-merged", _export_merged, target)
     add("status", _status, target)

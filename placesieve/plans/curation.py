@@ -7,7 +7,8 @@ written last, so a run that stops anywhere is repaired by running it again.
 import logging
 from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,8 +23,6 @@ from placesieve.workspace import cached
 
 logger = logging.getLogger(__name__)
 
-NO_INPUT = "no_input"
-
 
 @dataclass(frozen=True)
 class RunReport:
@@ -33,6 +32,18 @@ class RunReport:
     skipped: list[str]
     pending: dict[str, str]
 
+    @classmethod
+    def plan(cls, wanted: Iterable[str], done: Iterable[str], delivered: Iterable[str]) -> Self:
+        """Process the wanted batches that aren't done and have input."""
+        wanted, done, delivered = set(wanted), set(done), set(delivered)
+        due = wanted - done
+        return cls(sorted(due & delivered), sorted(wanted & done), dict.fromkeys(sorted(due - delivered), "no_input"))
+
+    def postponing(self, reasons: dict[str, str]) -> Self:
+        """The same, with some batches left pending instead of processed."""
+        processed = [batch for batch in self.processed if batch not in reasons]
+        return replace(self, processed=processed, pending=self.pending | reasons)
+
 
 @contextmanager
 def written_batches(
@@ -62,18 +73,12 @@ def finish_run(
     """Write the batches that ``report`` lists as processed, mark them as done and log what stays pending."""
     if report.processed:
         with written_batches(posts, payloads, outputs, report.processed, per_batch) as summary:
-            outputs.summary.append(summary)
+            outputs.summary.record(report.processed, summary)
     if report.pending:
         logger.warning("%d batches stay pending: %s", len(report.pending), report.pending)
     return report
 
 
-def sort_batches(wanted: set[str], unfinished: set[str], delivered: set[str], damaged: dict[str, str]) -> RunReport:
-    """Decide for every wanted batch whether it is processed now, skipped as finished, or left pending."""
-    pending = dict.fromkeys(unfinished - delivered, NO_INPUT) | damaged
-    return RunReport(sorted(unfinished - set(pending)), sorted(wanted - unfinished), dict(sorted(pending.items())))
-
-
 def curate(
     posts: DataFrame,
     payloads: DataFrame,
@@ -87,9 +92,9 @@ def curate(
     A batch without posts stays pending. The outputs of finished batches are not touched.
     """
     delivered = batch_names(posts if batches is None else in_batches(posts, batches))
-    wanted = delivered if batches is None else set(batches)
-    unfinished = wanted - outputs.summary.finished_batches() - set(skip)
-    return finish_run(posts, payloads, outputs, sort_batches(wanted, unfinished, delivered, {}), per_batch)
+    done = outputs.summary.finished_batches().union(skip)
+    plan = RunReport.plan(delivered if batches is None else batches, done, delivered)
+    return finish_run(posts, payloads, outputs, plan, per_batch)
 
 
 def count_stored_rows(outputs: Outputs) -> DataFrame:

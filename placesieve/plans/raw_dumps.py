@@ -5,10 +5,11 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from placesieve import storage
 from placesieve.country import Country
 from placesieve.operators.batches import DateRange, batch_names, in_batches
 from placesieve.operators.refine import blank_unmatched, matching_posts
-from placesieve.plans.curation import RunReport, finish_run, sort_batches
+from placesieve.plans.curation import RunReport, finish_run
 from placesieve.sinks.outputs import Outputs
 from placesieve.sources.archives import in_arrival_order, parse_archives
 from placesieve.sources.files import RawFolder
@@ -26,61 +27,65 @@ def _damaged_batches(parsed_dumps: DataFrame) -> dict[str, str]:
     return dict(parsed_dumps.where(rejects_archive()).groupBy("file_name").agg(F.max("reason")).collect())
 
 
-def _wanted_batches(dumps: RawFolder, period: DateRange | None) -> set[str]:
-    return set(dumps.batch_paths() if period is None else period.batches(dumps.spark))
+def _plan(dumps: RawFolder, period: DateRange | None, done: Iterable[str]) -> RunReport:
+    delivered = dumps.batch_paths()
+    return RunReport.plan(delivered if period is None else period.batches(dumps.spark), done, delivered)
 
 
 def _read_dumps(dumps: RawFolder, batches: Iterable[str]) -> DataFrame:
     return dumps.archives(batches) if dumps.extension == "zip" else dumps.lines(batches)
 
 
-def curate_raw(
-    dumps: DataFrame,
-    payload_lines: DataFrame,
-    outputs: Outputs,
-    batches: Iterable[str],
-    strict: bool = False,
-    delivered: Iterable[str] | None = None,
+def _curate_due(
+    dumps: DataFrame, payload_lines: DataFrame, outputs: Outputs, plan: RunReport, strict: bool
 ) -> RunReport:
-    """Parse and curate the unfinished ones of ``batches``. ``dumps`` holds either archives or raw lines.
-
-    Bad lines go to quarantine, or stop the run before it writes any rows if it is ``strict``. A batch with a
-    damaged archive stays pending as a whole, since part of a day would give wrong counts. ``delivered`` names
-    the batches that have input, for when some of them have no rows in ``dumps``; they get a summary of zeros.
-    """
-    wanted = set(batches)
-    unfinished = wanted - outputs.summary.finished_batches()
-    dumps = in_batches(dumps, unfinished)
-    posts = _parse_dumps(dumps, outputs.country)
-    payloads = parse_payload_lines(in_batches(payload_lines, unfinished))
+    posts = _parse_dumps(in_batches(dumps, plan.processed), outputs.country)
+    payloads = parse_payload_lines(in_batches(payload_lines, plan.processed))
     if strict:
         posts, payloads = stop_at_bad_lines(posts), stop_at_bad_lines(payloads)
-
     with cached(posts), cached(payloads):
-        present = batch_names(dumps) if delivered is None else set(delivered)
-        report = sort_batches(wanted, unfinished, present, _damaged_batches(posts))
+        report = plan.postponing(_damaged_batches(posts))
         in_this_run = rejects_archive() | F.col("file_name").isin(report.processed)
         outputs.quarantine("payloads", bad_rows(payloads).where(in_this_run))
         outputs.quarantine("posts", bad_rows(posts).where(in_this_run))
         return finish_run(valid_rows(posts), valid_rows(payloads), outputs, report)
 
 
+def curate_raw(
+    dumps: DataFrame, payload_lines: DataFrame, outputs: Outputs, batches: Iterable[str], strict: bool = False
+) -> RunReport:
+    """Parse and curate the unfinished ones of ``batches``. ``dumps`` holds either archives or raw lines.
+
+    Bad lines go to quarantine, or stop the run before it writes any rows if it is ``strict``. A batch with a
+    damaged archive stays pending as a whole, since part of a day would give wrong counts.
+    """
+    plan = RunReport.plan(batches, outputs.summary.finished_batches(), batch_names(dumps))
+    return _curate_due(dumps, payload_lines, outputs, plan, strict)
+
+
 def curate_folders(
-    dumps: RawFolder, payloads: RawFolder, outputs: Outputs, period: DateRange | None = None, strict: bool = False
+    dumps: RawFolder,
+    payloads: RawFolder,
+    outputs: Outputs,
+    period: DateRange | None = None,
+    strict: bool = False,
+    redo: bool = False,
 ) -> RunReport:
-    """Curate the batches of ``period``, or all there are, from folders of ``zip`` or ``json`` files."""
-    wanted = _wanted_batches(dumps, period)
-    delivered = dumps.batch_paths(wanted - outputs.summary.finished_batches())
-    return curate_raw(_read_dumps(dumps, delivered), payloads.lines(delivered), outputs, wanted, strict, delivered)
+    """Like :func:`curate_raw`, for the batches of ``period``, or all there are, in folders of files.
+
+    With ``redo``, finished batches are curated again too, as when their payload files have grown since.
+    """
+    if not storage.exists(outputs.spark, payloads.path):
+        raise FileNotFoundError(f"no folder {payloads.path}: every batch would be finished without text")
+    plan = _plan(dumps, period, done=() if redo else outputs.summary.finished_batches())
+    return _curate_due(_read_dumps(dumps, plan.processed), payloads.lines(plan.processed), outputs, plan, strict)
 
 
 def export_ids(dumps: RawFolder, outputs: Outputs, period: DateRange | None = None) -> RunReport:
     """The step before any fetch: write the id lists that are still missing. No batch is marked as done."""
-    wanted = _wanted_batches(dumps, period)
-    unlisted = wanted - outputs.ids.batches()
-    delivered = dumps.batch_paths(unlisted)
-    with cached(_parse_dumps(_read_dumps(dumps, delivered), outputs.country)) as posts:
-        report = sort_batches(wanted, unlisted, set(delivered), _damaged_batches(posts))
+    plan = _plan(dumps, period, done=outputs.ids.batches())
+    with cached(_parse_dumps(_read_dumps(dumps, plan.processed), outputs.country)) as posts:
+        report = plan.postponing(_damaged_batches(posts))
         matching = matching_posts(in_batches(valid_rows(posts), report.processed), country=outputs.country)
         outputs.ids.replace(matching.select("file_name", "tweet_id"))
     return report

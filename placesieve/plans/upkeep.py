@@ -39,7 +39,7 @@ def backfill(posts: DataFrame, payloads: DataFrame, late_payloads: DataFrame, ou
     affected &= outputs.summary.finished_batches()
     if affected:
         with written_batches(posts, payloads, outputs, affected) as summary:
-            outputs.summary.correct(summary)
+            outputs.summary.record(affected, summary)
     return counts_for_batches(before, _stored_state(outputs, "after")).select(
         "file_name",
         flag(F.col("file_name").isin(sorted(affected))).alias("affected"),

@@ -1,5 +1,6 @@
 """The summary, which doubles as the record of which batches are done."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from placesieve import schemas, storage
 from placesieve.country import INDIA, Country
-from placesieve.operators.batches import batch_names
+from placesieve.operators.batches import batch_names, in_batches, outside_batches
 from placesieve.sinks.batch_table import CSV
 
 
@@ -27,7 +28,7 @@ class SummaryTable:
 
     def finished_batches(self) -> set[str]:
         """The batches that have a row."""
-        return batch_names(self.read())
+        return batch_names(self.read()) if storage.exists(self.spark, self.path) else set()
 
     def next_run_no(self) -> int:
         """The number that the next appended rows will carry."""
@@ -37,8 +38,16 @@ class SummaryTable:
         """Add the rows of one run. They appear together, when the run's folder is moved into place."""
         self._write(rows.withColumn("run_no", F.lit(self.next_run_no())))
 
-    def correct(self, rows: DataFrame) -> None:
-        """Replace the counts of batches that already have a row, rewriting only the runs that hold them."""
+    def record(self, batches: Iterable[str], rows: DataFrame) -> None:
+        """Store the rows of ``batches``: appended if they are new, in place of their old row if they were redone."""
+        batches = set(batches)
+        redone = batches & self.finished_batches()
+        if redone:
+            self._correct(in_batches(rows, redone))
+        if batches - redone:
+            self.append(outside_batches(rows, redone))
+
+    def _correct(self, rows: DataFrame) -> None:
         stored = self.read()
         corrected = rows.join(stored.select("file_name", "run_no"), "file_name")
         neighbours = stored.join(corrected, "run_no", "left_semi").join(rows, "file_name", "left_anti")

@@ -16,7 +16,7 @@ from placesieve.operators.columns import with_column_once
 
 
 def with_json_object(lines: DataFrame, name: str, shape: str) -> DataFrame:
-    """Add ``raw_line`` as the struct or map type ``shape``; null unless the line is exactly one JSON object.
+    """Add ``raw_line`` as the struct type ``shape``; null unless the line is exactly one JSON object.
 
     The variant parser stops after the first value. To see that nothing follows it, the line is parsed inside
     an array in which its own hash must come second.
@@ -37,20 +37,36 @@ def _with_variant_leaves(kind: DataType) -> str:
     return "variant"
 
 
-def _narrow(value: Column, kind: DataType) -> Column:
-    """Give the variant leaves of ``value`` their declared types. A value of another JSON type becomes null."""
+def _exact_text(value: Column, path: Column) -> Column:
+    """Variants decode strings in the JVM's default charset, so all but plain ASCII is read from the line again."""
+    text = value.cast("string")
+    plain = F.regexp_substr(text, F.lit(r"\A\p{ASCII}+\z"))
+    return F.coalesce(plain, F.call_function("get_json_object", F.col("raw_line"), path), text)
+
+
+def _integer(value: Column) -> Column:
+    return F.when(F.schema_of_variant(value).isin("BIGINT", "STRING"), parse_id(value.cast("string")))
+
+
+def _narrow_fields(value: Column, kind: StructType, path: Column) -> list[Column]:
+    return [_narrow(value[f.name], f.dataType, F.concat(path, F.lit(f"['{f.name}']"))).alias(f.name) for f in kind]
+
+
+def _narrow(value: Column, kind: DataType, path: Column) -> Column:
+    """Give the variant leaves of the ``value`` at ``path`` their declared types; other JSON types become null."""
     match kind:
         case StructType():
-            fields = [_narrow(value[field.name], field.dataType).alias(field.name) for field in kind]
-            return F.when(value.isNotNull(), F.struct(*fields))
-        case ArrayType():
-            return F.transform(value, lambda element: _narrow(element, kind.elementType))
+            return F.when(value.isNotNull(), F.struct(*_narrow_fields(value, kind, path)))
+        case ArrayType(elementType=element_kind):
+            return F.transform(value, lambda item, at: _narrow(item, element_kind, F.format_string("%s[%s]", path, at)))
         case LongType():
-            return F.when(F.schema_of_variant(value).isin("BIGINT", "STRING"), parse_id(value.cast("string")))
+            return _integer(value)
         case TimestampNTZType():
             return parse_feed_time(value.cast("string"))
-        case StringType() | BooleanType():
-            return F.when(F.schema_of_variant(value) == kind.typeName().upper(), value.cast(kind))
+        case StringType():
+            return F.when(F.schema_of_variant(value) == "STRING", _exact_text(value, path))
+        case BooleanType():
+            return F.when(F.schema_of_variant(value) == "BOOLEAN", value.cast(kind))
     return value.try_cast(kind)
 
 
@@ -66,12 +82,12 @@ def parse_lines(lines: DataFrame, schema: StructType, id_key: str) -> DataFrame:
     reason = (
         F.when(line.isNull(), "not_object")
         .when(identifier.isNull() | F.is_variant_null(identifier), "missing_id")
-        .when(_narrow(identifier, LongType()).isNull(), "bad_id")
+        .when(_integer(identifier).isNull(), "bad_id")
     )
     judged = with_json_object(filled, "_object", _with_variant_leaves(schema)).withColumn("reason", reason)
     return judged.select(
         *lines.drop("raw_line").columns,
-        *(_narrow(line[field.name], field.dataType).alias(field.name) for field in schema),
+        *_narrow_fields(line, schema, F.lit("$")),
         "reason",
         F.when(F.col("reason").isNotNull(), F.col("raw_line")).alias("raw_line"),
     )

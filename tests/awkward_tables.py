@@ -90,7 +90,7 @@ def _damage(rng: random.Random, record: dict, id_key: str) -> str:
     bad_ids = [None, "", "1e3", -4, 4.0, 2**63, " 4", True, [4]]
     record[id_key] = rng.choice([record[id_key], str(record[id_key])] * 40 + bad_ids)
     wrong_type = rng.choice([3, "text", [1], {"country_code": 3}, False])
-    record[rng.choice(["lang", "geo", "user_id", "user", "new"])] = wrong_type
+    record[rng.choice(["lang", "geo", "user_id", "user", "néw"])] = wrong_type
     line = json.dumps(record, ensure_ascii=rng.random() < 0.5)
     odd_lines = [f" {line}\t", line[:40], line + line, f"{line} x", f"[{line}]", "", " \t", "null", "{}"]
     return rng.choice([line] * 60 + odd_lines)

@@ -8,19 +8,19 @@ from placesieve.session import build_session
 from tests.awkward_tables import write_awkward_tables
 from tests.support import write_tables
 
-# Suits thousands of tiny jobs that each compile code and create files.
+# Suits thousands of tiny jobs that each compile code.
 JVM_OPTIONS = "-XX:+UseParallelGC -Xmn384m -XX:ReservedCodeCacheSize=512m -XX:TieredStopAtLevel=1"
 
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    """A session far from UTC and with daylight saving inside the study period, since no result may depend on it."""
+    """A session with a clock change in the study period and no UTF-8, since no result may depend on either."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "3g",
-        "spark.driver.extraJavaOptions": JVM_OPTIONS,
+        "spark.driver.extraJavaOptions": f"{JVM_OPTIONS} -Dfile.encoding=US-ASCII",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -64,6 +64,20 @@ def test_an_empty_unpacked_dump_finishes_its_day(tmp_path, run):
     assert run(f"{CURATE} --dump-type json")[0]["processed"] == [DAY_1, DAY_2]
 
 
+def test_finished_days_can_be_redone_together_with_new_ones(spark, tmp_path, run):
+    run(CURATE)
+    (tmp_path / "payloads" / f"{DAY_1}.json").write_text('{"id": 1, "full_text": "Again"}\n' * 2)
+    (tmp_path / "dumps" / f"{DAY_3}.zip").write_bytes(zipped({f"{DAY_3}.json": DUMP}))
+    assert run(f"{CURATE} --redo")[0]["processed"] == [DAY_1, DAY_2, DAY_3]
+    summary = [(DAY_1, 2, 1, 1, 2, 0, 2, 0, 1), (DAY_2, 0, 0, 0, 0, 0, 0, 0, 1), (DAY_3, 2, 1, 1, 0, 1, 0, 0, 2)]
+    assert_rows(Outputs(spark, f"{tmp_path}/out").summary.read(), summary)
+
+
+def test_a_mistyped_payload_folder_finishes_nothing(run):
+    with pytest.raises(FileNotFoundError):
+        run(f"{CURATE}-mistyped")
+
+
 def test_a_strict_run_stops_before_it_writes(tmp_path, run):
     with pytest.raises(PySparkException, match="cut off"):
         run(f"{CURATE} --strict")

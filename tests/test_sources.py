@@ -65,6 +65,13 @@ def test_a_value_of_the_wrong_type_is_absent_and_spoils_nothing_else(spark):
     assert_rows(parsed.select("geo", "place.*", "tweet_locations.city"), [(None, None, None, None, "A", [None, "B"])])
 
 
+@pytest.mark.parametrize("escaped", [True, False])
+def test_other_scripts_survive_whatever_the_jvms_charset(spark, escaped):
+    texts = ["", "plain", 'é "घर"\n\\', "a😷" * 20_000]
+    raw = [json.dumps({"tweet_id": 1, "tweet_locations": [None, {"city": t}]}, ensure_ascii=escaped) for t in texts]
+    assert_rows(parse_post_lines(lines(spark, *raw)).select("tweet_locations.city"), [([None, t],) for t in texts])
+
+
 def test_times_become_utc_even_inside_the_session_zones_clock_change(spark):
     stamps = ["Sun Mar 08 02:30:00 +0000 2020", "Sun Mar 08 08:00:00 +0530 2020", "Sun Mar 08 25:00:00 +0000 2020"]
     parsed = parse_payload_lines(lines(spark, *(f'{{"id": 1, "created_at": "{stamp}"}}' for stamp in stamps)))
