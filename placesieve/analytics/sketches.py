@@ -8,7 +8,7 @@ from placesieve.functions.dates import epoch_micros, floor_divide, post_day
 from placesieve.functions.locations import is_country_code
 from placesieve.functions.text import terms
 from placesieve.operators.pairs import pairs_in_lists
-from placesieve.workspace import materialize, task_count
+from placesieve.workspace import materialize
 
 # HyperLogLog sketches with 2**15 registers: at most 32 KiB each, with a standard error of 0.6%.
 _HLL_BITS = 15
@@ -48,7 +48,7 @@ def audience_overlap(posts: DataFrame) -> DataFrame:
     )
     # Two letters allow 676 codes, which bounds the list of codes, its pairs and the broadcast sketches.
     codes = audiences.agg(F.sort_array(F.collect_list("country_code")).alias("items"))
-    pairs = pairs_in_lists(codes).toDF("country_a", "country_b").repartition(task_count(posts.sparkSession))
+    pairs = pairs_in_lists(codes).toDF("country_a", "country_b")
     sized = audiences.withColumn("size", F.hll_sketch_estimate("authors"))
     for side in "ab":
         named = sized.toDF(f"country_{side}", f"authors_{side}", f"size_{side}")

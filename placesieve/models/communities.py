@@ -15,6 +15,9 @@ from placesieve.operators.joins import join_many_to_one
 from placesieve.operators.pairs import count_items, count_lists, pairs_in_lists
 from placesieve.workspace import materialize, materialize_measured
 
+# The cities of a longer list are not paired.
+_MAX_PAIRED_CITIES = 8
+
 
 def _relabel(edges: DataFrame, end: str, groups: DataFrame) -> DataFrame:
     """Replace one end of every edge by its group."""
@@ -26,8 +29,22 @@ def _sum_weights(edges: DataFrame) -> DataFrame:
     return edges.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
 
 
+def _may_move(sweep: int) -> Column:
+    """Whether ``node`` may join group ``target`` in this sweep.
+
+    If all moved at once, neighbours would swap places for ever. So a changing third sits out, and of two founders of
+    groups that could swap only the greater may go.
+    """
+
+    def takes_turn(node: str) -> Column:
+        return F.pmod(F.xxhash64(node, F.lit(f"sweep {sweep}")), 3) > 0
+
+    could_swap = (F.col("group") == F.col("node")) & takes_turn("target")
+    return takes_turn("node") & ~(could_swap & (F.col("node") < F.col("target")))
+
+
 def _move_nodes(edges: DataFrame, groups: DataFrame, total_weight: float, sweep: int) -> DataFrame:
-    """Move nodes to the group that raises modularity most. Some sit out, or neighbours would swap for ever."""
+    """Move nodes to the group that raises modularity most."""
     to_groups = _sum_weights(_relabel(edges.where(F.col("source") != F.col("target")), "target", groups))
     volumes = groups.groupBy(F.col("group").alias("target")).agg(F.sum("degree").alias("volume"))
     staying = groups.select(F.col("node").alias("source"), F.col("group").alias("target"), F.lit(0.0).alias("weight"))
@@ -38,7 +55,7 @@ def _move_nodes(edges: DataFrame, groups: DataFrame, total_weight: float, sweep:
     preference = F.struct(F.round(gain, 9), stays, -F.col("target"))
     return (
         join_many_to_one(options, groups, ["node"])
-        .where(stays | (F.pmod(F.xxhash64("node", F.lit(sweep // 2)), 2) == sweep % 2))
+        .where(stays | _may_move(sweep))
         .groupBy("node", "degree")
         .agg(F.max_by("target", preference).alias("group"))
     )
@@ -59,24 +76,35 @@ def find_communities(edges: DataFrame, levels: int = 3, sweeps: int = 4) -> Data
     return membership.select("node", F.col("source").alias("group"))
 
 
-def city_communities(posts: DataFrame) -> DataFrame:
-    """Every mentioned city with its posts, its region, the region's size and its most mentioned city.
+def _node(column: str) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(F.to_json(column)), 1)
+
 
-    A post that names n cities links each two of them with weight 1 / (n - 1), so that a long list of places counts
-    no more for a city than a post about two. A city that is never named with another is a region of its own.
+def _links(lists: DataFrame) -> DataFrame:
+    """Weighted edges from counted lists of cities; a post that names n of them gives a weight of n / 2 in all.
+
+    A short list links each two of its cities. A long one becomes a node itself and is linked to each of its cities,
+    so that edges grow in proportion to mentions.
     """
+    length = F.size("items")
+    short = lists.where(length.between(2, _MAX_PAIRED_CITIES)).withColumn("weight", F.col("posts") / (length - 1))
+    pairs = pairs_in_lists(short).select(_node("item_a").alias("source"), _node("item_b").alias("target"), "weight")
+    long = lists.where(length > _MAX_PAIRED_CITIES).withColumn("source", _node("items"))
+    spokes = long.select("source", F.explode("items").alias("item"), (F.col("posts") / 2).alias("weight"))
+    return pairs.unionByName(spokes.select("source", _node("item").alias("target"), "weight"))
 
-    def node(city: str) -> Column:
-        return F.shiftrightunsigned(F.xxhash64(F.to_json(city)), 1)
 
+def city_communities(posts: DataFrame) -> DataFrame:
+    """Every mentioned city with its posts, its region, the region's size and its most mentioned city.
+
+    A city that is never named with another is a region of its own.
+    """
     mentioned = mentioned_places("state", "city", filled=("country_code", "city"))
     lists = count_lists(distinct_posts(posts, mentioned.alias("items")))
-    linking = lists.where(F.size("items") > 1).withColumn("weight", F.col("posts") / (F.size("items") - 1))
-    edges = pairs_in_lists(linking).select(node("item_a").alias("source"), node("item_b").alias("target"), "weight")
     cities = materialize(
         count_items(lists)
-        .withColumn("node", node("item"))
-        .join(find_communities(edges), "node", "left")
+        .withColumn("node", _node("item"))
+        .join(find_communities(_links(lists)), "node", "left")
         .select("item.*", F.col("posts").alias("post_count"), F.coalesce("group", "node").alias("region_id"))
     )
     regions = cities.groupBy("region_id").agg(

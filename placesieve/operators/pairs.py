@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placesieve.operators.joins import join_many_to_one
-from placesieve.workspace import materialize
+from placesieve.workspace import materialize, task_count
+
+_STRIP_ITEMS = 32
 
 
 def count_lists(item_sets: DataFrame) -> DataFrame:
@@ -23,10 +25,20 @@ def count_items(lists: DataFrame) -> DataFrame:
 
 
 def pairs_in_lists(lists: DataFrame) -> DataFrame:
-    """``item_a`` < ``item_b`` from within each sorted array of ``items``, with the row's other columns."""
-    later_items = F.slice("items", F.col("position") + 2, F.size("items"))
-    firsts = lists.select("*", F.posexplode("items").alias("position", "item_a"))
-    return firsts.withColumn("item_b", F.explode(later_items)).drop("items", "position")
+    """``item_a`` < ``item_b`` from within each sorted array of ``items``, with the row's other columns.
+
+    A long list is dealt out in strips, each of which pairs a few of its items with all later ones.
+    """
+    length = F.size("items")
+    strips = (
+        lists.where(length > 1)
+        .withColumn("start", F.explode(F.sequence(F.lit(1), length, F.lit(_STRIP_ITEMS))))
+        .withColumn("items", F.slice("items", "start", length))
+        .repartition(task_count(lists.sparkSession), "items")
+    )
+    firsts = strips.select("*", F.posexplode(F.slice("items", 1, _STRIP_ITEMS)).alias("position", "item_a"))
+    later_items = F.slice("items", F.col("position") + 2, length)
+    return firsts.withColumn("item_b", F.explode(later_items)).drop("items", "start", "position")
 
 
 def _without_rare_items(lists: DataFrame, min_posts: int) -> DataFrame:

@@ -1,5 +1,6 @@
 """Properties of the plans that matter only on large data, checked on small data."""
 
+import itertools
 import re
 from types import SimpleNamespace
 
@@ -11,6 +12,7 @@ from placesieve.analytics import authors
 from placesieve.definitions import sql_definition
 from placesieve.operators.corpus import build_corpus
 from placesieve.operators.joins import join_many_to_one
+from placesieve.operators.pairs import pairs_in_lists
 from placesieve.operators.payloads import merge_payloads
 from placesieve.operators.refine import refine
 from placesieve.sources import queries as sources
@@ -105,6 +107,13 @@ def test_sequences_cut_into_many_slices_give_the_same_result(spark, awkward_dir,
     assert_rows(report(Tables(spark, awkward_dir).posts(), slices=120), run_sql(sql_definition(name), awkward_dir))
 
 
+def test_pairs_of_a_long_list_are_complete_and_made_by_many_tasks(spark):
+    lists = spark.createDataFrame([(list(range(100)),), ([7],), ([],)], "items array<int>")
+    pairs = pairs_in_lists(lists).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row[:2] for row in pairs) == list(itertools.combinations(range(100), 2))
+    assert len({row.task for row in pairs}) > 1
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     (file,) = workspace.materialize(spark.range(3, numPartitions=1)).inputFiles()
     assert workspace.shared_folder(spark).removeprefix("file:") in file
