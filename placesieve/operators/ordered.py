@@ -5,10 +5,9 @@ with the whole table. Here rows are first cut into slices of about equal size al
 slice is windowed by itself, and only one value per slice is carried over to the next.
 """
 
-from __future__ import annotations
-
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from typing import Self
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -44,23 +43,30 @@ def with_running_totals(
 
 @dataclass(frozen=True)
 class Timelines:
-    """One ordered sequence of rows per ``owner``, any of which may span many tasks."""
+    """One ordered sequence of rows per ``owner``, any of which may span many tasks.
+
+    Only the ``outermost`` owners of a slice, its first and last, can be in other slices too. What is carried over,
+    and broadcast, is therefore at most two rows per slice.
+    """
 
     sliced: DataFrame
+    outermost: DataFrame
     owner: str
     order: tuple[str, ...]
 
     @classmethod
-    def of(cls, rows: DataFrame, owner: str, order: Sequence[str], slices: int | None = None) -> Timelines:
+    def of(cls, rows: DataFrame, owner: str, order: Sequence[str], slices: int | None = None) -> Self:
         """Arrange rows by ``owner`` and ascending ``order`` columns that leave no ties. Null is no owner."""
-        return cls(_cut_into_slices(rows, [owner, *order], slices), owner, tuple(order))
+        sliced = _cut_into_slices(rows, [owner, *order], slices)
+        ends = sliced.groupBy("_slice").agg(F.array_distinct(F.array(F.min(owner), F.max(owner))).alias("owners"))
+        return cls(sliced, ends.select(F.explode("owners").alias(owner), "_slice"), owner, tuple(order))
 
     @property
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""
         return self.sliced.drop("_slice")
 
-    def with_previous(self, name: str, value: Column) -> Timelines:
+    def with_previous(self, name: str, value: Column) -> Self:
         """Add the last non-null ``value`` among the owner's earlier rows."""
 
         def last_known(column: Column | str) -> Column:
@@ -70,7 +76,7 @@ class Timelines:
         in_slice = last_known(value).over(self._slice_up_to(-1))
         return self._add(name, F.coalesce(in_slice, "_carried"), last_in_slice, last_known)
 
-    def with_running_total(self, name: str, value: Column) -> Timelines:
+    def with_running_total(self, name: str, value: Column) -> Self:
         """Add the sum of ``value`` over the owner's rows up to and including this one."""
         in_slice = F.sum(value).over(self._slice_up_to(0))
         return self._add(name, or_zero(in_slice) + or_zero("_carried"), F.sum(value), F.sum)
@@ -79,14 +85,14 @@ class Timelines:
         window = Window.partitionBy(self.owner, "_slice").orderBy(*self.order)
         return window.rowsBetween(Window.unboundedPreceding, end)
 
-    def _add(self, name: str, result: Column, per_slice: Column, combine: Callable[[str], Column]) -> Timelines:
+    def _add(self, name: str, result: Column, per_slice: Column, combine: Callable[[str], Column]) -> Self:
+        key = [self.owner, "_slice"]
         earlier_slices = Window.partitionBy(self.owner).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
         carried = (
-            self.sliced.groupBy(self.owner, "_slice")
+            self.sliced.join(F.broadcast(self.outermost), key)
+            .groupBy(key)
             .agg(per_slice.alias("_carried"))
             .withColumn("_carried", combine("_carried").over(earlier_slices))
-            .where(F.col("_carried").isNotNull())
         )
-        # Only a slice's first owner can have begun in an earlier one, so there is at most one row per slice.
-        joined = self.sliced.join(F.broadcast(carried), [self.owner, "_slice"], "left")
+        joined = self.sliced.join(F.broadcast(carried), key, "left")
         return replace(self, sliced=joined.withColumn(name, result).drop("_carried"))

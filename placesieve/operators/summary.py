@@ -66,18 +66,19 @@ def count_texts(merged: DataFrame, country: Country = INDIA) -> DataFrame:
     return grade_texts(merged).groupBy("file_name").agg(*_text_counts(country, F.lit(True)))
 
 
-def summarize_tallies(flagged: DataFrame, tallies: DataFrame, country: Country = INDIA) -> DataFrame:
-    """The summary from deduplicated, flagged posts and their payloads' tallies.
+def count_tallied(tallied: DataFrame, country: Country = INDIA) -> DataFrame:
+    """The summary of deduplicated posts that carry their flags and their payloads' ``TEXT_TALLIES``.
 
-    A matching post that no payload answers counts as one row without text.
+    The tallies are null where no payload answers a post; if it matches, it counts as one row without text.
     """
     counts = [*_post_counts(country), *_text_counts(country, F.col(country.mention_flag) == 1)]
-    return flagged.join(tallies, POST_KEY, "left").groupBy("file_name").agg(*counts)
+    return tallied.groupBy("file_name").agg(*counts)
 
 
 def summarize(posts: DataFrame, payloads: DataFrame, country: Country = INDIA) -> DataFrame:
     """The seven counts of every batch, without building the merged table or the corpus."""
-    return summarize_tallies(flagged_posts(posts, country=country), tally_payloads(payloads), country)
+    flagged = flagged_posts(posts, country=country)
+    return count_tallied(flagged.join(tally_payloads(payloads), POST_KEY, "left"), country)
 
 
 def roll_up(summary: DataFrame, country: Country = INDIA) -> DataFrame:

@@ -5,16 +5,18 @@ from pyspark.sql import functions as F
 
 from placesieve import schemas, storage
 from placesieve.country import INDIA, Country
-from placesieve.operators.batches import batch_names, in_batches, outside_batches, union_batches
+from placesieve.functions.values import or_zero
+from placesieve.operators.batches import batch_names, counts_for_batches, in_batches, union_batches
 from placesieve.operators.corpus import corpus_from_merged
 from placesieve.operators.dedup import POST_KEY
 from placesieve.operators.joins import join_many_to_one
 from placesieve.operators.payloads import keyed_like_posts
 from placesieve.operators.refine import flag_country, keep_matching
-from placesieve.operators.summary import TEXT_TALLIES, grade_texts, sum_tallies, summarize_tallies
+from placesieve.operators.summary import TEXT_TALLIES, count_tallied, grade_texts, sum_tallies
+from placesieve.session import MANY_FILES, default_settings
 from placesieve.sinks.batch_table import CSV
 from placesieve.sinks.outputs import corpus_schema
-from placesieve.streaming.job import StreamJob, first_arrivals
+from placesieve.streaming.job import StreamJob, first_arrivals, track_first_rows
 
 
 def flagged_arrivals(posts: DataFrame, country: Country, *columns: str) -> DataFrame:
@@ -35,7 +37,8 @@ class CorpusStream(StreamJob):
         merged = join_many_to_one(in_batches(self._texts, batch_names(posts)), posts, POST_KEY)
         rows = corpus_from_merged(merged, self._country).withColumn("epoch", F.lit(epoch))
         writer = storage.replacing(rows.hint("rebalance", "file_name"), "file_name", "epoch")
-        writer.save(f"{self.folder}/corpus", CSV.name, **CSV.options)
+        with default_settings(self.spark, MANY_FILES):
+            writer.save(f"{self.folder}/corpus", CSV.name, **CSV.options)
 
     def read(self) -> DataFrame:
         schema = corpus_schema(self._country)
@@ -45,26 +48,36 @@ class CorpusStream(StreamJob):
 class SummaryStream(StreamJob):
     """Keeps one summary row per batch while posts and payloads arrive in any interleaving.
 
-    Each post and payload is reduced to a few flags on arrival and logged. A delivery recounts only the batches it
-    touches, from that log, so a payload that comes weeks after its post moves it from one count to another.
+    The state holds each post's flags and the tallies of its payloads. For the posts it touches, a delivery takes
+    back what they counted before and adds what they count now, so its cost doesn't depend on the history.
     """
 
     def __init__(self, posts: DataFrame, payloads: DataFrame, folder: str, country: Country = INDIA) -> None:
+        flags = [country.author_flag, country.mention_flag]
         graded = grade_texts(keyed_like_posts(payloads).select(*POST_KEY, "full_text"))
-        changes = union_batches(flagged_arrivals(posts, country), graded)
-        super().__init__(changes, folder)
+        both = union_batches(flag_country(posts, country).select(*POST_KEY, "seq", *flags), graded)
+        tracked = track_first_rows(both, POST_KEY, flags, *(F.sum(name).alias(name) for name in TEXT_TALLIES))
+        super().__init__(union_batches(tracked.dropna(subset="is_new"), graded), folder)
         counts = dict.fromkeys(country.counts, schemas.LONG)
-        self._log = self._table("arrivals", changes.schema)
         self._summary = self._table("summary", schemas.record(file_name=schemas.TEXT, **counts), keep=2)
         self._country = country
 
     def apply(self, delivery: DataFrame, epoch: int) -> None:
-        touched = batch_names(self._log.put(delivery, epoch))
-        arrivals = in_batches(self._log.read(), touched)
-        is_post = F.col(self._country.mention_flag).isNotNull()
-        posts, tallies = arrivals.where(is_post).drop(*TEXT_TALLIES), sum_tallies(arrivals.where(~is_post))
-        untouched = outside_batches(self._summary.at(epoch - 1), touched)
-        self._summary.put(untouched.unionByName(summarize_tallies(posts, tallies, self._country)), epoch)
+        received, country = self._receive(delivery, epoch), self._country
+        posts_now, new_payloads = received.where("is_new IS NOT NULL"), received.where("is_new IS NULL")
+        before = count_tallied(self._without(posts_now.where("NOT is_new"), new_payloads), country)
+        taken_back = before.withColumns({name: -F.col(name) for name in country.counts})
+        updated = counts_for_batches(self._summary.at(epoch - 1), taken_back, count_tallied(posts_now, country))
+        self._summary.put(updated, epoch)
 
     def read(self) -> DataFrame:
         return self._summary.latest()
+
+    @staticmethod
+    def _without(posts: DataFrame, payloads: DataFrame) -> DataFrame:
+        """The posts with the tallies they had before these graded payloads came."""
+        added = sum_tallies(payloads).select(*POST_KEY, F.struct(*TEXT_TALLIES).alias("added"))
+        earlier = {name: F.col(name) - or_zero(F.col("added")[name]) for name in TEXT_TALLIES}
+        had_payloads = earlier["texts"] + earlier["null_texts"] > 0
+        tallies = {name: F.when(had_payloads, tally) for name, tally in earlier.items()}
+        return posts.join(added, POST_KEY, "left").withColumns(tallies)

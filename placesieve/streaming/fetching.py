@@ -17,8 +17,10 @@ from placesieve.operators.refine import keep_matching
 from placesieve.schemas import LONG, TEXT, UTC_TIME, record
 from placesieve.streaming.curation import flagged_arrivals
 from placesieve.streaming.job import StreamJob
+from placesieve.workspace import cached
 
 _POST = record(file_name=TEXT, tweet_id=LONG, created_at=UTC_TIME)
+_PAYLOAD_COLUMNS = [*POST_KEY, "fetched_at", "full_text"]
 _OUTCOME = record(_POST, fetched_at=UTC_TIME, full_text=TEXT, status=TEXT)
 
 # The epoch under which the posts still waiting at the very end are stored. No micro-batch has it.
@@ -47,7 +49,7 @@ class FetchDeadlineStream(StreamJob):
 
     Payloads must arrive in order of ``fetched_at``. A post is appended as overdue as soon as a later payload shows
     that its deadline has passed without an answer, or else by :meth:`close`. A watermarked join would drop the
-    posts that arrive late, so both sides are logged and each delivery is joined to the batches it touches.
+    posts that arrive late, so both sides are logged, and new rows meet the other side of their own batches.
     """
 
     def __init__(
@@ -59,7 +61,7 @@ class FetchDeadlineStream(StreamJob):
         deadline: timedelta = timedelta(hours=72),
     ) -> None:
         dated = keep_matching(flagged_arrivals(posts, country, "created_at"), country).select(*_POST.names).dropna()
-        changes = union_batches(dated, keyed_like_posts(payloads).select(*POST_KEY, "fetched_at", "full_text"))
+        changes = union_batches(dated, keyed_like_posts(payloads).select(*_PAYLOAD_COLUMNS))
         super().__init__(changes, folder)
         self._log = self._table("arrivals", changes.schema)
         self._waiting = self._table("waiting", record(_POST, overdue=BooleanType()), keep=2)
@@ -69,33 +71,40 @@ class FetchDeadlineStream(StreamJob):
 
     def apply(self, delivery: DataFrame, epoch: int) -> None:
         new = self._log.put(delivery, epoch)
-        is_post = F.col("fetched_at").isNull()
-        known = in_batches(self._log.read(), batch_names(new))
-        posts = known.where(is_post).select(*_POST.names, F.col("epoch").alias("post_epoch"))
-        pairs = (
-            join_many_to_one(known.where(~is_post).drop("created_at"), posts, POST_KEY)
-            .where(F.greatest("epoch", "post_epoch") == epoch)
-            .where(F.col("fetched_at").between(F.col("created_at"), self._due))
-        )
-        still_waiting = self._waiting.at(epoch - 1).where(~F.col("overdue"))
-        waiting = self._waiting.put(
-            union_batches(still_waiting, new.where(is_post))
-            .join(pairs.select(*POST_KEY).distinct(), POST_KEY, "left_anti")
-            .withColumn("overdue", F.coalesce(epoch_micros(self._due) < self._advance_clock(new), F.lit(False))),
-            epoch,
+        new_posts, new_payloads = self._split(new)
+        old_posts, _ = self._split(self._log.apart_from(epoch))
+        _, all_payloads = self._split(self._log.read())
+        pairs = self._pairs(new_posts, in_batches(all_payloads, batch_names(new_posts))).unionByName(
+            self._pairs(in_batches(old_posts, batch_names(new_payloads)), new_payloads)
         )
-        fetched = pairs.withColumn("status", F.lit("fetched"))
-        self._outcomes.put(union_batches(fetched, self._as_overdue(waiting.where("overdue"))), epoch)
+        with cached(pairs):
+            waiting = self._waiting.put(
+                union_batches(self._waiting.at(epoch - 1).where("NOT overdue"), new_posts)
+                .join(pairs.select(*POST_KEY).distinct(), POST_KEY, "left_anti")
+                .withColumn("overdue", F.coalesce(epoch_micros(self._due) < self._advance_clock(new), F.lit(False))),
+                epoch,
+            )
+            self._outcomes.put(pairs.unionByName(self._as_overdue(waiting.where("overdue"))), epoch)
 
     def close(self) -> None:
         """Once both streams have ended for good, append every post that has no outcome yet as overdue."""
-        posts = self._log.read().where(F.col("fetched_at").isNull())
+        posts, _ = self._split(self._log.read())
         settled = self._outcomes.apart_from(_CLOSING_EPOCH).select(*POST_KEY).distinct()
         self._outcomes.put(self._as_overdue(posts.join(settled, POST_KEY, "left_anti")), _CLOSING_EPOCH)
 
     def read(self) -> DataFrame:
         return self._outcomes.read().drop("epoch")
 
+    @staticmethod
+    def _split(arrivals: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The posts and the payloads among logged rows."""
+        is_post = F.col("fetched_at").isNull()
+        return arrivals.where(is_post).select(*_POST.names), arrivals.where(~is_post).select(*_PAYLOAD_COLUMNS)
+
+    def _pairs(self, posts: DataFrame, payloads: DataFrame) -> DataFrame:
+        in_time = F.col("fetched_at").between(F.col("created_at"), self._due)
+        return join_many_to_one(payloads, posts, POST_KEY).where(in_time).withColumn("status", F.lit("fetched"))
+
     def _advance_clock(self, new: DataFrame) -> int | None:
         """The time of the latest fetch so far. Only after a restart is the whole log needed to find it."""
         arrivals = self._log.read() if self._clock is None else new

@@ -21,16 +21,25 @@ _STATE_SETTINGS = {
 }
 
 
-def first_arrivals(posts: DataFrame, keys: Sequence[str], *columns: Column | str) -> DataFrame:
+def track_first_rows(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], *totals: Column) -> DataFrame:
+    """For each key that a micro-batch touches: ``columns`` of its lowest-``seq`` row so far, and running ``totals``.
+
+    ``is_new`` tells whether the key's first row came with this very micro-batch. It goes by the micro-batch's time,
+    which Spark records with the offsets, so a repeat after a stop gives the same answer. Rows without ``seq`` only
+    add to the totals.
+    """
+    stamped = rows.withColumn("_arrived", F.when(F.col("seq").isNotNull(), F.current_timestamp()))
+    firsts = [F.min_by(name, "seq").alias(name) for name in columns]
+    tracked = stamped.groupBy(*keys).agg(*firsts, *totals, F.min("_arrived").alias("_arrived"))
+    return tracked.withColumn("is_new", F.col("_arrived") == F.current_timestamp()).drop("_arrived")
+
+
+def first_arrivals(posts: DataFrame, keys: Sequence[str], *columns: str) -> DataFrame:
     """``keys`` and ``columns`` of each key's first row, emitted once, from a stream delivered in ``seq`` order.
 
-    ``dropDuplicates`` would keep an arbitrary one of the copies that share a micro-batch. Instead the state holds
-    each key's earliest row with the time of the micro-batch that brought it, and an update is passed on only in
-    that micro-batch. Spark records that time with the offsets, so a repeat after a stop sees the same one.
+    ``dropDuplicates`` would keep an arbitrary one of the copies that share a micro-batch.
     """
-    stamped = posts.select(*keys, "seq", F.struct(*columns, F.current_timestamp().alias("_arrived")).alias("row"))
-    earliest = stamped.groupBy(*keys).agg(F.min_by("row", "seq").alias("row")).select(*keys, "row.*")
-    return earliest.where(F.col("_arrived") == F.current_timestamp()).drop("_arrived")
+    return track_first_rows(posts, keys, columns).where("is_new").drop("is_new")
 
 
 class StreamJob(ABC):

@@ -21,8 +21,8 @@ class CountryWindowStream(StreamJob):
     """Counts the posts that mention each country in sliding windows of post time, however late they come."""
 
     def __init__(self, posts: DataFrame, folder: str, length: str = "24 hours", slide: str = "6 hours") -> None:
-        details = mentioned_countries().alias("countries"), F.col("user_location.country_code").alias("author_country")
-        super().__init__(first_arrivals(posts, ["tweet_id"], "created_at", *details), folder)
+        details = {"countries": mentioned_countries(), "author_country": F.col("user_location.country_code")}
+        super().__init__(first_arrivals(posts.withColumns(details), ["tweet_id"], "created_at", *details), folder)
         self._windows = self._table("windows", _WINDOW, keep=2)
         self._window = F.window("created_at", length, slide)
 
@@ -52,8 +52,8 @@ class SessionStream(StreamJob):
     """
 
     def __init__(self, posts: DataFrame, folder: str, country: Country = INDIA, gap: timedelta = SESSION_GAP) -> None:
-        matches = mentions_country(country).alias("matches")
-        super().__init__(first_arrivals(posts, ["tweet_id"], "user_id", "created_at", matches).dropna(), folder)
+        flagged = posts.withColumn("matches", mentions_country(country))
+        super().__init__(first_arrivals(flagged, ["tweet_id"], "user_id", "created_at", "matches").dropna(), folder)
         self._versions = self._table("sessions", _SESSION)
         self._gap = gap
 

@@ -11,7 +11,7 @@ from placesieve.functions.dates import epoch_micros
 from placesieve.sources.tables import Tables
 from placesieve.streaming import queries
 from placesieve.streaming.curation import CorpusStream, SummaryStream
-from placesieve.streaming.feeds import Replay, landing_archives
+from placesieve.streaming.feeds import Replay, landing_archives, landing_tables
 from placesieve.streaming.fetching import FetchDeadlineStream, FetchQueueStream
 from placesieve.streaming.ingest import ArchiveStream
 from placesieve.streaming.monitoring import CountryWindowStream, SessionStream
@@ -79,6 +79,16 @@ def test_two_streams_may_interleave_in_any_way(spark, awkward_dir, tmp_path, nam
     assert_rows(job.read(), run_sql(sql_definition(name), awkward_dir))
 
 
+def test_rows_that_are_sent_twice_count_once(spark, awkward_dir, tmp_path):
+    posts, landing = Tables(spark, awkward_dir).posts(), tmp_path / "landing"
+    landing.mkdir()
+    job = CountryWindowStream(landing_tables(spark, str(landing), posts.schema), f"{tmp_path}/out")
+    for attempt in range(2):
+        posts.write.parquet(f"{landing}/{attempt}")
+        job.catch_up()
+    assert_rows(job.read(), run_sql(sql_definition("stream_country_windows"), awkward_dir))
+
+
 def test_zip_files_are_loaded_once_as_they_land(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
