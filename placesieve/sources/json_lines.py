@@ -18,14 +18,19 @@ from placesieve.operators.columns import with_column_once
 def with_json_object(lines: DataFrame, name: str, shape: str) -> DataFrame:
     """Add ``raw_line`` as the struct type ``shape``; null unless the line is exactly one JSON object.
 
-    The variant parser stops after the first value. To see that nothing follows it, the line is parsed inside
-    an array in which its own hash must come second.
+    The variant parser stops after the first value. To see that nothing follows it, the line is parsed inside an
+    array in which its own hash must come second. Third comes an accent: variants decode strings in the JVM's
+    default charset, and ``_keeps_accents`` tells whether that is UTF-8 where the row was parsed.
     """
     seal = F.xxhash64("raw_line")
-    sealed = F.try_parse_json(F.concat(F.lit("["), "raw_line", F.lit(","), seal.cast("string"), F.lit("]")))
+    sealed = F.try_parse_json(F.concat(F.lit("["), "raw_line", F.lit(","), seal.cast("string"), F.lit(',"é"]')))
     whole = F.try_variant_get("_sealed", "$[1]", "bigint") == seal
-    value = F.when(whole, F.try_variant_get("_sealed", "$[0]", shape))
-    return with_column_once(lines.withColumn("_sealed", sealed), name, value).drop("_sealed")
+    return (
+        lines.withColumn("_sealed", sealed)
+        .withColumn("_keeps_accents", F.try_variant_get("_sealed", "$[2]", "string") == "é")
+        .transform(with_column_once, name, F.when(whole, F.try_variant_get("_sealed", "$[0]", shape)))
+        .drop("_sealed")
+    )
 
 
 def _with_variant_leaves(kind: DataType) -> str:
@@ -38,10 +43,10 @@ def _with_variant_leaves(kind: DataType) -> str:
 
 
 def _exact_text(value: Column, path: Column) -> Column:
-    """Variants decode strings in the JVM's default charset, so all but plain ASCII is read from the line again."""
+    """A string from its variant or, if the JVM has garbled it, once more from the line, which is slower."""
     text = value.cast("string")
-    plain = F.regexp_substr(text, F.lit(r"\A\p{ASCII}+\z"))
-    return F.coalesce(plain, F.call_function("get_json_object", F.col("raw_line"), path), text)
+    trusted = F.when(F.col("_keeps_accents"), text).otherwise(F.regexp_substr(text, F.lit(r"\A\p{ASCII}+\z")))
+    return F.coalesce(trusted, F.call_function("get_json_object", F.col("raw_line"), path), text)
 
 
 def _integer(value: Column) -> Column:
