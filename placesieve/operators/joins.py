@@ -23,8 +23,8 @@ def join_many_to_one(
     Adaptive execution splits an oversized join partition over many tasks, but only if both sides come straight
     from a shuffle and nothing downstream relies on the join's partitioning. A side that was just aggregated or
     deduplicated on the key breaks the first condition and a following aggregate on the key breaks the second,
-    both silently. Joining on the key's hash as well as the key gives the join a partitioning of its own, so the
-    split always applies. Nothing is broadcast unless Spark finds it small.
+    both silently. Joining on the key's hash as well as the key gives the join a partitioning of its own, so that
+    both conditions hold. Nothing is broadcast unless Spark finds it small.
     """
     route = F.xxhash64(*keys)
     joined = many.withColumn("_route", route).join(one.withColumn("_route", route), ["_route", *keys], how)

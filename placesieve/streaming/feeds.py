@@ -8,7 +8,7 @@ from placesieve import storage
 from placesieve.functions.values import flag
 from placesieve.sources.files import batch_of_file
 from placesieve.streaming.job import StreamJob
-from placesieve.workspace import new_folder
+from placesieve.workspace import scratch_folder
 
 
 def landing_tables(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
@@ -41,7 +41,7 @@ class Replay:
         shares = [(index + 1) / self._deliveries for index in range(self._deliveries)]
         ends = rows.agg(F.percentile_approx(position, shares, 100)).first()[0] or []
         delivery = sum((flag(position > end) for end in ends[:-1]), F.lit(0))
-        folder = new_folder(self._spark, "replay")
+        folder = scratch_folder(self._spark, "replay")
         rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{folder}/waiting")
         storage.make_folder(self._spark, f"{folder}/landing")
         self._folders.append(folder)

@@ -20,7 +20,8 @@ def runs_locally(spark: SparkSession) -> bool:
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks heavy work is dealt out to: the session's shuffle width, and at least one per core."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    width = spark.conf.get("spark.sql.shuffle.partitions", "1" if runs_locally(spark) else "200")
+    return max(int(width), spark.sparkContext.defaultParallelism)
 
 
 @cache
@@ -43,17 +44,22 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/placesieve/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Create a new folder in the shared folder that is dropped again when the application ends."""
+    path = new_folder(spark, purpose)
+    file_system, location = storage.locate(spark, path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return path
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a new table in the shared folder, which is dropped when the application ends.
+    """Compute ``rows`` once into a scratch table in the shared folder.
 
     Like a checkpoint this cuts the lineage. Unlike one it is compressed, can be read by column, and tells the
     planner its true size instead of an estimate that compounds with every iteration of a loop.
     """
-    path = new_folder(rows.sparkSession, "intermediate")
-    stored = storage.write_and_read(rows, path)
-    file_system, location = storage.locate(rows.sparkSession, path)
-    file_system.deleteOnExit(location)
-    return stored
+    return storage.write_and_read(rows, f"{scratch_folder(rows.sparkSession, 'intermediate')}/rows")
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Row]:
