@@ -33,7 +33,11 @@ _JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "OBJECT": "object", "AR
 
 
 def schema_drift(lines: DataFrame) -> DataFrame:
-    """Per ``feed``, each top-level key and JSON type that occurs, how often, and in which batches."""
+    """Per ``feed``, each top-level key and JSON type that occurs, how often, and in which batches.
+
+    A key that the declared schemas lack is otherwise dropped unnoticed. ``share`` is of the feed's lines that are
+    JSON objects.
+    """
     objects = with_json_object(lines, "object", "struct<>").where(F.col("object").isNotNull())
     members = F.from_json("raw_line", "map<string, variant>")
     entries = objects.select("feed", "file_name", F.posexplode_outer(members).alias("position", "json_key", "value"))
@@ -60,7 +64,11 @@ def schema_drift(lines: DataFrame) -> DataFrame:
 
 
 def duplicate_audit(posts: DataFrame, country: Country = INDIA) -> DataFrame:
-    """Per batch: repeated ids, copies that disagree, matches lost to a first copy, and ids known from before."""
+    """Per batch: repeated ids, copies that disagree, matches lost to a first copy, and ids known from before.
+
+    Copies conflict if they differ in the author's country or in the list of mentioned countries. A match is lost if
+    only a later copy mentions the country.
+    """
     mentioned = F.coalesce("tweet_locations.country_code", F.array().cast("array<string>"))
     countries = F.concat(F.array("user_location.country_code"), mentioned)
     per_id = (
@@ -99,7 +107,10 @@ def late_post_profile(posts: DataFrame) -> DataFrame:
 
 
 def location_completeness(posts: DataFrame, country: Country = INDIA) -> DataFrame:
-    """Per batch and kind of location: how often each field is filled, and the codes an exact match would miss."""
+    """Per batch and kind of location: how often each field is filled, and the codes an exact match would miss.
+
+    ``odd_codes`` aren't two small letters; ``near_misses`` are the country's code but for case or spaces.
+    """
     lists = {name: F.array(name) if name in SINGLE_LOCATIONS else F.col(name) for name in NESTED_COLUMNS}
     sources = [F.struct(F.lit(name).alias("source"), places.alias("places")) for name, places in lists.items()]
     code = F.col("location.country_code")
@@ -119,7 +130,11 @@ def location_completeness(posts: DataFrame, country: Country = INDIA) -> DataFra
 
 
 def location_agreement(posts: DataFrame) -> DataFrame:
-    """For posts tagged with where they were sent from: how often the profile and the text name that country too."""
+    """For posts tagged with where they were sent from: how often the profile and the text name that country too.
+
+    The device's position counts before the tagged place. ``agreement`` is the share of posts with a profile country
+    in which it is the tagged one, and so shows how far the author flag can be trusted.
+    """
     has_geo = F.col("geo.country_code").isNotNull()
     code, state = (F.when(has_geo, F.col("geo")[f]).otherwise(F.col("place")[f]) for f in ("country_code", "state"))
     same_country = F.col("user_location.country_code") == code
@@ -161,7 +176,11 @@ def missed_posts(posts: DataFrame, country: Country = INDIA) -> DataFrame:
 
 
 def fetch_reconciliation(posts: DataFrame, payloads: DataFrame, country: Country = INDIA) -> DataFrame:
-    """Per batch, the ids it requested against what its fetch returned: gaps, strays, repeats and total failure."""
+    """Per batch, the ids it requested against what its fetch returned: gaps, strays, repeats and total failure.
+
+    ``found_elsewhere`` counts the missing ids that another batch fetched, ``unrequested`` the ids nobody asked this
+    fetch for, and ``extra_rows`` the repeats.
+    """
     requests = matching_posts(posts, country=country).select(*POST_KEY, F.lit(True).alias("is_request"))
     answers = keyed_like_posts(payloads).select(*POST_KEY, F.lit(False).alias("is_request"))
     per_id = (
@@ -203,7 +222,10 @@ def text_loss_by_origin(posts: DataFrame, payloads: DataFrame, country: Country
 
 
 def cleaning_report(payloads: DataFrame) -> DataFrame:
-    """Per batch, what cleaning removes: entities by kind, characters, and whole texts."""
+    """Per batch, what cleaning removes: entities by kind, characters, and whole texts.
+
+    Each kind is counted in what the kinds before it left, so a ``#`` inside a link is no hashtag.
+    """
     rest = F.col("rest")
     rows = payloads.select("file_name", F.length("full_text").alias("chars_before"), F.col("full_text").alias("rest"))
     for kind in Entity:

@@ -49,7 +49,10 @@ def resolve_post_origin(
 
 
 def country_history(posts: DataFrame, slices: int | None = None) -> DataFrame:
-    """Each author's profile country as numbered periods, each valid until the next one begins."""
+    """Each author's profile country as numbered periods, each valid until the next one begins.
+
+    The local-author flag is taken post by post, so this shows whose flag changes and when.
+    """
     code = F.col("country_code")
     begins = ~code.eqNullSafe(F.col("code_before"))
     numbered = (
@@ -78,7 +81,11 @@ def country_history(posts: DataFrame, slices: int | None = None) -> DataFrame:
 
 
 def weekly_moves(posts: DataFrame, slices: int | None = None) -> DataFrame:
-    """Moves between states per week, from the consecutive location-tagged posts of each author."""
+    """Moves between states per week, from the consecutive location-tagged posts of each author.
+
+    A post's position is that of its device or, failing that, its tagged place. A move falls in the week of the later
+    post.
+    """
 
     def position(location: str) -> Column:
         code, state = F.col(f"{location}.country_code"), F.col(f"{location}.state")

@@ -49,7 +49,10 @@ def repost_spread(posts: DataFrame, payloads: DataFrame, country: Country = INDI
 
 
 def reply_threads(payloads: DataFrame) -> DataFrame:
-    """Every fetched post with the start of its conversation, its depth in it and the conversation's size."""
+    """Every fetched post with the start of its conversation, its depth in it and the conversation's size.
+
+    The start may be a post that was never fetched. A post whose chain of replies never ends gets nulls.
+    """
     replies = latest_payloads(payloads, F.col("in_reply_to_status_id").alias("parent")).withColumnRenamed("id", "node")
     traced = graph.trace_roots(replies).select(
         F.col("node").alias("id"),
@@ -78,7 +81,11 @@ def repost_components(payloads: DataFrame) -> DataFrame:
 
 
 def infer_author_country(posts: DataFrame, payloads: DataFrame) -> DataFrame:
-    """A country for every linked author: that of their latest profile, else that of the nearest authors with one."""
+    """A country for every linked author: that of their latest profile, else that of the nearest authors with one.
+
+    The summary counts authors without a profile country as outside. ``hops`` tells how far away the evidence for an
+    inferred country lies.
+    """
     code = F.col("user_location.country_code")
     known = posts.where(is_country_code(code)).groupBy(F.col("user_id").alias("node"))
     labelled = graph.spread_labels(_author_links(payloads), known.agg(F.max_by(code, "seq").alias("label")))

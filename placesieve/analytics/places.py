@@ -1,6 +1,6 @@
 """Which places posts talk about, and when.
 
-All windows here run over counts that are already aggregated by day or by country, never over posts.
+All windows and lists here hold counts that are already aggregated by day or by country, never posts.
 """
 
 from datetime import date

@@ -19,7 +19,11 @@ def _once_per_term(corpus: DataFrame, *columns: str) -> DataFrame:
 
 
 def term_contrast(corpus: DataFrame, country: Country = INDIA) -> DataFrame:
-    """Every term's uses by local and other authors, the rows that hold it, and its smoothed ratio of use."""
+    """Every term's uses by local and other authors, the rows that hold it, and its smoothed ratio of use.
+
+    ``usage_ratio`` compares the term's share of all local uses with its share of all others, each count raised by
+    one; above 1, local authors favour the term.
+    """
     # Each text lists its terms in full, to count uses, and then once more without repeats, to count rows.
     is_use, local = F.col("position") < F.col("length"), F.col(country.author_flag) == 1
     counts = materialize(
@@ -40,7 +44,10 @@ def term_contrast(corpus: DataFrame, country: Country = INDIA) -> DataFrame:
 
 
 def trending_terms(corpus: DataFrame, size: int = 20, min_rows: int = 5) -> DataFrame:
-    """Each week's terms that rose most against the week before; ``growth`` allows for the weeks' sizes."""
+    """Each week's terms that rose most against the week before; ``growth`` allows for the weeks' sizes.
+
+    A term is counted once per row. A week whose week before has no rows is left out.
+    """
     dated = corpus.withColumn("week_start", week_start(batch_date(F.col("file_name")))).dropna(subset="week_start")
     week_before = Window.partitionBy("term").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
     counts = materialize(
@@ -82,7 +89,10 @@ def phrases(corpus: DataFrame, min_count: int = 5) -> DataFrame:
 
 
 def state_keywords(corpus: DataFrame, size: int = 10, min_rows: int = 3) -> DataFrame:
-    """For each of the ``states`` that corpus rows list, the terms that occur most exclusively in its rows."""
+    """For each of the ``states`` that corpus rows list, the terms that occur most exclusively in its rows.
+
+    ``lift`` is the term's rate in the state's rows over its rate in the whole corpus.
+    """
     counts = materialize(
         _once_per_term(corpus.withColumn("state", F.explode(with_total_marker(F.col("states")))), "state")
         .groupBy("state", "term")

@@ -53,6 +53,7 @@ def weekly_topics(
     up the noise, whereas too few merge real ones.
     """
     group = ["week_start", country.author_flag]
+    # A text's list of uses has at most two entries a week, however often it was posted.
     different_texts = (
         corpus.withColumn("week_start", week_start(batch_date(F.col("file_name"))))
         .groupBy("full_text", *group)

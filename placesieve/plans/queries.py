@@ -30,7 +30,10 @@ def _new_outputs(spark: SparkSession, country: Country = INDIA) -> Outputs:
 
 
 def curate_corpus(spark: SparkSession, data_dir: str, country: Country = INDIA) -> DataFrame:
-    """Curate all batches of the parsed posts and return the stored corpus."""
+    """Curate all batches of the parsed posts and return the stored corpus.
+
+    The id lists, merged tables and summary are written beside it.
+    """
     tables, outputs = Tables(spark, data_dir), _new_outputs(spark, country)
     curate(tables.posts(), tables.payloads(), outputs)
     return outputs.corpus.read()
@@ -39,7 +42,10 @@ def curate_corpus(spark: SparkSession, data_dir: str, country: Country = INDIA)
 def curate_date_range(
     spark: SparkSession, data_dir: str, period: DateRange = STUDY_PERIOD, country: Country = INDIA, strict: bool = False
 ) -> DataFrame:
-    """Curate a period from its zipped dumps and raw payload lines and return the stored summary."""
+    """Curate a period from its zipped dumps and raw payload lines and return the stored summary.
+
+    This is the job that the ``curate`` command runs on folders. Days that are missing or damaged get no row.
+    """
     tables, outputs = Tables(spark, data_dir), _new_outputs(spark, country)
     curate_raw(tables.post_archives(), tables.payload_lines(), outputs, period.batches(spark), strict)
     return outputs.summary.read().drop("run_no")
@@ -57,7 +63,11 @@ def curate_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def curate_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The summary after three runs into one folder: to the end of March, then twice over the whole period."""
+    """The summary after three runs into one folder: to the end of March, then twice over the whole period.
+
+    This is how a corpus grows while dumps keep coming. Batches that earlier runs cleaned are skipped, ``run_no``
+    tells which run added a row, and the last run finds nothing to do.
+    """
     tables, outputs = Tables(spark, data_dir), _new_outputs(spark)
     cleaned_earlier = resume.cleaned_batches(tables.stage_files())
     for period in (replace(STUDY_PERIOD, end="2020-03-31"), STUDY_PERIOD, STUDY_PERIOD):
@@ -66,7 +76,11 @@ def curate_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def curate_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each output holds after a run that marked only February as done was followed by an ordinary one."""
+    """What each output holds after a run that marked only February as done was followed by an ordinary one.
+
+    A drill for the worst moment to be stopped: all files are written, but most batches have no summary row. The
+    counts are read back from the files, so anything lost or doubled by the restart would show.
+    """
     tables, outputs = Tables(spark, data_dir), _new_outputs(spark)
     posts, payloads, period = tables.posts(), tables.payloads(), STUDY_PERIOD.batches(spark)
     with written_batches(posts, payloads, outputs, batch_names(in_batches(posts, period))) as summary:
@@ -76,7 +90,11 @@ def curate_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def curate_update_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The update batch's own corpus, with the number of rows each of its posts has in the daily batches too."""
+    """The update batch's own corpus, with the number of rows each of its posts has in the daily batches too.
+
+    The corrections are curated like one more day and replace nothing; :func:`apply_place_updates` merges them
+    instead.
+    """
     tables, outputs = Tables(spark, data_dir), _new_outputs(spark)
     curate(tables.posts(), tables.payloads(), outputs, replace(STUDY_PERIOD, with_update_batch=True).batches(spark))
     stored = outputs.corpus.read()
@@ -86,7 +104,10 @@ def curate_update_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def curate_resume_stages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corpus after resuming every batch at its furthest stage, with the route each row took."""
+    """The corpus after resuming every batch at its furthest stage, with the route each row took.
+
+    ``route`` is ``reclean`` where saved merged files spared the fetch and ``full`` elsewhere.
+    """
     tables, outputs = Tables(spark, data_dir), _new_outputs(spark)
     inputs = tables.posts(), tables.payloads(), tables.merged_files(), tables.stage_files()
     report = resume.resume(*inputs, outputs, STUDY_PERIOD.batches(spark))
@@ -120,7 +141,7 @@ def curate_all_countries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_late_payloads(spark: SparkSession, data_dir: str, late_from: str = "2020-04-01") -> DataFrame:
-    """Curate with what was fetched before ``late_from``, backfill the rest, and compare each batch before and after."""
+    """Curate with the early fetches, bring only the affected batches up to date with the late ones, and compare."""
     tables, outputs = Tables(spark, data_dir), _new_outputs(spark)
     posts, payloads = tables.posts(), tables.payloads()
     late = F.col("fetched_at") >= F.lit(late_from).cast("timestamp_ntz")

@@ -8,7 +8,7 @@ from placesieve.operators.joins import join_many_to_one
 from placesieve.schemas import LONG, POST_JSON, TEXT, record
 from placesieve.sources.json_lines import parse_post_lines
 from placesieve.sources.unpacking import examine_archive, map_files, unpack_archive
-from placesieve.workspace import task_count
+from placesieve.workspace import materialize, task_count
 
 
 def _as_files(archives: DataFrame) -> DataFrame:
@@ -40,10 +40,11 @@ def in_arrival_order(posts: DataFrame) -> DataFrame:
 def audit_archives(archives: DataFrame) -> DataFrame:
     """Each archive's status, the size and lines of its dump, and the earlier archive it is a copy of, if any.
 
-    Copies are recognised by SHA-256, so no archive content is shuffled.
+    Copies are recognised by SHA-256, so each archive is read once and no content is shuffled.
     """
-    findings = map_files(_as_files(archives), examine_archive, record(status=TEXT, member_bytes=LONG, line_count=LONG))
-    digests = archives.select("archive_id", "file_name", F.sha2("zip_bytes", 256).alias("digest"))
-    originals = digests.groupBy("digest", "file_name").agg(F.min("archive_id").alias("copy_of"))
-    copies = join_many_to_one(digests, originals, ["digest", "file_name"]).where("copy_of < archive_id")
-    return findings.join(copies.select("archive_id", "copy_of"), "archive_id", "left")
+    files = _as_files(archives).withColumn("digest", F.sha2("content", 256))
+    findings = materialize(map_files(files, examine_archive, record(status=TEXT, member_bytes=LONG, line_count=LONG)))
+    originals = findings.groupBy("digest", "file_name").agg(F.min("archive_id").alias("original"))
+    copy_of = F.nullif(F.col("original"), F.col("archive_id")).alias("copy_of")
+    audited = join_many_to_one(findings, originals, ["digest", "file_name"])
+    return audited.select(*findings.drop("digest").columns, copy_of)

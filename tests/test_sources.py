@@ -149,7 +149,8 @@ def test_saved_records_are_read_by_their_own_header(spark, tmp_path):
 @pytest.mark.parametrize("max_inline_bytes", [0, 1 << 30], ids=["streamed", "inline"])
 def test_a_large_saved_file_is_cut_only_between_records(spark, tmp_path, max_inline_bytes):
     text = '1,""é""\n' * 100
-    (tmp_path / f"{DAY_1}.csv").write_text("tweet_id,full_text\n" + "".join(f'{n},"{text}"\n' for n in range(4_000)))
+    saved = "tweet_id,full_text\n" + "".join(f'{n},"{text}"\n' for n in range(4_000))
+    (tmp_path / f"{DAY_1}.csv").write_text(saved, encoding="utf-8")
     blocks = RawFolder(spark, str(tmp_path), "csv", max_inline_bytes).csv_texts()
     assert blocks.count() > 2
     records = parse_merged_files(blocks).groupBy("reason", "full_text").agg(F.count("*"), F.count_distinct("tweet_id"))
