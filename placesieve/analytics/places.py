@@ -1,18 +1,20 @@
 """Which places posts talk about, and when.
 
-All windows and lists here hold counts that are already aggregated by day or by country, never posts.
+No window or list here grows with the number of posts: each holds one post's places, or counts by day or place.
 """
 
 from datetime import date
+from itertools import accumulate
+from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placesieve.country import INDIA, Country
 from placesieve.functions.dates import post_day
 from placesieve.functions.locations import author_is_local, mentioned_countries, mentioned_places, mentioned_states
 from placesieve.functions.text import collapse_whitespace, lower_and_trim
-from placesieve.functions.values import or_zero, with_total_marker
+from placesieve.functions.values import flag, or_zero, with_total_marker
 from placesieve.operators.batches import days_between
 from placesieve.operators.dedup import distinct_posts, kept_posts
 from placesieve.operators.joins import join_many_to_one
@@ -24,35 +26,45 @@ from placesieve.workspace import materialize
 _LEVELS = ("country", "state", "county", "city")
 
 
+def _first_at_each_level(*owner: str) -> Column:
+    """Per level, 1 in exactly one of an owner's rows for each different place at that level, and 0 in the others."""
+    in_order = Window.partitionBy(*owner).orderBy(*LOCATION.names)
+    changes = [~F.col(name).eqNullSafe(F.lag(name).over(in_order)) for name in LOCATION.names]
+    return F.array(*map(flag, accumulate(changes, or_)))
+
+
+def _sum_by_level(name: str) -> Column:
+    return F.array(*(F.sum(F.col(name)[depth]) for depth in range(len(_LEVELS)))).alias(name)
+
+
 def place_mention_rollup(posts: DataFrame) -> DataFrame:
     """Mentions, posts and authors of every mentioned country, state, county and city.
 
-    Counting by post, then by author, then by place replaces two distinct counts, each of which would copy the
-    rows once more; the first step reuses the partitioning of the deduplication.
+    A rollup with two distinct counts would copy every mention twelve times. Marking each post's and each author's
+    first row at every level turns them into plain sums, so only the totals per city are copied. An author's window
+    holds one row for each different place they name in a country.
     """
-    place = F.col("mention")
-    levels = [
-        F.struct(
-            F.lit(level).alias("level"),
-            *(F.when(F.lit(index <= depth), place[name]).alias(name) for index, name in enumerate(LOCATION.names)),
-        )
-        for depth, level in enumerate(_LEVELS)
-    ]
-    key = ["level", *LOCATION.names]
-    return (
+    mentions = F.sum("mentions").alias("mentions")
+    cities = (
         distinct_posts(posts, "user_id", "tweet_locations")
-        .select("tweet_id", "user_id", F.explode("tweet_locations").alias("mention"))
-        .where(place["country_code"].isNotNull())
-        .select("tweet_id", "user_id", F.inline(F.array(*levels)))
-        .groupBy("tweet_id", "user_id", *key)
-        .agg(F.count("*").alias("mentions"))
-        .groupBy("user_id", *key)
-        .agg(F.sum("mentions").alias("mentions"), F.count("*").alias("post_count"))
-        .groupBy(*key)
+        .select("tweet_id", "user_id", F.inline("tweet_locations"))
+        .where(F.col("country_code").isNotNull())
+        .withColumn("posts", _first_at_each_level("tweet_id"))
+        .groupBy("user_id", *LOCATION.names)
+        .agg(F.count("*").alias("mentions"), _sum_by_level("posts"))
+        .withColumn("authors", F.when(F.col("user_id").isNotNull(), _first_at_each_level("user_id", "country_code")))
+        .groupBy(*LOCATION.names)
+        .agg(mentions, _sum_by_level("posts"), _sum_by_level("authors"))
+    )
+    depth = F.col("depth")
+    place = [F.when(depth >= index, F.col(name)).alias(name) for index, name in enumerate(LOCATION.names)]
+    return (
+        cities.select("*", F.posexplode(F.lit(list(_LEVELS))).alias("depth", "level"))
+        .groupBy("level", *place)
         .agg(
-            F.sum("mentions").alias("mentions"),
-            F.sum("post_count").alias("post_count"),
-            F.count("user_id").alias("authors"),
+            mentions,
+            F.sum(F.col("posts")[depth]).alias("post_count"),
+            or_zero(F.sum(F.col("authors")[depth])).alias("authors"),
         )
     )
 
