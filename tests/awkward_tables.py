@@ -21,10 +21,9 @@ BATCHES = [
 CODES = ["in"] * 7 + ["us", "us", "gb", "IN", "in ", "in\n", "", None]
 NAMES = ["Alda", "Alda", "Alda", "Bore", "alda", "Ünter, O'Berg", "𝒵", "\uffef", "", None]
 WORDS = ["stay", "stay", "home", "Home", "day-2", "NA", 'say "hi"', "a\\b", "don't", "ÉTÉ", "घर", "…"]
-WORDS += ["\\", '"', "&amp;"]
+SIGNS = ["\\", '"', "&amp;", "!"]
 NOISE = ["RT", "FAV:", "@desk", "#Tag", "#tag", "#घर", "#b_2", "😷\ufe0f", ":D", ":-)", ";P", "=/"]
-NOISE += ["www.Site.test.", "!"]
-LINKS = ["https://WWW.a.test/x#y@z", "http://b-c.test:80", "http://", "HTTP://www.www.d.test"]
+LINKS = ["www.Site.test.", "https://WWW.a.test/x#y@z", "http://b-c.test:80", "http://", "HTTP://www.www.d.test"]
 SPACES = [" "] * 8 + ["", "\n", "\r\n", "\t", "\xa0", "\u2028", "\x1f", "\u3000", ", "]
 FIRST_ID = 1_220_000_000_000_000_001
 
@@ -51,7 +50,7 @@ def _location(rng: random.Random) -> dict | None:
 
 
 def _text(rng: random.Random) -> str | None:
-    pieces = rng.choices(WORDS + NOISE + LINKS, k=rng.choice([0, 1, 2, 6, 12, 12]))
+    pieces = rng.choices(WORDS + SIGNS + NOISE + LINKS, k=rng.choice([0, 1, 2, 6, 12, 12]))
     return None if rng.random() < 0.15 else "".join(piece + rng.choice(SPACES) for piece in pieces)
 
 
