@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from placesieve.functions.values import or_zero
 from placesieve.operators.joins import join_many_to_one
-from placesieve.workspace import cached, materialize, materialize_measured
+from placesieve.workspace import cached, materialize, materialize_measured, task_count
 
 
 def _stack(tables: list[DataFrame]) -> DataFrame:
@@ -133,7 +133,8 @@ def pagerank(edges: DataFrame, iterations: int, damping: float = 0.85, links_per
     )
     shares = join_many_to_one(shares, nodes.select(F.col("node").alias("target"), "parts"), ["target"])
     flows = [nodes.select("node", "parts", F.lit(1.0).alias("amount"))]
-    with cached(materialize(shares).repartition("node", "part").sortWithinPartitions("node", "part")) as links:
+    in_place = materialize(shares).repartition(task_count(edges.sparkSession), "node", "part")
+    with cached(in_place.sortWithinPartitions("node", "part")) as links:
         for _ in range(iterations):
             flows.append(materialize(_pass_on(flows[-1], links)))
     stacked = _stack([flow.withColumn("hops", F.lit(hops)) for hops, flow in enumerate(flows)])

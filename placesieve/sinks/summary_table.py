@@ -43,15 +43,16 @@ class SummaryTable:
         batches = set(batches)
         redone = batches & self.finished_batches()
         if redone:
-            self._correct(in_batches(rows, redone))
+            self._correct(redone, rows)
         if batches - redone:
             self.append(outside_batches(rows, redone))
 
-    def _correct(self, rows: DataFrame) -> None:
+    def _correct(self, batches: set[str], rows: DataFrame) -> None:
+        """Rewrite only the runs that hold these batches; each row stays with the run that first added it."""
         stored = self.read()
-        corrected = rows.join(stored.select("file_name", "run_no"), "file_name")
-        neighbours = stored.join(corrected, "run_no", "left_semi").join(rows, "file_name", "left_anti")
-        self._write(corrected.unionByName(neighbours))
+        runs = in_batches(stored, batches).select("file_name", "run_no")
+        neighbours = outside_batches(stored, batches).join(runs, "run_no", "left_semi")
+        self._write(rows.join(runs, "file_name").unionByName(neighbours))
 
     def _write(self, rows: DataFrame) -> None:
         ordered = rows.repartition("run_no").sortWithinPartitions("run_no", "file_name")

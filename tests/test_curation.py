@@ -1,4 +1,4 @@
-"""The curation run, on a case small enough to follow by eye."""
+"""The curation run, on a case small enough to follow by eye. Its posts are made up for the tests."""
 
 from datetime import datetime
 

@@ -1,3 +1,5 @@
+"""The text functions. All posts, handles and addresses here are made up for the tests."""
+
 import itertools
 
 from hypothesis import given, settings
