@@ -7,12 +7,14 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from placesieve.catalog import all_queries
 from placesieve.country import INDIA, Country
 from placesieve.operators.batches import STUDY_PERIOD, DateRange
 from placesieve.plans import raw_dumps, resume
 from placesieve.plans.curation import count_stored_rows
+from placesieve.schemas import PAYLOAD_JSON, POST_JSON, record
 from placesieve.session import build_session
 from placesieve.sinks.outputs import Outputs
 from placesieve.sources.files import RawFolder
@@ -35,10 +37,22 @@ def _export_ids(spark: SparkSession, args: argparse.Namespace) -> None:
     print(json.dumps(asdict(report)))
 
 
+def _parsing(args: argparse.Namespace) -> raw_dumps.Parsing:
+    def extended(schema: StructType, fields: str | None) -> StructType:
+        return record(schema, StructType.fromDDL(fields)) if fields else schema
+
+    return raw_dumps.Parsing(
+        args.strict, extended(POST_JSON, args.post_fields), extended(PAYLOAD_JSON, args.payload_fields)
+    )
+
+
 def _curate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn dumps and fetched payloads into id lists, merged tables, corpus and summary, skipping finished days."""
+    outputs, period = _outputs(spark, args), _period(args)
+    cleaned, merged = (RawFolder(spark, path, "csv") if path else None for path in (args.cleaned_csv, args.saved_csv))
+    settled = resume.take_over_folders(cleaned, merged, outputs, period.batches(spark))
     dumps, payloads = RawFolder(spark, args.dumps, args.dump_type), RawFolder(spark, args.payloads, "json")
-    report = raw_dumps.curate_folders(dumps, payloads, _outputs(spark, args), _period(args), args.strict, args.redo)
+    report = raw_dumps.curate_folders(dumps, payloads, outputs, period, _parsing(args), skip=settled, redo=args.redo)
     print(json.dumps(asdict(report)))
 
 
@@ -98,6 +112,10 @@ def _parser() -> argparse.ArgumentParser:
     curate.add_argument("--payloads", required=True, help="folder with one JSON-lines file per batch")
     curate.add_argument("--strict", action="store_true", help="stop at a bad line instead of setting it aside")
     curate.add_argument("--redo", action="store_true", help="curate finished days of the period again")
+    curate.add_argument("--post-fields", help="further fields of the dumps to keep, such as 'lang string'")
+    curate.add_argument("--payload-fields", help="further fields of the payloads to keep")
+    curate.add_argument("--cleaned-csv", help="folder of corpus files from earlier work; their days are skipped")
+    curate.add_argument("--saved-csv", help="folder of merged files from earlier work; their days are only recleaned")
     add("reclean", _reclean, target).add_argument("--saved-csv", help="folder of merged CSV files to use instead")
     add("export-merged", _export_merged, target)
     add("status", _status, target)

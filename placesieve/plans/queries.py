@@ -16,7 +16,7 @@ from placesieve.operators.refine import flat_names, flatten_locations
 from placesieve.operators.summary import summarize
 from placesieve.plans import all_countries, resume, stores, upkeep
 from placesieve.plans.curation import count_stored_rows, curate, written_batches
-from placesieve.plans.raw_dumps import curate_folders, curate_raw
+from placesieve.plans.raw_dumps import Parsing, curate_folders, curate_raw
 from placesieve.sinks.batch_table import CSV
 from placesieve.sinks.outputs import Outputs
 from placesieve.sources.files import RawFolder
@@ -47,7 +47,7 @@ def curate_date_range(
     This is the job that the ``curate`` command runs on folders. Days that are missing or damaged get no row.
     """
     tables, outputs = Tables(spark, data_dir), _new_outputs(spark, country)
-    curate_raw(tables.post_archives(), tables.payload_lines(), outputs, period.batches(spark), strict)
+    curate_raw(tables.post_archives(), tables.payload_lines(), outputs, period.batches(spark), Parsing(strict))
     return outputs.summary.read().drop("run_no")
 
 

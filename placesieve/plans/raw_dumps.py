@@ -1,15 +1,18 @@
 """The curation run on raw input: zipped or unpacked dumps and fetched payload files."""
 
 from collections.abc import Iterable
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from placesieve import storage
 from placesieve.country import Country
 from placesieve.operators.batches import DateRange, batch_names, in_batches
 from placesieve.operators.refine import blank_unmatched, matching_posts
 from placesieve.plans.curation import RunReport, finish_run
+from placesieve.schemas import PAYLOAD_JSON, POST_JSON
 from placesieve.sinks.outputs import Outputs
 from placesieve.sources.archives import in_arrival_order, parse_archives
 from placesieve.sources.files import RawFolder
@@ -18,9 +21,34 @@ from placesieve.sources.rejects import bad_rows, rejects_archive, stop_at_bad_li
 from placesieve.workspace import cached
 
 
-def _parse_dumps(dumps: DataFrame, country: Country) -> DataFrame:
-    parsed = in_arrival_order(parse_archives(dumps)) if "zip_bytes" in dumps.columns else parse_post_lines(dumps)
-    return blank_unmatched(parsed, country, keep=["reason", "raw_line"])
+@dataclass(frozen=True)
+class Parsing:
+    """How raw lines are read. Fields added to the schemas pass through into the merged table.
+
+    Bad lines go to quarantine or, with ``strict``, stop the run before it writes any rows.
+    """
+
+    strict: bool = False
+    post_schema: StructType = field(default_factory=lambda: POST_JSON)
+    payload_schema: StructType = field(default_factory=lambda: PAYLOAD_JSON)
+
+    def posts(self, dumps: DataFrame, country: Country) -> DataFrame:
+        """Valid and bad rows of archives or raw lines, with content only where it will be needed."""
+        if "zip_bytes" in dumps.columns:
+            parsed = in_arrival_order(parse_archives(dumps, self.post_schema))
+        else:
+            parsed = parse_post_lines(dumps, self.post_schema)
+        return self._checked(blank_unmatched(parsed, country, keep=["reason", "raw_line"]))
+
+    def payloads(self, lines: DataFrame) -> DataFrame:
+        """Valid and bad rows of payload lines."""
+        return self._checked(parse_payload_lines(lines, self.payload_schema))
+
+    def _checked(self, parsed: DataFrame) -> DataFrame:
+        return stop_at_bad_lines(parsed) if self.strict else parsed
+
+
+LENIENT = Parsing()
 
 
 def _damaged_batches(parsed_dumps: DataFrame) -> dict[str, str]:
@@ -37,12 +65,10 @@ def _read_dumps(dumps: RawFolder, batches: Iterable[str]) -> DataFrame:
 
 
 def _curate_due(
-    dumps: DataFrame, payload_lines: DataFrame, outputs: Outputs, plan: RunReport, strict: bool
+    dumps: DataFrame, payload_lines: DataFrame, outputs: Outputs, plan: RunReport, parsing: Parsing
 ) -> RunReport:
-    posts = _parse_dumps(in_batches(dumps, plan.processed), outputs.country)
-    payloads = parse_payload_lines(in_batches(payload_lines, plan.processed))
-    if strict:
-        posts, payloads = stop_at_bad_lines(posts), stop_at_bad_lines(payloads)
+    posts = parsing.posts(in_batches(dumps, plan.processed), outputs.country)
+    payloads = parsing.payloads(in_batches(payload_lines, plan.processed))
     with cached(posts), cached(payloads):
         report = plan.postponing(_damaged_batches(posts))
         in_this_run = rejects_archive() | F.col("file_name").isin(report.processed)
@@ -52,15 +78,14 @@ def _curate_due(
 
 
 def curate_raw(
-    dumps: DataFrame, payload_lines: DataFrame, outputs: Outputs, batches: Iterable[str], strict: bool = False
+    dumps: DataFrame, payload_lines: DataFrame, outputs: Outputs, batches: Iterable[str], parsing: Parsing = LENIENT
 ) -> RunReport:
     """Parse and curate the unfinished ones of ``batches``. ``dumps`` holds either archives or raw lines.
 
-    Bad lines go to quarantine, or stop the run before it writes any rows if it is ``strict``. A batch with a
-    damaged archive stays pending as a whole, since part of a day would give wrong counts.
+    A batch with a damaged archive stays pending as a whole, since part of a day would give wrong counts.
     """
     plan = RunReport.plan(batches, outputs.summary.finished_batches(), batch_names(dumps))
-    return _curate_due(dumps, payload_lines, outputs, plan, strict)
+    return _curate_due(dumps, payload_lines, outputs, plan, parsing)
 
 
 def curate_folders(
@@ -68,23 +93,26 @@ def curate_folders(
     payloads: RawFolder,
     outputs: Outputs,
     period: DateRange | None = None,
-    strict: bool = False,
+    parsing: Parsing = LENIENT,
+    skip: Iterable[str] = (),
     redo: bool = False,
 ) -> RunReport:
     """Like :func:`curate_raw`, for the batches of ``period``, or all there are, in folders of files.
 
-    With ``redo``, finished batches are curated again too, as when their payload files have grown since.
+    The batches in ``skip`` are left alone. With ``redo``, finished batches are curated again, as when their payload
+    files have grown since.
     """
     if not storage.exists(outputs.spark, payloads.path):
         raise FileNotFoundError(f"no folder {payloads.path}: every batch would be finished without text")
-    plan = _plan(dumps, period, done=() if redo else outputs.summary.finished_batches())
-    return _curate_due(_read_dumps(dumps, plan.processed), payloads.lines(plan.processed), outputs, plan, strict)
+    finished = set() if redo else outputs.summary.finished_batches()
+    plan = _plan(dumps, period, done=finished.union(skip))
+    return _curate_due(_read_dumps(dumps, plan.processed), payloads.lines(plan.processed), outputs, plan, parsing)
 
 
 def export_ids(dumps: RawFolder, outputs: Outputs, period: DateRange | None = None) -> RunReport:
     """The step before any fetch: write the id lists that are still missing. No batch is marked as done."""
     plan = _plan(dumps, period, done=outputs.ids.batches())
-    with cached(_parse_dumps(_read_dumps(dumps, plan.processed), outputs.country)) as posts:
+    with cached(LENIENT.posts(_read_dumps(dumps, plan.processed), outputs.country)) as posts:
         report = plan.postponing(_damaged_batches(posts))
         matching = matching_posts(in_batches(valid_rows(posts), report.processed), country=outputs.country)
         outputs.ids.replace(matching.select("file_name", "tweet_id"))

@@ -11,6 +11,7 @@ from placesieve.operators.batches import DateRange, batch_names, in_batches
 from placesieve.operators.corpus import corpus_from_merged
 from placesieve.plans.curation import RunReport, curate
 from placesieve.sinks.outputs import Outputs
+from placesieve.sources.files import RawFolder
 from placesieve.sources.merged_csv import parse_merged_files
 from placesieve.sources.rejects import bad_rows, valid_rows
 from placesieve.workspace import cached
@@ -84,6 +85,21 @@ def reclean_saved_files(merged_files: DataFrame, outputs: Outputs) -> set[str]:
     return batches
 
 
+def take_over_folders(
+    cleaned: RawFolder | None, merged: RawFolder | None, outputs: Outputs, batches: Iterable[str]
+) -> set[str]:
+    """Make use of CSV files from earlier work, and return the batches that then need no dump.
+
+    A batch with a file in ``cleaned`` is left as it is; one with a file in ``merged`` is recleaned from it.
+    """
+    wanted = set(batches)
+    settled = set(cleaned.batch_paths(wanted)) if cleaned else set()
+    if merged:
+        unfinished = wanted - settled - outputs.summary.finished_batches()
+        settled |= reclean_saved_files(merged.csv_texts(unfinished), outputs)
+    return settled
+
+
 def resume(
     posts: DataFrame,
     payloads: DataFrame,

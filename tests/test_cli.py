@@ -1,6 +1,7 @@
 """The commands, on real files. The broken line and archive are made up for the tests."""
 
 import json
+import shlex
 
 import pytest
 from pyspark.errors import PySparkException
@@ -27,7 +28,7 @@ def run(spark, tmp_path, capsys):
     (tmp_path / "payloads" / f"{DAY_1}.json").write_text('{"id": 1, "full_text": "Stay home! #now"}\n')
 
     def run_command(command: str) -> list[dict]:
-        main(command.format(tmp_path).split(), spark)
+        main(shlex.split(command.format(tmp_path)), spark)
         return [json.loads(line) for line in capsys.readouterr().out.splitlines()]
 
     return run_command
@@ -73,6 +74,23 @@ def test_finished_days_can_be_redone_together_with_new_ones(spark, tmp_path, run
     assert_rows(Outputs(spark, f"{tmp_path}/out").summary.read(), summary)
 
 
+def test_days_of_earlier_work_are_skipped_or_only_recleaned(spark, tmp_path, run):
+    for folder, day in [("cleaned", DAY_1), ("saved", DAY_1), ("saved", DAY_3)]:
+        (tmp_path / folder).mkdir(exist_ok=True)
+        (tmp_path / folder / f"{day}.csv").write_text("tweet_id,full_text,is_user_india_based\n7,Saved!,0\n")
+    (report,) = run(f"{CURATE} --cleaned-csv {{0}}/cleaned --saved-csv {{0}}/saved")
+    assert report == {"processed": [DAY_2], "skipped": [DAY_1, DAY_3], "pending": {DAY_4: "no_input"}}
+    assert_rows(Outputs(spark, f"{tmp_path}/out").corpus.read(), [(DAY_3, 7, "saved", 0)])
+
+
+def test_further_fields_reach_the_merged_table(spark, tmp_path, run):
+    (tmp_path / "dumps" / f"{DAY_1}.json").write_text(DUMP.replace('"1",', '"1", "lang": "hi",'))
+    (tmp_path / "payloads" / f"{DAY_1}.json").write_text('{"id": 1, "lang": "en", "place": {"name": "A"}}')
+    run(f"{CURATE} --dump-type json --post-fields 'lang string' --payload-fields 'place struct<name: string>'")
+    merged = Outputs(spark, f"{tmp_path}/out").merged.read()
+    assert_rows(merged.select("lang_x", "lang_y", "place.name", "place_raw"), [("hi", "en", "A", None)])
+
+
 def test_a_mistyped_payload_folder_finishes_nothing(run):
     with pytest.raises(FileNotFoundError):
         run(f"{CURATE}-mistyped")
