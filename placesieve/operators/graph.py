@@ -75,23 +75,25 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return joined.select(other_end.alias("high"), F.col("lowest").alias("low")).distinct()
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node that has a lower neighbour has no other edge."""
+    ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
+    nodes = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("edges"))
+    return nodes.where((F.col("is_high") == 1) & (F.col("edges") > 1)).count() == 0
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and its ``component``, the smallest node it can reach, for both ends of undirected edges.
 
-    A loop lists a node without connecting it. The method is the alternation of large and small stars (Kiveris
-    et al., "Connected Components in MapReduce and Beyond", 2014): it never adds edges, and the number of steps
-    grows with the logarithm of the graph's size instead of with its diameter.
+    Nodes may be of any ordered type. A loop lists a node without connecting it. The method is the alternation of
+    large and small stars (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014): it never adds
+    edges, and the number of steps grows with the logarithm of the graph's size instead of with its diameter.
     """
     ends = F.greatest("source", "target").alias("high"), F.least("source", "target").alias("low")
     listed = materialize(edges.select(*ends).distinct())
-    stars, previous = listed.where(F.col("high") != F.col("low")), None
-    # Every change replaces an end by a smaller node or drops an edge, so an unchanged sum means a fixed point.
-    checksum = F.sum(F.col("high").cast("decimal(20)") + F.col("low"))
-    while True:
-        stars, state = materialize_measured(_small_star(_large_star(stars)), edges=F.count("*"), checksum=checksum)
-        if state == previous:
-            break
-        previous = state
+    stars = listed.where(F.col("high") != F.col("low"))
+    while not _are_stars(stars):
+        stars = materialize(_small_star(_large_star(stars)))
     nodes = listed.select(F.explode(F.array("high", "low")).alias("high")).withColumn("low", F.col("high"))
     return nodes.unionByName(stars).groupBy(F.col("high").alias("node")).agg(F.min("low").alias("component"))
 
