@@ -40,10 +40,10 @@ class Anchors:
         self._place_bits = np.uint64((1 << longest.bit_length()) - 1)
 
     def runs(self, texts: Iterable[memoryview]) -> Iterator[tuple[np.ndarray, ...]]:
-        """Arrays with each run's text number, first window, number of windows, anchor and ``places``.
+        """Arrays with each run's text number, first window, number of windows, anchor, ``lead`` and ``places``.
 
-        ``places`` counts where the anchor stands in the text, each place in one run only. A window can only be
-        repeated if its anchor has two places in the corpus.
+        ``lead`` is the anchor's offset in the first window. ``places`` counts where the anchor stands in the text,
+        each place in one run only. A window can only be repeated if its anchor has two places in the corpus.
         """
         slices, size = [], 0
         for number, text in enumerate(texts):
@@ -83,4 +83,6 @@ class Anchors:
         places = np.add.reduceat((offsets == 0) | (least[starts] != least[starts - 1]), heads)
         starts, owners = starts[heads], owners[heads]
         windows = np.minimum(np.append(starts[1:], ends[-1]), ends[owners]) - starts
-        return np.array(numbers)[owners], np.array(firsts)[owners] + offsets[heads], windows, anchors[heads], places
+        leads = (least[starts] & self._place_bits).view(np.int64) - starts
+        firsts = np.array(firsts)[owners] + offsets[heads]
+        return np.array(numbers)[owners], firsts, windows, anchors[heads], leads, places

@@ -15,7 +15,6 @@ from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
 from placesieve.llm.spill import BucketQueue, SpillArea, Tape, even_blocks, gather, stable_order
 
@@ -23,6 +22,7 @@ from placesieve.llm.spill import BucketQueue, SpillArea, Tape, even_blocks, gath
 POSITION, COMMON, _SYMBOL, _PREVIOUS, _RUN, _STEPS, _ORIGIN, _CONTEXT = range(8)
 _WINDOW = 9
 _WIDTH = _CONTEXT + _WINDOW
+_WHOLE_WINDOW = np.dtype((np.void, 4 * _WINDOW))
 
 # How a tuple came into its range of symbols. Tuples with the same symbol sort in this order.
 _QUEUED, _IN_RANGE, _SEED = range(3)
@@ -50,12 +50,13 @@ class Text:
 
     def before(self, positions: np.ndarray) -> np.ndarray:
         """The window of symbols that ends just before each position."""
-        windows = np.empty((len(positions), _WINDOW), np.int32)
+        windows = np.empty(len(positions), _WHOLE_WINDOW)
         pages, offsets = np.divmod(positions, self.area.block_rows)
-        for page in np.flatnonzero(np.bincount(pages)):
-            here = np.flatnonzero(pages == page)
-            windows[here] = sliding_window_view(self.pages[page], _WINDOW)[offsets[here]]
-        return windows
+        for number in np.flatnonzero(np.bincount(pages)):
+            page, here = self.pages[number], np.flatnonzero(pages == number)
+            sliding = np.ndarray(len(page) - _WINDOW + 1, _WHOLE_WINDOW, page, strides=page.strides)
+            windows.put(here, sliding[offsets[here]])
+        return windows.view(np.int32).reshape(-1, _WINDOW)
 
     def after(self, positions: np.ndarray) -> np.ndarray:
         """The window of symbols that begins at each position."""

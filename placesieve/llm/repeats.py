@@ -9,10 +9,11 @@ One suffix array over the corpus would be one task's work. Instead the corpus is
 3. Groups are dealt out to shards. A task sorts the suffixes of a shard's pieces
    (:mod:`placesieve.llm.induced_sort`); neighbours with a common prefix as long as a window are repeats.
 
-An anchor with very many places would overload its shard. Its pieces are first reduced to one of each content. If
-they are still too many, they start again with a longer anchor, which spreads them over new groups.
+Identical pieces are counted and sorted once. An anchor with very many places would still overload its shard, so
+the distinct pieces of such *crowded* anchors start again with a longer anchor, which spreads them over new groups.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -35,6 +36,10 @@ from placesieve.workspace import scratch_folder
 # The symbol that follows every piece in a shard. The bytes are the symbols 1 to 256.
 _SEPARATOR = 257
 
+# The length of the anchors in each pass, as a share of the window. What the last pass finds is sorted in any case.
+_ANCHOR_SHARES = (0.32, 0.96, 1, 1)
+
+_PIECES_AT_ONCE = 4096
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
 
@@ -47,25 +52,37 @@ def _views(texts: pa.Array) -> Iterator[memoryview]:
     return (data[begin:end].data for begin, end in zip(offsets[:-1], offsets[1:], strict=True))
 
 
-def _cut_pieces(window_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Adjacent runs of one group make one piece. A crowded run stays alone, in a group of just its anchor."""
+def _stretches(runs: pa.ListArray, slack: int) -> tuple[np.ndarray, ...]:
+    """Row, first window, window after the last, group and crowdedness of what adjacent runs of one group make up.
+
+    Of a crowded stretch, the part that its anchors cover is likely the same in many texts. So the margins, which
+    reach up to ``slack`` bytes further, are split off.
+    """
+    rows, fields = runs.value_parent_indices().to_numpy(), runs.flatten()
+    order = np.lexsort([fields.field("first").to_numpy(), rows])
+    first, windows, lead, group, crowded = (np.asarray(column)[order] for column in fields.flatten())
+    after = first + windows
+    begins = (np.diff(rows, prepend=-1) != 0) | (np.diff(first // RUN_WINDOWS, prepend=-1) != 0)
+    begins[1:] |= (group[1:] != group[:-1]) | (first[1:] != after[:-1]) | (crowded[1:] != crowded[:-1])
+    heads = np.flatnonzero(begins)
+    tails = np.append(heads[1:], len(rows)) - 1
+    covered_from, covered_to = (first + lead)[heads], (first + lead)[tails] - slack + 1
+    inner = np.where(crowded[heads] & (covered_from < covered_to), [covered_from, covered_to], first[heads])
+    edges = np.vstack([first[heads], inner, after[tails]])
+    parts, stretches = np.nonzero(np.diff(edges, axis=0))
+    heads = heads[stretches]
+    return rows[heads], edges[parts, stretches], edges[parts + 1, stretches], group[heads], crowded[heads]
+
+
+def _cut_pieces(window_bytes: int, anchor_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        runs = batch["runs"].flatten()
-        rows = batch["runs"].value_parent_indices().to_numpy()
-        order = np.lexsort([runs.field("first").to_numpy(), rows])
-        first, windows, group, crowded, anchor = (np.asarray(column)[order] for column in runs.flatten())
-        group, after = np.where(crowded, anchor, group), first + windows
-        begins = crowded | (np.diff(rows, prepend=-1) != 0) | (np.diff(first // RUN_WINDOWS, prepend=-1) != 0)
-        begins[1:] |= (group[1:] != group[:-1]) | (first[1:] != after[:-1])
-        heads = np.flatnonzero(begins)
-        ends = np.maximum.reduceat(after, heads) + window_bytes - 1
-        texts, starts = list(_views(batch["data"])), batch["start"].to_numpy()
-        for at in range(0, len(heads), 4096):
-            some = heads[at : at + 4096]
-            bounds = zip(rows[some].tolist(), first[some].tolist(), ends[at : at + 4096].tolist(), strict=True)
+        texts, stretches = list(_views(batch["data"])), _stretches(batch["runs"], window_bytes - anchor_bytes)
+        for at in range(0, len(stretches[0]), _PIECES_AT_ONCE):
+            rows, first, after, group, crowded = (column[at : at + _PIECES_AT_ONCE] for column in stretches)
+            bounds = zip(rows.tolist(), first.tolist(), (after + window_bytes - 1).tolist(), strict=True)
             data = pa.array([bytes(texts[row][begin:end]) for row, begin, end in bounds], pa.binary())
-            columns = [batch["key"].take(rows[some]), starts[rows[some]] + first[some], data, group[some]]
-            yield pa.record_batch([*columns, crowded[some]], ["key", "start", "data", "group", "crowded"])
+            columns = [batch["key"].take(rows), batch["start"].to_numpy()[rows] + first, data, group, crowded]
+            yield pa.record_batch(columns, ["key", "start", "data", "group", "crowded"])
 
 
 def _search_shard(window_bytes: int, area: SpillArea, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,31 +126,26 @@ class RepeatSearch:
     window_bytes: int = 400
     shard_bytes: int = 1 << 20
     memory_bytes: int = 160 << 20
-    crowd: int = 64
+    crowd: int = 4096
 
     def spans(self, docs: DataFrame) -> DataFrame:
         """The ``key`` of a document with ``start`` and ``end`` of repeated bytes. Spans may overlap and recur."""
         data = whole_text().cast("binary").alias("data")
         texts = docs.select(document_key().alias("key"), F.lit(0).cast("long").alias("start"), data)
         to_sort, copied = [], []
-        for share in (0.32, 0.96, 1):
-            pieces = store(self._shared_pieces(texts, max(round(share * self.window_bytes), 1)))
-            crowded = pieces.where("crowded")
-            to_sort.append(pieces.where("not crowded"))
-            if crowded.isEmpty():
+        for number, share in enumerate(_ANCHOR_SHARES, 1):
+            crowd = self.crowd if number < len(_ANCHOR_SHARES) else math.inf
+            pieces = store(self._shared_pieces(texts, math.ceil(share * self.window_bytes), crowd))
+            first, copies = F.min(F.struct("key", "start")).alias("first"), F.count("*").alias("copies")
+            distinct = store(pieces.groupBy("group", "crowded", "data").agg(first, copies)).select("first.*", "*")
+            copied.append(self._copies(pieces, distinct))
+            to_sort.append(distinct.where("not crowded").select("key", "start", "data", "group"))
+            texts = distinct.where("crowded").select("key", "start", "data")
+            if texts.count() == 0:
                 break
-            distinct = self._one_of_each(crowded)
-            copied.append(self._copies(crowded, distinct))
-            # An anchor as long as the window leaves one piece per group, or one per length if it repeats a byte.
-            again = F.col("overfull") & F.lit(share < 1)
-            to_sort.append(distinct.where(~again))
-            texts = distinct.where(again).select("key", "start", "data")
-            if texts.isEmpty():
-                break
-        pieces = reduce(DataFrame.union, (rows.select("key", "start", "data", "group") for rows in to_sort))
-        return reduce(DataFrame.unionByName, copied, self._sort_shards(pieces))
+        return reduce(DataFrame.unionByName, copied, store(self._sort_shards(reduce(DataFrame.union, to_sort))))
 
-    def _shared_pieces(self, texts: DataFrame, anchor_bytes: int) -> DataFrame:
+    def _shared_pieces(self, texts: DataFrame, anchor_bytes: int, crowd: float) -> DataFrame:
         """The stretches of ``texts`` whose anchors have several places, each with its ``group``."""
         window_bytes = self.window_bytes
 
@@ -144,30 +156,26 @@ class RepeatSearch:
                 while some := list(islice(found, 128)):
                     rows, *columns = map(np.concatenate, zip(*some, strict=True))
                     columns = [batch["key"].take(rows), batch["start"].take(rows), *columns]
-                    yield pa.record_batch(columns, ["key", "start", "first", "windows", "anchor", "places"])
+                    yield pa.record_batch(columns, ["key", "start", "first", "windows", "anchor", "lead", "places"])
 
-        schema = _with_key(texts, "start long, first long, windows long, anchor long, places long")
+        schema = _with_key(texts, "start long, first long, windows long, anchor long, lead long, places long")
         runs = store(texts.mapInArrow(find_runs, schema))
         place = F.shiftright(F.xxhash64("key", "start"), 1) + F.floor(F.col("first") / RUN_WINDOWS)
+        crowded = F.count("*") > crowd
         anchors = runs.groupBy("anchor").agg(
-            F.min(place).alias("group"), (F.count("*") > self.crowd).alias("crowded"), F.sum("places").alias("total")
+            F.when(crowded, 0).otherwise(F.min(place)).alias("group"),
+            crowded.alias("crowded"),
+            F.sum("places").alias("total"),
         )
         wanted = (
             join_many_to_one(runs, anchors.where("total > 1"), ["anchor"])
             .groupBy("key", "start")
-            .agg(F.collect_set(F.struct("first", "windows", "group", "crowded", "anchor")).alias("runs"))
+            .agg(F.collect_set(F.struct("first", "windows", "lead", "group", "crowded")).alias("runs"))
         )
         schema = _with_key(texts, "start long, data binary, group long, crowded boolean")
-        cut_pieces = partial(_cut_pieces, window_bytes)
+        cut_pieces = partial(_cut_pieces, window_bytes, anchor_bytes)
         return join_many_to_one(texts, wanted, ["key", "start"]).mapInArrow(cut_pieces, schema)
 
-    def _one_of_each(self, pieces: DataFrame) -> DataFrame:
-        """One piece of each content with its ``copies``, and whether its group is ``overfull`` even so."""
-        first = F.min(F.struct("key", "start")).alias("first")
-        distinct = store(pieces.groupBy("group", "data").agg(first, F.count("*").alias("copies")))
-        groups = distinct.groupBy("group").agg((F.sum(F.length("data")) > self.shard_bytes).alias("overfull"))
-        return store(join_many_to_one(distinct.select("first.*", "data", "group", "copies"), groups, ["group"]))
-
     @staticmethod
     def _copies(pieces: DataFrame, distinct: DataFrame) -> DataFrame:
         """The spans of the pieces that were reduced to one: all of such a piece is repeated."""

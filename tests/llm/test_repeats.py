@@ -76,7 +76,7 @@ def test_runs_cover_each_window_once_and_equal_windows_share_an_anchor():
     texts = [prose(1, 12_000).encode(), b"", b"short", b"a" * 9000, b"x" + prose(1, 300).encode()]
     anchors, covered = {}, Counter()
     for arrays in Anchors(50, 16).runs(map(memoryview, texts)):
-        for number, first, windows, anchor, _ in zip(*arrays, strict=True):
+        for number, first, windows, anchor, *_ in zip(*arrays, strict=True):
             assert first == covered[number] and 0 < windows <= RUN_WINDOWS
             covered[number] += windows
             for at in range(first, first + windows):
