@@ -21,7 +21,7 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from placesieve.llm.anchors import RUN_WINDOWS, Anchors
@@ -37,7 +37,7 @@ from placesieve.workspace import scratch_folder
 _SEPARATOR = 257
 
 # The length of the anchors in each pass, as a share of the window. What the last pass finds is sorted in any case.
-_ANCHOR_SHARES = (0.32, 0.96, 1, 1)
+_ANCHOR_SHARES = (0.5, 0.96, 1, 1)
 
 _PIECES_AT_ONCE = 4096
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
@@ -139,7 +139,7 @@ class RepeatSearch:
             first, copies = F.min(F.struct("key", "start")).alias("first"), F.count("*").alias("copies")
             distinct = store(pieces.groupBy("group", "crowded", "data").agg(first, copies)).select("first.*", "*")
             copied.append(self._copies(pieces, distinct))
-            to_sort.append(distinct.where("not crowded").select("key", "start", "data", "group"))
+            to_sort.append(distinct.where("not crowded").select("key", "start", "data", "group", "copies"))
             texts = distinct.where("crowded").select("key", "start", "data")
             if texts.count() == 0:
                 break
@@ -196,7 +196,10 @@ class RepeatSearch:
         tasks = max(shards // 8, min(shards, pieces.sparkSession.sparkContext.defaultParallelism))
         sharded = pieces.withColumn("shard", F.pmod(F.xxhash64("group"), F.lit(shards)))
         dealt = sharded.withColumn("task", (F.col("shard") % tasks).cast("int")).repartitionById(tasks, "task")
-        return dealt.groupBy("task", "shard").applyInArrow(search, _with_key(pieces, "start long, end long"))
+        # A group of nothing but copies is known to be repeated throughout.
+        fewest = F.min("copies").over(Window.partitionBy("task", "shard", "group"))
+        undecided = dealt.withColumn("copies", fewest).where("copies = 1")
+        return undecided.groupBy("task", "shard").applyInArrow(search, _with_key(pieces, "start long, end long"))
 
 
 def _cut_out(data: bytes, spans: list[dict]) -> tuple[list[dict], bytes]:
