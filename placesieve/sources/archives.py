@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from placesieve.operators.columns import with_column_once
 from placesieve.operators.joins import join_many_to_one
 from placesieve.schemas import LONG, POST_JSON, TEXT, record
 from placesieve.sources.json_lines import parse_post_lines
@@ -15,6 +16,19 @@ def _as_files(archives: DataFrame) -> DataFrame:
     return archives.withColumnRenamed("zip_bytes", "content")
 
 
+def _without_voided(blocks: DataFrame) -> DataFrame:
+    """Drop the blocks of every archive that ended in a rejection. At most one row per archive is broadcast.
+
+    Neither side of the join is pruned or filtered at its source, so both read the same shuffle and nothing is
+    inflated twice.
+    """
+    blocks = with_column_once(blocks, "rejection", F.col("rejection"))
+    rejections = blocks.where(F.col("rejection").isNotNull()).select(F.struct("*").alias("closing"))
+    same_archive = F.struct("archive_id", "file_name").eqNullSafe(F.struct("closing.archive_id", "closing.file_name"))
+    joined = blocks.join(F.broadcast(rejections), same_archive, "left")
+    return joined.where(F.col("closing").isNull() | F.col("rejection").isNotNull()).drop("closing")
+
+
 def parse_archives(archives: DataFrame, schema: StructType = POST_JSON) -> DataFrame:
     """The parsed lines of all dumps, with ``archive_id`` and ``line_no``.
 
@@ -24,7 +38,7 @@ def parse_archives(archives: DataFrame, schema: StructType = POST_JSON) -> DataF
     """
     blocks = map_files(_as_files(archives), unpack_archive, record(rejection=TEXT, first_line_no=LONG, text=TEXT))
     lines = (
-        blocks.repartition(task_count(archives.sparkSession), "archive_id", "first_line_no")
+        _without_voided(blocks.repartition(task_count(archives.sparkSession), "archive_id", "first_line_no"))
         .select("*", F.posexplode(F.split("text", r"\r?\n")).alias("offset", "raw_line"))
         .withColumn("line_no", F.col("first_line_no") + F.col("offset"))
         .select("archive_id", "line_no", "file_name", "rejection", "raw_line")
@@ -40,10 +54,10 @@ def in_arrival_order(posts: DataFrame) -> DataFrame:
 def audit_archives(archives: DataFrame) -> DataFrame:
     """Each archive's status, the size and lines of its dump, and the earlier archive it is a copy of, if any.
 
-    Copies are recognised by SHA-256, so each archive is read once and no content is shuffled.
+    Copies are recognised by SHA-256, so no content is shuffled.
     """
-    files = _as_files(archives).withColumn("digest", F.sha2("content", 256))
-    findings = materialize(map_files(files, examine_archive, record(status=TEXT, member_bytes=LONG, line_count=LONG)))
+    found = record(digest=TEXT, status=TEXT, member_bytes=LONG, line_count=LONG)
+    findings = materialize(map_files(_as_files(archives), examine_archive, found))
     originals = findings.groupBy("digest", "file_name").agg(F.min("archive_id").alias("original"))
     copy_of = F.nullif(F.col("original"), F.col("archive_id")).alias("copy_of")
     audited = join_many_to_one(findings, originals, ["digest", "file_name"])

@@ -31,14 +31,12 @@ def batch_of_file(path: Column) -> Column:
 class RawFolder:
     """A folder with the files of one kind, such as ``zip``, ``json`` or ``csv``.
 
-    Zip and CSV files above ``max_inline_bytes`` are not loaded as one value but streamed by the task, through
-    pyarrow's file systems.
+    Zip and CSV files of any size are streamed by the tasks, through pyarrow's file systems.
     """
 
     spark: SparkSession
     path: str
     extension: str
-    max_inline_bytes: int = 128 << 20
 
     def batch_paths(self, batches: Iterable[str] | None = None) -> dict[str, str]:
         """Where each of ``batches`` that exists lies; by default every batch in the folder."""
@@ -74,8 +72,8 @@ class RawFolder:
         return blocks.repartition(task_count(self.spark), "file_id", "seq").withColumnRenamed("text", "csv_text")
 
     def archives(self, batches: Iterable[str] | None = None) -> DataFrame:
-        """``archive_id`` (folder and name), ``file_name``, ``path`` and, for small files, ``zip_bytes``."""
-        return self._files(batches, "archive_id").withColumnRenamed("content", "zip_bytes")
+        """``archive_id`` (folder and name), ``file_name`` and ``path`` of zip files."""
+        return self._files(batches, "archive_id")
 
     def write_lines(self, lines: DataFrame) -> None:
         """Unpack a table of raw lines into this new folder, in parts that :meth:`lines` reads back in order."""
@@ -83,18 +81,12 @@ class RawFolder:
         ordered.select("file_name", "raw_line").write.partitionBy("file_name").text(self.path)
 
     def _files(self, batches: Iterable[str] | None, id_column: str) -> DataFrame:
-        """Small files with their content; large ones, and empty ones, which a scan would skip, without."""
-
-        def identified(files: DataFrame) -> DataFrame:
-            path = F.col("path")
-            return files.withColumns({id_column: F.substring_index(path, "/", -2), "file_name": batch_of_file(path)})
-
-        scan = self.spark.read.load(self._paths(batches), "binaryFile", recursiveFileLookup=True)
-        small = scan.where(F.col("length") <= self.max_inline_bytes)
-        inline = identified(small.select(F.col("_metadata.file_path").alias("path"), "content"))
-        listing = identified(self.spark.createDataFrame(pa.table({"path": pa.array(scan.inputFiles(), pa.string())})))
-        others = listing.join(inline, id_column, "left_anti").repartition(task_count(self.spark), id_column)
-        return inline.unionByName(others, allowMissingColumns=True)
+        """The files come from the listing, because a scan would skip the empty ones."""
+        listed = self.spark.read.load(self._paths(batches), "binaryFile", recursiveFileLookup=True).inputFiles()
+        files = self.spark.createDataFrame(pa.table({"path": pa.array(listed, pa.string())}))
+        return files.repartition(task_count(self.spark), "path").withColumns(
+            {id_column: F.substring_index("path", "/", -2), "file_name": batch_of_file(F.col("path"))}
+        )
 
     def _paths(self, batches: Iterable[str] | None) -> list[str]:
         return list(self.batch_paths(batches).values())

@@ -17,7 +17,8 @@ from placesieve.operators.columns import with_column_once
 # An opening quote and all up to the closing one. Possessive quantifiers keep matching linear and off the stack.
 _OPENED = r'"(?:[^"]++|"")*+'
 _FIELD = rf'(?:{_OPENED}"?)?+[^,\n]*+'
-_RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\n|\z)"
+FIELDS = rf"{_FIELD}(?:,{_FIELD})*+"
+_RECORD = rf"({FIELDS})(?:\n|\z)"
 
 
 def _split_fields(record: Column) -> Column:
@@ -25,8 +26,10 @@ def _split_fields(record: Column) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    inside = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inside).otherwise(field)
+    """What follows the closing quote is kept as it stands."""
+    inside, after = (F.regexp_extract(field, rf'(?s)\A({_OPENED})"?(.*)', part) for part in (1, 2))
+    unquoted = F.concat(F.replace(F.substr(inside, F.lit(2)), F.lit('""'), F.lit('"')), after)
+    return F.when(field.startswith('"'), unquoted).otherwise(field)
 
 
 def parse_csv_files(files: DataFrame, columns: Sequence[str]) -> DataFrame:

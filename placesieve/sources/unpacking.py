@@ -1,28 +1,39 @@
 """The steps Spark has no built-in for: inflating a zip member, and cutting a multi-line CSV file between records.
 
-These functions run inside tasks. They take rows that hold a file's ``content`` or, if that is null, its ``path``,
-and stream the file into blocks of bounded size. All further work on the blocks is left to the JVM.
+These functions run inside tasks. They take rows that hold either a file's ``content`` or its ``path``, and stream
+the file into blocks of bounded size, whatever its own. All further work on the blocks is left to the JVM.
 """
 
+import hashlib
 import io
-import itertools
+import re
 import sys
 import zipfile
 from collections.abc import Callable, Iterator
-from typing import BinaryIO, NamedTuple
+from contextlib import contextmanager
+from typing import BinaryIO
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from placesieve.sources.merged_csv import FIELDS
+from placesieve.task_storage import locate_in_task
+
 # The task code travels with the job, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK_BYTES = 1 << 20
 
+_ONE_RECORD = re.compile(rf"{FIELDS}\n?".encode())
+_WHOLE_RECORDS = re.compile(rf"(?:{FIELDS}\n)*+".encode())
+
+
+class StorageError(Exception):
+    """A file's bytes could not be fetched. That says nothing about the file, so the task fails and is retried."""
+
 
 def map_files(files: DataFrame, unpack: Callable[[dict], Iterator[dict]], added: StructType) -> DataFrame:
     """A row for everything ``unpack`` yields for a file: the columns that identify the file, then ``added``."""
@@ -44,77 +55,98 @@ def map_files(files: DataFrame, unpack: Callable[[dict], Iterator[dict]], added:
     return files.mapInArrow(unpack_all, schema)
 
 
-def _open(file: dict) -> BinaryIO:
-    if file["content"] is not None:
-        return io.BytesIO(file["content"])
-    file_system, path = FileSystem.from_uri(file["path"])
-    return io.BufferedReader(file_system.open_input_file(path), BLOCK_BYTES)
+class _StoredFile(io.RawIOBase):
+    """A file whose storage fails with :class:`StorageError`, since decompressors raise ``OSError`` for damage."""
 
+    def __init__(self, uri: str) -> None:
+        self._uri, self._position = uri, 0
+        with self._fetching():
+            file_system, path = locate_in_task(uri)
+            self._file = file_system.open_input_file(path)
+            self._size = self._file.size()
 
-def _dump_blocks(archive: dict) -> Iterator[bytes]:
-    with _open(archive) as file, zipfile.ZipFile(file) as zipped, zipped.open(f"{archive['file_name']}.json") as dump:
-        while block := dump.read(BLOCK_BYTES):
-            yield block + dump.readline()
+    @contextmanager
+    def _fetching(self) -> Iterator[None]:
+        try:
+            yield
+        except (OSError, pa.ArrowException) as error:
+            raise StorageError(f"cannot read {self._uri}: {error}") from error
 
+    def readable(self) -> bool:
+        return True
 
-class _Finding(NamedTuple):
-    status: str
-    member_bytes: int | None = None
-    line_count: int | None = None
-    problem: str | None = None
+    def seekable(self) -> bool:
+        return True
 
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        position = offset + (0, self._position, self._size)[whence]
+        if position < 0:
+            raise OSError("seek before the start of the file")
+        self._position = position
+        return position
 
-def _read_to_end(archive: dict) -> _Finding:
-    size = lines = 0
+    def readinto(self, buffer: memoryview) -> int:
+        if self._position >= self._size:
+            return 0
+        with self._fetching():
+            data = self._file.read_at(min(len(buffer), self._size - self._position), self._position)
+        buffer[: len(data)] = data
+        self._position += len(data)
+        return len(data)
+
+
+def _open(file: dict) -> BinaryIO:
+    if "path" in file:
+        return io.BufferedReader(_StoredFile(file["path"]), BLOCK_BYTES)
+    return io.BytesIO(file["content"])
+
+
+def unpack_archive(archive: dict) -> Iterator[dict]:
+    """The dump as ``text`` blocks of whole lines with their ``first_line_no``, ``lines`` and ``bytes``.
+
+    Damage may show only in the checksum at the very end. A last row with a ``rejection`` voids the blocks before it.
+    """
+    line_no, member = 1, f"{archive['file_name']}.json"
     try:
-        for block in _dump_blocks(archive):
-            size += len(block)
-            lines += block.count(b"\n") + (not block.endswith(b"\n"))
-    except KeyError as error:
-        return _Finding("no_member", problem=repr(error))
+        with _open(archive) as file, zipfile.ZipFile(file) as zipped, zipped.open(member) as dump:
+            while block := dump.read(BLOCK_BYTES) + dump.readline():
+                sizes = {"lines": block.count(b"\n") + (not block.endswith(b"\n")), "bytes": len(block)}
+                yield {"first_line_no": line_no, "text": block.decode(errors="replace"), **sizes}
+                line_no += sizes["lines"]
+    except (StorageError, MemoryError):
+        raise
     except Exception as error:
-        # Every decompressor reports damage in its own way. Only failing storage is worth a retry of the task.
-        if isinstance(error, OSError) and archive["content"] is None:
-            raise
-        return _Finding("unreadable", problem=repr(error))
-    return _Finding("ok" if size else "empty", size, lines)
+        # Every decompressor reports damage in its own way.
+        yield {"rejection": "no_member" if isinstance(error, KeyError) else "unreadable", "text": repr(error)}
 
 
 def examine_archive(archive: dict) -> Iterator[dict]:
-    """One row with the archive's ``status`` and its dump's ``member_bytes`` and ``line_count``."""
-    yield _read_to_end(archive)._asdict()
+    """One row with the archive's ``digest`` and ``status``, and its dump's ``member_bytes`` and ``line_count``."""
+    with _open(archive) as file:
+        digest = hashlib.file_digest(file, "sha256").hexdigest()
+    size = lines = 0
+    for block in unpack_archive(archive):
+        if "rejection" in block:
+            yield {"digest": digest, "status": block["rejection"]}
+            return
+        size, lines = size + block["bytes"], lines + block["lines"]
+    yield {"digest": digest, "status": "ok" if size else "empty", "member_bytes": size, "line_count": lines}
 
 
-def unpack_archive(archive: dict) -> Iterator[dict]:
-    """The dump as ``text`` blocks of whole lines with their ``first_line_no``, or one row with a ``rejection``."""
-    # Damage may show only in the checksum at the very end, and a damaged archive must give no lines at all.
-    finding = _read_to_end(archive)
-    if finding.problem:
-        yield {"rejection": finding.status, "text": finding.problem}
-        return
-    line_no = 1
-    for block in _dump_blocks(archive):
-        yield {"first_line_no": line_no, "text": block.decode(errors="replace")}
-        line_no += block.count(b"\n")
-
-
-def _finish_record(begun: bytes, file: BinaryIO) -> bytes:
-    """Read on to the next line end outside quotes. CSV writers put quotes only in pairs."""
-    pieces, quotes = [begun], begun.count(b'"')
-    for line in file:
-        pieces.append(line)
-        quotes += line.count(b'"')
-        if quotes % 2 == 0:
-            break
-    return b"".join(pieces)
+def _record_blocks(file: BinaryIO) -> Iterator[bytes]:
+    """Blocks that end where the parser's own pattern ends a record, and at least one."""
+    pending = file.read(BLOCK_BYTES)
+    while more := file.read(max(BLOCK_BYTES, len(pending) // 2)):
+        if end := _WHOLE_RECORDS.match(pending).end():
+            yield pending[:end]
+        pending = pending[end:] + more
+    yield pending
 
 
 def cut_csv(saved: dict) -> Iterator[dict]:
     """A CSV file as ``text`` blocks of whole records, numbered by ``seq``, each beginning with the header."""
+    header = b""
     with _open(saved) as file:
-        header = _finish_record(b"", file)
-        for seq in itertools.count():
-            block = file.read(BLOCK_BYTES)
-            yield {"seq": seq, "text": (header + _finish_record(block, file)).decode(errors="replace")}
-            if len(block) < BLOCK_BYTES:
-                return
+        for seq, block in enumerate(_record_blocks(file)):
+            yield {"seq": seq, "text": (header + block).decode(errors="replace")}
+            header = header or _ONE_RECORD.match(block)[0]
