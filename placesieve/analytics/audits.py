@@ -36,11 +36,21 @@ def schema_drift(lines: DataFrame) -> DataFrame:
     """Per ``feed``, each top-level key and JSON type that occurs, how often, and in which batches.
 
     A key that the declared schemas lack is otherwise dropped unnoticed. ``share`` is of the feed's lines that are
-    JSON objects.
+    JSON objects. Of a key that a line repeats, the last value counts.
     """
-    objects = with_json_object(lines, "object", "struct<>").where(F.col("object").isNotNull())
-    members = F.from_json("raw_line", "map<string, variant>")
-    entries = objects.select("feed", "file_name", F.posexplode_outer(members).alias("position", "json_key", "value"))
+    shape = "map<string, variant>"
+    # The JSON reader spells keys right on any JVM, but refuses a line that repeats a key further inside.
+    members = F.map_entries(F.from_json("raw_line", shape))
+    complete = F.size(members) == F.size(F.json_object_keys("raw_line"))
+    keys = F.col("members.key")
+    last = F.filter("members", lambda member, at: ~F.array_contains(F.slice(keys, at + 2, F.size(keys)), member["key"]))
+    entries = (
+        with_json_object(lines, "object", shape)
+        .where(F.col("object").isNotNull())
+        .withColumn("members", F.when(complete, members).otherwise(F.map_entries("object")))
+        .select("feed", "file_name", F.posexplode_outer(last).alias("position", "member"))
+        .withColumns({"json_key": F.col("member.key"), "value": F.col("member.value")})
+    )
     named_types = [F.when(F.col("schema").startswith(prefix), name) for prefix, name in _JSON_TYPES.items()]
     per_batch = (
         entries.withColumn("schema", F.schema_of_variant("value"))

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import RLock
 
 from pyspark.sql import SparkSession
 
@@ -15,15 +16,13 @@ _STARTUP_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
-_SQL_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    # A JSON line that repeats a key keeps the last value instead of going to quarantine.
-    "spark.sql.variant.allowDuplicateKeys": "true",
-}
+_SQL_SETTINGS = {"spark.sql.session.timeZone": "UTC"}
 
 # Creating a file takes as long however little goes into it, so a write of many small files should use all cores.
 MANY_FILES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
+_FORCING = RLock()
+
 
 def local_settings(spark: SparkSession) -> dict[str, str]:
     """What suits a single machine: one task per core, and no jobs to list folders. Nothing on a cluster."""
@@ -60,3 +59,18 @@ def default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
     finally:
         for name in applied:
             spark.conf.unset(name)
+
+
+@contextmanager
+def forced_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Apply a SQL setting for a moment, whatever the session's choice, in one thread at a time."""
+    with _FORCING:
+        before = spark.conf.get(name, None)
+        spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            if before is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, before)

@@ -13,20 +13,43 @@ from placesieve import schemas
 from placesieve.functions.dates import parse_feed_time
 from placesieve.functions.values import parse_id
 from placesieve.operators.columns import with_column_once
+from placesieve.session import forced_setting
+
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# From the last match up to the next number -0 outside strings.
+_UP_TO_SIGNED_ZERO = r'\G(?:[^"-]++|"(?:[^"\\]++|\\.)*+"|(?<=[eE])-|-(?!0[^0-9.eE]))*+-0'
+
+
+def _with_decoded_json(rows: DataFrame, name: str, decoded: Column) -> DataFrame:
+    """Add a column in which ``from_json`` lets the last of repeated keys count, in any session.
+
+    Unlike ``parse_json``, it keeps the setting that it was resolved with.
+    """
+    with forced_setting(rows.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
+        return rows.withColumn(name, decoded)
+
+
+def _as_variant(array: Column) -> Column:
+    """A JSON array as a variant; null if it is malformed. Only lines that the first try refuses are read again."""
+    well_formed = F.array_size(F.from_json(array, "array<string>", _STRICT_JSON)) == F.json_array_length(array)
+    return F.coalesce(F.try_parse_json(array), F.when(well_formed, F.from_json(array, "variant")))
 
 
 def with_json_object(lines: DataFrame, name: str, shape: str) -> DataFrame:
-    """Add ``raw_line`` as the struct type ``shape``; null unless the line is exactly one JSON object.
+    """Add ``raw_line`` as the type ``shape``; null unless the line is exactly one JSON object.
 
     The variant parser stops after the first value. To see that nothing follows it, the line is parsed inside an
     array in which its own hash must come second. Third comes an accent: variants decode strings in the JVM's
-    default charset, and ``_keeps_accents`` tells whether that is UTF-8 where the row was parsed.
+    default charset, and ``_keeps_accents`` tells whether that is UTF-8 where the row was parsed. The parser would
+    also take ``-0`` for the integer 0, so that is given a fraction first.
     """
-    seal = F.xxhash64("raw_line")
-    sealed = F.try_parse_json(F.concat(F.lit("["), "raw_line", F.lit(","), seal.cast("string"), F.lit(',"é"]')))
+    line, seal = F.col("raw_line"), F.xxhash64("raw_line")
+    line = F.when(line.contains("-0"), F.regexp_replace(line, _UP_TO_SIGNED_ZERO, "$0.0")).otherwise(line)
     whole = F.try_variant_get("_sealed", "$[1]", "bigint") == seal
     return (
-        lines.withColumn("_sealed", sealed)
+        lines.withColumn("_sealed", F.concat(F.lit("["), line, F.lit(","), seal.cast("string"), F.lit(',"é"]')))
+        .transform(_with_decoded_json, "_sealed", _as_variant(F.col("_sealed")))
         .withColumn("_keeps_accents", F.try_variant_get("_sealed", "$[2]", "string") == "é")
         .transform(with_column_once, name, F.when(whole, F.try_variant_get("_sealed", "$[0]", shape)))
         .drop("_sealed")
