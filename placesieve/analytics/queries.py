@@ -15,7 +15,7 @@ from placesieve.workspace import new_folder
 
 def _corpus(spark: SparkSession, data_dir: str, *post_columns: Column) -> DataFrame:
     tables = Tables(spark, data_dir)
-    return build_corpus(tables.posts(), tables.payload_texts(), *post_columns)
+    return build_corpus(tables.posts(), tables.payloads(), *post_columns)
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,12 +59,12 @@ def fetch_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_loss_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the posts that never reach the corpus come from particular countries or location sources."""
     tables = Tables(spark, data_dir)
-    return audits.text_loss_by_origin(tables.posts(), tables.payload_texts())
+    return audits.text_loss_by_origin(tables.posts(), tables.payloads())
 
 
 def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What cleaning removes from each batch's texts."""
-    return audits.cleaning_report(Tables(spark, data_dir).payload_texts())
+    return audits.cleaning_report(Tables(spark, data_dir).payloads())
 
 
 def place_mention_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,12 +145,12 @@ def state_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_hashtags_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most used hashtags in each batch's posts about the country."""
     tables = Tables(spark, data_dir)
-    return entities.top_hashtags(tables.posts(), tables.payload_texts())
+    return entities.top_hashtags(tables.posts(), tables.payloads())
 
 
 def hashtag_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The network of hashtags that are used together."""
-    return entities.hashtag_pairs(Tables(spark, data_dir).payload_texts())
+    return entities.hashtag_pairs(Tables(spark, data_dir).payloads())
 
 
 def link_hosts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,14 +71,14 @@ def sink_corpus_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus alone, written as CSV by batch without the stages that lead to it."""
     tables = Tables(spark, data_dir)
     table = Outputs(spark, new_folder(spark, "corpus")).corpus
-    table.replace(corpus.build_corpus(tables.posts(), tables.payload_texts()))
+    table.replace(corpus.build_corpus(tables.posts(), tables.payloads()))
     return table.read()
 
 
 def curate_from_shared_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored corpus when a text fetched for any batch serves all batches."""
     tables = Tables(spark, data_dir)
-    rows = corpus.corpus_from_store(tables.posts(), tables.payload_texts())
+    rows = corpus.corpus_from_store(tables.posts(), tables.payloads())
     table = Outputs(spark, new_folder(spark, "corpus")).corpus
     table.replace(rows)
     return table.read(rows.schema)
@@ -87,7 +87,7 @@ def curate_from_shared_store(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """All batches as one CSV data set for release, with a single row per post."""
     tables = Tables(spark, data_dir)
-    release = corpus.release_corpus(tables.posts(), tables.payload_texts())
+    release = corpus.release_corpus(tables.posts(), tables.payloads())
     return write_and_read(release, new_folder(spark, "release"), CSV.name, **CSV.options)
 
 
@@ -95,7 +95,7 @@ def batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many posts of every batch survived each step, as the summary CSV holds it."""
     tables = Tables(spark, data_dir)
     table = Outputs(spark, new_folder(spark, "summary")).summary
-    table.append(summarize(tables.posts(), tables.payload_texts()))
+    table.append(summarize(tables.posts(), tables.payloads()))
     return table.read().drop("run_no")
 
 
@@ -105,5 +105,5 @@ def sink_summary_append(spark: SparkSession, data_dir: str) -> DataFrame:
     table = Outputs(spark, new_folder(spark, "summary")).summary
     period = STUDY_PERIOD.batches(spark)
     for choose in (in_batches, outside_batches):
-        table.append(summarize(choose(tables.posts(), period), choose(tables.payload_texts(), period)))
+        table.append(summarize(choose(tables.posts(), period), choose(tables.payloads(), period)))
     return table.read().drop("run_no")

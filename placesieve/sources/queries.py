@@ -14,8 +14,8 @@ from placesieve.storage import write_and_read
 from placesieve.workspace import new_folder
 
 
-def _load(parsed: DataFrame) -> DataFrame:
-    return rejects.load(parsed, new_folder(parsed.sparkSession, "quarantine"))
+def _load(parsed: DataFrame, *columns: Column | str) -> DataFrame:
+    return rejects.load(parsed, new_folder(parsed.sparkSession, "quarantine"), *columns)
 
 
 def _mention_count() -> Column:
@@ -24,7 +24,8 @@ def _mention_count() -> Column:
 
 def scan_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid lines of the unpacked dumps as typed posts."""
-    return _load(parse_post_lines(Tables(spark, data_dir).post_lines())).select(
+    return _load(
+        parse_post_lines(Tables(spark, data_dir).post_lines()),
         "seq",
         "file_name",
         "tweet_id",
@@ -39,14 +40,14 @@ def scan_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_payload_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid lines of the fetched payload files as typed rows."""
-    return _load(parse_payload_lines(Tables(spark, data_dir).payload_lines())).select(
-        "seq", "file_name", "id", "created_at", "user_id", "retweeted_status_id", "full_text", "lang"
-    )
+    parsed = parse_payload_lines(Tables(spark, data_dir).payload_lines())
+    return _load(parsed, "seq", "file_name", "id", "created_at", "user_id", "retweeted_status_id", "full_text", "lang")
 
 
 def scan_zipped_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid lines of the zipped dumps, each with its archive and line number."""
-    return _load(parse_archives(Tables(spark, data_dir).post_archives())).select(
+    return _load(
+        parse_archives(Tables(spark, data_dir).post_archives()),
         "archive_id",
         "line_no",
         "file_name",

@@ -36,8 +36,13 @@ def stop_at_bad_lines(parsed: DataFrame) -> DataFrame:
     return parsed.withColumn("reason", F.when(~rejects_archive(), F.raise_error(message)).otherwise(reason))
 
 
-def load(parsed: DataFrame, quarantine: str, strict: bool = False) -> DataFrame:
-    """Parse once, write the bad rows to the new Parquet table ``quarantine`` and return the valid ones."""
-    stored = materialize(stop_at_bad_lines(parsed) if strict else parsed)
+def load(parsed: DataFrame, quarantine: str, *columns: Column | str, strict: bool = False) -> DataFrame:
+    """Parse once, write the bad rows to the new Parquet table ``quarantine`` and return the valid ones.
+
+    If ``columns`` are given, only they are converted and stored.
+    """
+    checked = stop_at_bad_lines(parsed) if strict else parsed
+    wanted = F.struct(*(columns or valid_rows(parsed).columns)).alias("wanted")
+    stored = materialize(checked.select(*bad_rows(parsed).columns, wanted))
     bad_rows(stored).write.parquet(quarantine)
-    return valid_rows(stored)
+    return valid_rows(stored).select("wanted.*")

@@ -5,9 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from placesieve import schemas, storage
-
-_SMALL_BYTES_PER_CORE = 4 << 20
+from placesieve import schemas
 
 
 @dataclass(frozen=True)
@@ -25,17 +23,13 @@ class Tables:
         """Full posts as each fetch returned them."""
         return self._read("payloads", schemas.PAYLOADS)
 
-    def payload_texts(self) -> DataFrame:
-        """The payloads again, laid out for heavy work on their text."""
-        return self._read_for_heavy_work("payloads", schemas.PAYLOADS)
-
     def post_lines(self) -> DataFrame:
         """Raw lines of unpacked dumps."""
-        return self._read_for_heavy_work("post_lines", schemas.RAW_LINES)
+        return self._read("post_lines", schemas.RAW_LINES)
 
     def payload_lines(self) -> DataFrame:
         """Raw lines of fetched payload files."""
-        return self._read_for_heavy_work("payload_lines", schemas.RAW_LINES)
+        return self._read("payload_lines", schemas.RAW_LINES)
 
     def post_archives(self) -> DataFrame:
         """Downloaded zip files, one per row."""
@@ -43,23 +37,11 @@ class Tables:
 
     def merged_files(self) -> DataFrame:
         """Merged CSV files saved by earlier runs, one per row."""
-        return self._read_for_heavy_work("merged_files", schemas.MERGED_FILES)
+        return self._read("merged_files", schemas.MERGED_FILES)
 
     def stage_files(self) -> DataFrame:
         """The listing of what earlier runs left for each batch."""
         return self._read("stage_files", schemas.STAGE_FILES)
 
-    def _path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
-
     def _read(self, name: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self._path(name))
-
-    def _read_for_heavy_work(self, name: str, schema: StructType) -> DataFrame:
-        """Deal out a table that is too small to give every core a split. A large one is read as it lies."""
-        rows = self._read(name, schema)
-        cores = self.spark.sparkContext.defaultParallelism
-        few_files = len(rows.inputFiles()) < cores
-        if few_files and storage.total_bytes(self.spark, self._path(name)) < cores * _SMALL_BYTES_PER_CORE:
-            return rows.repartition(cores)
-        return rows
+        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")

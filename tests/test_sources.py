@@ -10,12 +10,15 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from placesieve import schemas
+from placesieve.analytics.audits import schema_drift
 from placesieve.operators.dedup import first_in_batch
 from placesieve.sources import queries, rejects
 from placesieve.sources.archives import audit_archives, parse_archives
 from placesieve.sources.files import RawFolder
 from placesieve.sources.json_lines import parse_payload_lines, parse_post_lines
 from placesieve.sources.merged_csv import parse_merged_files
+from placesieve.sources.unpacking import StorageError, examine_archive
+from placesieve.task_storage import arrow_uri
 from tests import by_hand
 from tests.support import DAY_1, DAY_2, assert_rows, frame, read_table, sql_settings, zipped
 
@@ -125,12 +128,11 @@ def test_no_single_corrupted_byte_fails_the_job(spark):
     assert outcomes == {("ok", 3), ("unreadable", None), ("no_member", None)}
 
 
-@pytest.mark.parametrize("max_inline_bytes", [0, 1 << 30], ids=["streamed", "inline"])
-def test_lines_of_a_large_zip_file_keep_their_numbers(spark, tmp_path, max_inline_bytes):
+def test_lines_of_a_large_zip_file_keep_their_numbers(spark, tmp_path):
     batch = "a b+c%20"
     dump = "\n".join(f'{{"tweet_id": {line}, "filler": "{"é" * 100}"}}' for line in range(1, 12_001))
     (tmp_path / f"{batch}.zip").write_bytes(zipped({"other.json": "ignored", f"{batch}.json": dump}))
-    parsed = parse_archives(RawFolder(spark, str(tmp_path), "zip", max_inline_bytes).archives())
+    parsed = parse_archives(RawFolder(spark, str(tmp_path), "zip").archives())
     assert_rows(parsed.groupBy("file_name", F.col("line_no") == F.col("tweet_id")).count(), [(batch, True, 12_000)])
 
 
@@ -146,17 +148,65 @@ def test_saved_records_are_read_by_their_own_header(spark, tmp_path):
     assert_rows(rejects.bad_rows(parsed).select("reason", "raw_line"), broken)
 
 
-@pytest.mark.parametrize("max_inline_bytes", [0, 1 << 30], ids=["streamed", "inline"])
-def test_a_large_saved_file_is_cut_only_between_records(spark, tmp_path, max_inline_bytes):
+def test_a_large_saved_file_is_cut_only_between_records(spark, tmp_path):
     text = '1,""é""\n' * 100
     saved = "tweet_id,full_text\n" + "".join(f'{n},"{text}"\n' for n in range(4_000))
     (tmp_path / f"{DAY_1}.csv").write_text(saved, encoding="utf-8")
-    blocks = RawFolder(spark, str(tmp_path), "csv", max_inline_bytes).csv_texts()
+    blocks = RawFolder(spark, str(tmp_path), "csv").csv_texts()
     assert blocks.count() > 2
     records = parse_merged_files(blocks).groupBy("reason", "full_text").agg(F.count("*"), F.count_distinct("tweet_id"))
     assert_rows(records, [(None, text.replace('""', '"'), 4_000, 4_000)])
 
 
+def test_a_stray_quote_loses_no_record_of_a_large_saved_file(spark, tmp_path):
+    text = "a line\n" * 30
+    saved = 'tweet_id,full_text\n0,5" wide\n1,"ab"cd\n' + "".join(f'{n},"{text}"\n' for n in range(2, 20_000))
+    (tmp_path / f"{DAY_1}.csv").write_text(saved)
+    blocks = RawFolder(spark, str(tmp_path), "csv").csv_texts()
+    assert blocks.count() > 3
+    records = parse_merged_files(blocks).groupBy("reason", "full_text").count()
+    assert_rows(records, [(None, '5" wide', 1), (None, "abcd", 1), (None, text, 19_998)])
+
+
+def test_a_stored_archive_is_judged_like_its_bytes_and_failing_storage_is_no_damage(tmp_path):
+    sound, path = zipped({f"{DAY_1}.json": '{"tweet_id": 1}\n' * 3}, zipfile.ZIP_BZIP2), tmp_path / "dump.zip"
+    corrupted = [sound[:at] + bytes([sound[at] ^ 0xFF]) + sound[at + 1 :] for at in range(len(sound))]
+    for content in [sound, b"", sound[:10], *corrupted]:
+        path.write_bytes(content)
+        from_storage = list(examine_archive({"file_name": DAY_1, "path": path.as_uri()}))
+        assert from_storage == list(examine_archive({"file_name": DAY_1, "content": content}))
+    for unreachable in ("unknown://bucket/dump.zip", (tmp_path / "gone.zip").as_uri()):
+        with pytest.raises(StorageError):
+            list(examine_archive({"file_name": DAY_1, "path": unreachable}))
+    assert arrow_uri("s3a://bucket/dump.zip") == "s3://bucket/dump.zip"
+
+
+@pytest.mark.parametrize("allowed", [None, "true", "false"])
+def test_repeated_keys_and_signed_zeros_are_judged_alike_in_any_session(spark, allowed):
+    session = spark.newSession()
+    if allowed:
+        session.conf.set("spark.sql.variant.allowDuplicateKeys", allowed)
+    outcomes = {
+        '{"tweet_id":2,"extra":{"a":1,"a":2}}': (2, None, None),
+        '{"tweet_id":"x","tweet_id":3}': (3, None, None),
+        '{"tweet_id":4,"tweet_id":4} tail': (None, None, "not_object"),
+        '{"tweet_id":4,"a":NaN}': (None, None, "not_object"),
+        '{"tweet_id":4,"a":"\\q"}': (None, None, "not_object"),
+        '{"tweet_id":-0}': (None, None, "bad_id"),
+        '{"geo_source":"\\":-0,","tweet_id":0,"extra":{"a":[-0,1e-0]}}': (0, '":-0,', None),
+    }
+    raw = lines(session, *outcomes)
+    assert_rows(parse_post_lines(raw).select("tweet_id", "geo_source", "reason"), outcomes.values())
+    drift = schema_drift(raw.withColumn("feed", F.lit("posts"))).select("json_key", "json_type", "share")
+    assert_rows(drift, [("tweet_id", "number", 1.0), ("extra", "object", 0.5), ("geo_source", "string", 0.25)])
+
+
+def test_a_scan_stores_only_the_columns_asked_for(spark, tmp_path):
+    loaded = rejects.load(parse_post_lines(lines(spark, '{"tweet_id": 1}')), f"{tmp_path}/bad", "tweet_id")
+    assert_rows(loaded, [(1,)])
+    assert "city" not in spark.read.parquet(*loaded.inputFiles()).schema.simpleString()
+
+
 def test_scan_zipped_json(spark, data_dir):
     expected = [
         (
