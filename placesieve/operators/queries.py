@@ -11,7 +11,7 @@ from placesieve.functions.dates import UPDATE_BATCH, batch_date
 from placesieve.functions.text import Entity
 from placesieve.functions.values import or_zero
 from placesieve.operators import batches, corpus, payloads, refine, summary
-from placesieve.operators.batches import STUDY_PERIOD, in_batches
+from placesieve.operators.batches import in_batches, outside_batches
 from placesieve.operators.dedup import first_in_batch
 from placesieve.sources.tables import Tables
 
@@ -33,7 +33,7 @@ def _mention_lists_as_text() -> list[Column]:
 
 
 def _rewrite_texts(spark: SparkSession, data_dir: str, rewrite: Callable[[Column], Column]) -> DataFrame:
-    return Tables(spark, data_dir).payload_texts().select(*_FETCH, rewrite(F.col("full_text")).alias("full_text"))
+    return Tables(spark, data_dir).payloads().select(*_FETCH, rewrite(F.col("full_text")).alias("full_text"))
 
 
 def _strip(spark: SparkSession, data_dir: str, kind: Entity) -> DataFrame:
@@ -124,19 +124,19 @@ def select_corpus_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def empty_text_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cleaned text, with null where nothing is left of it."""
-    cleaned = corpus.clean_texts(Tables(spark, data_dir).payload_texts())
+    cleaned = corpus.clean_texts(Tables(spark, data_dir).payloads())
     return corpus.empty_text_to_null(cleaned).select(*_FETCH, "full_text")
 
 
 def drop_missing_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned texts of which anything is left."""
-    cleaned = corpus.clean_texts(Tables(spark, data_dir).payload_texts())
+    cleaned = corpus.clean_texts(Tables(spark, data_dir).payloads())
     return corpus.drop_missing_text(cleaned).select(*_FETCH, "full_text")
 
 
 def restore_repost_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned text of every repost, in full where its original was fetched."""
-    return payloads.restore_repost_text(Tables(spark, data_dir).payload_texts())
+    return payloads.restore_repost_text(Tables(spark, data_dir).payloads())
 
 
 def count_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,14 +160,14 @@ def count_text_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def count_by_user_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each batch's corpus rows are by local authors and how many by others."""
     tables = Tables(spark, data_dir)
-    counts = summary.summarize(tables.posts(), tables.payload_texts())
+    counts = summary.summarize(tables.posts(), tables.payloads())
     return counts.select("file_name", INDIA.counts.local_rows, INDIA.counts.other_rows)
 
 
 def summary_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary by week, by month and for the whole period."""
     tables = Tables(spark, data_dir)
-    return summary.roll_up(summary.summarize(tables.posts(), tables.payload_texts()))
+    return summary.roll_up(summary.summarize(tables.posts(), tables.payloads()))
 
 
 def batch_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,16 +182,18 @@ def batch_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 def union_update_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct posts of the daily batches and, beside them, those of the update batch."""
     posts = Tables(spark, data_dir).posts()
-    both = batches.union_batches(in_batches(posts, STUDY_PERIOD.batches(spark)), in_batches(posts, [UPDATE_BATCH]))
+    both = batches.union_batches(outside_batches(posts, [UPDATE_BATCH]), in_batches(posts, [UPDATE_BATCH]))
     return first_in_batch(both).select(*_POST)
 
 
 def union_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary of the daily batches, followed by that of a separate pass over the update batch."""
     tables = Tables(spark, data_dir)
-    posts, fetched = tables.posts(), tables.payload_texts()
-    passes = STUDY_PERIOD.batches(spark), [UPDATE_BATCH]
-    return batches.union_batches(*(summary.summarize(in_batches(posts, x), in_batches(fetched, x)) for x in passes))
+    passes = (
+        summary.summarize(choose(tables.posts(), [UPDATE_BATCH]), choose(tables.payloads(), [UPDATE_BATCH]))
+        for choose in (outside_batches, in_batches)
+    )
+    return batches.union_batches(*passes)
 
 
 def strip_urls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -227,7 +229,7 @@ def strip_reserved_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def strip_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fetched text six times, each with one kind of entity removed and all else kept."""
     variants = [text.strip_entities(F.col("full_text"), [kind]).alias(name) for kind, name in _WITHOUT_ENTITY.items()]
-    return Tables(spark, data_dir).payload_texts().select(*_FETCH, *variants)
+    return Tables(spark, data_dir).payloads().select(*_FETCH, *variants)
 
 
 def mask_entities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,3 +1,2 @@
 SELECT *
 FROM {{batch_summary}}
-WHERE file_name IN (SELECT file_name FROM {{study_days}}) OR file_name = 'geo_place_update_11_6_2020'

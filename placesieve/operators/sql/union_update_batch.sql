@@ -1,3 +1,2 @@
 SELECT seq, file_name, tweet_id
 FROM {{kept_posts}}
-WHERE file_name IN (SELECT file_name FROM {{study_days}}) OR file_name = 'geo_place_update_11_6_2020'
