@@ -33,7 +33,8 @@ def _period(args: argparse.Namespace) -> DateRange:
 
 def _export_ids(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the lists of ids that the fetcher should resolve."""
-    report = raw_dumps.export_ids(RawFolder(spark, args.dumps, args.dump_type), _outputs(spark, args), _period(args))
+    dumps = RawFolder(spark, args.dumps, args.dump_type)
+    report = raw_dumps.export_ids(dumps, _outputs(spark, args), _period(args), args.commit_gib << 30)
     print(json.dumps(asdict(report)))
 
 
@@ -51,17 +52,24 @@ def _curate(spark: SparkSession, args: argparse.Namespace) -> None:
     outputs, period = _outputs(spark, args), _period(args)
     cleaned, merged = (RawFolder(spark, path, "csv") if path else None for path in (args.cleaned_csv, args.saved_csv))
     settled = resume.take_over_folders(cleaned, merged, outputs, period.batches(spark))
+    if args.reuse_merged:
+        settled |= resume.reclean(outputs, set(period.batches(spark)) - settled - outputs.summary.finished_batches())
     dumps, payloads = RawFolder(spark, args.dumps, args.dump_type), RawFolder(spark, args.payloads, "json")
-    report = raw_dumps.curate_folders(dumps, payloads, outputs, period, _parsing(args), skip=settled, redo=args.redo)
+    report = raw_dumps.curate_folders(
+        dumps, payloads, outputs, period, _parsing(args), settled, args.redo, args.commit_gib << 30
+    )
     print(json.dumps(asdict(report)))
 
 
 def _reclean(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the corpus from merged tables, without dumps or a new fetch."""
+    if bool(args.start) != bool(args.end):
+        raise SystemExit("give both --start and --end, or neither for all batches")
+    batches = _period(args).batches(spark) if args.start else None
     if args.saved_csv:
-        resume.reclean_saved_files(RawFolder(spark, args.saved_csv, "csv").csv_texts(), _outputs(spark, args))
+        resume.reclean_saved_files(RawFolder(spark, args.saved_csv, "csv").csv_texts(batches), _outputs(spark, args))
     else:
-        resume.reclean(_outputs(spark, args))
+        resume.reclean(_outputs(spark, args), batches)
 
 
 def _export_merged(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -85,6 +93,13 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show(truncate=60)
 
 
+def _add_period(command: argparse.ArgumentParser, start: str | None, end: str | None) -> None:
+    command.add_argument("--start", default=start, help="first day (%(default)s)")
+    command.add_argument("--end", default=end, help="last day, included (%(default)s)")
+    command.add_argument("--date-format", default=STUDY_PERIOD.date_format, help="Spark date pattern (%(default)s)")
+    command.add_argument("--with-update-batch", action="store_true", help="also take the batch of corrections")
+
+
 def _parser() -> argparse.ArgumentParser:
     target = argparse.ArgumentParser(add_help=False)
     target.add_argument("--output", required=True, help="folder for all outputs of one country")
@@ -94,10 +109,10 @@ def _parser() -> argparse.ArgumentParser:
     source = argparse.ArgumentParser(add_help=False)
     source.add_argument("--dumps", required=True, help="folder with one file per batch")
     source.add_argument("--dump-type", choices=["zip", "json"], default="zip")
-    source.add_argument("--start", default=STUDY_PERIOD.start, help="first day (%(default)s)")
-    source.add_argument("--end", default=STUDY_PERIOD.end, help="last day, included (%(default)s)")
-    source.add_argument("--date-format", default=STUDY_PERIOD.date_format, help="Spark date pattern (%(default)s)")
-    source.add_argument("--with-update-batch", action="store_true", help="also take the batch of corrections")
+    source.add_argument(
+        "--commit-gib", type=int, default=raw_dumps.COMMIT_BYTES >> 30, help="dumps finished at a time (%(default)s)"
+    )
+    _add_period(source, STUDY_PERIOD.start, STUDY_PERIOD.end)
 
     parser = argparse.ArgumentParser(prog="placesieve", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -116,7 +131,10 @@ def _parser() -> argparse.ArgumentParser:
     curate.add_argument("--payload-fields", help="further fields of the payloads to keep")
     curate.add_argument("--cleaned-csv", help="folder of corpus files from earlier work; their days are skipped")
     curate.add_argument("--saved-csv", help="folder of merged files from earlier work; their days are only recleaned")
-    add("reclean", _reclean, target).add_argument("--saved-csv", help="folder of merged CSV files to use instead")
+    curate.add_argument("--reuse-merged", action="store_true", help="only reclean unfinished days that are merged")
+    reclean = add("reclean", _reclean, target)
+    reclean.add_argument("--saved-csv", help="folder of merged CSV files to use instead")
+    _add_period(reclean, None, None)
     add("export-merged", _export_merged, target)
     add("status", _status, target)
     query = add("query", _query)

@@ -1,6 +1,6 @@
 """Choosing batches. There is one batch a day, so lists of their names stay small at any data volume."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import reduce
 
@@ -53,6 +53,24 @@ def batch_names(rows: DataFrame) -> set[str]:
     return {row.file_name for row in rows.select("file_name").distinct().collect()}
 
 
+def batch_sizes(rows: DataFrame, size: Column) -> dict[str, int]:
+    """The sum of ``size`` over the rows of each batch that has any."""
+    return dict(rows.groupBy("file_name").agg(or_zero(F.sum(size))).collect())
+
+
+def in_groups(batches: Iterable[str], sizes: Mapping[str, int], limit: int) -> Iterator[list[str]]:
+    """Consecutive batches whose sizes add up to ``limit`` at most. A larger batch is a group by itself."""
+    group, total = [], 0
+    for batch in batches:
+        if group and total + sizes[batch] > limit:
+            yield group
+            group, total = [], 0
+        group.append(batch)
+        total += sizes[batch]
+    if group:
+        yield group
+
+
 def batch_table(spark: SparkSession, names: Iterable[str]) -> DataFrame:
     """A table with one ``file_name`` per name."""
     listed = F.lit(sorted(names)).cast("array<string>")

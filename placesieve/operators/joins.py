@@ -6,11 +6,6 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key with more rows than this would hold up its task. Only so many of the heaviest are singled out; any other
-# has less than a thousandth of the rows.
-_HOT_ROWS = 5_000
-_MAX_HOT_KEYS = 1_000
-
 
 def join_many_to_one(
     many: DataFrame,
@@ -34,15 +29,9 @@ def join_many_to_one(
 def join_one_to_many(one: DataFrame, many: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join a table with one row per key, or per key and batch, to a table that may have hot keys.
 
-    Spark cannot split a hot key on the right of an outer join. So the keys are counted right away, and the rows of
-    hot ones aren't shuffled at all: their partners, which ``_MAX_HOT_KEYS`` bounds, are broadcast to them. All other
-    rows take the plain join, which reuses the partitioning that ``one`` already has.
+    Spark cannot split a hot key on the right of an outer join, but it can in an inner one. The rows without a
+    partner are added by an anti join, for which only the distinct keys of ``many`` are shuffled.
     """
-    keys = list(keys)
-    heavy = many.groupBy(keys).count().where(F.col("count") > _HOT_ROWS).dropna()
-    hot_keys = heavy.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS).collect()
-    is_hot = F.struct(*keys).isin([F.struct(*(F.lit(row[key]).alias(key) for key in keys)) for row in hot_keys])
-    joined = one.where(~is_hot).join(many.where(~is_hot), keys, "left")
-    if hot_keys:
-        joined = joined.unionByName(many.where(is_hot).join(F.broadcast(one.where(is_hot)), keys))
+    unmatched = one.join(many.select(*keys).distinct(), list(keys), "left_anti")
+    joined = join_many_to_one(many, one, keys).unionByName(unmatched, allowMissingColumns=True)
     return joined.select(*one.columns, *many.drop(*keys).columns)

@@ -40,9 +40,14 @@ def rename_raw_columns(posts: DataFrame) -> DataFrame:
     return posts.withColumnsRenamed({name: f"{name}_raw" for name in NESTED_COLUMNS})
 
 
+def flatten_and_flag(posts: DataFrame, country: Country = INDIA) -> DataFrame:
+    """Add the flat locations and both flags, and rename the nested locations."""
+    return rename_raw_columns(flag_country(flatten_locations(posts, *NESTED_COLUMNS), country))
+
+
 def refine(posts: DataFrame, country: Country = INDIA) -> DataFrame:
     """One flat, flagged row per batch and id, whether or not it mentions the country. Other columns pass through."""
-    return rename_raw_columns(flag_country(flatten_locations(first_in_batch(posts), *NESTED_COLUMNS), country))
+    return flatten_and_flag(first_in_batch(posts), country)
 
 
 def keep_matching(flagged: DataFrame, country: Country = INDIA) -> DataFrame:
@@ -54,7 +59,7 @@ def blank_unmatched(posts: DataFrame, country: Country = INDIA, keep: Sequence[s
     """Null all but key, position and ``keep`` in the dump rows that don't mention the country.
 
     Such rows are most of the input and are needed only to be counted and to displace later copies, so there is no
-    point in caching or shuffling their content.
+    point in storing or shuffling their content.
     """
     details = {name: F.when(F.col("_matches"), F.col(name)) for name in posts.drop("seq", *POST_KEY, *keep).columns}
     return posts.withColumn("_matches", mentions_country(country) == 1).withColumns(details).drop("_matches")

@@ -43,9 +43,9 @@ def _post_counts(country: Country) -> list[Column]:
     ]
 
 
-def _text_counts(country: Country, counted: Column) -> list[Column]:
+def _text_counts(country: Country) -> list[Column]:
     def total(value: Column) -> Column:
-        return or_zero(F.sum(F.when(counted, value)))
+        return or_zero(F.sum(F.when(F.col(country.mention_flag) == 1, value)))
 
     local = F.col(country.author_flag)
     return [
@@ -62,8 +62,17 @@ def count_posts(flagged: DataFrame, country: Country = INDIA) -> DataFrame:
 
 
 def count_texts(merged: DataFrame, country: Country = INDIA) -> DataFrame:
-    """Per batch, the merged rows with and without text, and the corpus rows by local and other authors."""
-    return grade_texts(merged).groupBy("file_name").agg(*_text_counts(country, F.lit(True)))
+    """Per batch, the merged rows with and without text."""
+    names, missing = country.counts, F.col("full_text").isNull()
+    counts = F.count_if(~missing).alias(names.with_text), F.count_if(missing).alias(names.without_text)
+    return merged.groupBy("file_name").agg(*counts)
+
+
+def count_authors(corpus: DataFrame, country: Country = INDIA) -> DataFrame:
+    """Per batch, the corpus rows by local and by other authors."""
+    names, local = country.counts, F.col(country.author_flag) == 1
+    counts = F.count_if(local).alias(names.local_rows), F.count_if(~local).alias(names.other_rows)
+    return corpus.groupBy("file_name").agg(*counts)
 
 
 def count_tallied(tallied: DataFrame, country: Country = INDIA) -> DataFrame:
@@ -71,8 +80,7 @@ def count_tallied(tallied: DataFrame, country: Country = INDIA) -> DataFrame:
 
     The tallies are null where no payload answers a post; if it matches, it counts as one row without text.
     """
-    counts = [*_post_counts(country), *_text_counts(country, F.col(country.mention_flag) == 1)]
-    return tallied.groupBy("file_name").agg(*counts)
+    return tallied.groupBy("file_name").agg(*_post_counts(country), *_text_counts(country))
 
 
 def summarize(posts: DataFrame, payloads: DataFrame, country: Country = INDIA) -> DataFrame:

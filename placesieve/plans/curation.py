@@ -1,7 +1,8 @@
 """The curation run: posts and payloads in; id lists, merged tables, corpus and summary out.
 
-All pending batches go through one plan together. A batch is done once its summary row exists, and that row is
-written last, so a run that stops anywhere is repaired by running it again.
+Pending batches go through one plan together, in groups of bounded volume. A batch is done once its summary row
+exists, and each group's rows are written when its other outputs are. So a run that stops anywhere is repaired by
+running it again, and repeats one group at most.
 """
 
 import logging
@@ -13,16 +14,27 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placesieve.operators.batches import batch_names, batch_table, counts_for_batches, in_batches, rows_per_batch
+from placesieve.operators.batches import (
+    batch_sizes,
+    batch_table,
+    counts_for_batches,
+    in_batches,
+    in_groups,
+    rows_per_batch,
+)
 from placesieve.operators.corpus import corpus_from_merged
-from placesieve.operators.payloads import merge_payloads
-from placesieve.operators.refine import flagged_posts, keep_matching, refine_matching
-from placesieve.operators.summary import count_posts, count_texts
+from placesieve.operators.dedup import first_in_batch
+from placesieve.operators.payloads import keyed_like_posts, merge_payloads
+from placesieve.operators.refine import blank_unmatched, flatten_and_flag, keep_matching
+from placesieve.operators.summary import count_authors, count_posts, count_texts
+from placesieve.session import MANY_FILES, default_settings
 from placesieve.sinks.outputs import Outputs
-from placesieve.workspace import cached
+from placesieve.workspace import scratch_tables, side_by_side
 
 logger = logging.getLogger(__name__)
 
+COMMIT_ROWS = 2_000_000_000
+
 
 @dataclass(frozen=True)
 class RunReport:
@@ -44,6 +56,12 @@ class RunReport:
         processed = [batch for batch in self.processed if batch not in reasons]
         return replace(self, processed=processed, pending=self.pending | reasons)
 
+    def logged(self) -> Self:
+        """The same, after a warning about what stays pending."""
+        if self.pending:
+            logger.warning("%d batches stay pending: %s", len(self.pending), self.pending)
+        return self
+
 
 @contextmanager
 def written_batches(
@@ -51,32 +69,40 @@ def written_batches(
 ) -> Iterator[DataFrame]:
     """Write the id lists, merged tables and corpus of ``batches`` afresh, and yield their summary rows.
 
-    Storing those rows is left to the caller, since it is what marks the batches as done. Only keys and flags are
-    cached; whole rows go straight into the merged table, from which the corpus is made. Without ``per_batch`` a post
-    also meets the payloads that were fetched for other batches.
+    Storing those rows is left to the caller, since it is what marks the batches as done. The posts are read and
+    deduplicated once, into a scratch table; each text is cleaned once, and the counts come from what was stored.
+    Without ``per_batch`` a post also meets the payloads that were fetched for other batches.
     """
-    country, batches = outputs.country, set(batches)
-    posts = in_batches(posts, batches)
+    spark, country, batches = outputs.spark, outputs.country, set(batches)
     payloads = in_batches(payloads, batches) if per_batch else payloads
-    with cached(flagged_posts(posts, country=country).drop(country.author_flag)) as kept:
-        outputs.ids.rewrite(batches, keep_matching(kept, country).select("file_name", "tweet_id"))
-        outputs.merged.rewrite(batches, merge_payloads(refine_matching(posts, country), payloads, per_batch))
-        merged = in_batches(outputs.merged.read(outputs.corpus.schema), batches)
-        outputs.corpus.rewrite(batches, corpus_from_merged(merged, country))
-        counts = count_posts(kept, country), count_texts(merged, country)
-        yield counts_for_batches(batch_table(outputs.spark, batches), *counts)
+    payloads = outputs.without_withdrawn_text(keyed_like_posts(payloads))
+    with scratch_tables(spark) as store:
+        kept = flatten_and_flag(store(first_in_batch(blank_unmatched(in_batches(posts, batches), country))), country)
+        matching = keep_matching(kept, country)
 
+        def write_ids() -> None:
+            outputs.ids.rewrite(batches, matching.select("file_name", "tweet_id"))
 
-def finish_run(
-    posts: DataFrame, payloads: DataFrame, outputs: Outputs, report: RunReport, per_batch: bool = True
-) -> RunReport:
-    """Write the batches that ``report`` lists as processed, mark them as done and log what stays pending."""
-    if report.processed:
-        with written_batches(posts, payloads, outputs, report.processed, per_batch) as summary:
-            outputs.summary.record(report.processed, summary)
-    if report.pending:
-        logger.warning("%d batches stay pending: %s", len(report.pending), report.pending)
-    return report
+        def write_texts() -> DataFrame:
+            outputs.merged.rewrite(batches, merge_payloads(matching, payloads, per_batch))
+            stored = in_batches(outputs.merged.read(outputs.corpus.schema), batches)
+            outputs.corpus.rewrite(batches, corpus_from_merged(stored, country))
+            return stored
+
+        with default_settings(spark, MANY_FILES):
+            _, merged = side_by_side(spark, write_ids, write_texts)
+        corpus = in_batches(outputs.corpus.read(), batches)
+        counts = count_posts(kept, country), count_texts(merged, country), count_authors(corpus, country)
+        yield counts_for_batches(batch_table(spark, batches), *counts)
+
+
+def commit_batches(
+    posts: DataFrame, payloads: DataFrame, outputs: Outputs, batches: list[str], run_no: int, per_batch: bool = True
+) -> None:
+    """Write ``batches`` and mark them as done by the run ``run_no``."""
+    if batches:
+        with written_batches(posts, payloads, outputs, batches, per_batch) as summary:
+            outputs.summary.record(batches, summary, run_no)
 
 
 def curate(
@@ -86,15 +112,20 @@ def curate(
     batches: Collection[str] | None = None,
     skip: Iterable[str] = (),
     per_batch: bool = True,
+    commit_rows: int = COMMIT_ROWS,
 ) -> RunReport:
     """Curate those of ``batches`` (by default all in ``posts``) that are neither done nor in ``skip``.
 
-    A batch without posts stays pending. The outputs of finished batches are not touched.
+    A batch without posts stays pending. The outputs of finished batches are not touched. Batches are committed in
+    groups of about ``commit_rows`` posts.
     """
-    delivered = batch_names(posts if batches is None else in_batches(posts, batches))
+    delivered = batch_sizes(posts if batches is None else in_batches(posts, batches), F.lit(1))
     done = outputs.summary.finished_batches().union(skip)
     plan = RunReport.plan(delivered if batches is None else batches, done, delivered)
-    return finish_run(posts, payloads, outputs, plan, per_batch)
+    run_no = outputs.summary.begin_run()
+    for group in in_groups(plan.processed, delivered, commit_rows):
+        commit_batches(posts, payloads, outputs, group, run_no, per_batch)
+    return plan.logged()
 
 
 def count_stored_rows(outputs: Outputs) -> DataFrame:

@@ -131,13 +131,13 @@ def pending_batches(spark: SparkSession, data_dir: str, period: DateRange = STUD
 def stage_listing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leftover files that should be redone before a run resumes from them, with the rows they should hold."""
     tables = Tables(spark, data_dir)
-    return resume.doubtful_skips(tables.stage_files(), summarize(tables.posts(), tables.payload_texts()))
+    return resume.doubtful_skips(tables.stage_files(), summarize(tables.posts(), tables.payloads()))
 
 
 def curate_all_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus of every mentioned country and return the summary by batch and country."""
     tables = Tables(spark, data_dir)
-    return all_countries.curate_all_countries(tables.posts(), tables.payload_texts(), new_folder(spark, "countries"))
+    return all_countries.curate_all_countries(tables.posts(), tables.payloads(), new_folder(spark, "countries"))
 
 
 def backfill_late_payloads(spark: SparkSession, data_dir: str, late_from: str = "2020-04-01") -> DataFrame:
@@ -152,7 +152,7 @@ def backfill_late_payloads(spark: SparkSession, data_dir: str, late_from: str =
 def purge_withdrawn_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the corpus, delete the posts whose text the latest fetch no longer returns, and count the deletions."""
     tables, outputs = Tables(spark, data_dir), _new_outputs(spark)
-    outputs.corpus.replace(build_corpus(tables.posts(), tables.payload_texts()))
+    outputs.corpus.replace(build_corpus(tables.posts(), tables.payloads()))
     return upkeep.purge(outputs, withdrawn_ids(tables.payloads()))
 
 

@@ -1,6 +1,6 @@
 """The curation run on raw input: zipped or unpacked dumps and fetched payload files."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -9,16 +9,19 @@ from pyspark.sql.types import StructType
 
 from placesieve import storage
 from placesieve.country import Country
-from placesieve.operators.batches import DateRange, batch_names, in_batches
+from placesieve.operators.batches import DateRange, batch_names, batch_sizes, in_batches, in_groups, outside_batches
 from placesieve.operators.refine import blank_unmatched, matching_posts
-from placesieve.plans.curation import RunReport, finish_run
+from placesieve.plans.curation import RunReport, commit_batches
 from placesieve.schemas import PAYLOAD_JSON, POST_JSON
+from placesieve.session import MANY_FILES, default_settings
 from placesieve.sinks.outputs import Outputs
 from placesieve.sources.archives import in_arrival_order, parse_archives
 from placesieve.sources.files import RawFolder
 from placesieve.sources.json_lines import parse_payload_lines, parse_post_lines
 from placesieve.sources.rejects import bad_rows, rejects_archive, stop_at_bad_lines, valid_rows
-from placesieve.workspace import cached
+from placesieve.workspace import scratch_tables, side_by_side
+
+COMMIT_BYTES = 256 << 30
 
 
 @dataclass(frozen=True)
@@ -34,10 +37,10 @@ class Parsing:
 
     def posts(self, dumps: DataFrame, country: Country) -> DataFrame:
         """Valid and bad rows of archives or raw lines, with content only where it will be needed."""
-        if "zip_bytes" in dumps.columns:
-            parsed = in_arrival_order(parse_archives(dumps, self.post_schema))
-        else:
+        if "raw_line" in dumps.columns:
             parsed = parse_post_lines(dumps, self.post_schema)
+        else:
+            parsed = in_arrival_order(parse_archives(dumps, self.post_schema))
         return self._checked(blank_unmatched(parsed, country, keep=["reason", "raw_line"]))
 
     def payloads(self, lines: DataFrame) -> DataFrame:
@@ -64,28 +67,72 @@ def _read_dumps(dumps: RawFolder, batches: Iterable[str]) -> DataFrame:
     return dumps.archives(batches) if dumps.extension == "zip" else dumps.lines(batches)
 
 
-def _curate_due(
-    dumps: DataFrame, payload_lines: DataFrame, outputs: Outputs, plan: RunReport, parsing: Parsing
-) -> RunReport:
-    posts = parsing.posts(in_batches(dumps, plan.processed), outputs.country)
-    payloads = parsing.payloads(in_batches(payload_lines, plan.processed))
-    with cached(posts), cached(payloads):
-        report = plan.postponing(_damaged_batches(posts))
-        in_this_run = rejects_archive() | F.col("file_name").isin(report.processed)
-        outputs.quarantine("payloads", bad_rows(payloads).where(in_this_run))
-        outputs.quarantine("posts", bad_rows(posts).where(in_this_run))
-        return finish_run(valid_rows(posts), valid_rows(payloads), outputs, report)
+def _file_sizes(dumps: RawFolder, batches: Iterable[str]) -> dict[str, int]:
+    return {batch: storage.total_bytes(dumps.spark, path) for batch, path in dumps.batch_paths(batches).items()}
+
+
+def _wanted_ids(posts: DataFrame, country: Country) -> DataFrame:
+    return matching_posts(valid_rows(posts), country=country).select("file_name", "tweet_id")
+
+
+@dataclass(frozen=True)
+class _Run:
+    outputs: Outputs
+    parsing: Parsing
+    number: int
+
+    def commit(
+        self, dumps: DataFrame, payload_lines: DataFrame, group: list[str], unfetched: Collection[str] = ()
+    ) -> dict[str, str]:
+        """Curate one group of batches from a parse that is stored once, and return why some of them must wait."""
+        outputs, spark = self.outputs, self.outputs.spark
+        with scratch_tables(spark) as store:
+            posts, payloads = side_by_side(
+                spark,
+                lambda: store(self.parsing.posts(dumps, outputs.country)),
+                lambda: store(self.parsing.payloads(payload_lines)),
+            )
+            damaged = _damaged_batches(posts)
+            waiting = damaged | self._awaiting_fetch(posts, set(unfetched) - set(damaged))
+            reported = rejects_archive() | ~F.col("file_name").isin(list(damaged))
+            with default_settings(spark, MANY_FILES):
+                side_by_side(
+                    spark,
+                    lambda: outputs.quarantine("posts", bad_rows(posts).where(reported)),
+                    lambda: outputs.quarantine("payloads", bad_rows(payloads).where(reported)),
+                )
+            ready = [batch for batch in group if batch not in waiting]
+            commit_batches(valid_rows(posts), valid_rows(payloads), outputs, ready, self.number)
+        return waiting
+
+    def _awaiting_fetch(self, posts: DataFrame, unfetched: set[str]) -> dict[str, str]:
+        """Those of the batches without payloads that have posts to fetch. They get their id lists and wait."""
+        if not unfetched:
+            return {}
+        self.outputs.ids.rewrite(unfetched, _wanted_ids(in_batches(posts, unfetched), self.outputs.country))
+        return dict.fromkeys(sorted(batch_names(in_batches(self.outputs.ids.read(), unfetched))), "not_fetched")
 
 
 def curate_raw(
-    dumps: DataFrame, payload_lines: DataFrame, outputs: Outputs, batches: Iterable[str], parsing: Parsing = LENIENT
+    dumps: DataFrame,
+    payload_lines: DataFrame,
+    outputs: Outputs,
+    batches: Iterable[str],
+    parsing: Parsing = LENIENT,
+    commit_bytes: int = COMMIT_BYTES,
 ) -> RunReport:
     """Parse and curate the unfinished ones of ``batches``. ``dumps`` holds either archives or raw lines.
 
-    A batch with a damaged archive stays pending as a whole, since part of a day would give wrong counts.
+    A batch with a damaged archive stays pending as a whole, since part of a day would give wrong counts. Batches
+    are committed in groups of about ``commit_bytes`` of dumps.
     """
-    plan = RunReport.plan(batches, outputs.summary.finished_batches(), batch_names(dumps))
-    return _curate_due(dumps, payload_lines, outputs, plan, parsing)
+    wanted, done = set(batches), outputs.summary.finished_batches()
+    content = "raw_line" if "raw_line" in dumps.columns else "zip_bytes"
+    sizes = batch_sizes(in_batches(dumps, wanted - done), F.octet_length(content))
+    report, run = RunReport.plan(wanted, done, sizes), _Run(outputs, parsing, outputs.summary.begin_run())
+    for group in in_groups(report.processed, sizes, commit_bytes):
+        report = report.postponing(run.commit(in_batches(dumps, group), in_batches(payload_lines, group), group))
+    return report.logged()
 
 
 def curate_folders(
@@ -96,24 +143,35 @@ def curate_folders(
     parsing: Parsing = LENIENT,
     skip: Iterable[str] = (),
     redo: bool = False,
+    commit_bytes: int = COMMIT_BYTES,
 ) -> RunReport:
     """Like :func:`curate_raw`, for the batches of ``period``, or all there are, in folders of files.
 
-    The batches in ``skip`` are left alone. With ``redo``, finished batches are curated again, as when their payload
-    files have grown since.
+    A batch that has matching posts but no payload file stays pending until the fetcher has written one, however
+    empty. The batches in ``skip`` are left alone. With ``redo``, finished batches are curated again, as when their
+    payload files have grown since.
     """
     if not storage.exists(outputs.spark, payloads.path):
-        raise FileNotFoundError(f"no folder {payloads.path}: every batch would be finished without text")
+        raise FileNotFoundError(f"no folder {payloads.path} to take the payloads from")
     finished = set() if redo else outputs.summary.finished_batches()
-    plan = _plan(dumps, period, done=finished.union(skip))
-    return _curate_due(_read_dumps(dumps, plan.processed), payloads.lines(plan.processed), outputs, plan, parsing)
-
-
-def export_ids(dumps: RawFolder, outputs: Outputs, period: DateRange | None = None) -> RunReport:
-    """The step before any fetch: write the id lists that are still missing. No batch is marked as done."""
-    plan = _plan(dumps, period, done=outputs.ids.batches())
-    with cached(LENIENT.posts(_read_dumps(dumps, plan.processed), outputs.country)) as posts:
-        report = plan.postponing(_damaged_batches(posts))
-        matching = matching_posts(in_batches(valid_rows(posts), report.processed), country=outputs.country)
-        outputs.ids.replace(matching.select("file_name", "tweet_id"))
-    return report
+    report, run = _plan(dumps, period, finished.union(skip)), _Run(outputs, parsing, outputs.summary.begin_run())
+    for group in in_groups(report.processed, _file_sizes(dumps, report.processed), commit_bytes):
+        fetched = payloads.batch_paths(group)
+        waiting = run.commit(_read_dumps(dumps, group), payloads.lines(fetched), group, set(group) - set(fetched))
+        report = report.postponing(waiting)
+    return report.logged()
+
+
+def export_ids(
+    dumps: RawFolder, outputs: Outputs, period: DateRange | None = None, commit_bytes: int = COMMIT_BYTES
+) -> RunReport:
+    """The step before any fetch: write the missing id lists and set bad lines aside. No batch is marked as done."""
+    report = _plan(dumps, period, done=outputs.ids.batches())
+    for group in in_groups(report.processed, _file_sizes(dumps, report.processed), commit_bytes):
+        with scratch_tables(outputs.spark) as store:
+            posts = store(LENIENT.posts(_read_dumps(dumps, group), outputs.country))
+            damaged = _damaged_batches(posts)
+            outputs.quarantine("posts", bad_rows(posts))
+            outputs.ids.replace(_wanted_ids(outside_batches(posts, damaged), outputs.country))
+        report = report.postponing(damaged)
+    return report.logged()

@@ -14,7 +14,7 @@ from placesieve.sinks.outputs import Outputs
 from placesieve.sources.files import RawFolder
 from placesieve.sources.merged_csv import parse_merged_files
 from placesieve.sources.rejects import bad_rows, valid_rows
-from placesieve.workspace import cached
+from placesieve.workspace import scratch_tables
 
 # What is left to do after each stage, furthest stage first.
 _STEP_AFTER_STAGES = {
@@ -67,9 +67,19 @@ def doubtful_skips(stage_files: DataFrame, summary: DataFrame, country: Country
     return empty.select(*sizes.columns, rows.alias("expected_rows")).where(F.col("expected_rows") > 0)
 
 
-def reclean(outputs: Outputs) -> None:
-    """Rebuild the whole corpus from the folder's own merged tables, as after a change of the cleaning rules."""
-    outputs.corpus.rewrite(outputs.merged.batches(), corpus_from_merged(outputs.merged.read(), outputs.country))
+def _rewrite_corpus(outputs: Outputs, batches: set[str], merged: DataFrame) -> None:
+    outputs.corpus.rewrite(batches, corpus_from_merged(outputs.without_withdrawn_text(merged), outputs.country))
+
+
+def reclean(outputs: Outputs, batches: Iterable[str] | None = None) -> set[str]:
+    """Rebuild the corpus from the folder's own merged tables, as after a change of the cleaning rules.
+
+    Returns those of ``batches``, by default all, that have a merged table.
+    """
+    stored = outputs.merged.batches() if batches is None else outputs.merged.batches().intersection(batches)
+    if stored:
+        _rewrite_corpus(outputs, stored, in_batches(outputs.merged.read(outputs.corpus.schema), stored))
+    return stored
 
 
 def reclean_saved_files(merged_files: DataFrame, outputs: Outputs) -> set[str]:
@@ -79,9 +89,10 @@ def reclean_saved_files(merged_files: DataFrame, outputs: Outputs) -> set[str]:
     """
     batches = batch_names(merged_files)
     if batches:
-        with cached(parse_merged_files(merged_files, outputs.country)) as records:
+        with scratch_tables(outputs.spark) as store:
+            records = store(parse_merged_files(merged_files, outputs.country))
             outputs.quarantine("merged", bad_rows(records))
-            outputs.corpus.rewrite(batches, corpus_from_merged(valid_rows(records), outputs.country))
+            _rewrite_corpus(outputs, batches, valid_rows(records))
     return batches
 
 

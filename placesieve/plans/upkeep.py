@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from placesieve.country import INDIA, Country
 from placesieve.functions.dates import floor_divide
 from placesieve.functions.values import flag
-from placesieve.operators.batches import batch_names, counts_for_batches, in_batches, rows_per_batch
+from placesieve.operators.batches import batch_names, batch_sizes, counts_for_batches, in_batches, rows_per_batch
 from placesieve.operators.dedup import POST_KEY
 from placesieve.operators.joins import join_many_to_one
 from placesieve.operators.ordered import with_running_totals
 from placesieve.operators.payloads import keyed_like_posts
 from placesieve.operators.refine import matching_posts
+from placesieve.operators.summary import count_authors, count_texts
 from placesieve.plans.curation import written_batches
 from placesieve.sinks.batch_table import BatchTable
 from placesieve.sinks.outputs import Outputs
@@ -68,16 +69,39 @@ def _delete_posts(table: BatchTable, unwanted: DataFrame) -> DataFrame:
     return deletions
 
 
+def _blank_merged(outputs: Outputs) -> set[str]:
+    """Null the withdrawn texts in the merged tables, and return the batches that have withdrawn posts."""
+    if not outputs.merged.batches():
+        return set()
+    merged = outputs.merged.read()
+    withdrawn = join_many_to_one(merged, outputs.withdrawn(), ["tweet_id"])
+    texts = batch_sizes(withdrawn, flag(F.col("full_text").isNotNull()))
+    if stale := [batch for batch, count in texts.items() if count]:
+        outputs.merged.rewrite(stale, outputs.without_withdrawn_text(in_batches(merged, stale)))
+    return set(texts)
+
+
+def _recount_texts(outputs: Outputs, batches: set[str]) -> None:
+    country, names = outputs.country, outputs.country.counts
+    counts = counts_for_batches(
+        outputs.summary.read().select("file_name", names.total, names.matching, names.outside),
+        count_texts(outputs.merged.read(outputs.corpus.schema), country),
+        count_authors(outputs.corpus.read(), country),
+    )
+    outputs.summary.record(batches, in_batches(counts, batches))
+
+
 def purge(outputs: Outputs, unwanted_ids: DataFrame) -> DataFrame:
-    """Delete every row of some posts from the corpus, rewriting only the batches that hold any.
+    """Delete every row of some posts from the corpus for good, rewriting only the batches that hold any.
 
-    They go from the merged tables as well, or the next recleaning would bring them back. Returns the corpus's
-    ``rows_before``, ``rows_deleted``, ``ids_deleted`` and ``rows_after`` for each batch that had rows.
+    The ids are recorded first, and no later run, backfill or recleaning stores their text again. The merged tables
+    and the summary then count them as posts without text. Returns the corpus's ``rows_before``, ``rows_deleted``,
+    ``ids_deleted`` and ``rows_after`` for each batch that had rows.
     """
-    unwanted = materialize(unwanted_ids.select("tweet_id").distinct())
-    if outputs.merged.batches():
-        _delete_posts(outputs.merged, unwanted)
-    deletions = _delete_posts(outputs.corpus, unwanted)
+    outputs.withdraw(unwanted_ids)
+    deletions = _delete_posts(outputs.corpus, outputs.withdrawn())
+    if counted := _blank_merged(outputs) & outputs.summary.finished_batches():
+        _recount_texts(outputs, counted)
     return counts_for_batches(deletions, rows_per_batch(outputs.corpus.read(), "rows_after"))
 
 

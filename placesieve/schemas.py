@@ -5,6 +5,7 @@ from pyspark.sql.types import (
     BinaryType,
     BooleanType,
     DataType,
+    DoubleType,
     IntegerType,
     LongType,
     StringType,
@@ -20,9 +21,9 @@ UTC_TIME = TimestampNTZType()
 
 
 def record(*parts: StructType, **fields: DataType) -> StructType:
-    """A struct of the fields of ``parts`` followed by the given nullable fields."""
-    inherited = [field for part in parts for field in part]
-    return StructType(inherited + [StructField(name, kind) for name, kind in fields.items()])
+    """A struct of the fields of ``parts`` followed by the given nullable fields. The last of one name counts."""
+    inherited = {field.name: field for part in parts for field in part}
+    return StructType(list((inherited | {name: StructField(name, kind) for name, kind in fields.items()}).values()))
 
 
 LOCATION = record(country_code=TEXT, state=TEXT, county=TEXT, city=TEXT)
@@ -44,6 +45,7 @@ _AUTHOR_JSON = record(id=LONG, screen_name=TEXT, followers_count=LONG)
 # One JSON line of a fetched payload file.
 PAYLOAD_JSON = record(
     id=LONG,
+    id_str=TEXT,
     created_at=UTC_TIME,
     user=_AUTHOR_JSON,
     full_text=TEXT,
@@ -53,6 +55,8 @@ PAYLOAD_JSON = record(
     in_reply_to_user_id=LONG,
     retweet_count=LONG,
     favorite_count=LONG,
+    geo=record(type=TEXT, coordinates=ArrayType(DoubleType())),
+    place=record(id=TEXT, place_type=TEXT, name=TEXT, full_name=TEXT, country_code=TEXT),
     possibly_sensitive=BooleanType(),
 )
 

@@ -8,6 +8,8 @@ from pyspark.sql.types import StructType
 
 from placesieve import schemas, storage
 from placesieve.country import INDIA, Country
+from placesieve.operators.joins import join_many_to_one
+from placesieve.session import MANY_FILES, default_settings
 from placesieve.sinks.batch_table import CSV, MULTI_LINE_CSV, PARQUET, PLAIN_LIST, BatchTable
 from placesieve.sinks.summary_table import SummaryTable
 
@@ -54,10 +56,32 @@ class Outputs:
         return table
 
     def quarantine_path(self, feed: str) -> str:
-        """The Parquet table of one feed's rejected input, partitioned by the run that met it."""
+        """The Parquet table of one feed's rejected input, partitioned by batch."""
         return f"{self.root}/quarantine/{feed}"
 
     def quarantine(self, feed: str, bad_rows: DataFrame) -> None:
-        """Set aside what the current run rejected from a feed."""
-        rows = bad_rows.withColumn("run_no", F.lit(self.summary.next_run_no())).hint("rebalance", "file_name")
-        storage.replacing(rows, "run_no").parquet(self.quarantine_path(feed))
+        """Set aside what was rejected from a feed, in place of the earlier rejects of the same batches."""
+        with default_settings(self.spark, MANY_FILES):
+            storage.replacing(bad_rows.hint("rebalance", "file_name"), "file_name").parquet(self.quarantine_path(feed))
+
+    def withdrawn(self) -> DataFrame:
+        """The ``tweet_id`` of every post whose text must never be stored again."""
+        return storage.read_or_empty(self.spark, self._withdrawn_path, schemas.record(tweet_id=schemas.LONG))
+
+    def withdraw(self, ids: DataFrame) -> None:
+        """Add posts to :meth:`withdrawn`."""
+        new = ids.select("tweet_id").dropna().distinct().join(self.withdrawn(), "tweet_id", "left_anti")
+        new.write.mode("append").parquet(self._withdrawn_path)
+
+    def without_withdrawn_text(self, rows: DataFrame) -> DataFrame:
+        """The rows with null for the texts of withdrawn posts, as if their fetches had returned none."""
+        if not storage.exists(self.spark, self._withdrawn_path):
+            return rows
+        marked = join_many_to_one(rows, self.withdrawn().withColumn("_withdrawn", F.lit(True)), ["tweet_id"], "left")
+        texts = [name for name in rows.columns if name.endswith("full_text")]
+        blanked = {name: F.when(F.col("_withdrawn").isNull(), F.col(name)) for name in texts}
+        return marked.withColumns(blanked).select(*rows.columns)
+
+    @property
+    def _withdrawn_path(self) -> str:
+        return f"{self.root}/withdrawn"

@@ -28,33 +28,37 @@ class SummaryTable:
 
     def finished_batches(self) -> set[str]:
         """The batches that have a row."""
-        return batch_names(self.read()) if storage.exists(self.spark, self.path) else set()
+        return batch_names(self.read()) if storage.partition_folders(self.spark, self.path, "run_no") else set()
 
-    def next_run_no(self) -> int:
-        """The number that the next appended rows will carry."""
-        return max(map(int, storage.partition_folders(self.spark, self.path, "run_no")), default=0) + 1
+    def begin_run(self) -> int:
+        """Take the next run number. It is used up even if the run adds no row."""
+        begun = f"{self.path}/_runs"
+        run_no = max(map(int, storage.partition_folders(self.spark, begun, "run_no")), default=0) + 1
+        storage.make_folder(self.spark, f"{begun}/run_no={run_no}")
+        return run_no
 
-    def append(self, rows: DataFrame) -> None:
-        """Add the rows of one run. They appear together, when the run's folder is moved into place."""
-        self._write(rows.withColumn("run_no", F.lit(self.next_run_no())))
+    def append(self, rows: DataFrame, run_no: int | None = None) -> None:
+        """Add rows to a run, by default a new one. They appear together, in one file."""
+        files = self._as_files(rows.withColumn("run_no", F.lit(run_no or self.begin_run())))
+        files.write.mode("append").partitionBy("run_no").save(self.path, CSV.name, **CSV.options)
 
-    def record(self, batches: Iterable[str], rows: DataFrame) -> None:
+    def record(self, batches: Iterable[str], rows: DataFrame, run_no: int | None = None) -> None:
         """Store the rows of ``batches``: appended if they are new, in place of their old row if they were redone."""
         batches = set(batches)
         redone = batches & self.finished_batches()
         if redone:
             self._correct(redone, rows)
         if batches - redone:
-            self.append(outside_batches(rows, redone))
+            self.append(outside_batches(rows, redone), run_no)
 
     def _correct(self, batches: set[str], rows: DataFrame) -> None:
         """Rewrite only the runs that hold these batches; each row stays with the run that first added it."""
         stored = self.read()
         runs = in_batches(stored, batches).select("file_name", "run_no")
         neighbours = outside_batches(stored, batches).join(runs, "run_no", "left_semi")
-        self._write(rows.join(runs, "file_name").unionByName(neighbours))
+        files = self._as_files(rows.join(runs, "file_name").unionByName(neighbours))
+        storage.replacing(files, "run_no").save(self.path, CSV.name, **CSV.options)
 
-    def _write(self, rows: DataFrame) -> None:
+    def _as_files(self, rows: DataFrame) -> DataFrame:
         ordered = rows.repartition("run_no").sortWithinPartitions("run_no", "file_name")
-        columns = ordered.select("file_name", *self.country.counts, "run_no")
-        storage.replacing(columns, "run_no").save(self.path, CSV.name, **CSV.options)
+        return ordered.select("file_name", *self.country.counts, "run_no")

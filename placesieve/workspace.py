@@ -2,10 +2,12 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cache
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 
 from placesieve import storage
@@ -68,6 +70,24 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     return stored, stored.agg(*(value.alias(name) for name, value in measures.items())).first()
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a function like :func:`materialize` whose tables are dropped as soon as the block ends."""
+    folder = scratch_folder(spark, "step")
+    try:
+        yield lambda rows: storage.write_and_read(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        file_system, location = storage.locate(spark, folder)
+        file_system.delete(location, True)
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """The results of steps that don't depend on each other, run at once so that one's last tasks idle no cluster."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while several actions read them; lost blocks are recomputed."""

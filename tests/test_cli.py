@@ -43,14 +43,18 @@ def test_from_zip_files_to_corpus(spark, tmp_path, run):
     outputs = Outputs(spark, f"{tmp_path}/out")
     assert run(f"export-ids {FOLDERS}")[0]["pending"] == PENDING
     assert_rows(outputs.ids.read(), [(DAY_1, 1)])
+    assert spark.read.parquet(outputs.quarantine_path("posts")).count() == 2
     assert run(CURATE) == [{"processed": [DAY_1, DAY_2], "skipped": [], "pending": PENDING}]
     assert_rows(outputs.corpus.read(), [(DAY_1, 1, "stay home", 1)])
     quarantine = spark.read.parquet(outputs.quarantine_path("posts")).select("file_name", "reason")
     assert_rows(quarantine, [(DAY_1, "not_object"), (DAY_3, "unreadable")])
 
     (tmp_path / "dumps" / f"{DAY_3}.zip").write_bytes(zipped({f"{DAY_3}.json": DUMP}))
+    assert run(CURATE)[0]["pending"] == {DAY_3: "not_fetched", DAY_4: "no_input"}
+    assert_rows(outputs.ids.read(), [(DAY_1, 1), (DAY_3, 1)])
+    (tmp_path / "payloads" / f"{DAY_3}.json").write_text("")
     assert run(CURATE) == [{"processed": [DAY_3], "skipped": [DAY_1, DAY_2], "pending": {DAY_4: "no_input"}}]
-    summary = [(DAY_1, 2, 1, 1, 1, 0, 1, 0, 1), (DAY_2, 0, 0, 0, 0, 0, 0, 0, 1), (DAY_3, 2, 1, 1, 0, 1, 0, 0, 2)]
+    summary = [(DAY_1, 2, 1, 1, 1, 0, 1, 0, 1), (DAY_2, 0, 0, 0, 0, 0, 0, 0, 1), (DAY_3, 2, 1, 1, 0, 1, 0, 0, 3)]
     assert_rows(outputs.summary.read(), summary)
     assert [batch["corpus_rows"] for batch in run("status --output {0}/out")] == [1, 0, 0]
 
@@ -69,6 +73,7 @@ def test_finished_days_can_be_redone_together_with_new_ones(spark, tmp_path, run
     run(CURATE)
     (tmp_path / "payloads" / f"{DAY_1}.json").write_text('{"id": 1, "full_text": "Again"}\n' * 2)
     (tmp_path / "dumps" / f"{DAY_3}.zip").write_bytes(zipped({f"{DAY_3}.json": DUMP}))
+    (tmp_path / "payloads" / f"{DAY_3}.json").write_text("")
     assert run(f"{CURATE} --redo")[0]["processed"] == [DAY_1, DAY_2, DAY_3]
     summary = [(DAY_1, 2, 1, 1, 2, 0, 2, 0, 1), (DAY_2, 0, 0, 0, 0, 0, 0, 0, 1), (DAY_3, 2, 1, 1, 0, 1, 0, 0, 2)]
     assert_rows(Outputs(spark, f"{tmp_path}/out").summary.read(), summary)
@@ -91,6 +96,38 @@ def test_further_fields_reach_the_merged_table(spark, tmp_path, run):
     assert_rows(merged.select("lang_x", "lang_y", "place.name", "place_raw"), [("hi", "en", "A", None)])
 
 
+def test_a_stopped_run_keeps_the_days_it_finished(spark, tmp_path, run):
+    (tmp_path / "dumps" / f"{DAY_1}.json").write_text(DUMP.removesuffix("cut off\n"))
+    (tmp_path / "dumps" / f"{DAY_2}.json").write_text("cut off")
+    fetched = {"id": 1, "id_str": "1", "geo": {"coordinates": [28.6, 77]}, "place": {"country_code": "IN"}}
+    (tmp_path / "payloads" / f"{DAY_1}.json").write_text(json.dumps(fetched))
+    day_by_day = f"{CURATE} --dump-type json --strict --commit-gib 0"
+    with pytest.raises(PySparkException, match="cut off"):
+        run(day_by_day)
+    (tmp_path / "dumps" / f"{DAY_1}.json").write_text("would stop the run if it were parsed again")
+    (tmp_path / "dumps" / f"{DAY_2}.json").write_text("")
+    assert run(day_by_day)[0]["processed"] == [DAY_2]
+    merged = Outputs(spark, f"{tmp_path}/out").merged.read()
+    assert_rows(merged.select("id_str", "geo.coordinates", "place.country_code"), [("1", [28.6, 77.0], "IN")])
+
+
+def test_recleaning_by_date_keeps_the_rejects_of_other_days(spark, tmp_path, run):
+    outputs = Outputs(spark, f"{tmp_path}/out")
+    for day in (DAY_1, DAY_2, DAY_3):
+        (tmp_path / f"{day}.csv").write_text("tweet_id,full_text,is_user_india_based\n7,Saved!,0\nbroken\n")
+    for date in ("2020-02-01", "2020-02-02"):
+        run(f"reclean --saved-csv {{0}} --output {{0}}/out --start {date} --end {date}")
+    assert outputs.corpus.batches() == {DAY_1, DAY_2}
+    assert_rows(spark.read.parquet(outputs.quarantine_path("merged")).select("file_name"), [(DAY_1,), (DAY_2,)])
+
+
+def test_an_unfinished_day_can_go_on_from_its_own_merged_table(spark, tmp_path, run):
+    outputs = Outputs(spark, f"{tmp_path}/out")
+    outputs.merged.replace(spark.createDataFrame([(DAY_4, 7, "Merged!", 0)], outputs.merged.schema))
+    assert run(f"{CURATE} --start 2020-02-04 --reuse-merged")[0]["skipped"] == [DAY_4]
+    assert_rows(outputs.corpus.read(), [(DAY_4, 7, "merged", 0)])
+
+
 def test_a_mistyped_payload_folder_finishes_nothing(run):
     with pytest.raises(FileNotFoundError):
         run(f"{CURATE}-mistyped")

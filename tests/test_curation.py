@@ -11,12 +11,12 @@ from placesieve.operators.batches import DateRange
 from placesieve.operators.corpus import build_corpus
 from placesieve.operators.payloads import withdrawn_ids
 from placesieve.operators.summary import summarize
-from placesieve.plans import resume, upkeep
+from placesieve.plans import queries, resume, upkeep
 from placesieve.plans.curation import RunReport, curate
 from placesieve.sinks.batch_table import BatchTable
 from placesieve.sinks.outputs import Outputs
 from placesieve.sinks.summary_table import SummaryTable
-from tests.support import DAY_1, DAY_2, DAY_3, DAY_4, assert_rows, files_below, frame, payload, post
+from tests.support import DAY_1, DAY_2, DAY_3, DAY_4, assert_rows, files_below, frame, payload, post, write_tables
 
 POSTS = [
     post(1, DAY_1, 1, "in", ["in", "us"]),
@@ -164,6 +164,30 @@ def test_purged_text_does_not_come_back_with_recleaning(posts, payloads, outputs
     assert sorted(outputs.merged.read().columns) == sorted(columns)
 
 
+def test_a_purge_outlasts_backfills_and_saved_files_and_corrects_the_summary(spark, posts, payloads, outputs):
+    def assert_purged():
+        assert_rows(outputs.corpus.read(), [row for row in CORPUS if row[1] != 1])
+        assert outputs.merged.read().where("full_text LIKE '%Delhi%'").isEmpty()
+        summary = [(DAY_1, 7, 4, 3, 2, 2, 0, 1), (DAY_2, 2, 2, 0, 2, 1, 2, 0), SUMMARY[2]]
+        assert_rows(outputs.summary.read().drop("run_no"), summary)
+
+    curate(posts, payloads, outputs, commit_rows=8)
+    assert_complete(outputs)
+    upkeep.purge(outputs, posts.where("tweet_id = 1"))
+    assert_purged()
+    upkeep.backfill(posts, payloads, payloads.where("id = 2"), outputs)
+    assert_purged()
+    saved = {"file_name": DAY_1, "csv_text": "tweet_id,full_text,is_user_india_based\n1,Delhi,1\n2,Mumbai day 2,0"}
+    resume.reclean_saved_files(frame(spark, schemas.MERGED_FILES, [saved]), outputs)
+    assert_purged()
+
+
+def test_a_run_that_adds_nothing_still_has_its_number(spark, tmp_path):
+    folder = write_tables(tmp_path, posts=[post(1, "en_geo_2020-04-02", 1)])
+    assert queries.curate_incremental(spark, folder).first().run_no == 2
+    assert queries.curate_restart_after_stop(spark, folder).first().finished_in == 2
+
+
 def test_date_ranges(spark):
     assert len(DateRange("2020-02-01", "2020-04-30").batches(spark)) == 90
     assert DateRange("2020-02-01", "2020-02-01", with_update_batch=True).batches(spark) == [DAY_1, UPDATE_BATCH]

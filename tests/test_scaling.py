@@ -5,6 +5,7 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from placesieve import workspace
@@ -14,8 +15,10 @@ from placesieve.operators.corpus import build_corpus
 from placesieve.operators.joins import join_many_to_one
 from placesieve.operators.pairs import pairs_in_lists
 from placesieve.operators.payloads import merge_payloads
-from placesieve.operators.refine import refine
+from placesieve.plans.curation import curate
+from placesieve.sinks.outputs import Outputs
 from placesieve.sources import queries as sources
+from placesieve.sources.archives import parse_archives
 from placesieve.sources.json_lines import parse_post_lines
 from placesieve.sources.rejects import valid_rows
 from placesieve.sources.tables import Tables
@@ -87,11 +90,29 @@ def test_a_hot_id_keeps_its_post_in_a_batch_that_fetched_nothing(spark, hot_rows
     assert_rows(merged, [(0, "a", 10_000, 10_000), (0, "b", 1, 0), (1, "a", 1, 1), (3, "a", 1, 0)])
 
 
-def test_deduplicating_and_merging_shuffle_each_side_once(spark, sample_dir, plan_of):
-    tables = Tables(spark, sample_dir)
-    with sql_settings(spark, AS_IF_LARGE):
-        plan = plan_of(merge_payloads(refine(tables.posts()), tables.payloads()))
-    assert plan.count("hashpartitioning") == 2
+def test_planning_a_merge_runs_no_job(spark):
+    keys = F.when(F.col("id") >= 0, F.raise_error("was read")).otherwise(F.col("id")).alias("id")
+    unreadable = spark.range(3).select(keys, F.lit("a").alias("file_name"))
+    assert merge_payloads(unreadable.withColumnRenamed("id", "tweet_id"), unreadable).columns
+
+
+def test_a_run_deduplicates_once_cleans_once_and_caches_nothing(spark, awkward_dir, tmp_path, monkeypatch):
+    plans, save = [], DataFrameWriter.save
+
+    def explain_and_save(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().sparkPlan().toString())
+        save(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "save", explain_and_save)
+    tables = Tables(spark, awkward_dir)
+    curate(tables.posts(), tables.payloads(), Outputs(spark, str(tmp_path)))
+    assert [sum(mark in plan for plan in plans) for mark in ("row_number()", "https?://", "InMemoryTable")] == [1, 1, 0]
+
+
+def test_an_archive_is_inflated_once(spark, awkward_dir, plan_of):
+    parsed = parse_archives(Tables(spark, awkward_dir).post_archives()).select("tweet_id")
+    parsed.collect()
+    assert "ReusedExchange" in plan_of(parsed)
 
 
 @pytest.mark.parametrize(
