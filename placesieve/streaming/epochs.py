@@ -1,12 +1,14 @@
 """Tables that a stream writes exactly once per micro-batch."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from placesieve import schemas, storage
+from placesieve.session import MANY_FILES, default_settings
 
 
 @dataclass(frozen=True)
@@ -34,8 +36,9 @@ class EpochTable:
 
     def at(self, epoch: int) -> DataFrame:
         """The rows of one epoch."""
-        rows = self._stored().where((F.col("slot") == self._slot(epoch)) & (F.col("epoch") == epoch))
-        return rows.drop("slot", "epoch")
+        schema = schemas.record(self.schema, epoch=schemas.LONG)
+        rows = storage.read_or_empty(self.spark, f"{self.path}/slot={self._slot(epoch)}", schema)
+        return rows.where(F.col("epoch") == epoch).drop("epoch")
 
     def apart_from(self, epoch: int) -> DataFrame:
         """The rows of all other epochs with their ``epoch``: without what a stopped try of this one left."""
@@ -52,3 +55,40 @@ class EpochTable:
     def _stored(self) -> DataFrame:
         schema = schemas.record(self.schema, epoch=schemas.LONG, slot=schemas.LONG)
         return storage.read_or_empty(self.spark, self.path, schema)
+
+
+@dataclass(frozen=True)
+class ShelvedLog:
+    """A log like :class:`EpochTable` whose rows are filed on *shelves*, such as days or ranges of ids.
+
+    A delivery opens only the shelves that its own rows belong to, so its cost doesn't grow with the history.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+
+    def put(self, rows: DataFrame, shelf: Column, epoch: int) -> None:
+        """Store the rows of an epoch, each on its ``shelf``. A generator files a row on several."""
+        filed = rows.select(*self.schema.names, shelf.alias("shelf"), F.lit(epoch).alias("epoch"))
+        with default_settings(rows.sparkSession, MANY_FILES):
+            storage.replacing(filed.hint("rebalance", "shelf"), "shelf", "epoch").parquet(self.path)
+
+    def read(self) -> DataFrame:
+        """All stored rows with their ``epoch``."""
+        return self._open(self._folders().values())
+
+    def before(self, epoch: int, rows: DataFrame, shelf: Column) -> DataFrame:
+        """What earlier epochs stored on the shelves of ``rows``, with its ``epoch``."""
+        touched = {str(name) for (name,) in rows.select(shelf).distinct().collect()}
+        folders = [folder for name, folder in self._folders().items() if name in touched]
+        return self._open(folders).where(F.col("epoch") < epoch)
+
+    def _folders(self) -> dict[str, str]:
+        return storage.partition_folders(self.spark, self.path, "shelf")
+
+    def _open(self, folders: Collection[str]) -> DataFrame:
+        schema = schemas.record(self.schema, shelf=schemas.TEXT, epoch=schemas.LONG)
+        if not folders:
+            return storage.empty_table(self.spark, schema).drop("shelf")
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).drop("shelf")

@@ -16,15 +16,16 @@ def landing_tables(spark: SparkSession, folder: str, schema: StructType) -> Data
     return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(folder)
 
 
-def landing_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The zip files that land anywhere below a folder, identified by the hash of their path."""
+def landing_archives(spark: SparkSession, folder: str, files_per_delivery: int = 64) -> DataFrame:
+    """The ``path`` of each zip file that lands anywhere below a folder, identified by its hash.
+
+    Tasks open the files themselves, so there is no limit to their size.
+    """
     schema = "path string, modificationTime timestamp, length long, content binary"
-    files = spark.readStream.load(folder, "binaryFile", schema, pathGlobFilter="*.zip", recursiveFileLookup=True)
+    options = {"pathGlobFilter": "*.zip", "recursiveFileLookup": True, "maxFilesPerTrigger": files_per_delivery}
     path = F.col("_metadata.file_path")
-    return files.select(
-        F.xxhash64(path).alias("archive_id"),
-        batch_of_file(path).alias("file_name"),
-        F.col("content").alias("zip_bytes"),
+    return spark.readStream.load(folder, "binaryFile", schema, **options).select(
+        F.xxhash64(path).alias("archive_id"), batch_of_file(path).alias("file_name"), path.alias("path")
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql.types import BooleanType
 
 from placesieve.country import INDIA, Country
 from placesieve.functions.dates import epoch_micros
-from placesieve.operators.batches import batch_names, in_batches, union_batches
+from placesieve.operators.batches import union_batches
 from placesieve.operators.dedup import POST_KEY
 from placesieve.operators.joins import join_many_to_one
 from placesieve.operators.payloads import keyed_like_posts
@@ -23,6 +23,9 @@ _POST = record(file_name=TEXT, tweet_id=LONG, created_at=UTC_TIME)
 _PAYLOAD_COLUMNS = [*POST_KEY, "fetched_at", "full_text"]
 _OUTCOME = record(_POST, fetched_at=UTC_TIME, full_text=TEXT, status=TEXT)
 
+# Ids begin with their time, so those that differ only in so many last bits come from the same three days.
+_ID_RANGE_BITS = 50
+
 # The epoch under which the posts still waiting at the very end are stored. No micro-batch has it.
 _CLOSING_EPOCH = -1
 
@@ -32,13 +35,14 @@ class FetchQueueStream(StreamJob):
 
     def __init__(self, posts: DataFrame, folder: str, country: Country = INDIA) -> None:
         super().__init__(keep_matching(flagged_arrivals(posts, country, "seq"), country), folder)
-        self._queue = self._table("queue", record(tweet_id=LONG, file_name=TEXT, seq=LONG))
+        self._queue = self._shelved("queue", record(tweet_id=LONG, file_name=TEXT, seq=LONG))
 
     def apply(self, delivery: DataFrame, epoch: int) -> None:
         posts = self._receive(delivery, epoch)
-        # Ids grow with time, so this bound lets the scan skip most of the older queue files.
-        queued = self._queue.apart_from(epoch).where(F.col("tweet_id") >= posts.agg(F.min("tweet_id")).scalar())
-        self._queue.put(first_per_group(posts, ["tweet_id"], ["seq"]).join(queued, "tweet_id", "left_anti"), epoch)
+        id_range = F.shiftright("tweet_id", _ID_RANGE_BITS)
+        queued = self._queue.before(epoch, posts, id_range)
+        new = first_per_group(posts, ["tweet_id"], ["seq"]).join(queued, "tweet_id", "left_anti")
+        self._queue.put(new, id_range, epoch)
 
     def read(self) -> DataFrame:
         return self._queue.read().drop("epoch")
@@ -63,20 +67,18 @@ class FetchDeadlineStream(StreamJob):
         dated = keep_matching(flagged_arrivals(posts, country, "created_at"), country).select(*_POST.names).dropna()
         changes = union_batches(dated, keyed_like_posts(payloads).select(*_PAYLOAD_COLUMNS))
         super().__init__(changes, folder)
-        self._log = self._table("arrivals", changes.schema)
+        self._log = self._shelved("arrivals", changes.schema)
         self._waiting = self._table("waiting", record(_POST, overdue=BooleanType()), keep=2)
         self._outcomes = self._table("outcomes", _OUTCOME)
         self._due = F.col("created_at") + F.lit(deadline)
         self._clock: int | None = None
 
     def apply(self, delivery: DataFrame, epoch: int) -> None:
-        new = self._log.put(delivery, epoch)
+        new = self._receive(delivery, epoch)
+        self._log.put(new, F.col("file_name"), epoch)
         new_posts, new_payloads = self._split(new)
-        old_posts, _ = self._split(self._log.apart_from(epoch))
-        _, all_payloads = self._split(self._log.read())
-        pairs = self._pairs(new_posts, in_batches(all_payloads, batch_names(new_posts))).unionByName(
-            self._pairs(in_batches(old_posts, batch_names(new_payloads)), new_payloads)
-        )
+        old_posts, old_payloads = self._split(self._log.before(epoch, new, F.col("file_name")))
+        pairs = self._pairs(new_posts, old_payloads.union(new_payloads)).union(self._pairs(old_posts, new_payloads))
         with cached(pairs):
             waiting = self._waiting.put(
                 union_batches(self._waiting.at(epoch - 1).where("NOT overdue"), new_posts)

@@ -8,7 +8,6 @@ from placesieve.schemas import LONG, POST_JSON, TEXT, record
 from placesieve.sources.archives import parse_archives
 from placesieve.sources.rejects import bad_rows, rejects_archive, valid_rows
 from placesieve.streaming.job import StreamJob
-from placesieve.workspace import cached
 
 _ARCHIVE = record(archive_id=LONG, file_name=TEXT)
 _LINE = record(_ARCHIVE, line_no=LONG)
@@ -24,9 +23,9 @@ class ArchiveStream(StreamJob):
         self._seen = self._table("archives", _ARCHIVE)
 
     def apply(self, delivery: DataFrame, epoch: int) -> None:
-        with cached(parse_archives(delivery)) as parsed:
-            self.posts.put(valid_rows(parsed), epoch)
-            self.quarantine.put(bad_rows(parsed), epoch)
+        parsed = self._receive(parse_archives(delivery), epoch)
+        self.posts.put(valid_rows(parsed), epoch)
+        self.quarantine.put(bad_rows(parsed), epoch)
         self._seen.put(delivery, epoch)
 
     def read(self) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from placesieve.session import default_settings, local_settings
-from placesieve.streaming.epochs import EpochTable
+from placesieve.streaming.epochs import EpochTable, ShelvedLog
 
 # State holds every id seen, so it belongs on the executors' disks instead of their heaps.
 _STATE_SETTINGS = {
@@ -71,6 +71,9 @@ class StreamJob(ABC):
     def _table(self, name: str, schema: StructType, keep: int | None = None) -> EpochTable:
         return EpochTable(self.spark, f"{self.folder}/{name}", schema, keep)
 
+    def _shelved(self, name: str, schema: StructType) -> ShelvedLog:
+        return ShelvedLog(self.spark, f"{self.folder}/{name}", schema)
+
     def _receive(self, delivery: DataFrame, epoch: int) -> DataFrame:
         """Store a micro-batch, so that its state is updated once and later steps are planned adaptively."""
         return self._table("delivery", delivery.schema, keep=1).put(delivery, epoch)

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placesieve.country import INDIA, Country
@@ -17,6 +17,12 @@ _WINDOW = record(window_start=UTC_TIME, country_code=TEXT, post_count=LONG, loca
 _SESSION = record(user_id=LONG, session_start=UTC_TIME, session_end=UTC_TIME, post_count=LONG, matching_posts=LONG)
 
 
+def _session_days(margin: timedelta = timedelta()) -> Column:
+    """A row for each day that a session, widened by ``margin``, touches."""
+    first, last = F.col("session_start") - F.lit(margin), F.col("session_end") + F.lit(margin)
+    return F.explode(F.sequence(F.unix_date(first.cast("date")), F.unix_date(last.cast("date"))))
+
+
 class CountryWindowStream(StreamJob):
     """Counts the posts that mention each country in sliding windows of post time, however late they come."""
 
@@ -48,13 +54,14 @@ class SessionStream(StreamJob):
     """Keeps every author's sessions current. A late post may extend a session or join two into one.
 
     Sessions are about as many as posts, so the table is never rewritten. A delivery appends new versions of the
-    sessions near its posts, and a version without posts for each session that another one swallowed.
+    sessions near its posts, and a version without posts for each session that another one swallowed. Versions
+    are filed under the days they span, so a very late post costs the reading of one more day.
     """
 
     def __init__(self, posts: DataFrame, folder: str, country: Country = INDIA, gap: timedelta = SESSION_GAP) -> None:
         flagged = posts.withColumn("matches", mentions_country(country))
         super().__init__(first_arrivals(flagged, ["tweet_id"], "user_id", "created_at", "matches").dropna(), folder)
-        self._versions = self._table("sessions", _SESSION)
+        self._versions = self._shelved("sessions", _SESSION)
         self._gap = gap
 
     def apply(self, delivery: DataFrame, epoch: int) -> None:
@@ -62,10 +69,9 @@ class SessionStream(StreamJob):
         reach = spans.groupBy("user_id").agg(
             (F.min("session_start") - gap).alias("earliest"), (F.max("session_end") + gap).alias("latest")
         )
-        # A session's end never moves back, so whenever one of its versions passes this filter the latest does.
+        # A session's end never moves back, so whenever one of its versions is found here, so is the latest.
         nearby = (
-            self._versions.apart_from(epoch)
-            .where(F.col("session_end") >= spans.agg(F.min("session_start") - gap).scalar())
+            self._versions.before(epoch, spans, _session_days(self._gap))
             .join(reach, "user_id")
             .where((F.col("session_end") >= F.col("earliest")) & (F.col("session_start") <= F.col("latest")))
         )
@@ -82,7 +88,7 @@ class SessionStream(StreamJob):
                 F.sum(F.col("matching_posts") * counts_here).alias("matching_posts"),
             )
         )
-        self._versions.put(versions.withColumnRenamed("start", "session_start"), epoch)
+        self._versions.put(versions.withColumnRenamed("start", "session_start"), _session_days(), epoch)
 
     def read(self) -> DataFrame:
         return self._current(self._versions.read())

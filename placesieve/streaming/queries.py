@@ -25,7 +25,7 @@ def _payloads(replay: Replay, tables: Tables) -> DataFrame:
 def stream_curate_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus, built up while the posts arrive."""
     tables, replay = Tables(spark, data_dir), Replay(spark)
-    return replay.run(CorpusStream(_posts(replay, tables), tables.payload_texts(), new_folder(spark, "corpus-stream")))
+    return replay.run(CorpusStream(_posts(replay, tables), tables.payloads(), new_folder(spark, "corpus-stream")))
 
 
 def stream_batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:

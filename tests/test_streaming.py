@@ -1,6 +1,8 @@
 """The streaming jobs when they are stopped at the worst moment and their input is cut in other ways."""
 
 from collections import defaultdict
+from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,12 +13,13 @@ from placesieve.functions.dates import epoch_micros
 from placesieve.sources.tables import Tables
 from placesieve.streaming import queries
 from placesieve.streaming.curation import CorpusStream, SummaryStream
+from placesieve.streaming.epochs import ShelvedLog
 from placesieve.streaming.feeds import Replay, landing_archives, landing_tables
 from placesieve.streaming.fetching import FetchDeadlineStream, FetchQueueStream
 from placesieve.streaming.ingest import ArchiveStream
 from placesieve.streaming.monitoring import CountryWindowStream, SessionStream
 from tests import by_hand
-from tests.support import DAY_1, DAY_2, assert_rows, run_sql, zipped
+from tests.support import DAY_1, DAY_2, assert_rows, files_below, payload, post, run_sql, write_tables, zipped
 
 
 def stop_after_writing(job):
@@ -79,6 +82,45 @@ def test_two_streams_may_interleave_in_any_way(spark, awkward_dir, tmp_path, nam
     assert_rows(job.read(), run_sql(sql_definition(name), awkward_dir))
 
 
+def test_after_twenty_deliveries_a_very_late_row_opens_just_one_more_shelf(spark, tmp_path):
+    log, shelf = ShelvedLog(spark, str(tmp_path), spark.range(1).schema), F.expr("id div 10")
+    for epoch in range(20):
+        log.put(spark.range(10 * epoch, 10 * epoch + 2, numPartitions=1), shelf, epoch)
+    nearby = log.before(20, spark.range(5, 200, 190), shelf)
+    assert_rows(nearby, [(0, 0), (1, 0), (190, 19), (191, 19)])
+    assert len(nearby.inputFiles()) == 2 and log.read().count() == 40
+
+
+def test_a_late_post_joins_sessions_exactly_thirty_minutes_away_without_reading_the_days_between(spark, tmp_path):
+    midnight, gap = datetime(2020, 2, 2), timedelta(minutes=30)
+    times = [midnight - gap, midnight + gap, midnight + 2 * gap + timedelta(microseconds=1)]
+    times += [midnight + timedelta(days=day, hours=12) for day in range(1, 20)] + [midnight]
+    folder = write_tables(tmp_path, posts=[post(n, DAY_1, n, user_id=1, created_at=at) for n, at in enumerate(times)])
+    replay = Replay(spark, deliveries=2)
+    job = SessionStream(replay.stream(Tables(spark, folder).posts(), F.expr("int(seq > 20)")), f"{tmp_path}/out")
+    replay.deliver(0)
+    job.catch_up()
+    between = {Path(file): Path(file).read_bytes() for file in sorted(files_below(tmp_path / "out/sessions"))[2:]}
+    assert len(between) == 18
+    for file in between:
+        file.write_bytes(b"unreadable on purpose")
+    replay.deliver(1)
+    job.catch_up()
+    for file, content in between.items():
+        file.write_bytes(content)
+    expected = [(1, times[0], times[1], 3, 3), *((1, at, at, 1, 1) for at in times[2:-1])]
+    assert_rows(job.read(), expected)
+
+
+def test_the_deadline_includes_exactly_seventy_two_hours(spark, tmp_path):
+    created, tick = datetime(2020, 3, 7), timedelta(microseconds=1)
+    due = created + timedelta(hours=72)
+    fetches = [payload(DAY_1, n, "text", at) for n, at in enumerate([created - tick, created, due, due + tick])]
+    folder = write_tables(tmp_path, posts=[post(n, DAY_1, n, created_at=created) for n in range(4)], payloads=fetches)
+    outcomes = queries.stream_join_payloads(spark, folder).select("tweet_id", "status")
+    assert_rows(outcomes, enumerate(["overdue", "fetched", "fetched", "overdue"]))
+
+
 def test_rows_that_are_sent_twice_count_once(spark, awkward_dir, tmp_path):
     posts, landing = Tables(spark, awkward_dir).posts(), tmp_path / "landing"
     landing.mkdir()
