@@ -19,6 +19,8 @@ from placesieve.workspace import materialize_measured, new_folder
 
 FIRST_TEST_BATCH = "en_geo_2020-04-01"
 
+_FEATURES = 1 << 17
+
 
 def _train_or_test(first_test_batch: str) -> Column:
     return F.when(F.col("file_name") < first_test_batch, "train").otherwise("test")
@@ -27,17 +29,16 @@ def _train_or_test(first_test_batch: str) -> Column:
 def with_probability(rows: DataFrame, label: str, name: str, penalty: float = 10.0) -> DataFrame:
     """Replace ``tokens`` by the probability of ``label`` 1, learned from the rows whose ``role`` is ``train``.
 
-    Tokens are hashed into about twice as many buckets as there are examples, and a million at most, which bounds
-    the model whatever the vocabulary. ``penalty`` is the precision of a normal prior on the weights, so it matters
-    less the more examples there are. Without examples of both labels the probability is 0.5.
+    Tokens are hashed to a fixed width, which bounds the model whatever the vocabulary. ``penalty`` is the precision
+    of a normal prior on the weights, so it matters less the more examples there are. Without examples of both labels
+    the probability is 0.5.
     """
     trains = F.col("role") == "train"
     rows, seen = materialize_measured(rows, examples=F.count_if(trains), ones=F.count_if(trains & (F.col(label) == 1)))
     kept = rows.drop("tokens").columns
     if seen.ones in (0, seen.examples):
         return rows.select(*kept, F.lit(0.5).alias(name))
-    buckets = 1 << min(max(seen.examples.bit_length() + 1, 12), 20)
-    examples = HashingTF(inputCol="tokens", outputCol="features", numFeatures=buckets, binary=True).transform(rows)
+    examples = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_FEATURES, binary=True).transform(rows)
     learner = LogisticRegression(labelCol=label, regParam=penalty / seen.examples, standardization=False, tol=1e-4)
     # Applying the stored model leaves its training summary behind, which holds the session and can't go to tasks.
     path = new_folder(rows.sparkSession, f"{name}-model")
@@ -66,7 +67,7 @@ def _metadata_tokens() -> Column:
         "author_country": F.col("user_location.country_code"),
         "author_city_known": F.col("user_location.city").isNotNull(),
         "place_tagged": F.col("place.country_code").isNotNull(),
-        "mentions": F.least(F.array_size("tweet_locations.country_code"), F.lit(8)),
+        "mentions": F.ceil(F.log2(F.array_size("tweet_locations.country_code"))),
     }
     return F.array(*(F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in traits.items()))
 

@@ -5,6 +5,9 @@ The groups maximise modularity in the manner of Blondel et al., "Fast unfolding
 propagation would not do, because a few much-mentioned cities would pull everything into one group.
 """
 
+import itertools
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,8 +18,8 @@ from placesieve.operators.joins import join_many_to_one
 from placesieve.operators.pairs import count_items, count_lists, pairs_in_lists
 from placesieve.workspace import materialize, materialize_measured
 
-# The cities of a longer list are not paired.
-_MAX_PAIRED_CITIES = 8
+# A smaller rise of modularity counts as none.
+_MIN_RISE = 1e-3
 
 
 def _relabel(edges: DataFrame, end: str, groups: DataFrame) -> DataFrame:
@@ -44,35 +47,56 @@ def _may_move(sweep: int) -> Column:
 
 
 def _move_nodes(edges: DataFrame, groups: DataFrame, total_weight: float, sweep: int) -> DataFrame:
-    """Move nodes to the group that raises modularity most."""
-    to_groups = _sum_weights(_relabel(edges.where(F.col("source") != F.col("target")), "target", groups))
-    volumes = groups.groupBy(F.col("group").alias("target")).agg(F.sum("degree").alias("volume"))
+    """Move nodes to the group that raises modularity most.
+
+    Each also has its ``old_group`` and its ``fit`` there. The fits add up to the modularity before the move, apart
+    from a constant. ``missed`` is the rise that a node had to forgo because it wasn't its turn.
+    """
     staying = groups.select(F.col("node").alias("source"), F.col("group").alias("target"), F.lit(0.0).alias("weight"))
-    options = join_many_to_one(to_groups.unionByName(staying), volumes, ["target"]).withColumnRenamed("source", "node")
+    links = _relabel(edges.where(F.col("source") != F.col("target")), "target", groups)
+    to_groups = _sum_weights(links.unionByName(staying))
+    volumes = groups.groupBy(F.col("group").alias("target")).agg(F.sum("degree").alias("volume"))
+    options = join_many_to_one(to_groups, volumes, ["target"]).withColumnRenamed("source", "node")
     stays = F.col("target") == F.col("group")
     others = F.col("volume") - F.when(stays, F.col("degree")).otherwise(0.0)
     gain = F.col("weight") - F.col("degree") * others / total_weight
-    preference = F.struct(F.round(gain, 9), stays, -F.col("target"))
+    allowed = stays | _may_move(sweep)
     return (
         join_many_to_one(options, groups, ["node"])
-        .where(stays | _may_move(sweep))
-        .groupBy("node", "degree")
-        .agg(F.max_by("target", preference).alias("group"))
+        .groupBy("node", "degree", F.col("group").alias("old_group"))
+        .agg(
+            F.max_by("target", F.when(allowed, F.struct(F.round(gain, 9), stays, -F.col("target")))).alias("group"),
+            (F.max(F.when(stays, gain)) / total_weight).alias("fit"),
+            ((F.max(gain) - F.max(F.when(allowed, gain))) / total_weight).alias("missed"),
+        )
     )
 
 
-def find_communities(edges: DataFrame, levels: int = 3, sweeps: int = 4) -> DataFrame:
-    """``node`` and ``group`` for both ends of undirected edges that have a ``weight``."""
+def _settle(edges: DataFrame, total_weight: float, sweeps: Iterator[int]) -> DataFrame | None:
+    """The best groups that moving single nodes reaches; none if they are no better than leaving each alone."""
+    degrees = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
+    groups, best, best_fit, stood_still = degrees.withColumn("group", F.col("node")), None, None, False
+    measures = {"fit": F.sum("fit"), "missed": F.sum("missed"), "moves": F.count_if(F.expr("old_group <> `group`"))}
+    while True:
+        moved, state = materialize_measured(_move_nodes(edges, groups, total_weight, next(sweeps)), **measures)
+        if best_fit is None:
+            best_fit = state.fit
+        elif state.fit >= best_fit + _MIN_RISE:
+            best, best_fit = groups, state.fit
+        elif not stood_still:
+            return groups if best is not None and state.fit > best_fit else best
+        if state.moves == 0 and state.missed < _MIN_RISE:
+            return best
+        groups, stood_still = moved.select("node", "degree", "group"), state.moves == 0
+
+
+def find_communities(edges: DataFrame) -> DataFrame:
+    """``node`` and ``group`` for both ends of undirected edges with a ``weight``, once modularity stops rising."""
     edges, graph = materialize_measured(_sum_weights(both_directions(edges)), weight=F.sum("weight"))
-    membership = edges.select(F.col("source").alias("node"), "source").distinct()
-    for level in range(levels if graph["weight"] else 0):
-        degrees = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
-        groups = degrees.withColumn("group", F.col("node"))
-        for sweep in range(level * sweeps, (level + 1) * sweeps):
-            groups = materialize(_move_nodes(edges, groups, graph["weight"], sweep))
+    membership, sweeps = edges.select(F.col("source").alias("node"), "source").distinct(), itertools.count()
+    while graph["weight"] and (groups := _settle(edges, graph["weight"], sweeps)) is not None:
         membership = _relabel(membership, "source", groups)
-        if level + 1 < levels:
-            edges = materialize(_sum_weights(_relabel(_relabel(edges, "source", groups), "target", groups)))
+        edges = materialize(_sum_weights(_relabel(_relabel(edges, "source", groups), "target", groups)))
     return membership.select("node", F.col("source").alias("group"))
 
 
@@ -81,17 +105,9 @@ def _node(column: str) -> Column:
 
 
 def _links(lists: DataFrame) -> DataFrame:
-    """Weighted edges from counted lists of cities; a post that names n of them gives a weight of n / 2 in all.
-
-    A short list links each two of its cities. A long one becomes a node itself and is linked to each of its cities,
-    so that edges grow in proportion to mentions.
-    """
-    length = F.size("items")
-    short = lists.where(length.between(2, _MAX_PAIRED_CITIES)).withColumn("weight", F.col("posts") / (length - 1))
-    pairs = pairs_in_lists(short).select(_node("item_a").alias("source"), _node("item_b").alias("target"), "weight")
-    long = lists.where(length > _MAX_PAIRED_CITIES).withColumn("source", _node("items"))
-    spokes = long.select("source", F.explode("items").alias("item"), (F.col("posts") / 2).alias("weight"))
-    return pairs.unionByName(spokes.select("source", _node("item").alias("target"), "weight"))
+    """An edge between each two cities of a counted list; a post that names n of them weighs n / 2 in all."""
+    weighted = lists.withColumn("weight", F.try_divide("posts", F.size("items") - 1))
+    return pairs_in_lists(weighted).select(_node("item_a").alias("source"), _node("item_b").alias("target"), "weight")
 
 
 def city_communities(posts: DataFrame) -> DataFrame:

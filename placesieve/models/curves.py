@@ -1,5 +1,7 @@
 """States grouped by when attention to them rose and fell, by k-means."""
 
+import itertools
+import json
 from datetime import date
 
 import numpy as np
@@ -11,8 +13,8 @@ from placesieve.functions.locations import mentioned_states
 from placesieve.operators.dedup import distinct_posts
 from placesieve.workspace import materialize
 
-_SEEDING_SAMPLE = 5_000
-_SEEDING_TRIALS = 40
+# After so many iterations side by side, only the best start goes on.
+_TRIAL_ITERATIONS = 6
 _TOLERANCE = 1e-10
 
 
@@ -34,29 +36,34 @@ def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
 
 
-def _seeding_trial(sample: np.ndarray, clusters: int, random: np.random.Generator) -> np.ndarray:
-    """Centres drawn as in k-means++ and improved on the sample; fewer if it has fewer different points."""
-    centres = random.choice(sample, 1)
-    while len(centres) < clusters and (gaps := _squared_distances(sample, centres).min(axis=1)).any():
-        centres = np.vstack([centres, random.choice(sample, p=gaps / gaps.sum())])
-    for _ in range(15):
-        nearest = _squared_distances(sample, centres).argmin(axis=1)
-        centres = np.array([sample[nearest == index].mean(axis=0) for index in np.unique(nearest)])
-    return centres
-
+def _assign(curves: DataFrame, starts: list[np.ndarray]) -> DataFrame:
+    """For each curve and each ``start``'s centres, the nearest one and the squared distance to it."""
 
-def _assign(curves: DataFrame, centres: np.ndarray) -> DataFrame:
     def squared_distance(centre: Column) -> Column:
         return F.aggregate(F.zip_with("curve", centre, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda a, b: a + b)
 
-    distances = F.transform(F.array(*(F.lit(centre) for centre in centres)), squared_distance)
-    return curves.withColumn("distances", distances).select(
+    listed = F.from_json(F.lit(json.dumps([centres.tolist() for centres in starts])), "array<array<array<double>>>")
+    distances = F.transform(listed, lambda centres: F.transform(centres, squared_distance))
+    return curves.select("*", F.posexplode(distances).alias("start", "distances")).select(
         *curves.columns,
+        "start",
         (F.array_position("distances", F.array_min("distances")) - 1).cast("int").alias("cluster_id"),
         F.array_min("distances").alias("distance"),
     )
 
 
+def _first_centres(curves: DataFrame, any_curve: list[float], clusters: int, starts: int) -> list[np.ndarray]:
+    """k-means++ for all starts at once: each pass draws one more centre per start, far curves being likelier."""
+    centres = [np.array([any_curve])] * starts
+    for turn in range(clusters):
+        uniform = (F.pmod(F.xxhash64(F.lit(turn), "start", *curves.columns), F.lit(2**40)) + 0.5) / 2**40
+        luck = (F.col("distance") if turn else F.lit(1.0)) / -F.log(uniform)
+        drawn = _assign(curves, centres).where(luck > 0).groupBy("start").agg(F.max_by("curve", luck))
+        for start, curve in drawn.collect():
+            centres[start] = np.vstack([centres[start][:turn], curve])
+    return centres
+
+
 def _next_centres(groups: list[Row], clusters: int) -> np.ndarray:
     """The groups' means, with one change if the worst-fitting curve deserves a centre of its own.
 
@@ -74,28 +81,27 @@ def _next_centres(groups: list[Row], clusters: int) -> np.ndarray:
     return means
 
 
-def cluster_curves(curves: DataFrame, clusters: int = 4, sample_size: int = _SEEDING_SAMPLE) -> DataFrame:
+def cluster_curves(curves: DataFrame, clusters: int = 4, starts: int = 40) -> DataFrame:
     """Add each curve's ``cluster_id`` and its squared ``distance`` to the cluster's mean.
 
-    One start often ends in a poor split, and many starts would each cost many passes. So the starting centres are
-    the best of many trials on a sample of bounded size; from there, Lloyd's iterations run on all curves in Spark
-    until nothing moves.
+    One start often ends in a poor split, so many share the first passes over all curves, with the start's number as
+    a column. The best then runs Lloyd's iterations until nothing moves. Only centres are collected.
     """
     curves = materialize(curves)
-    sample = np.array([row.curve for row in curves.orderBy(F.xxhash64(*curves.columns)).limit(sample_size).collect()])
-    if len(sample) == 0:
-        return _assign(curves, np.zeros((1, 1)))
-    random = np.random.default_rng(0)
-    trials = (_seeding_trial(sample, clusters, random) for _ in range(_SEEDING_TRIALS))
-    centres = min(trials, key=lambda trial: _squared_distances(sample, trial).min(axis=1).sum())
+    if (first := curves.first()) is None:
+        return _assign(curves, []).drop("start")
+    trials = _first_centres(curves, first.curve, clusters, starts)
     statistics = (
-        F.array(*(F.avg(F.col("curve")[week]) for week in range(sample.shape[1]))).alias("mean"),
+        F.array(*(F.avg(F.col("curve")[week]) for week in range(len(first.curve)))).alias("mean"),
         F.count("*").alias("size"),
+        F.sum("distance").alias("cost"),
         F.max(F.struct("distance", "curve")).alias("outlier"),
     )
-    while True:
-        assigned = _assign(curves, centres)
-        moved = _next_centres(sorted(assigned.groupBy("cluster_id").agg(*statistics).collect()), clusters)
-        if moved.shape == centres.shape and np.allclose(moved, centres, rtol=0, atol=_TOLERANCE):
-            return assigned
-        centres = moved
+    for iteration in itertools.count(1):
+        rows = sorted(_assign(curves, trials).groupBy("start", "cluster_id").agg(*statistics).collect())
+        splits = [list(groups) for _, groups in itertools.groupby(rows, lambda row: row.start)]
+        if iteration >= _TRIAL_ITERATIONS:
+            splits = [min(splits, key=lambda groups: round(sum(group.cost for group in groups), 9))]
+        before, trials = trials[splits[0][0].start], [_next_centres(groups, clusters) for groups in splits]
+        if len(trials) == 1 and trials[0].shape == before.shape and np.abs(trials[0] - before).max() <= _TOLERANCE:
+            return _assign(curves, [before]).drop("start")

@@ -13,7 +13,7 @@ from placesieve.sources.tables import Tables
 def predict_author_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every released post, the probability that a local author wrote it, also where the profile doesn't say."""
     tables = Tables(spark, data_dir)
-    return classifiers.predict_author_origin(tables.posts(), tables.payload_texts())
+    return classifiers.predict_author_origin(tables.posts(), tables.payloads())
 
 
 def predict_text_loss(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,10 +41,10 @@ def place_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 def corpus_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topics of the corpus and their weekly shares among local and other authors."""
     tables = Tables(spark, data_dir)
-    return topics.weekly_topics(build_corpus(tables.posts(), tables.payload_texts()))
+    return topics.weekly_topics(build_corpus(tables.posts(), tables.payloads()))
 
 
 def related_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each common term of the corpus, the ten terms that are used most like it."""
+    """For every term in five or more texts, the ten terms that are used most like it."""
     tables = Tables(spark, data_dir)
-    return similarity.related_terms(build_corpus(tables.posts(), tables.payload_texts()))
+    return similarity.related_terms(build_corpus(tables.posts(), tables.payloads()))

@@ -1,8 +1,9 @@
-"""Terms that are used like given keywords, to widen a search.
+"""Terms that are used alike, to widen a search.
 
-A term is described by its positive pointwise mutual information with the common terms near it, reduced by a
-singular value decomposition (Levy, Goldberg and Dagan, "Improving Distributional Similarity with Lessons Learned
-from Word Embeddings", 2015). That takes one counting pass and no training loop.
+A term is described by its positive pointwise mutual information with the terms near it, reduced by a singular
+value decomposition (Levy, Goldberg and Dagan, "Improving Distributional Similarity with Lessons Learned from Word
+Embeddings", 2015). All contexts are hashed to a fixed width, so the decomposition needs only a Gram matrix of fixed
+size, which the tasks add up. Neighbours meet in buckets cut by random hyperplanes.
 """
 
 import sys
@@ -15,105 +16,125 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placesieve.models.vocabulary import commonest, term_frequencies, with_content_terms
+from placesieve.models.vocabulary import term_frequencies, with_content_terms
 from placesieve.operators.ranking import top_per_group
-from placesieve.workspace import materialize
+from placesieve.workspace import materialize, task_count
 
 # The task code travels with the job, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_CONTEXTS = 1_000
-_DIMENSIONS = 48
+_CONTEXTS = 1_024
+_DIMENSIONS = 32
 _REACH = 5
 
-
-class _Embedding:
-    """Turns context profiles into unit vectors, along the main directions of the common terms' own profiles."""
-
-    def __init__(self, common_profiles: pd.DataFrame) -> None:
-        counts = self._counts(common_profiles)
-        self._background = (counts.sum(axis=0) + 1) / (counts.sum() + _CONTEXTS)
-        self._basis = np.linalg.svd(self._association(counts), full_matrices=False).Vh[:_DIMENSIONS].T
-
-    def vectors(self, profiles: pd.DataFrame) -> np.ndarray:
-        reduced = self._association(self._counts(profiles)) @ self._basis
-        return reduced / np.linalg.norm(reduced, axis=1, keepdims=True).clip(min=1e-12)
-
-    def _association(self, counts: np.ndarray) -> np.ndarray:
-        """Log of observed over expected, with one added to both so that a single chance meeting weighs little."""
-        expected = counts.sum(axis=1, keepdims=True) * self._background
-        return np.log((counts + 1) / (expected + 1)).clip(min=0)
-
-    @staticmethod
-    def _counts(profiles: pd.DataFrame) -> np.ndarray:
-        counts = np.zeros((len(profiles), _CONTEXTS))
-        for row, contexts, values in zip(counts, profiles["contexts"], profiles["counts"], strict=True):
-            row[contexts] = values
-        return counts
+# Every term goes into one bucket of each table, and a bucket is meant to hold about this many terms.
+_TABLES = 24
+_BUCKET_TERMS = 256
 
 
 def _context_profiles(texts: DataFrame, min_texts: int) -> DataFrame:
-    """For each frequent enough ``term``, the ``counts`` of the numbered ``contexts`` that occur near it.
-
-    The contexts are the thousand commonest terms, few enough to broadcast; for these ``is_common`` is true.
-    """
-    frequent = materialize(term_frequencies(texts).where(F.col("texts") >= min_texts))
-    listed = F.split(F.lit(" ".join(commonest(frequent, _CONTEXTS))), " ")
-    numbered = F.broadcast(texts.sparkSession.range(1).select(F.posexplode(listed).alias("context", "neighbour")))
+    """For each frequent enough ``term``, the ``counts`` of the hashed ``contexts`` that occur near it."""
     position = F.col("position")
     before = F.slice("terms", F.greatest(position - _REACH, F.lit(0)) + 1, F.least(position, F.lit(_REACH)))
     after = F.slice("terms", position + 2, _REACH)
     return (
         texts.select("terms", F.posexplode("terms").alias("position", "term"))
         .select("term", F.explode(F.concat(before, after)).alias("neighbour"))
-        .join(numbered, "neighbour")
-        .groupBy("term", "context")
+        .groupBy("term", F.pmod(F.hash("neighbour"), F.lit(_CONTEXTS)).alias("context"))
         .count()
         .groupBy("term")
         .agg(F.collect_list(F.struct("context", "count")).alias("seen"))
-        .join(frequent, "term")
-        .join(numbered.toDF("own_number", "term"), "term", "left")
-        .select(
-            "term",
-            F.col("own_number").isNotNull().alias("is_common"),
-            F.col("seen.context").alias("contexts"),
-            F.col("seen.count").alias("counts"),
-        )
+        .join(term_frequencies(texts).where(F.col("texts") >= min_texts), "term")
+        .select("term", F.col("seen.context").alias("contexts"), F.col("seen.count").alias("counts"))
     )
 
 
-def _best_matches(
-    embedding: _Embedding, keywords: np.ndarray, targets: np.ndarray, size: int, batches: Iterator[pd.DataFrame]
+def _context_shares(profiles: DataFrame) -> np.ndarray:
+    totals = np.ones(_CONTEXTS)
+    seen = profiles.select(F.inline(F.arrays_zip("contexts", "counts")))
+    for context, count in seen.groupBy("contexts").sum("counts").collect():
+        totals[context] += count
+    return totals / totals.sum()
+
+
+def _associations(profiles: pd.DataFrame, shares: np.ndarray) -> np.ndarray:
+    """Log of observed over expected, with one added to both so that a single chance meeting weighs little."""
+    counts = np.zeros((len(profiles), _CONTEXTS))
+    for row, contexts, values in zip(counts, profiles["contexts"], profiles["counts"], strict=True):
+        row[contexts] = values
+    return np.log((counts + 1) / (counts.sum(axis=1, keepdims=True) * shares + 1)).clip(min=0)
+
+
+def _main_directions(profiles: DataFrame, shares: np.ndarray) -> np.ndarray:
+    """The leading eigenvectors of the associations' Gram matrix, which is summed in strips of rows."""
+
+    def multiply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        gram = np.zeros((_CONTEXTS, _CONTEXTS))
+        for batch in batches:
+            rows = _associations(batch, shares)
+            gram += rows.T @ rows
+        yield pd.DataFrame(enumerate(gram.reshape(32, -1)), columns=["strip", "cells"])
+
+    def add_up(parts: pd.DataFrame) -> pd.DataFrame:
+        return parts.head(1).assign(cells=[sum(parts["cells"])])
+
+    schema = "strip long, cells array<double>"
+    strips = profiles.mapInPandas(multiply, schema).groupBy("strip").applyInPandas(add_up, schema)
+    gram = np.zeros((32, _CONTEXTS**2 // 32))
+    for strip, cells in strips.toArrow().to_pandas().itertuples(index=False):
+        gram[strip] = cells
+    directions = np.linalg.eigh(gram.reshape(_CONTEXTS, -1)).eigenvectors[:, -_DIMENSIONS:]
+    return directions * np.where(directions.sum(axis=0) < 0, -1, 1)
+
+
+def _embed(
+    shares: np.ndarray, directions: np.ndarray, planes: np.ndarray, batches: Iterator[pd.DataFrame]
 ) -> Iterator[pd.DataFrame]:
-    """Each keyword's ``size`` nearest terms within each batch, which include its nearest of all."""
+    """Each term's unit ``vector``, and for each table the side of every plane that it lies on."""
     for batch in batches:
-        profiles = batch.sort_values("term")
-        similarity = (targets @ embedding.vectors(profiles).T).round(9)
+        vectors = _associations(batch, shares) @ directions
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True).clip(min=1e-12)
+        buckets = (vectors @ planes > 0) @ (1 << np.arange(planes.shape[2]))
+        yield pd.DataFrame({"term": batch["term"], "vector": list(vectors), "buckets": list(buckets.T)})
+
+
+def _best_in_bucket(size: int, bucket: pd.DataFrame) -> pd.DataFrame:
+    bucket = bucket.sort_values("term")
+    terms, vectors, found = bucket["term"].to_numpy(), np.stack(bucket["vector"]), []
+    for asked in np.array_split(np.flatnonzero(bucket["asked"]), len(bucket) // _BUCKET_TERMS + 1):
+        similarity = (vectors[asked] @ vectors.T).round(9)
         best = np.argsort(-similarity, axis=1, kind="stable")[:, :size]
-        yield pd.DataFrame(
-            {
-                "term": keywords.repeat(best.shape[1]),
-                "related_term": profiles["term"].to_numpy()[best].ravel(),
-                "similarity": np.take_along_axis(similarity, best, axis=1).ravel(),
-            }
-        )
+        pairs = {"term": terms[asked].repeat(best.shape[1]), "related_term": terms[best].ravel()}
+        found.append(pd.DataFrame(pairs | {"similarity": np.take_along_axis(similarity, best, axis=1).ravel()}))
+    return pd.concat(found)
 
 
 def related_terms(
     corpus: DataFrame, keywords: Collection[str] | None = None, size: int = 10, min_texts: int = 5
 ) -> DataFrame:
-    """For each keyword, the ``size`` terms of the whole vocabulary with the most similar company.
+    """For every term in at least ``min_texts`` texts, or just for ``keywords``, the ``size`` most similar ones found.
 
-    Without ``keywords``, the thousand commonest terms are taken. Only their profiles are collected; every other
-    term is scored against them where it lies. Each different text counts once.
+    Each different text counts once. Similarities are exact, but a neighbour that shares no bucket is missed.
     """
     texts = materialize(with_content_terms(corpus.select("full_text").distinct()))
     profiles = materialize(_context_profiles(texts, min_texts))
-    common = profiles.where("is_common").toArrow().sort_by("term").to_pandas()
-    asked = common if keywords is None else profiles.where(F.col("term").isin(list(keywords))).toArrow().to_pandas()
-    embedding = _Embedding(common)
-    score = partial(_best_matches, embedding, asked["term"].to_numpy(), embedding.vectors(asked), size + 1)
-    matches = profiles.mapInPandas(score, "term string, related_term string, similarity double")
-    others = matches.where((F.col("term") != F.col("related_term")) & (F.col("similarity") > 0))
-    ranked = top_per_group(others, ["term"], [F.desc("similarity"), "related_term"], size, "term_rank")
+    shares = _context_shares(profiles)
+    bits = (profiles.count() // _BUCKET_TERMS).bit_length()
+    planes = np.random.default_rng(0).normal(size=(_TABLES, _DIMENSIONS, bits))
+    # All terms lean the same way along the main direction, so it would only make the buckets uneven.
+    planes[:, -1] = 0
+    embed = partial(_embed, shares, _main_directions(profiles, shares), planes)
+    columns = "term string, related_term string, similarity double"
+    matches = (
+        profiles.mapInPandas(embed, "term string, vector array<double>, buckets array<long>")
+        .select("term", "vector", F.posexplode("buckets").alias("table", "bucket"))
+        .withColumn("asked", F.lit(True) if keywords is None else F.col("term").isin(list(keywords)))
+        .repartition(task_count(corpus.sparkSession), "table", "bucket")
+        .groupBy("table", "bucket")
+        .applyInPandas(lambda bucket: _best_in_bucket(size + 1, bucket), columns)
+        .where((F.col("term") != F.col("related_term")) & (F.col("similarity") > 0))
+        .groupBy("term", "related_term")
+        .agg(F.max("similarity").alias("similarity"))
+    )
+    ranked = top_per_group(matches, ["term"], [F.desc("similarity"), "related_term"], size, "term_rank")
     return ranked.select("term", "term_rank", "related_term", "similarity")

@@ -4,18 +4,26 @@ import numpy as np
 from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placesieve.country import INDIA, Country
 from placesieve.functions.dates import batch_date, week_start
-from placesieve.models.vocabulary import commonest, term_frequencies, with_content_terms
+from placesieve.models.vocabulary import term_frequencies, with_content_terms
 from placesieve.workspace import cached, materialize
 
-# A rarer term gives nothing to learn from, and a commoner one belongs to no topic in particular.
-_MIN_TEXTS = 3
-_MIN_SHARE_OF_TEXTS = 0.001
-_MAX_SHARE_OF_TEXTS = 0.2
+_FEATURES = 1 << 17
+
+
+def _feature(term: Column) -> Column:
+    return F.pmod(F.hash(term), F.lit(_FEATURES)).cast("string")
+
+
+def _feature_names(texts: DataFrame) -> dict[str, str]:
+    """The commonest term of each feature that has any, commonest first."""
+    features = term_frequencies(texts).groupBy(_feature(F.col("term")))
+    named = features.agg(F.min(F.struct(-F.col("texts"), "term")).alias("commonest")).collect()
+    return {feature: commonest.term for feature, commonest in sorted(named, key=lambda row: row.commonest)}
 
 
 def _describe_topics(model: LDAModel, vocabulary: list[str], length: int = 10) -> list[str]:
@@ -26,31 +34,25 @@ def _describe_topics(model: LDAModel, vocabulary: list[str], length: int = 10) -
     return [" ".join(vocabulary[index] for index in topic) for topic in telling.T]
 
 
-def _with_mixtures(
-    texts: DataFrame, topics: int, vocabulary_size: int, iterations: int
-) -> tuple[DataFrame, list[str]]:
-    """Add each text's ``mixture`` of topics, all zero if it has no known term, and describe the topics."""
-    size = texts.count()
-    telling = F.col("texts").between(max(_MIN_TEXTS, _MIN_SHARE_OF_TEXTS * size), _MAX_SHARE_OF_TEXTS * size)
-    vocabulary = commonest(term_frequencies(texts).where(telling), vocabulary_size)
-    if not vocabulary:
-        return texts.withColumn("mixture", F.lit([0.0])), [""]
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="features", binary=True)
-    vectors = counter.transform(texts)
+def _with_mixtures(texts: DataFrame, topics: int, iterations: int) -> tuple[DataFrame, list[str]]:
+    """Add each text's ``mixture`` of topics, null if it has no term, and describe the topics."""
+    names, has_terms = _feature_names(texts), F.size("terms") > 0
+    if not names:
+        return texts.withColumn("mixture", F.lit(None).cast("array<double>")), [""]
+    counter = CountVectorizerModel.from_vocabulary(list(names), inputCol="terms", outputCol="features", binary=True)
+    vectors = counter.transform(texts.withColumn("terms", F.transform("terms", _feature)))
     model = LDA(k=topics, maxIter=iterations, subsamplingRate=0.25, learningOffset=1.0, seed=1).fit(vectors)
-    mixtures = model.transform(vectors).withColumn("mixture", vector_to_array(F.col("topicDistribution")))
-    return mixtures, _describe_topics(model, vocabulary)
+    mixture = F.when(has_terms, vector_to_array(F.col("topicDistribution")))
+    return model.transform(vectors).withColumn("mixture", mixture), _describe_topics(model, list(names.values()))
 
 
-def weekly_topics(
-    corpus: DataFrame, country: Country = INDIA, topics: int = 15, vocabulary_size: int = 20_000, iterations: int = 20
-) -> DataFrame:
+def weekly_topics(corpus: DataFrame, country: Country = INDIA, topics: int = 15, iterations: int = 20) -> DataFrame:
     """Per week, author origin and topic: the topic's ``top_terms`` and its mean ``share`` in the texts.
 
-    The shares of a week and origin sum to 1 over its ``text_rows``, the rows with any vocabulary term. Batches
-    without a date have a null week. The model learns from each different text once, so that a text that was
-    reposted a million times doesn't become a topic. Ask for more ``topics`` than you expect: spare ones take
-    up the noise, whereas too few merge real ones.
+    All terms count, hashed to a fixed width. The shares of a week and origin sum to 1 over its ``text_rows``. Rows
+    of nothing but numbers and stop words are counted under a null topic, and batches without a date under a null
+    week. The model learns from each different text once, so that a text that was reposted a million times doesn't
+    become a topic. Ask for more ``topics`` than you expect: spare ones take up the noise, too few merge real ones.
     """
     group = ["week_start", country.author_flag]
     # A text's list of uses has at most two entries a week, however often it was posted.
@@ -62,11 +64,11 @@ def weekly_topics(
         .agg(F.collect_list(F.struct(*group, "rows")).alias("uses"))
     )
     with cached(with_content_terms(different_texts)) as texts:
-        mixtures, descriptions = _with_mixtures(texts, topics, vocabulary_size, iterations)
+        mixtures, descriptions = _with_mixtures(texts, topics, iterations)
+        weights = F.transform("mixture", lambda weight, at: F.struct(at.alias("topic_id"), weight.alias("weight")))
         share = F.sum(F.col("weight") * F.col("rows")) / F.sum("rows")
         return materialize(
-            mixtures.select(F.posexplode("mixture").alias("topic_id", "weight"), "uses")
-            .where(F.col("weight") > 0)
+            mixtures.select(F.inline_outer(weights), "uses")
             .select(F.inline("uses"), "topic_id", "weight")
             .groupBy(*group, "topic_id")
             .agg(F.sum("rows").alias("text_rows"), share.alias("share"))

@@ -26,8 +26,3 @@ def term_frequencies(texts: DataFrame) -> DataFrame:
     """Each ``term`` with the number of ``texts`` that hold it."""
     uses = texts.select(F.explode(F.array_distinct("terms")).alias("term"))
     return uses.groupBy("term").agg(F.count("*").alias("texts"))
-
-
-def commonest(frequencies: DataFrame, size: int) -> list[str]:
-    """The ``size`` terms that most texts hold, commonest first."""
-    return [row.term for row in frequencies.orderBy(F.desc("texts"), "term").limit(size).collect()]

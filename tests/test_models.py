@@ -92,10 +92,10 @@ def test_clustering_finds_the_best_of_all_splits(spark):
     assert cluster(spark, points) == pytest.approx(best)
 
 
-def test_clustering_settles_on_all_curves_when_the_sample_misses_most(spark):
+def test_clustering_settles_on_all_curves_even_from_one_start(spark):
     rng = np.random.default_rng(0)
     blobs = np.vstack([np.zeros((300, 3)), *(corner + rng.random((3, 3)) / 10 for corner in np.eye(3))])
-    assert cluster(spark, blobs, sample_size=4) < 0.1
+    assert cluster(spark, blobs, starts=1) < 0.1
     assert cluster(spark, np.array([[0.1, 0.9]] * 3 + [[0.7, 0.3]])) == pytest.approx(0)
 
 
@@ -183,6 +183,7 @@ def test_corpus_topics_share_out_every_week(spark, sample_dir):
     corpus_size = len(run_sql(sql_definition("curate_corpus"), sample_dir))
     assert weeks["share"].sum().to_numpy() == pytest.approx(1)
     assert 0.95 * corpus_size < weeks["text_rows"].max().sum() <= corpus_size
+    assert rows[rows["topic_id"].fillna(0) == 0]["text_rows"].sum() == corpus_size
     assert rows["top_terms"].nunique() == 15
 
 
@@ -197,3 +198,18 @@ def test_related_terms_of_the_corpus(spark, sample_dir):
     rows = sorted(queries.related_terms(spark, sample_dir).where("term = 'exams'").collect())
     assert [row.term_rank for row in rows] == list(range(1, 11))
     assert len({row.related_term for row in rows} & {"school", "classes", "teachers", "lessons", "students"}) >= 3
+
+
+def test_every_term_of_a_large_vocabulary_gets_its_neighbours(spark):
+    rng = random.Random(0)
+    themes = [[f"t{theme}x{number}" for number in range(50)] for theme in range(30)]
+    texts = [{"full_text": " ".join(rng.sample(theme, 10))} for theme in themes for _ in range(120)]
+    rows = similarity.related_terms(frame(spark, corpus_schema(), texts)).collect()
+    assert Counter(row.term for row in rows) == dict.fromkeys(itertools.chain(*themes), 10)
+    assert all(row.term.split("x")[0] == row.related_term.split("x")[0] for row in rows)
+
+
+def test_texts_of_rare_terms_get_topics_and_texts_without_terms_are_counted(spark):
+    texts = [{"file_name": DAY_1, "full_text": text} for text in ("once only", "unique", "the 19", "the 19", "7")]
+    result = topics.weekly_topics(frame(spark, corpus_schema(), texts), topics=2, iterations=2)
+    assert_rows(result.select("topic_id", "text_rows"), [(0, 2), (1, 2), (None, 3)])
