@@ -30,7 +30,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Bring the sources to their weights: a document comes twice, once or not at all."""
-    return apply_mix(queries.production_mix(docs))
+    return apply_mix(docs, queries.production_mix)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,6 +12,11 @@ def whole_text() -> Column:
     return F.make_valid_utf8(F.coalesce(F.col("text"), F.lit("")))
 
 
+def text_bytes() -> Column:
+    """The bytes of the ``text`` as they are, none where it is null."""
+    return F.coalesce(F.col("text"), F.lit("")).cast("binary")
+
+
 def document_key() -> Column:
     """Tells documents apart even where ids repeat, is never null, and sorts by id with missing ids last."""
     return F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text_hash"))

@@ -121,7 +121,8 @@ def plan_mix(
     return unwrap(lottery.ranked(quotas).withColumn("repeats", repeats), "size", "source_size", "target", "repeats")
 
 
-def apply_mix(plan: DataFrame) -> DataFrame:
-    """Every document of a :func:`plan_mix` as often as it is taken, without the plan's columns."""
-    repeated = plan.withColumn("repeats", F.explode(F.array_repeat("repeats", F.col("repeats").cast("int"))))
-    return repeated.drop("size", "source_size", "target", "repeats")
+def apply_mix(docs: DataFrame, planner: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Every document, with just its own columns, as often as ``planner``, a configured :func:`plan_mix`, takes it."""
+    others = F.struct("*").withField("text", F.lit(""))
+    plan = planner(docs.withColumn("row", others))
+    return unwrap(plan.withColumn("repeats", F.explode(F.array_repeat("size", F.col("repeats").cast("int")))), "text")

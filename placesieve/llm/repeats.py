@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from placesieve.llm.anchors import RUN_WINDOWS, Anchors
-from placesieve.llm.documents import document_key, unwrap, whole_text
+from placesieve.llm.documents import document_key, text_bytes, unwrap
 from placesieve.llm.induced_sort import COMMON, POSITION, sort_suffixes
 from placesieve.llm.spill import BucketQueue, SpillArea
 from placesieve.llm.tables import store
@@ -130,7 +130,7 @@ class RepeatSearch:
 
     def spans(self, docs: DataFrame) -> DataFrame:
         """The ``key`` of a document with ``start`` and ``end`` of repeated bytes. Spans may overlap and recur."""
-        data = whole_text().cast("binary").alias("data")
+        data = text_bytes().alias("data")
         texts = docs.select(document_key().alias("key"), F.lit(0).cast("long").alias("start"), data)
         to_sort, copied = [], []
         for number, share in enumerate(_ANCHOR_SHARES, 1):
@@ -228,7 +228,7 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
     """
     spans = search.spans(docs).groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
     rows = docs.select(document_key().alias("key"), "text", F.struct("*").withField("text", F.lit("")).alias("row"))
-    data = whole_text().cast("binary")
+    data = text_bytes()
     cut_all = F.arrow_udf(_cut_all, "spans array<struct<start: long, end: long>>, kept binary")
     joined = join_many_to_one(rows, store(spans), ["key"], "left")
     cut = joined.withColumn("cut", cut_all(F.when(F.col("spans").isNotNull(), data), "spans"))

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placesieve.llm.documents import document_key, keep_documents, whole_text
+from placesieve.llm.documents import document_key, keep_documents, text_bytes
 from placesieve.llm.tables import store
 from placesieve.operators.graph import connected_components
 from placesieve.operators.joins import join_many_to_one
@@ -100,7 +100,7 @@ class SimHash:
             digests = b"".join(_digest(text.as_py(), shingle_words, seed) for text in texts)
             return pa.array(np.frombuffer(digests, ">i8").astype(np.int64))
 
-        return F.arrow_udf(fingerprints, "long")(whole_text().cast("binary"))
+        return F.arrow_udf(fingerprints, "long")(text_bytes())
 
     def links(self, fingerprints: DataFrame) -> DataFrame:
         """Edges (``source``, ``target``) that connect exactly the distinct ``fingerprint`` values that chains of

@@ -50,7 +50,9 @@ def test_excess_is_shared_out_again_and_reruns_agree(spark):
 
 def test_named_weights_and_given_sizes(spark):
     docs = documents(spark, [(n, None, ["web", "books", "spam"][n % 3]) for n in range(300)])
-    mixed = apply_mix(plan_mix(docs, named_weights({"web": 1, "books": 4}), max_repeats=3, size=F.lit(7)))
+    docs = docs.withColumn("size", F.lit(7))
+    weights = named_weights({"web": 1, "books": 4})
+    mixed = apply_mix(docs, lambda rows: plan_mix(rows, weights, max_repeats=3, size=F.col("size")))
     assert Counter(row["source"] for row in mixed.collect()) == {"web": 60, "books": 240}
     assert mixed.columns == docs.columns
 
