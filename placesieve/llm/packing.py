@@ -55,10 +55,11 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int, end_i
     ``max_tokens`` is cut into pieces of that many, of which the first may be shorter. Every row is a document,
     whatever its id, and other columns are left out. Only the machine that submits the job needs the tokenizer's file.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text(encoding="utf-8")})
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(definition.value)
+        # A worker keeps its copy of a broadcast from task to task, and with it the words that it has encoded.
+        encoder = shared.value["encoder"] = shared.value.get("encoder") or Encoder(shared.value["definition"])
         for batch in batches:
             doc_ids = batch["doc_id"]
             for texts in in_chunks(batch["text"], 2 << 20):

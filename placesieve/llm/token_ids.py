@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from placesieve.llm.tokens import cut_tokens, flat_bytes
 
-_MAX_REMEMBERED_BYTES = 96 << 20
+_MAX_REMEMBERED_BYTES = 192 << 20
 _BYTES_PER_ENTRY = 120
 
 
