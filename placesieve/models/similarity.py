@@ -90,10 +90,14 @@ def _main_directions(profiles: DataFrame, shares: np.ndarray) -> np.ndarray:
 def _embed(
     shares: np.ndarray, directions: np.ndarray, planes: np.ndarray, batches: Iterator[pd.DataFrame]
 ) -> Iterator[pd.DataFrame]:
-    """Each term's unit ``vector``, and for each table the side of every plane that it lies on."""
+    """Each term's ``vector``, and for each table the side of every plane that it lies on.
+
+    A vector is nearly of length 1 if much is known of its term. That of a rare term, whose direction is mostly
+    chance, stays shorter, so it doesn't crowd out the well-attested neighbours.
+    """
     for batch in batches:
         vectors = _associations(batch, shares) @ directions
-        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True).clip(min=1e-12)
+        vectors /= np.hypot(np.linalg.norm(vectors, axis=1, keepdims=True), 1)
         buckets = (vectors @ planes > 0) @ (1 << np.arange(planes.shape[2]))
         yield pd.DataFrame({"term": batch["term"], "vector": list(vectors), "buckets": list(buckets.T)})
 

@@ -35,14 +35,14 @@ def _describe_topics(model: LDAModel, vocabulary: list[str], length: int = 10) -
 
 
 def _with_mixtures(texts: DataFrame, topics: int, iterations: int) -> tuple[DataFrame, list[str]]:
-    """Add each text's ``mixture`` of topics, null if it has no term, and describe the topics."""
-    names, has_terms = _feature_names(texts), F.size("terms") > 0
+    """Add each text's ``mixture`` of topics, just a null if it has no term, and describe the topics."""
+    names, no_topic = _feature_names(texts), F.array(F.lit(None).cast("double"))
     if not names:
-        return texts.withColumn("mixture", F.lit(None).cast("array<double>")), [""]
+        return texts.withColumn("mixture", no_topic), [""]
     counter = CountVectorizerModel.from_vocabulary(list(names), inputCol="terms", outputCol="features", binary=True)
     vectors = counter.transform(texts.withColumn("terms", F.transform("terms", _feature)))
     model = LDA(k=topics, maxIter=iterations, subsamplingRate=0.25, learningOffset=1.0, seed=1).fit(vectors)
-    mixture = F.when(has_terms, vector_to_array(F.col("topicDistribution")))
+    mixture = F.when(F.size("terms") > 0, vector_to_array(F.col("topicDistribution"))).otherwise(no_topic)
     return model.transform(vectors).withColumn("mixture", mixture), _describe_topics(model, list(names.values()))
 
 
@@ -65,10 +65,10 @@ def weekly_topics(corpus: DataFrame, country: Country = INDIA, topics: int = 15,
     )
     with cached(with_content_terms(different_texts)) as texts:
         mixtures, descriptions = _with_mixtures(texts, topics, iterations)
-        weights = F.transform("mixture", lambda weight, at: F.struct(at.alias("topic_id"), weight.alias("weight")))
         share = F.sum(F.col("weight") * F.col("rows")) / F.sum("rows")
         return materialize(
-            mixtures.select(F.inline_outer(weights), "uses")
+            mixtures.select(F.posexplode("mixture").alias("position", "weight"), "uses")
+            .withColumn("topic_id", F.when(F.col("weight").isNotNull(), F.col("position")))
             .select(F.inline("uses"), "topic_id", "weight")
             .groupBy(*group, "topic_id")
             .agg(F.sum("rows").alias("text_rows"), share.alias("share"))
