@@ -2,10 +2,13 @@
 
 from datetime import date, datetime, timedelta
 
+import pytest
+
 from placesieve import schemas
-from placesieve.analytics import authors, places
+from placesieve.analytics import authors, places, queries
+from placesieve.plans.queries import curate_all_countries
 from placesieve.plans.upkeep import refetch_backlog
-from tests.support import DAY_1, DAY_2, assert_rows, frame, payload, post
+from tests.support import DAY_1, DAY_2, DAY_3, assert_rows, frame, payload, post, write_tables
 
 START = datetime(2020, 2, 1)
 
@@ -46,3 +49,53 @@ def test_the_backlog_holds_what_no_batch_got_text_for(spark):
     payloads = frame(spark, schemas.PAYLOADS, [payload(DAY_2, 1, "a"), payload(DAY_1, 2, ""), payload(DAY_1, 4, None)])
     backlog = [(3, DAY_1, "not_returned", 1), (4, DAY_1, "no_text", 1), (5, DAY_1, "not_returned", 2)]
     assert_rows(refetch_backlog(posts, payloads, ids_per_request=2), backlog)
+
+
+@pytest.fixture
+def two_weeks(tmp_path):
+    """Three texts by local authors on Goa in one week; five by others in the next, of which two are on Assam."""
+    rows = [(DAY_1, "in", "Goa", text) for text in ("a b", "a b", "a a")]
+    rows += [(DAY_3, "us", state, "b c") for state in ("Assam", "Assam", "", None, None)]
+    posts = [
+        post(n, batch, n, author, tweet_locations=[{"country_code": "in", "state": state}] * 2)
+        for n, (batch, author, state, _) in enumerate(rows)
+    ]
+    return write_tables(tmp_path, posts=posts, payloads=[payload(row[0], n, row[3]) for n, row in enumerate(rows)])
+
+
+@pytest.mark.parametrize(
+    ("report", "expected"),
+    [
+        (queries.trending_terms, [(date(2020, 2, 3), 1, "c", 5, 0, 3.0), (date(2020, 2, 3), 2, "b", 5, 2, 1.0)]),
+        (queries.state_keywords, [("Goa", 1, "a", 3, 3, 8 / 3)]),
+        (queries.corpus_phrases, [("b", "c", 5, 1.6)]),
+        (queries.term_contrast, [("a", 4, 0, 3, 65 / 9), ("b", 2, 5, 7, 13 / 18), ("c", 0, 5, 5, 13 / 54)]),
+    ],
+)
+def test_term_reports_at_their_thresholds(spark, two_weeks, report, expected):
+    assert_rows(report(spark, two_weeks), expected)
+
+
+@pytest.fixture
+def resent_posts(tmp_path):
+    """Post 1 is repeated alike and resent the next day; only the second copy of post 2 matches."""
+    posts = [post(seq, DAY_1, 1, "in", ["in", "us", "us"]) for seq in (1, 2)]
+    posts += [post(3, DAY_1, 2, mentions=["IN"]), post(4, DAY_1, 2), post(5, DAY_2, 1)]
+    posts += [post(6, DAY_2, 3, mentions=None), post(7, DAY_2, 3, mentions=[])]
+    fetched = [payload(DAY_1, 1, "word"), payload(DAY_1, 1, "#tag", datetime(2020, 2, 6)), payload(DAY_1, 9, "stray")]
+    return write_tables(tmp_path, posts=posts, payloads=fetched)
+
+
+@pytest.mark.parametrize(
+    ("report", "expected"),
+    [
+        (queries.duplicate_audit, [(DAY_1, 4, 2, 2, 1, 1, 0), (DAY_2, 3, 2, 1, 0, 0, 1)]),
+        (queries.fetch_reconciliation, [(DAY_1, 1, 1, 0, 0, 1, 1, 0), (DAY_2, 1, 0, 1, 1, 0, 0, 1)]),
+        (
+            curate_all_countries,
+            [(DAY_1, "in", 1, 1, 2, 0, 1, 0), (DAY_1, "us", 1, 1, 2, 0, 0, 1), (DAY_2, "in", 1, 1, 0, 1, 0, 0)],
+        ),
+    ],
+)
+def test_audits_of_resent_posts(spark, resent_posts, report, expected):
+    assert_rows(report(spark, resent_posts), expected)
