@@ -5,7 +5,7 @@ independent evidence, so one clear insult marks a text however long it is. Scori
 """
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 import numpy as np
