@@ -72,5 +72,5 @@ def weekly_topics(corpus: DataFrame, country: Country = INDIA, topics: int = 15,
             .select(F.inline("uses"), "topic_id", "weight")
             .groupBy(*group, "topic_id")
             .agg(F.sum("rows").alias("text_rows"), share.alias("share"))
-            .withColumn("top_terms", F.lit(descriptions)[F.col("topic_id")])
+            .withColumn("top_terms", F.get(F.lit(descriptions), "topic_id"))
         )

@@ -210,6 +210,6 @@ def test_every_term_of_a_large_vocabulary_gets_its_neighbours(spark):
 
 
 def test_texts_of_rare_terms_get_topics_and_texts_without_terms_are_counted(spark):
-    texts = [{"file_name": DAY_1, "full_text": text} for text in ("once only", "unique", "the 19", "the 19", "7")]
+    texts = [{"file_name": DAY_1, "full_text": text} for text in ("lone rarity", "unique", "the 19", "the 19", "7")]
     result = topics.weekly_topics(frame(spark, corpus_schema(), texts), topics=2, iterations=2)
     assert_rows(result.select("topic_id", "text_rows"), [(0, 2), (1, 2), (None, 3)])
