@@ -40,10 +40,12 @@ def unwrap(rows: DataFrame, *added: str) -> DataFrame:
 
 
 def keep_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """One row of ``docs``, with all its columns, for each :func:`document_key` in the column ``key`` of ``keys``."""
-    rows = docs.select(document_key().alias("key"), tie_breaker(docs).alias("tie"), F.struct("*").alias("row"))
+    """One row of ``docs``, with all its columns, for each :func:`document_key` that ``keys`` lists once as ``key``."""
+    # With exactly the same type on both sides, the join reuses the window's shuffle.
+    key = document_key().cast(keys.schema["key"].dataType)
+    rows = docs.select(key.alias("key"), tie_breaker(docs).alias("tie"), F.struct("*").alias("row"))
     firsts = rows.withColumn("turn", F.row_number().over(Window.partitionBy("key").orderBy("tie"))).where("turn = 1")
-    return firsts.join(keys, "key", "left_semi").select("row.*")
+    return firsts.join(keys.select("key"), "key").select("row.*")
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_docs: int, seed: int) -> DataFrame:

@@ -1,4 +1,5 @@
 import random
+import re
 from collections import defaultdict
 
 import numpy as np
@@ -9,7 +10,7 @@ from placesieve.llm.simhash import SimHash
 from placesieve.operators.graph import connected_components
 from tests.llm.by_hand import close_groups, fingerprint
 from tests.llm.corpus import ODD_ROWS, documents, keeps_columns, odd_documents, prose
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, sql_settings
 
 
 @pytest.mark.parametrize("settings", [SimHash(), SimHash(extra_blocks=1, bucket_rows=60)])
@@ -48,5 +49,11 @@ def test_odd_rows_and_near_copies(spark):
     assert keeps_columns(result, kept)
 
 
+def test_deduplicating_shuffles_the_texts_once(spark, capsys):
+    with sql_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        SimHash().deduplicate(documents(spark, [(1, "a")])).explain("formatted")
+    assert len(re.findall(r"Exchange\nInput.*row#", capsys.readouterr().out)) == 1
+
+
 def test_an_empty_table(spark):
     assert SimHash().groups(documents(spark, [])).collect() == []
