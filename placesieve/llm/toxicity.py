@@ -24,6 +24,9 @@ _FLAGS = dict.fromkeys(["aimed", "negated", "reported"], pa.bool_())
 _MATCH = pa.struct({"word": pa.string(), "kind": pa.string(), **_FLAGS, "weight": pa.float64()})
 _FINDING = pa.struct({"score": pa.float64(), "matches": pa.list_(_MATCH)})
 
+# The numbers of letters by which the forms of a stem are longer than the stem.
+ENDING_LENGTHS = range(1, 6)
+
 
 def clause_tokens(texts: pa.Array) -> Tokens:
     """The words and marks of texts in lower case, with a pilcrow for each line end."""
@@ -46,10 +49,15 @@ def _clause_bounds(roles: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The ``insults`` with their weights, and the ``background`` probability that a text without a match is toxic."""
+    """The ``insults`` with their weights, and the ``background`` probability that a text without a match is toxic.
+
+    A word that isn't listed is an insult too if it is one of the ``stems`` with a short ending, and weighs what the
+    longest such stem does.
+    """
 
     insults: Mapping[str, float] = field(default_factory=INSULTS.copy)
     background: float = 0.01
+    stems: Mapping[str, float] = field(default_factory=dict)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add the struct ``toxicity``: a ``score`` from 0 to 1 and the ``matches`` behind it, from the whole text.
@@ -68,11 +76,19 @@ class ToxicityModel:
     def _combine(self, matches: list[dict]) -> float:
         return 1 - (1 - self.background) * math.prod(1 - match["weight"] for match in matches)
 
+    def _forms(self, vocabulary: pa.Array) -> dict[str, float]:
+        """The words of a vocabulary that are forms of the stems, with their weights."""
+        stems, forms = pa.array(list(self.stems), pa.large_string()), {}
+        for ending in reversed(ENDING_LENGTHS if self.stems else []):
+            found = vocabulary.filter(pc.is_in(pc.utf8_slice_codeunits(vocabulary, 0, -ending), stems))
+            forms |= {word: self.stems[word[:-ending]] for word in found.to_pylist()}
+        return forms
+
     def _matches(self, grammar: Transducer, texts: pa.Array) -> list[list[dict]]:
         """The matches of each text. The grammar reads the clauses that have an insult or a verb of violence."""
-        weights = {**self.insults, **VIOLENCE}
-        lexicon = dict.fromkeys(self.insults, Role.INSULT) | dict.fromkeys(VIOLENCE, Role.VIOLENCE) | ROLES
         tokens = clause_tokens(texts)
+        weights = {**self._forms(tokens.vocabulary), **self.insults, **VIOLENCE}
+        lexicon = dict.fromkeys(weights, Role.INSULT) | dict.fromkeys(VIOLENCE, Role.VIOLENCE) | ROLES
         entries = pc.index_in(tokens.vocabulary, pa.array(list(lexicon), pa.large_string())).fill_null(-1).to_numpy()
         roles = np.array([*lexicon.values(), Role.WORD], np.uint8)[entries].take(tokens.codes)
         bounds = _clause_bounds(roles, tokens.bounds)

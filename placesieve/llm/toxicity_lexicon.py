@@ -3,10 +3,14 @@
 Spark counts in how many toxic and clean documents each word stands. For the words that lean toxic it then lists
 one *witness* document per distinct context, so that a thousand copies of a text testify once. A word enters the
 lexicon if its witnesses are too often toxic for chance, and a noisy-or model gives it a weight.
+
+In an inflecting language each form of an insult may be too rare for that. So words that differ only in a short
+ending also testify together for their stem, and a proven stem covers the forms that no labelled document has.
 """
 
 import math
 from collections.abc import Iterator
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +21,9 @@ from pyspark.sql import functions as F
 from placesieve.llm.documents import labelled_sample
 from placesieve.llm.tables import store
 from placesieve.llm.tokens import Tokens, in_chunks
-from placesieve.llm.toxicity import ToxicityModel, clause_tokens
+from placesieve.llm.toxicity import ENDING_LENGTHS, ToxicityModel, clause_tokens
 from placesieve.llm.toxicity_grammar import INSULTS, ROLES, VIOLENCE
+from placesieve.operators.joins import join_many_to_one
 
 _MIN_TOXIC_DOCS = 3
 # The share of toxic documents among those with a real insult, and the log-likelihood ratio that proves one: a
@@ -27,6 +32,8 @@ _INSULT_PRECISION = 0.9
 _PROOF = 12.0
 # The weight that a new insult is assumed to have, and as how many documents an assumed weight counts.
 _NEW_WEIGHT, _PRIOR_DOCS = 0.8, 2
+# The letters that a stem needs, the toxic forms that make it a suspect, and for how many one document may vouch.
+_MIN_STEM_LETTERS, _MIN_TOXIC_FORMS, _FORMS_PER_DOC = 3, 5, 3
 
 
 def _labelled_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Tokens, np.ndarray, np.ndarray]]:
@@ -46,11 +53,30 @@ def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.record_batch([words, counts[::2], counts[1::2]], ["word", "clean", "toxic"])
 
 
-def _suspects(sample: DataFrame) -> list[str]:
+def _word_counts(sample: DataFrame) -> DataFrame:
+    """For each ``word`` that has no other role in the grammar, the ``toxic`` and ``clean`` documents it stands in."""
     counts = sample.mapInArrow(_count_documents, "word string, clean long, toxic long").groupBy("word")
-    leaning = counts.agg((F.sum("toxic") >= F.greatest(F.sum("clean"), F.lit(_MIN_TOXIC_DOCS))).alias("leans"))
-    words = leaning.where(F.col("leans") & F.col("word").rlike(r"\p{L}")).select("word").toArrow()["word"].to_pylist()
-    return sorted({*words, *INSULTS} - {*ROLES, *VIOLENCE})
+    totals = counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    return totals.where(F.col("word").rlike(r"\p{L}") & ~F.col("word").isin([*ROLES, *VIOLENCE]))
+
+
+def _suspect_words(counts: DataFrame) -> list[str]:
+    leaning = counts.where(F.col("toxic") >= F.greatest("clean", F.lit(_MIN_TOXIC_DOCS)))
+    return leaning.select("word").toArrow()["word"].to_pylist()
+
+
+def _suspect_stems(counts: DataFrame) -> dict[str, list[str]]:
+    """The stems whose forms lean toxic, with all these forms. A form has one vote, which its documents share.
+
+    A stem must be all that its forms have in common, since a shorter one would cover unrelated words.
+    """
+    stems = F.array(*(F.left("word", F.length("word") - ending) for ending in ENDING_LENGTHS))
+    forms = counts.withColumn("stem", F.explode(stems)).where(F.length("stem") >= _MIN_STEM_LETTERS)
+    votes = F.sum(F.col("toxic") / (F.col("toxic") + F.col("clean")))
+    leans = votes >= F.greatest(F.count("*") / 2, F.lit(_MIN_TOXIC_FORMS))
+    leaning = store(forms.groupBy("stem").agg(leans.alias("leans")).where("leans"))
+    families = join_many_to_one(forms, leaning, ["stem"]).groupBy("stem").agg(F.collect_list("word"))
+    return {stem: words for stem, words in families.collect() if commonprefix(words) == stem}
 
 
 def _witnesses(sample: DataFrame, suspects: list[str]) -> pa.Table:
@@ -96,6 +122,29 @@ def _prove(
         accepted[evidence.argmax()] = True
 
 
+def _prove_stems(
+    families: dict[str, np.ndarray], words: np.ndarray, docs: np.ndarray, clean: np.ndarray, toxic_share: float
+) -> dict[str, np.ndarray]:
+    """The proven stems, best first, each with those of its forms that no better one has.
+
+    However often it occurs, a form has one vote and a document only a few. So neither one common insult nor one
+    long text can prove a stem.
+    """
+    seen, free = np.bincount(words, minlength=len(clean)) + clean, np.ones(len(clean), bool)
+
+    def evidence(forms: np.ndarray) -> float:
+        own = np.isin(words, forms)
+        toxic_votes = np.minimum(np.bincount(docs[own], 1 / seen[words[own]]), _FORMS_PER_DOC).sum()
+        return _evidence(toxic_votes, (clean[forms] / seen[forms]).sum(), toxic_share)
+
+    proven = {}
+    for stem in sorted(families, key=lambda stem: (-evidence(families[stem]), -len(stem), stem)):
+        forms = families[stem][free[families[stem]]]
+        if evidence(forms) >= _PROOF:
+            proven[stem], free[forms] = forms, False
+    return proven
+
+
 def _noisy_or_weights(assumed: np.ndarray, words: np.ndarray, docs: np.ndarray, clean: np.ndarray) -> np.ndarray:
     """By expectation-maximisation, the probability that each word alone makes a document toxic."""
     weights, seen = assumed, np.bincount(words, minlength=len(clean)) + clean
@@ -106,6 +155,28 @@ def _noisy_or_weights(assumed: np.ndarray, words: np.ndarray, docs: np.ndarray,
     return weights
 
 
+def _weigh(
+    suspects: list[str],
+    accepted: np.ndarray,
+    families: dict[str, np.ndarray],
+    words: np.ndarray,
+    docs: np.ndarray,
+    clean: np.ndarray,
+) -> ToxicityModel:
+    """Weigh the proven words and stems. A form shares its stem's weight, unless it is built in or often harmless."""
+    often_harmless = clean >= np.maximum(np.bincount(words, minlength=len(clean)) / 2, _MIN_TOXIC_DOCS)
+    stands_alone = often_harmless | np.array([word in INSULTS for word in suspects])
+    entries, accepted = np.arange(len(suspects)), accepted.copy()
+    for entry, forms in enumerate(families.values(), len(suspects)):
+        entries[forms[~stands_alone[forms]]], accepted[forms] = entry, True
+    assumed = np.array([INSULTS.get(name, _NEW_WEIGHT) for name in [*suspects, *families]])
+    used = accepted[words]
+    weights = _noisy_or_weights(assumed, entries[words[used]], docs[used], np.bincount(entries, clean, len(assumed)))
+    listed = np.flatnonzero(accepted & (entries < len(suspects)))
+    stems = dict(zip(families, weights[len(suspects) :].tolist(), strict=True))
+    return ToxicityModel({suspects[number]: weights.item(number) for number in listed}, stems=stems)
+
+
 def train_toxicity_model(
     docs: DataFrame, labels: DataFrame, max_training_docs: int = 30_000, seed: int = 0
 ) -> ToxicityModel:
@@ -117,13 +188,17 @@ def train_toxicity_model(
     """
     sample = store(labelled_sample(docs, labels, max_training_docs, seed))
     sizes = dict(sample.groupBy("label").count().collect())
-    suspects = _suspects(sample)
+    toxic_size, clean_size = sizes.get(1, 0), sizes.get(0, 0)
+    counts = store(_word_counts(sample))
+    stem_forms = _suspect_stems(counts)
+    suspects = sorted(set(INSULTS).union(_suspect_words(counts), *stem_forms.values()))
     words, draws, is_toxic = (column.to_numpy() for column in _witnesses(sample, suspects).columns)
     clean = np.bincount(words[is_toxic == 0], minlength=len(suspects))
     words, toxic_docs = words[is_toxic == 1], np.unique(draws[is_toxic == 1], return_inverse=True)[1]
 
     built_in = np.array([word in INSULTS for word in suspects])
-    accepted = _prove(built_in, words, toxic_docs, clean, sizes.get(1, 0), sizes.get(0, 0))
-    assumed = np.array([INSULTS.get(word, _NEW_WEIGHT) for word in suspects])
-    weights = _noisy_or_weights(assumed, words[accepted[words]], toxic_docs[accepted[words]], clean)
-    return ToxicityModel({suspects[number]: weights.item(number) for number in np.flatnonzero(accepted)})
+    accepted = _prove(built_in, words, toxic_docs, clean, toxic_size, clean_size)
+    numbers = {word: number for number, word in enumerate(suspects)}
+    families = {stem: np.sort([numbers[word] for word in forms]) for stem, forms in stem_forms.items()}
+    families = _prove_stems(families, words, toxic_docs, clean, (toxic_size + 1) / (toxic_size + clean_size + 2))
+    return _weigh(suspects, accepted, families, words, toxic_docs, clean)

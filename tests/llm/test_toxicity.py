@@ -56,6 +56,23 @@ def test_labels_teach_new_insults_but_copies_prove_nothing(spark):
     assert model.insults["zorblat"] > 0.9 and model.insults["garbage"] < 0.01
 
 
+def test_rare_forms_prove_their_stem_together(spark):
+    endings = [vowel + consonant for vowel in "aeiou" for consonant in "mnr"]
+    clean = [f"{prose(n, 30)} {'zörblatine' if n < 40 else ''} {prose(n + 2000, 5)}" for n in range(400)]
+    inflected = [f"{prose(n + 4000, 15)} zörblat{ending} {prose(n + 5000, 15)}" for n, ending in enumerate(endings)]
+    one_common_form = [f"{prose(n + 6000, 15)} loser {prose(n + 7000, 15)}" for n in range(25)]
+    one_long_text = ["idiot " + " ".join(f"quinc{ending}" for ending in endings)]
+    texts = clean + inflected + one_common_form + one_long_text
+    marks = labels(spark, [(n, int(n >= len(clean))) for n in range(len(texts))])
+    model = train_toxicity_model(documents(spark, enumerate(texts)), marks)
+    assert list(model.stems) == ["zörblat"]
+
+    toxic = ["You zörblatesk", "zörblatum"]
+    harmless = ["You are no zörblatesk", "You zörblatine", "You zörblatographer", "He loses you", "You quincam"]
+    kept = drop_toxic(documents(spark, enumerate(toxic + harmless)), model, 0.3)
+    assert [row["text"] for row in kept.collect()] == harmless
+
+
 def test_odd_rows_and_odd_labels(spark):
     docs = odd_documents(spark, [(None, "you idiot"), (1, "idiot " * 20_000)])
     model = train_toxicity_model(docs, labels(spark, [(1, 1), (1, 0), (3, 0), (4, None), (None, 1), (99, 1)]))
