@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from placesieve import schemas, storage
+from placesieve import schemas
+from placesieve.sinks.atomic_table import AtomicTable
 
 
 @dataclass(frozen=True)
@@ -15,7 +16,7 @@ class KeyedTable:
     """A table partitioned by ranges of its post id ``key``.
 
     Ids grow with time (a range of 2**52 is about twelve days), so changes to recent posts rewrite recent
-    partitions only.
+    partitions only. A change takes effect in all its ranges at once, or, if it is stopped, in none.
     """
 
     spark: SparkSession
@@ -26,22 +27,23 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._stored().drop("id_range")
+        return self._ranges.read().drop("id_range")
 
     def write(self, rows: DataFrame) -> None:
         """Store ``rows`` as the whole content of the id ranges they fall in."""
-        ranged = rows.select(*self.schema.names, self._id_range()).hint("rebalance", "id_range")
-        storage.replacing(ranged, "id_range").parquet(self.path)
+        self.merge(rows, lambda _, new: new)
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Rewrite the id ranges that ``changes`` touch as ``combine(their stored rows, changes)``."""
         # Shifting a 64-bit id leaves at most 2 ** (64 - range_bits) different values to collect.
-        touched = [row.id_range for row in changes.select(self._id_range()).distinct().collect()]
+        touched = {row.id_range for row in changes.select(self._id_range()).distinct().collect()}
         if touched:
-            self.write(combine(self._stored().where(F.col("id_range").isin(touched)).drop("id_range"), changes))
+            combined = combine(self._ranges.read(touched).drop("id_range"), changes)
+            self._ranges.replace(touched, combined.select(*self.schema.names, self._id_range()))
 
     def _id_range(self) -> Column:
-        return F.shiftright(self.key, self.range_bits).alias("id_range")
+        return F.coalesce(F.shiftright(self.key, self.range_bits).cast("string"), F.lit("none")).alias("id_range")
 
-    def _stored(self) -> DataFrame:
-        return storage.read_or_empty(self.spark, self.path, schemas.record(self.schema, id_range=schemas.LONG))
+    @property
+    def _ranges(self) -> AtomicTable:
+        return AtomicTable(self.spark, self.path, schemas.record(self.schema, id_range=schemas.TEXT), "id_range")

@@ -1,5 +1,7 @@
 """Folders and tables on whatever file system a path names (HDFS, an object store or a local disk)."""
 
+from collections.abc import Collection
+from contextlib import closing
 from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
@@ -10,7 +12,7 @@ from pyspark.sql.types import StructType
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system of a path, with the session's credentials, and the path as it understands it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -54,6 +56,20 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot move {source} to {target}")
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table of the given schema that the optimizer knows to have no rows."""
     return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
@@ -68,6 +84,13 @@ def read_or_empty(
     return spark.read.load(path, file_format, schema, **options).select(*schema.names)
 
 
+def read_partitions(spark: SparkSession, table: str, folders: Collection[str], schema: StructType) -> DataFrame:
+    """Read some partition folders of a Parquet table without listing the others."""
+    if not folders:
+        return empty_table(spark, schema)
+    return spark.read.schema(schema).option("basePath", table).parquet(*folders).select(*schema.names)
+
+
 def write_and_read(rows: DataFrame, path: str, file_format: str = "parquet", **options: str) -> DataFrame:
     """Write a new table and return it as stored."""
     rows.write.save(path, file_format, **options)

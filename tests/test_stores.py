@@ -1,8 +1,11 @@
 from datetime import datetime
 
-from placesieve import schemas
+import pytest
+
+from placesieve import schemas, storage
 from placesieve.functions.dates import UPDATE_BATCH
 from placesieve.plans import stores
+from placesieve.sinks.atomic_table import AtomicTable
 from tests.support import DAY_1, DAY_2, assert_rows, files_below, frame, payload, post
 
 FAR_ID = 1 << 60
@@ -43,3 +46,33 @@ def test_corrections_replace_whole_locations_and_can_be_applied_twice(spark, tmp
         stores.apply_place_updates(store, frame(spark, schemas.POSTS, corrections))
         stored = store.read().select("tweet_id", "file_name", "geo.state", "geo.city", "place.city", "outcome")
         assert_rows(stored, expected)
+
+
+def test_a_load_stopped_after_its_files_were_written_changes_nothing(spark, tmp_path, monkeypatch):
+    def load(text, time):
+        return frame(spark, schemas.PAYLOADS, [payload(DAY_1, number, text, time) for number in (1, FAR_ID)])
+
+    def stop(*_):
+        raise OSError("stopped")
+
+    store = stores.payload_store(spark, str(tmp_path / "store"))
+    stores.upsert_payloads(store, load("old", MARCH))
+    opened_before = store.read().select("id", "full_text")
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="stopped"):
+        patched.setattr(storage, "move", stop)
+        stores.upsert_payloads(store, load("lost", APRIL))
+    assert_rows(store.read().select("id", "full_text"), [(1, "old"), (FAR_ID, "old")])
+    stores.upsert_payloads(store, load("new", APRIL))
+    assert_rows(store.read().select("id", "full_text"), [(1, "new"), (FAR_ID, "new")])
+    assert_rows(opened_before, [(1, "old"), (FAR_ID, "old")])
+
+
+def test_a_partition_replaced_by_nothing_stays_empty_and_stray_rows_are_refused(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "a/b"), (2, "c")], "id long, part string")
+    table = AtomicTable(spark, str(tmp_path), rows.schema, "part")
+    for _ in range(2):
+        table.replace(["a/b", "c"], rows)
+    table.replace(["c"], rows.limit(0))
+    with pytest.raises(Exception, match="outside the partitions"):
+        table.replace(["c"], rows)
+    assert_rows(table.read(), [(1, "a/b")])
