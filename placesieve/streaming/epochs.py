@@ -1,6 +1,7 @@
 """Tables that a stream writes exactly once per micro-batch."""
 
-from collections.abc import Collection
+import math
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from placesieve import schemas, storage
 from placesieve.session import MANY_FILES, default_settings
+from placesieve.sinks.atomic_table import AtomicTable
 
 
 @dataclass(frozen=True)
@@ -61,12 +63,14 @@ class EpochTable:
 class ShelvedLog:
     """A log like :class:`EpochTable` whose rows are filed on *shelves*, such as days or ranges of ids.
 
-    A delivery opens only the shelves that its own rows belong to, so its cost doesn't grow with the history.
+    A delivery opens only the shelves that its own rows belong to, so its cost doesn't grow with the history. Once
+    ``max_loose`` epochs have piled up on a shelf, they are compacted into a bundle that is read in their place.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
+    max_loose: int = 32
 
     def put(self, rows: DataFrame, shelf: Column, epoch: int) -> None:
         """Store the rows of an epoch, each on its ``shelf``. A generator files a row on several."""
@@ -76,19 +80,34 @@ class ShelvedLog:
 
     def read(self) -> DataFrame:
         """All stored rows with their ``epoch``."""
-        return self._open(self._folders().values())
+        return self._open(self._loose_epochs()).drop("shelf")
 
     def before(self, epoch: int, rows: DataFrame, shelf: Column) -> DataFrame:
-        """What earlier epochs stored on the shelves of ``rows``, with its ``epoch``."""
-        touched = {str(name) for (name,) in rows.select(shelf).distinct().collect()}
-        folders = [folder for name, folder in self._folders().items() if name in touched]
-        return self._open(folders).where(F.col("epoch") < epoch)
-
-    def _folders(self) -> dict[str, str]:
-        return storage.partition_folders(self.spark, self.path, "shelf")
-
-    def _open(self, folders: Collection[str]) -> DataFrame:
+        """What earlier epochs stored on the shelves of ``rows``, with its ``epoch``.
+
+        Spark never repeats those epochs, so this is also when the crowded ones of these shelves are compacted.
+        """
+        loose = self._loose_epochs({str(name) for (name,) in rows.select(shelf).distinct().collect()}, below=epoch)
+        crowded = {name: folders for name, folders in loose.items() if len(folders) >= self.max_loose}
+        if crowded:
+            self._bundles.replace(crowded, self._open(crowded), version=epoch)
+        return self._open(loose | dict.fromkeys(crowded, ())).where(F.col("epoch") < epoch).drop("shelf")
+
+    def _loose_epochs(self, shelves: Collection[str] | None = None, below: float = math.inf) -> dict[str, list[str]]:
+        """For each of some shelves, by default all, the folders of the epochs that its bundle doesn't hold."""
+        first_loose, loose = self._bundles.versions(), {}
+        for name, shelf in storage.partition_folders(self.spark, self.path, "shelf").items():
+            if shelves is None or name in shelves:
+                epochs = storage.partition_folders(self.spark, shelf, "epoch")
+                loose[name] = [epochs[epoch] for epoch in epochs if first_loose.get(name, 0) <= int(epoch) < below]
+        return loose
+
+    def _open(self, loose: Mapping[str, Collection[str]]) -> DataFrame:
+        folders = [folder for epochs in loose.values() for folder in epochs]
+        recent = storage.read_partitions(self.spark, self.path, folders, self._bundles.schema)
+        return recent.unionByName(self._bundles.read(loose))
+
+    @property
+    def _bundles(self) -> AtomicTable:
         schema = schemas.record(self.schema, shelf=schemas.TEXT, epoch=schemas.LONG)
-        if not folders:
-            return storage.empty_table(self.spark, schema).drop("shelf")
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).drop("shelf")
+        return AtomicTable(self.spark, f"{self.path}/bundles", schema, "shelf")

@@ -91,6 +91,17 @@ def test_after_twenty_deliveries_a_very_late_row_opens_just_one_more_shelf(spark
     assert len(nearby.inputFiles()) == 2 and log.read().count() == 40
 
 
+def test_a_crowded_shelf_is_compacted_and_repeated_epochs_double_nothing(spark, tmp_path):
+    log, shelf = ShelvedLog(spark, str(tmp_path), spark.range(1).schema, max_loose=3), F.lit("today")
+    for epoch in [0, 1, 2, 3, 3, 4, 5, 6, 6, 7]:
+        rows = spark.range(epoch, epoch + 1, numPartitions=1)
+        log.put(rows, shelf, epoch)
+        earlier = log.before(epoch, rows, shelf)
+        assert_rows(earlier, [(number, number) for number in range(epoch)])
+        assert len(earlier.inputFiles()) <= 3
+    assert_rows(log.read(), [(number, number) for number in range(8)])
+
+
 def test_a_late_post_joins_sessions_exactly_thirty_minutes_away_without_reading_the_days_between(spark, tmp_path):
     midnight, gap = datetime(2020, 2, 2), timedelta(minutes=30)
     times = [midnight - gap, midnight + gap, midnight + 2 * gap + timedelta(microseconds=1)]
