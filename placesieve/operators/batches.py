@@ -71,20 +71,30 @@ def in_groups(batches: Iterable[str], sizes: Mapping[str, int], limit: int) -> I
         yield group
 
 
+def _sql_list(names: Iterable[str]) -> str:
+    """Names as SQL constants, which reach the JVM in one call instead of several each. Hex needs no escaping."""
+    return ", ".join(f"CAST(X'{name.encode().hex()}' AS STRING)" for name in sorted(names))
+
+
+def _is_batch_of(names: Iterable[str]) -> Column:
+    listed = _sql_list(names)
+    return F.expr(f"file_name IN ({listed})") if listed else F.lit(False)
+
+
 def batch_table(spark: SparkSession, names: Iterable[str]) -> DataFrame:
     """A table with one ``file_name`` per name."""
-    listed = F.lit(sorted(names)).cast("array<string>")
+    listed = F.expr(f"array({_sql_list(names)})").cast("array<string>")
     return spark.range(1, numPartitions=1).select(F.explode(listed).alias("file_name"))
 
 
 def in_batches(rows: DataFrame, names: Iterable[str]) -> DataFrame:
     """The rows of the named batches, by a filter that prunes partitions and Parquet row groups."""
-    return rows.where(F.col("file_name").isin(sorted(names)))
+    return rows.where(_is_batch_of(names))
 
 
 def outside_batches(rows: DataFrame, names: Iterable[str]) -> DataFrame:
     """The rows of all other batches."""
-    return rows.where(~F.col("file_name").isin(sorted(names)))
+    return rows.where(~_is_batch_of(names))
 
 
 def union_batches(*tables: DataFrame) -> DataFrame:

@@ -86,7 +86,7 @@ def written_batches(
         def write_texts() -> DataFrame:
             outputs.merged.rewrite(batches, merge_payloads(matching, payloads, per_batch))
             stored = in_batches(outputs.merged.read(outputs.corpus.schema), batches)
-            outputs.corpus.rewrite(batches, corpus_from_merged(stored, country))
+            outputs.corpus.rewrite(batches, corpus_from_merged(stored, country), rebalance=False)
             return stored
 
         with default_settings(spark, MANY_FILES):

@@ -1,6 +1,7 @@
 """The curation run on raw input: zipped or unpacked dumps and fetched payload files."""
 
 from collections.abc import Collection, Iterable
+from contextlib import ExitStack
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,7 @@ from placesieve import storage
 from placesieve.country import Country
 from placesieve.operators.batches import DateRange, batch_names, batch_sizes, in_batches, in_groups, outside_batches
 from placesieve.operators.refine import blank_unmatched, matching_posts
-from placesieve.plans.curation import RunReport, commit_batches
+from placesieve.plans.curation import RunReport, written_batches
 from placesieve.schemas import PAYLOAD_JSON, POST_JSON
 from placesieve.session import MANY_FILES, default_settings
 from placesieve.sinks.outputs import Outputs
@@ -95,14 +96,17 @@ class _Run:
             damaged = _damaged_batches(posts)
             waiting = damaged | self._awaiting_fetch(posts, set(unfetched) - set(damaged))
             reported = rejects_archive() | ~F.col("file_name").isin(list(damaged))
-            with default_settings(spark, MANY_FILES):
-                side_by_side(
+            ready = [batch for batch in group if batch not in waiting]
+            writing = written_batches(valid_rows(posts), valid_rows(payloads), outputs, ready)
+            with default_settings(spark, MANY_FILES), ExitStack() as unfinished:
+                summary, *_ = side_by_side(
                     spark,
+                    lambda: unfinished.enter_context(writing) if ready else None,
                     lambda: outputs.quarantine("posts", bad_rows(posts).where(reported)),
                     lambda: outputs.quarantine("payloads", bad_rows(payloads).where(reported)),
                 )
-            ready = [batch for batch in group if batch not in waiting]
-            commit_batches(valid_rows(posts), valid_rows(payloads), outputs, ready, self.number)
+                if ready:
+                    outputs.summary.record(ready, summary, self.number)
         return waiting
 
     def _awaiting_fetch(self, posts: DataFrame, unfetched: set[str]) -> dict[str, str]:

@@ -61,19 +61,20 @@ class BatchTable:
         decoded = {f.name: F.from_json(f.name, f.dataType) for f in wanted if self._as_json(f)}
         return rows.where(F.col("tweet_id").isNotNull()).withColumns(decoded)
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, rebalance: bool = True) -> None:
         """Store the batches that have rows, in place of what they held. A batch without rows gets no file.
 
-        Rebalancing gives a small batch one file and splits a large one over as many tasks as it needs.
+        Rebalancing gives a small batch one file and splits a large one over as many tasks as it needs. Rows that
+        come straight from another batch table lie that way already, and can do without the shuffle.
         """
         encoded = rows.withColumns({f.name: F.to_json(f.name) for f in rows.schema if self._as_json(f)})
-        self._write(encoded.hint("rebalance", "file_name"), self.file_format.options)
+        self._write(encoded.hint("rebalance", "file_name") if rebalance else encoded, self.file_format.options)
 
-    def rewrite(self, batches: Iterable[str], rows: DataFrame) -> None:
+    def rewrite(self, batches: Iterable[str], rows: DataFrame, rebalance: bool = True) -> None:
         """Make ``rows`` the whole content of ``batches``, also of those that were stored and now have no rows."""
         folders = self._folders()
         old_files = {batch: storage.list_names(self.spark, folders[batch]) for batch in folders.keys() & batches}
-        self.replace(rows)
+        self.replace(rows, rebalance)
         # Every write gives its files new names, so a batch that still has its old ones got no rows.
         left = [batch for batch, old in old_files.items() if storage.list_names(self.spark, folders[batch]) == old]
         if left:

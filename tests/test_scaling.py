@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from placesieve import workspace
 from placesieve.analytics import authors
 from placesieve.definitions import sql_definition
+from placesieve.operators.batches import batch_table, in_batches, outside_batches
 from placesieve.operators.corpus import build_corpus
 from placesieve.operators.joins import join_many_to_one
 from placesieve.operators.pairs import pairs_in_lists
@@ -56,6 +57,14 @@ def test_lines_are_parsed_once(spark, sample_dir, plan_of):
     assert plan.count("parseJson") == 1
 
 
+def test_batch_names_need_no_escaping(spark):
+    names = ["it's", "a\\b", "${x}", "é漢", ""]
+    rows = batch_table(spark, [*names, "other"])
+    assert_rows(in_batches(rows, names), [(name,) for name in names])
+    assert_rows(outside_batches(rows, names), [("other",)])
+    assert (in_batches(rows, []).count(), outside_batches(rows, []).count()) == (0, 6)
+
+
 def test_a_date_range_reaches_the_scan(spark, sample_dir, plan_of):
     assert "PushedFilters: [In(file_name" in plan_of(sources.scan_date_range(spark, sample_dir))
 
@@ -107,6 +116,7 @@ def test_a_run_deduplicates_once_cleans_once_and_caches_nothing(spark, awkward_d
     tables = Tables(spark, awkward_dir)
     curate(tables.posts(), tables.payloads(), Outputs(spark, str(tmp_path)))
     assert [sum(mark in plan for plan in plans) for mark in ("row_number()", "https?://", "InMemoryTable")] == [1, 1, 0]
+    assert not any("Exchange" in plan for plan in plans if "https?://" in plan), "the corpus needs no shuffle"
 
 
 def test_an_archive_is_inflated_once(spark, awkward_dir, plan_of):
