@@ -39,7 +39,7 @@ class AtomicTable:
         return stored.select(*self.schema.names)
 
     def replace(self, values: Collection[str], rows: DataFrame, version: int = 0) -> None:
-        """Make ``rows``, which may be computed from the table itself, the whole content of the partitions ``values``."""
+        """Make ``rows``, which may come from the table itself, the whole content of the partitions ``values``."""
         number, live = self._manifest()
         spare = {value: 1 - live[value]["side"] if value in live else 0 for value in values}
         leftovers = self._files(spare)
