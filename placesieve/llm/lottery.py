@@ -1,7 +1,8 @@
 """Ranking the rows of each group by a random 64-bit ``draw``, although one group may hold much of the table.
 
 The leading bits of the draw cut every group into slices. Slices are counted first, so each can be ranked in a task
-of its own. The ranks don't depend on the number of slices.
+of its own. Repeats of one row all draw the same number, so a *crowd* of them gets a slice to itself, which is ranked
+in parts. The ranks depend neither on the number of slices nor on what counts as a crowd.
 """
 
 from collections.abc import Sequence
@@ -9,17 +10,37 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from placesieve.llm.tables import store
 from placesieve.workspace import materialize, task_count
 
 
 class Lottery:
-    """Rows with a ``draw``, grouped by ``keys`` that are never null."""
-
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        bits = task_count(rows.sparkSession).bit_length()
-        self._rows = rows.withColumn("slice", F.shiftright("draw", 64 - bits))
-        self._keys = list(keys)
-        self._slices = materialize(self._rows.groupBy(*keys, "slice").count())
+    """Rows with a ``draw``, grouped by ``keys`` that are never null. Rows that draw alike must be interchangeable.
+
+    A crowd has more than ``min_crowd`` rows and more than one task's share, so there are fewer crowds than tasks.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], min_crowd: int = 100_000):
+        tasks = task_count(rows.sparkSession)
+        self._keys, self._part = list(keys), [*keys, "slice", "part"]
+        self._count(rows.withColumns({"slice": F.shiftright("draw", 64 - tasks.bit_length()), "part": F.lit(0)}))
+        share = F.greatest(F.sum("count") / tasks, F.lit(min_crowd))
+        limit, overfull = self._slices.agg(share, F.max("count") > share).first()
+        if overfull and (crowds := rows.groupBy("draw").count().where(F.col("count") > limit).collect()):
+            self._count(self._with_crowds_apart([crowd["draw"] for crowd in crowds]))
+
+    def _count(self, rows: DataFrame) -> None:
+        self._rows, self._slices = rows, materialize(rows.groupBy(self._part).count())
+
+    def _with_crowds_apart(self, crowds: list[int]) -> DataFrame:
+        """Cut the slices before and after each crowd. Its parts are stored, so that a retried task finds the same."""
+        draw = F.col("draw")
+        cuts_passed = F.aggregate(
+            F.lit(crowds), F.lit(0), lambda cuts, crowd: cuts + (draw >= crowd).cast("int") + (draw > crowd).cast("int")
+        )
+        rows = self._rows.withColumn("slice", F.col("slice") + cuts_passed)
+        parts = store(rows.where(draw.isin(crowds)).withColumn("part", F.spark_partition_id()))
+        return rows.where(~draw.isin(crowds)).union(parts)
 
     def group_sizes(self) -> DataFrame:
         """The keys and the ``count`` of their rows."""
@@ -30,10 +51,10 @@ class Lottery:
 
         The rows are shuffled once.
         """
-        up_to_here = F.sum("count").over(Window.partitionBy(self._keys).orderBy("slice"))
-        slices = self._slices.select(*self._keys, "slice", (up_to_here - F.col("count")).alias("ahead"))
+        up_to_here = F.sum("count").over(Window.partitionBy(self._keys).orderBy("slice", "part"))
+        slices = self._slices.select(*self._part, (up_to_here - F.col("count")).alias("ahead"))
         if per_group is not None:
             slices = slices.join(per_group, self._keys)
-        turn = F.row_number().over(Window.partitionBy(*self._keys, "slice").orderBy("draw"))
-        joined = self._rows.withColumn("rank", turn - 1).join(slices, [*self._keys, "slice"])
-        return joined.withColumn("rank", F.col("ahead") + F.col("rank")).drop("slice", "ahead")
+        turn = F.row_number().over(Window.partitionBy(self._part).orderBy("draw"))
+        joined = self._rows.withColumn("rank", turn - 1).join(slices, self._part)
+        return joined.withColumn("rank", F.col("ahead") + F.col("rank")).drop("slice", "part", "ahead")

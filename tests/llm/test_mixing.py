@@ -57,6 +57,13 @@ def test_named_weights_and_given_sizes(spark):
     assert mixed.columns == docs.columns
 
 
+def test_a_crowd_of_identical_rows_is_taken_in_part(spark):
+    crowd = spark.range(150_000).selectExpr("cast(null as long) as doc_id", "'a b' as text", "'web' as source")
+    docs = crowd.union(documents(spark, [(n, "a b", "web") for n in range(1000)]))
+    plan = plan_mix(docs, cycled_weights([1]), total_share=1.25, max_repeats=2)
+    assert dict(plan.groupBy("repeats").count().collect()) == {1: 113_250, 2: 37_750}
+
+
 def test_odd_rows(spark):
     plan = plan_mix(odd_documents(spark), cycled_weights([5, 2, 1]), 1.5, 2)
     rows = plan.collect()
