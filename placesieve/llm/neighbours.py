@@ -1,7 +1,8 @@
 """Approximate nearest neighbours by inner product: one small-world graph per shard, and their results merged.
 
 Vectors (``vec_id``, ``embedding``) are dealt out to shards by their hash, so no cluster of them can overload one.
-Queries are cut into blocks, and one task searches one shard for one block.
+Queries are cut into blocks and shards are put together in *racks*. One task searches one rack for one block and
+merges what its shards find, so a query and its results cross the network once per rack and not once per shard.
 
 A row takes no part if its id is null, or if its vector is null, zero or holds a null or non-finite component.
 Only vectors of the same length are compared. A query never finds its own id. An id that stands in several rows is
@@ -15,12 +16,14 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from placesieve.llm.hnsw import Graph
 from placesieve.llm.tables import store
+from placesieve.workspace import task_count
 
 _NODE_COLUMNS = "shard int, dimension int, node int, vec_ids array<long>, vector array<double>, links array<int>"
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
@@ -41,18 +44,42 @@ def _matrix(rows: pa.Table) -> np.ndarray:
     return rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
 
 
-def _best_ids(nodes: pa.Table, query_ids: np.ndarray, found: np.ndarray, scores: np.ndarray, count: int) -> pa.Table:
-    """The ``count`` best ids of each query among the nodes found for it."""
-    queries, places = np.nonzero(found >= 0)
-    lists = nodes["vec_ids"].take(found[queries, places]).combine_chunks()
+def _blocks_needed(rows: DataFrame, block_bytes: int) -> int:
+    return 8 * (rows.agg(F.sum("dimension")).first()[0] or 0) // block_bytes + 1
+
+
+def _scored_ids(nodes: pa.Table, vectors: np.ndarray, queries: pa.Table, found: np.ndarray) -> pa.Table:
+    """All ids of the nodes that were found for each query, with their exact scores."""
+    scores = np.stack([(vectors[own] * query).sum(1) for own, query in zip(found, _matrix(queries), strict=True)])
+    owners, places = np.nonzero(found >= 0)
+    lists = nodes["vec_ids"].take(found[owners, places]).combine_chunks()
     pairs = lists.value_parent_indices().to_numpy()
-    query_ids, ids, scores = query_ids[queries][pairs], lists.flatten().to_numpy(), scores[queries, places][pairs]
+    columns = [queries["vec_id"].take(owners[pairs]), lists.flatten(), scores[owners, places][pairs]]
+    return pa.table(columns, schema=_FOUND)
+
+
+def _best_ids(found: pa.Table, count: int) -> pa.Table:
+    """The ``count`` best ids of each query other than its own, each with its best score."""
+    query_ids, ids, scores = (column.to_numpy() for column in found.columns)
     order = np.lexsort([-scores, ids, query_ids])
     first = np.append(True, (np.diff(query_ids[order]) != 0) | (np.diff(ids[order]) != 0))
     order = order[first & (ids != query_ids)[order]]
     order = order[np.lexsort([-scores[order], query_ids[order]])]
-    order = order[np.arange(len(order)) - query_ids[order].searchsorted(query_ids[order]) < count]
-    return pa.table([query_ids[order], ids[order], scores[order]], schema=_FOUND)
+    return found.take(order[np.arange(len(order)) - query_ids[order].searchsorted(query_ids[order]) < count])
+
+
+def _search_rack(rack: pa.Table, block: pa.Table, count: int, proposer: Proposer) -> pa.Table:
+    """The ``count`` best ids of each query over all shards of a rack, which are searched one after the other."""
+    batches = [block[first : first + _QUERIES_AT_ONCE] for first in range(0, len(block), _QUERIES_AT_ONCE)]
+    best = [_FOUND.empty_table()] * max(len(batches), 1)
+    for shard in rack["shard"].unique():
+        nodes = rack.filter(pc.equal(rack["shard"], shard)).sort_by("node")
+        vectors = _matrix(nodes)
+        propose = proposer(nodes, vectors)
+        for number, queries in enumerate(batches):
+            found = _scored_ids(nodes, vectors, queries, propose(_matrix(queries)))
+            best[number] = _best_ids(pa.concat_tables([best[number], found]), count)
+    return pa.concat_tables(best)
 
 
 @dataclass(frozen=True)
@@ -98,11 +125,12 @@ class NeighbourIndex:
         """An index that was built earlier."""
         return cls(spark.read.parquet(path))
 
-    def search(self, queries: DataFrame, count: int = 20, beam: int = 128, block_rows: int = 10_000) -> DataFrame:
+    def search(self, queries: DataFrame, count: int = 20, beam: int = 128, block_bytes: int = 64 << 20) -> DataFrame:
         """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of the ``count`` nearest that each query finds.
 
         The score is the exact inner product in double precision, and ties go to the smaller id. A wider ``beam``
-        finds more of the true neighbours. An empty index or no queries give no rows.
+        finds more of the true neighbours. A task holds about ``block_bytes`` of queries and as much of indexed
+        vectors, or one shard; that never changes the result. An empty index or no queries give no rows.
         """
 
         def walk_graph(nodes: pa.Table, vectors: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
@@ -110,46 +138,39 @@ class NeighbourIndex:
             graph = Graph.load(vectors, links.offsets.to_numpy(), links.values.to_numpy(), nodes["degree"][0].as_py())
             return lambda block: graph.search(block, max(beam, count + 1))
 
-        return self._merge_shards(queries, count, block_rows, walk_graph)
+        return self._merge_shards(queries, count, block_bytes, walk_graph)
 
-    def recall(self, queries: DataFrame, count: int = 20, beam: int = 128, block_rows: int = 10_000) -> float:
+    def recall(self, queries: DataFrame, count: int = 20, beam: int = 128, block_bytes: int = 64 << 20) -> float:
         """The share of the true nearest neighbours, by brute force, that :meth:`search` finds; 1 if there are none."""
 
         def compare_all(_: pa.Table, vectors: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
             return lambda block: np.argsort(-block @ vectors.T)[:, : max(beam, count + 1)]
 
-        exact = self._merge_shards(queries, count, block_rows, compare_all).select("query_id", "vec_id")
-        found = exact.join(self.search(queries, count, beam, block_rows), ["query_id", "vec_id"], "left")
+        exact = self._merge_shards(queries, count, block_bytes, compare_all).select("query_id", "vec_id")
+        found = exact.join(self.search(queries, count, beam, block_bytes), ["query_id", "vec_id"], "left")
         return found.agg(F.coalesce(F.try_divide(F.count("rank"), F.count("*")), F.lit(1.0))).first()[0]
 
-    def _merge_shards(self, queries: DataFrame, count: int, block_rows: int, proposer: Proposer) -> DataFrame:
+    def _merge_shards(self, queries: DataFrame, count: int, block_bytes: int, proposer: Proposer) -> DataFrame:
         shards, max_neighbours = self.nodes.select("shards", "max_neighbours").first() or (1, count)
         if count > max_neighbours:
             raise ValueError(f"this index was built for at most {max_neighbours} neighbours")
-        queries = _usable(queries).distinct()
-        blocks = queries.count() // block_rows + 1
-
-        def search_shard(nodes: pa.Table, block: pa.Table) -> pa.Table:
-            results = [_FOUND.empty_table()]
-            if len(nodes):
-                nodes = nodes.sort_by("node")
-                vectors = _matrix(nodes)
-                propose = proposer(nodes, vectors)
-                for first in range(0, len(block), _QUERIES_AT_ONCE):
-                    some = block[first : first + _QUERIES_AT_ONCE]
-                    found = propose(_matrix(some))
-                    scores = [(vectors[own] * query).sum(1) for own, query in zip(found, _matrix(some), strict=True)]
-                    results.append(_best_ids(nodes, some["vec_id"].to_numpy(), found, np.stack(scores), count))
-            return pa.concat_tables(results)
+        queries = store(_usable(queries).distinct())
+        blocks = _blocks_needed(queries, block_bytes)
+        to_keep_busy = math.ceil(task_count(queries.sparkSession) / blocks)
+        racks = min(shards, max(_blocks_needed(self.nodes, block_bytes), to_keep_busy))
+
+        def search(rack: pa.Table, block: pa.Table) -> pa.Table:
+            return _search_rack(rack, block, count, proposer)
 
         def by_task(rows: DataFrame) -> GroupedData:
-            tasks = rows.withColumn("task", (F.col("shard") * blocks + F.col("block")).cast("int"))
-            return tasks.repartitionById(shards * blocks, "task").groupBy("task", "dimension")
+            tasks = rows.withColumn("task", (F.col("rack") * blocks + F.col("block")).cast("int"))
+            return tasks.repartitionById(racks * blocks, "task").groupBy("task", "dimension")
 
-        nodes = self.nodes.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        nodes = self.nodes.withColumn("rack", F.col("shard") % racks)
+        nodes = nodes.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
         queries = queries.withColumn("block", F.pmod(F.xxhash64("vec_id", "vector"), F.lit(blocks)))
-        queries = queries.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-        found = by_task(nodes).cogroup(by_task(queries)).applyInArrow(search_shard, from_arrow_schema(_FOUND))
+        queries = queries.withColumn("rack", F.explode(F.sequence(F.lit(0), F.lit(racks - 1))))
+        found = by_task(nodes).cogroup(by_task(queries)).applyInArrow(search, from_arrow_schema(_FOUND))
         pairs = found.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
         return pairs.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= count)

@@ -6,7 +6,7 @@ import pytest
 
 from placesieve.llm.hnsw import Graph
 from placesieve.llm.neighbours import NeighbourIndex
-from tests.support import assert_rows
+from tests.support import assert_rows, sql_settings
 
 
 def embeddings(spark, rows):
@@ -37,7 +37,7 @@ def test_recall_over_shards_with_copies_and_a_tight_cluster(spark, tmp_path):
     NeighbourIndex.build(table, str(tmp_path / "index"), shard_rows=700)
     index, queries = NeighbourIndex.open(spark, str(tmp_path / "index")), table.where("vec_id % 20 = 0")
 
-    found = {(row["query_id"], row["vec_id"]): row for row in index.search(queries, block_rows=80).collect()}
+    found = {(row["query_id"], row["vec_id"]): row for row in index.search(queries, block_bytes=80 * 256).collect()}
     hits = 0
     for query in range(0, 3000, 20):
         scores = (vectors * vectors[query]).sum(1)
@@ -49,6 +49,16 @@ def test_recall_over_shards_with_copies_and_a_tight_cluster(spark, tmp_path):
         index.search(queries, count=21)
 
 
+def test_shards_merged_within_a_task_give_the_same_neighbours(spark):
+    vectors = np.random.default_rng(2).integers(-3, 4, (1200, 6)).astype(float)
+    table = embeddings(spark, [(number % 1100, vector) for number, vector in enumerate(vectors.tolist())])
+    index, queries = NeighbourIndex.build(table, shard_rows=20), table.where("vec_id % 4 = 0")
+    with sql_settings(spark, {"spark.sql.shuffle.partitions": "64"}):
+        one_shard_per_task = index.search(queries).collect()
+    assert len(one_shard_per_task) == 275 * 20
+    assert_rows(index.search(queries, block_bytes=10_000), one_shard_per_task)
+
+
 def test_odd_rows_and_ties(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf]]
     rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (3, [2.0, 1.0]), (2, [2.0, 1.0]), (1, [2.0, 5.0]), (4, [-1e100, 0.0])]
