@@ -35,16 +35,32 @@ def clause_tokens(texts: pa.Array) -> Tokens:
     return Tokens(lower.dictionary, lower.indices.to_numpy().take(tokens.codes), tokens.bounds)
 
 
-def _clause_bounds(roles: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """Where clauses begin. A quotation is kept in one clause, and a mark that opens one for good loses its role."""
+def _paired_quotes(tokens: Tokens, quotes: np.ndarray) -> np.ndarray:
+    """Those of the marks at ``quotes`` that open and close a quotation.
+
+    A quotation ends on the line where it begins, and a mark after a number, as in 5", opens none. So a stray mark
+    can't pass off the rest of a text as somebody else's words.
+    """
+    line_ends = np.flatnonzero(tokens.codes == tokens.vocabulary.index("¶").as_py())
+    lines = line_ends.searchsorted(quotes) + tokens.bounds.searchsorted(quotes, "right")
+    after_number = pc.utf8_is_digit(tokens.vocabulary.take(tokens.codes[quotes - 1])).to_numpy(False)
+    may_open = ~after_number | np.isin(quotes, tokens.bounds)
+    paired = np.zeros(len(quotes), bool)
+    for mark in np.flatnonzero(may_open[:-1] & (np.diff(lines) == 0)).tolist():
+        if not paired[mark]:
+            paired[mark : mark + 2] = True
+    return quotes[paired]
+
+
+def _clause_bounds(tokens: Tokens, roles: np.ndarray) -> np.ndarray:
+    """Where clauses begin. A quotation is kept in one clause, and a mark without a partner loses its role."""
     quotes = np.flatnonzero(roles == Role.QUOTE)
-    seen = quotes.searchsorted(text_bounds)
-    unclosed = seen[1:][np.diff(seen) % 2 == 1] - 1
-    roles[quotes[unclosed]] = Role.WORD
+    paired = _paired_quotes(tokens, quotes)
+    roles[np.setdiff1d(quotes, paired)] = Role.WORD
     stops = np.flatnonzero(roles == Role.STOP)
-    quoted = np.delete(quotes, unclosed).searchsorted(stops) % 2 == 1
+    quoted = paired.searchsorted(stops) % 2 == 1
     roles[stops[quoted]] = Role.BREAK
-    return np.union1d(text_bounds, stops[~quoted] + 1)
+    return np.union1d(tokens.bounds, stops[~quoted] + 1)
 
 
 @dataclass(frozen=True)
@@ -91,7 +107,7 @@ class ToxicityModel:
         lexicon = dict.fromkeys(weights, Role.INSULT) | dict.fromkeys(VIOLENCE, Role.VIOLENCE) | ROLES
         entries = pc.index_in(tokens.vocabulary, pa.array(list(lexicon), pa.large_string())).fill_null(-1).to_numpy()
         roles = np.array([*lexicon.values(), Role.WORD], np.uint8)[entries].take(tokens.codes)
-        bounds = _clause_bounds(roles, tokens.bounds)
+        bounds = _clause_bounds(tokens, roles)
         hits = np.flatnonzero((roles == Role.INSULT) | (roles == Role.VIOLENCE))
         matches = [[] for _ in range(len(texts))]
         for clause in np.unique(bounds.searchsorted(hits, "right")):

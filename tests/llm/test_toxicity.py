@@ -26,6 +26,8 @@ def test_the_clause_decides_and_not_the_word(spark):
         "No, you idiot",
         "It is not. You moron",
         'A 5" nail. You idiot',
+        'A 5" nail. You idiot. A 6" nail.',
+        'He left."\nYou idiot. "Fine."',
         '"Fine." You idiot',
         "Du bist ein Trottel",
         f"{prose(1, 20_000)}. idiot",
@@ -38,6 +40,8 @@ def test_the_clause_decides_and_not_the_word(spark):
         "Cigarettes kill you",
         "The referee called him an idiot",
         'The sign read "Go away. You idiot!" in red',
+        'A 5" sign read "you idiot number 1" on gate 2',
+        '"You idiot" was on it',
         "idiotic idioms",
     ]
     docs = documents(spark, enumerate(toxic + harmless))
