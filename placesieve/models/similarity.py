@@ -3,9 +3,11 @@
 A term is described by its positive pointwise mutual information with the terms near it, reduced by a singular
 value decomposition (Levy, Goldberg and Dagan, "Improving Distributional Similarity with Lessons Learned from Word
 Embeddings", 2015). All contexts are hashed to a fixed width, so the decomposition needs only a Gram matrix of fixed
-size, which the tasks add up. Neighbours meet in buckets cut by random hyperplanes.
+size, which the tasks add up. The search for neighbours is exact: the vocabulary is cut into blocks, and each pair of
+blocks is multiplied by a task of its own that passes on only the best matches of each term.
 """
 
+import math
 import sys
 from collections.abc import Collection, Iterator
 from functools import partial
@@ -27,9 +29,10 @@ _CONTEXTS = 1_024
 _DIMENSIONS = 32
 _REACH = 5
 
-# Every term goes into one bucket of each table, and a bucket is meant to hold about this many terms.
-_TABLES = 24
-_BUCKET_TERMS = 256
+# A task holds two blocks of up to about this many terms, and one tile of their similarities at a time.
+_BLOCK_TERMS = 65_536
+_TILE_ASKED = 1_024
+_TILE_OFFERED = 64
 
 
 def _context_profiles(texts: DataFrame, min_texts: int) -> DataFrame:
@@ -87,10 +90,8 @@ def _main_directions(profiles: DataFrame, shares: np.ndarray) -> np.ndarray:
     return directions * np.where(directions.sum(axis=0) < 0, -1, 1)
 
 
-def _embed(
-    shares: np.ndarray, directions: np.ndarray, planes: np.ndarray, batches: Iterator[pd.DataFrame]
-) -> Iterator[pd.DataFrame]:
-    """Each term's ``vector``, and for each table the side of every plane that it lies on.
+def _embed(shares: np.ndarray, directions: np.ndarray, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each term's ``vector``.
 
     A vector is nearly of length 1 if much is known of its term. That of a rare term, whose direction is mostly
     chance, stays shorter, so it doesn't crowd out the well-attested neighbours.
@@ -98,47 +99,80 @@ def _embed(
     for batch in batches:
         vectors = _associations(batch, shares) @ directions
         vectors /= np.hypot(np.linalg.norm(vectors, axis=1, keepdims=True), 1)
-        buckets = (vectors @ planes > 0) @ (1 << np.arange(planes.shape[2]))
-        yield pd.DataFrame({"term": batch["term"], "vector": list(vectors), "buckets": list(buckets.T)})
-
-
-def _best_in_bucket(size: int, bucket: pd.DataFrame) -> pd.DataFrame:
-    bucket = bucket.sort_values("term")
-    terms, vectors, found = bucket["term"].to_numpy(), np.stack(bucket["vector"]), []
-    for asked in np.array_split(np.flatnonzero(bucket["asked"]), len(bucket) // _BUCKET_TERMS + 1):
-        similarity = (vectors[asked] @ vectors.T).round(9)
-        best = np.argsort(-similarity, axis=1, kind="stable")[:, :size]
-        pairs = {"term": terms[asked].repeat(best.shape[1]), "related_term": terms[best].ravel()}
-        found.append(pd.DataFrame(pairs | {"similarity": np.take_along_axis(similarity, best, axis=1).ravel()}))
+        yield pd.DataFrame({"term": batch["term"], "vector": list(vectors)})
+
+
+def _highest_products(asked: np.ndarray, offered: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each asked vector's ``size`` highest positive products, padded with 0, and the offered rows that give them.
+
+    Of equal products the earlier row wins.
+    """
+    best, rows = np.zeros((len(asked), size)), np.zeros((len(asked), size), int)
+    for start in range(0, len(offered), _TILE_OFFERED):
+        tile = offered[start : start + _TILE_OFFERED] @ asked.T
+        improved = np.flatnonzero(tile.max(axis=0).round(9) > best[:, -1])
+        products = np.hstack([best[improved], tile.T[improved].round(9)])
+        sources = np.hstack([rows[improved], np.tile(start + np.arange(len(tile)), (len(improved), 1))])
+        kept = np.argsort(-products, axis=1, kind="stable")[:, :size]
+        best[improved] = np.take_along_axis(products, kept, axis=1)
+        rows[improved] = np.take_along_axis(sources, kept, axis=1)
+    return best, rows
+
+
+def _best_in_pair(size: int, pair: pd.DataFrame) -> pd.DataFrame:
+    """For each term of a pair's ``asked`` block, the ``size`` best matches in the other block."""
+    asked, offered = pair[pair["asked"]], pair[~pair["asked"]].sort_values("term")
+    if asked.empty or offered.empty:
+        return pd.DataFrame()
+    terms, vectors, found = offered["term"].to_numpy(), np.stack(offered["vector"]), []
+    for start in range(0, len(asked), _TILE_ASKED):
+        strip = asked.iloc[start : start + _TILE_ASKED]
+        best, rows = _highest_products(np.stack(strip["vector"]), vectors, min(size, len(terms)))
+        names = {"term": strip["term"].to_numpy().repeat(best.shape[1]), "related_term": terms[rows].ravel()}
+        found.append(pd.DataFrame(names | {"similarity": best.ravel()}))
     return pd.concat(found)
 
 
+def _block_pairs(asked: DataFrame, offered: DataFrame) -> DataFrame:
+    """Deal both sides out in blocks, so that each asked term meets each offered one in exactly one ``pair``."""
+    offered_terms = offered.count()
+    # A small vocabulary gets smaller blocks, so that there is a pair for every task.
+    block_terms = min(_BLOCK_TERMS, offered_terms / math.sqrt(task_count(offered.sparkSession)) + 1)
+    height, width = (max(math.ceil(terms / block_terms), 1) for terms in (asked.count(), offered_terms))
+    row, column = (F.pmod(F.hash("term"), F.lit(blocks)) for blocks in (height, width))
+    across = F.sequence(row * width, row * width + width - 1)
+    down = F.sequence(column, column + (height - 1) * width, F.lit(width))
+    return (
+        asked.select("term", "vector", F.lit(True).alias("asked"), F.explode(across).alias("pair"))
+        .unionByName(offered.select("term", "vector", F.lit(False).alias("asked"), F.explode(down).alias("pair")))
+        .repartitionById(height * width, "pair")
+    )
+
+
+def _nearest(asked: DataFrame, offered: DataFrame, size: int) -> DataFrame:
+    """For each asked ``term``, the ``size`` other offered ones whose ``vector`` is most like its own."""
+    columns = "term string, related_term string, similarity double"
+    matches = (
+        _block_pairs(asked, offered)
+        .groupBy("pair")
+        .applyInPandas(lambda pair: _best_in_pair(size + 1, pair), columns)
+        .where((F.col("term") != F.col("related_term")) & (F.col("similarity") > 0))
+    )
+    ranked = top_per_group(matches, ["term"], [F.desc("similarity"), "related_term"], size, "term_rank")
+    return ranked.select("term", "term_rank", "related_term", "similarity")
+
+
 def related_terms(
     corpus: DataFrame, keywords: Collection[str] | None = None, size: int = 10, min_texts: int = 5
 ) -> DataFrame:
-    """For every term in at least ``min_texts`` texts, or just for ``keywords``, the ``size`` most similar ones found.
+    """For every term in at least ``min_texts`` texts, or just for ``keywords``, the ``size`` most similar ones.
 
-    Each different text counts once. Similarities are exact, but a neighbour that shares no bucket is missed.
+    Each different text counts once. No neighbour is missed, so the work grows with the number of terms asked for
+    times the size of the vocabulary.
     """
     texts = materialize(with_content_terms(corpus.select("full_text").distinct()))
     profiles = materialize(_context_profiles(texts, min_texts))
     shares = _context_shares(profiles)
-    bits = (profiles.count() // _BUCKET_TERMS).bit_length()
-    planes = np.random.default_rng(0).normal(size=(_TABLES, _DIMENSIONS, bits))
-    # All terms lean the same way along the main direction, so it would only make the buckets uneven.
-    planes[:, -1] = 0
-    embed = partial(_embed, shares, _main_directions(profiles, shares), planes)
-    columns = "term string, related_term string, similarity double"
-    matches = (
-        profiles.mapInPandas(embed, "term string, vector array<double>, buckets array<long>")
-        .select("term", "vector", F.posexplode("buckets").alias("table", "bucket"))
-        .withColumn("asked", F.lit(True) if keywords is None else F.col("term").isin(list(keywords)))
-        .repartition(task_count(corpus.sparkSession), "table", "bucket")
-        .groupBy("table", "bucket")
-        .applyInPandas(lambda bucket: _best_in_bucket(size + 1, bucket), columns)
-        .where((F.col("term") != F.col("related_term")) & (F.col("similarity") > 0))
-        .groupBy("term", "related_term")
-        .agg(F.max("similarity").alias("similarity"))
-    )
-    ranked = top_per_group(matches, ["term"], [F.desc("similarity"), "related_term"], size, "term_rank")
-    return ranked.select("term", "term_rank", "related_term", "similarity")
+    embed = partial(_embed, shares, _main_directions(profiles, shares))
+    vectors = materialize(profiles.mapInPandas(embed, "term string, vector array<double>"))
+    return _nearest(vectors if keywords is None else vectors.where(F.col("term").isin(list(keywords))), vectors, size)

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from placesieve import schemas
 from placesieve.definitions import sql_definition
-from placesieve.models import classifiers, communities, curves, forecast, queries, similarity, topics
+from placesieve.models import classifiers, communities, curves, forecast, queries, similarity, topics, vocabulary
 from placesieve.sinks.outputs import corpus_schema
+from placesieve.workspace import materialize
 from tests.support import DAY_1, DAY_3, assert_rows, frame, payload, post, run_sql
 
 THEMES = [[f"{theme}{number}" for number in range(30)] for theme in ("ward", "train", "match")]
@@ -209,6 +210,38 @@ def test_every_term_of_a_large_vocabulary_gets_its_neighbours(spark):
     assert all(row.term.split("x")[0] == row.related_term.split("x")[0] for row in rows)
 
 
+def nearest_by_brute_force(terms, vectors, size):
+    terms, nearest = np.array(terms), set()
+    for term, scores in zip(terms, (vectors @ vectors.T).round(9), strict=True):
+        order = np.lexsort((terms, -scores))
+        best = order[(scores[order] > 0) & (terms[order] != term)][:size]
+        nearest |= {(term, rank, other) for rank, other in enumerate(terms[best], 1)}
+    return nearest
+
+
+def test_loosely_related_terms_are_those_of_a_brute_force_search(spark):
+    rng, words = random.Random(0), [f"w{number}" for number in range(2_500)]
+    corpus = frame(spark, corpus_schema(), [{"full_text": " ".join(rng.sample(words, 10))} for _ in range(4_000)])
+    profiles = materialize(similarity._context_profiles(vocabulary.with_content_terms(corpus), 5))
+    shares, known = similarity._context_shares(profiles), profiles.toPandas()
+    vectors = similarity._associations(known, shares) @ similarity._main_directions(profiles, shares)
+    vectors /= np.sqrt((vectors**2).sum(axis=1, keepdims=True) + 1)
+    expected = nearest_by_brute_force(list(known["term"]), vectors, 10)
+    found = [row[:3] for row in similarity.related_terms(corpus).collect()]
+    assert len(expected.intersection(found)) == len(found) == len(expected) > 24_000
+
+
+def test_ties_across_blocks_and_tiles_go_to_the_first_terms(spark, monkeypatch):
+    for name, value in {"_BLOCK_TERMS": 70, "_TILE_ASKED": 16, "_TILE_OFFERED": 8}.items():
+        monkeypatch.setattr(similarity, name, value)
+    terms = [f"{'zéa'[number % 3]}{number}" for number in range(400)]
+    vectors = np.random.default_rng(0).integers(-1, 2, (len(terms), 3)) / 2
+    rows = spark.createDataFrame(zip(terms, vectors.tolist(), strict=True), "term string, vector array<double>")
+    found = similarity._nearest(rows, rows, 10).drop("similarity").collect()
+    assert sorted(found) == sorted(nearest_by_brute_force(terms, vectors, 10))
+    assert similarity._nearest(rows.limit(0), rows, 10).isEmpty()
+
+
 def test_texts_of_rare_terms_get_topics_and_texts_without_terms_are_counted(spark):
     texts = [{"file_name": DAY_1, "full_text": text} for text in ("lone rarity", "unique", "the 19", "the 19", "7")]
     result = topics.weekly_topics(frame(spark, corpus_schema(), texts), topics=2, iterations=2)
