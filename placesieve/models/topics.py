@@ -66,8 +66,9 @@ def weekly_topics(corpus: DataFrame, country: Country = INDIA, topics: int = 15,
     with cached(with_content_terms(different_texts)) as texts:
         mixtures, descriptions = _with_mixtures(texts, topics, iterations)
         share = F.sum(F.col("weight") * F.col("rows")) / F.sum("rows")
+        # No mixture is empty, but before a plain explode Spark would make sure of that by inferring each twice more.
         return materialize(
-            mixtures.select(F.posexplode("mixture").alias("position", "weight"), "uses")
+            mixtures.select(F.posexplode_outer("mixture").alias("position", "weight"), "uses")
             .withColumn("topic_id", F.when(F.col("weight").isNotNull(), F.col("position")))
             .select(F.inline("uses"), "topic_id", "weight")
             .groupBy(*group, "topic_id")

@@ -246,3 +246,10 @@ def test_texts_of_rare_terms_get_topics_and_texts_without_terms_are_counted(spar
     texts = [{"file_name": DAY_1, "full_text": text} for text in ("lone rarity", "unique", "the 19", "the 19", "7")]
     result = topics.weekly_topics(frame(spark, corpus_schema(), texts), topics=2, iterations=2)
     assert_rows(result.select("topic_id", "text_rows"), [(0, 2), (1, 2), (None, 3)])
+
+
+def test_each_mixture_of_topics_is_inferred_once(themed_corpus, monkeypatch, capsys):
+    monkeypatch.setattr(topics, "materialize", lambda rows: rows.explain())
+    topics.weekly_topics(themed_corpus, topics=2, iterations=1)
+    calling_models = [step for step in capsys.readouterr().out.splitlines() if "UDF(" in step]
+    assert calling_models and not any("Filter" in step for step in calling_models)
