@@ -1,10 +1,13 @@
 """Bringing posts together with the full posts ("payloads") that were fetched for them."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placesieve.functions.text import clean_text
 from placesieve.functions.values import flag
+from placesieve.operators.batch_join import DEALT_BY
 from placesieve.operators.dedup import POST_KEY, latest_payloads
 from placesieve.operators.joins import join_many_to_one, join_one_to_many
 from placesieve.workspace import materialize
@@ -20,18 +23,24 @@ def lookup_payloads(payloads: DataFrame, requested: DataFrame) -> DataFrame:
     return join_many_to_one(payloads, requested.select(F.col("tweet_id").alias("id")), ["id"], "left_semi")
 
 
-def merge_payloads(posts: DataFrame, payloads: DataFrame, per_batch: bool = True) -> DataFrame:
+def merge_payloads(
+    posts: DataFrame,
+    payloads: DataFrame,
+    per_batch: bool = True,
+    join: Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame] = join_one_to_many,
+) -> DataFrame:
     """Left-join deduplicated posts to their payloads: a row per payload, or one with nulls if there is none.
 
     With ``per_batch`` a post meets only what was fetched for its own batch; without, any payload of its id.
-    Columns both sides have end in ``_x`` for the post and ``_y`` for the payload.
+    Columns both sides have end in ``_x`` for the post and ``_y`` for the payload. Tables that were dealt out by
+    batch take :func:`placesieve.operators.batch_join.join_dealt` as their ``join``.
     """
     keys = POST_KEY if per_batch else ["tweet_id"]
     posts = posts.drop("seq")
     fetched = keyed_like_posts(payloads).drop("seq", *(set(POST_KEY) - set(keys)))
-    shared = (set(posts.columns) & set(fetched.columns)) - set(keys)
+    shared = (set(posts.columns) & set(fetched.columns)) - {*keys, *DEALT_BY}
     posts = posts.withColumnsRenamed({name: f"{name}_x" for name in shared})
-    return join_one_to_many(posts, fetched.withColumnsRenamed({name: f"{name}_y" for name in shared}), keys)
+    return join(posts, fetched.withColumnsRenamed({name: f"{name}_y" for name in shared}), keys)
 
 
 def withdrawn_ids(payloads: DataFrame) -> DataFrame:

@@ -14,6 +14,9 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from placesieve.country import Country
+from placesieve.functions.locations import mentions_country
+from placesieve.operators.batch_join import deal_by_batch, join_dealt
 from placesieve.operators.batches import (
     batch_sizes,
     batch_table,
@@ -23,9 +26,9 @@ from placesieve.operators.batches import (
     rows_per_batch,
 )
 from placesieve.operators.corpus import corpus_from_merged
-from placesieve.operators.dedup import first_in_batch
+from placesieve.operators.dedup import POST_KEY, first_in_batch
 from placesieve.operators.payloads import keyed_like_posts, merge_payloads
-from placesieve.operators.refine import blank_unmatched, flatten_and_flag, keep_matching
+from placesieve.operators.refine import blank_unmatched, flag_country, flatten_and_flag, keep_matching
 from placesieve.operators.summary import count_authors, count_posts, count_texts
 from placesieve.session import MANY_FILES, default_settings
 from placesieve.sinks.outputs import Outputs
@@ -63,6 +66,21 @@ class RunReport:
         return self
 
 
+def _first_copies(posts: DataFrame, country: Country) -> DataFrame:
+    """The deduplicated posts. Of those that don't match and are only counted, nothing is left but the batch."""
+    kept = first_in_batch(blank_unmatched(posts, country)).drop("seq")
+    return kept.withColumn("tweet_id", F.when(mentions_country(country) == 1, F.col("tweet_id")))
+
+
+def _merged_rows(matching: DataFrame, payloads: DataFrame, country: Country, per_batch: bool) -> DataFrame:
+    """The flat, flagged posts with their payloads. With ``per_batch`` they lie together by batch after one shuffle."""
+    if not per_batch:
+        return merge_payloads(flatten_and_flag(matching, country), payloads, per_batch)
+    # Flattening doubles the size of a post, so it comes after the shuffle.
+    matching, payloads = deal_by_batch(matching, payloads, POST_KEY)
+    return merge_payloads(flatten_and_flag(matching, country), payloads, join=join_dealt)
+
+
 @contextmanager
 def written_batches(
     posts: DataFrame, payloads: DataFrame, outputs: Outputs, batches: Iterable[str], per_batch: bool = True
@@ -77,14 +95,16 @@ def written_batches(
     payloads = in_batches(payloads, batches) if per_batch else payloads
     payloads = outputs.without_withdrawn_text(keyed_like_posts(payloads))
     with scratch_tables(spark) as store:
-        kept = flatten_and_flag(store(first_in_batch(blank_unmatched(in_batches(posts, batches), country))), country)
-        matching = keep_matching(kept, country)
+        kept = store(_first_copies(in_batches(posts, batches), country))
+        flagged = flag_country(kept, country)
+        matching = keep_matching(flagged, country).select(*kept.columns)
 
         def write_ids() -> None:
             outputs.ids.rewrite(batches, matching.select("file_name", "tweet_id"))
 
         def write_texts() -> DataFrame:
-            outputs.merged.rewrite(batches, merge_payloads(matching, payloads, per_batch))
+            rows = _merged_rows(matching, payloads, country, per_batch)
+            outputs.merged.rewrite(batches, rows, rebalance=not per_batch)
             stored = in_batches(outputs.merged.read(outputs.corpus.schema), batches)
             outputs.corpus.rewrite(batches, corpus_from_merged(stored, country), rebalance=False)
             return stored
@@ -92,7 +112,7 @@ def written_batches(
         with default_settings(spark, MANY_FILES):
             _, merged = side_by_side(spark, write_ids, write_texts)
         corpus = in_batches(outputs.corpus.read(), batches)
-        counts = count_posts(kept, country), count_texts(merged, country), count_authors(corpus, country)
+        counts = count_posts(flagged, country), count_texts(merged, country), count_authors(corpus, country)
         yield counts_for_batches(batch_table(spark, batches), *counts)
 
 

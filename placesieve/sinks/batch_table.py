@@ -65,7 +65,7 @@ class BatchTable:
         """Store the batches that have rows, in place of what they held. A batch without rows gets no file.
 
         Rebalancing gives a small batch one file and splits a large one over as many tasks as it needs. Rows that
-        come straight from another batch table lie that way already, and can do without the shuffle.
+        come straight from another batch table or a join by batch lie that way already, and can do without the shuffle.
         """
         encoded = rows.withColumns({f.name: F.to_json(f.name) for f in rows.schema if self._as_json(f)})
         self._write(encoded.hint("rebalance", "file_name") if rebalance else encoded, self.file_format.options)
