@@ -38,8 +38,11 @@ class AtomicTable:
         stored = storage.read_partitions(self.spark, self.path, sides, schemas.record(self.schema, side=schemas.INT))
         return stored.select(*self.schema.names)
 
-    def replace(self, values: Collection[str], rows: DataFrame, version: int = 0) -> None:
-        """Make ``rows``, which may come from the table itself, the whole content of the partitions ``values``."""
+    def replace(self, values: Collection[str], rows: DataFrame, version: int = 0, rebalance: bool = True) -> None:
+        """Make ``rows``, which may come from the table itself, the whole content of the partitions ``values``.
+
+        Rows that lie together by partition already can do without the shuffle of ``rebalance``.
+        """
         number, live = self._manifest()
         spare = {value: 1 - live[value]["side"] if value in live else 0 for value in values}
         leftovers = self._files(spare)
@@ -48,8 +51,9 @@ class AtomicTable:
             *(F.when(name.isin([value for value in spare if spare[value] == side]), side) for side in (0, 1)),
             F.raise_error(F.concat_ws(" ", F.lit("a row lies outside the partitions to replace:"), name)),
         )
-        sided = rows.select(*self.schema.names, side.alias("side")).hint("rebalance", self.column)
-        storage.replacing(sided, self.column, "side").parquet(self.path)
+        sided = rows.select(*self.schema.names, side.alias("side"))
+        sided = sided.hint("rebalance", self.column) if rebalance else sided
+        storage.replacing(sided, self.column, "side").parquet(self.path, compression="zstd")
         # Every write gives its files new names, so a side that still has its old ones got no rows.
         written = [value for value, files in self._files(spare).items() if files != leftovers[value]]
         others = {value: entry for value, entry in live.items() if value not in spare}

@@ -8,8 +8,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from placesieve import schemas
+from placesieve.functions.values import or_zero
 from placesieve.sinks.atomic_table import AtomicTable
 
+# The most 64-bit words in the bitmap of changed keys, which every executor gets.
+_BITMAP_WORDS = 1 << 20
+
+
+def _split_by_keys(rows: DataFrame, changes: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Without shuffling ``rows``, those whose ``key`` may occur in ``changes`` and those whose key surely doesn't.
+
+    Each changed key sets one bit of a bitmap of bounded size. The fuller it is, the more rows join the first part.
+    """
+    digest = F.xxhash64(F.col(key).cast("long"))
+    word = F.pmod(F.shiftright(digest, 6), F.lit(_BITMAP_WORDS)).alias("_word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(digest, F.lit(64)).cast("int"))
+    bitmap = changes.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
+    marked = rows.select("*", word).join(F.broadcast(bitmap), "_word", "left")
+    is_set = or_zero("_bits").bitwiseAND(bit) != 0
+    return marked.where(is_set).select(*rows.columns), marked.where(~is_set).select(*rows.columns)
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -31,15 +49,26 @@ class KeyedTable:
 
     def write(self, rows: DataFrame) -> None:
         """Store ``rows`` as the whole content of the id ranges they fall in."""
-        self.merge(rows, lambda _, new: new)
+        if touched := self._touched_ranges(rows):
+            self._ranges.replace(touched, self._with_range(rows))
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Rewrite the id ranges that ``changes`` touch as ``combine(their stored rows, changes)``."""
+        """Rewrite the id ranges that ``changes`` touch as ``combine(their stored rows, changes)``.
+
+        ``combine`` must treat each key by itself and leave a row without changes as it is. Most such rows don't
+        reach it: they are copied from file to file, so what is shuffled follows the changes and not the table.
+        """
+        if touched := self._touched_ranges(changes):
+            concerned, others = _split_by_keys(self._ranges.read(touched), changes, self.key)
+            combined = self._with_range(combine(concerned.drop("id_range"), changes)).hint("rebalance", "id_range")
+            self._ranges.replace(touched, combined.unionByName(others), rebalance=False)
+
+    def _touched_ranges(self, rows: DataFrame) -> set[str]:
         # Shifting a 64-bit id leaves at most 2 ** (64 - range_bits) different values to collect.
-        touched = {row.id_range for row in changes.select(self._id_range()).distinct().collect()}
-        if touched:
-            combined = combine(self._ranges.read(touched).drop("id_range"), changes)
-            self._ranges.replace(touched, combined.select(*self.schema.names, self._id_range()))
+        return {row.id_range for row in rows.select(self._id_range()).distinct().collect()}
+
+    def _with_range(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.schema.names, self._id_range())
 
     def _id_range(self) -> Column:
         return F.coalesce(F.shiftright(self.key, self.range_bits).cast("string"), F.lit("none")).alias("id_range")

@@ -5,6 +5,7 @@ import pytest
 from placesieve import schemas, storage
 from placesieve.functions.dates import UPDATE_BATCH
 from placesieve.plans import stores
+from placesieve.sinks import keyed_table
 from placesieve.sinks.atomic_table import AtomicTable
 from tests.support import DAY_1, DAY_2, assert_rows, files_below, frame, payload, post
 
@@ -25,6 +26,30 @@ def test_loads_may_come_in_any_order_and_twice(spark, tmp_path):
     assert far_files and far_files.items() < files_below(store.path).items()
 
 
+def test_a_merge_combines_only_the_stored_rows_that_may_change(spark, tmp_path):
+    def replace_rows(stored, changes):
+        assert_rows(stored, [(7, "old")])
+        return changes
+
+    rows = spark.range(500).selectExpr("id", "'old' AS text")
+    store = keyed_table.KeyedTable(spark, str(tmp_path), rows.schema, "id")
+    store.write(rows)
+    store.merge(spark.createDataFrame([(7, "new"), (500, "new")], rows.schema), replace_rows)
+    assert_rows(store.read(), [(number, "new" if number in (7, 500) else "old") for number in range(501)])
+    store.write(rows.where("id = 3"))
+    assert_rows(store.read(), [(3, "old")])
+
+
+def test_a_load_that_crowds_the_bitmap_of_keys_loses_and_doubles_nothing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "_BITMAP_WORDS", 1)
+    known, refetched = [None, *range(-100, 100)], [None, *range(-100, 100, 4)]
+    store = stores.payload_store(spark, str(tmp_path))
+    for ids, time in [(known, MARCH), (refetched, APRIL)]:
+        stores.upsert_payloads(store, frame(spark, schemas.PAYLOADS, [payload(DAY_1, n, "text", time) for n in ids]))
+    current = store.read().select("id", "fetched_at", "first_fetched_at")
+    assert_rows(current, [(number, APRIL if number in refetched else MARCH, MARCH) for number in known])
+
+
 def test_corrections_replace_whole_locations_and_can_be_applied_twice(spark, tmp_path):
     old, new = {"country_code": "in", "city": "Old"}, {"state": "New"}
     known = [post(number, DAY_1, number, geo=old, place=old) for number in (1, 2, 3)]
