@@ -31,7 +31,7 @@ _CSV_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
-PARQUET = FileFormat("parquet")
+PARQUET = FileFormat("parquet", {"compression": "zstd"})
 CSV = FileFormat("csv", _CSV_OPTIONS)
 MULTI_LINE_CSV = FileFormat("csv", _CSV_OPTIONS | {"multiLine": "true"})
 PLAIN_LIST = FileFormat("csv", {"extension": "txt"})

@@ -44,7 +44,7 @@ def test_empty_tables(spark):
         assert_rows(join_dealt(*deal_by_batch(one.limit(left), many.limit(right), POST_KEY), POST_KEY), expected)
 
 
-@pytest.mark.parametrize("query", [queries.backfill_late_payloads])
+@pytest.mark.parametrize("query", [queries.backfill_late_payloads, queries.curate_restart_after_stop])
 def test_each_merge_shuffles_posts_and_texts_once_and_no_flat_location(spark, awkward_dir, query, monkeypatch, capsys):
     shuffled, save = [], DataFrameWriter.save
 

@@ -2,6 +2,7 @@ import csv
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from placesieve import schemas
@@ -39,6 +40,12 @@ def test_merged_csv_keeps_line_breaks_times_and_nested_values(spark, outputs):
     assert_rows(outputs.export_merged_csv(merged).read(), merged.collect())
 
 
+def test_merged_tables_are_compressed_with_zstd(spark, outputs):
+    outputs.merged.replace(corpus_rows(spark, (DAY_1, 1, "a", 1)))
+    (file,) = files_below(outputs.merged.path)
+    assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
+
+
 def test_an_existing_id_list_stays_as_it_is(spark, outputs):
     outputs.ids.add_missing(corpus_rows(spark, (DAY_1, 1)).select("file_name", "tweet_id"))
     outputs.ids.add_missing(corpus_rows(spark, (DAY_1, 2), (DAY_2, 3)).select("file_name", "tweet_id"))
