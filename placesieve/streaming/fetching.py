stream_join_payloads: pair each delivery in one join

Symptom: Every delivery read its own rows and the log of earlier arrivals again and again, and shuffled old texts that no new post could meet.
Evidence: On 0.09 GB the query read 18,033,744 rows in 58 scans and 77 stages. The cached union of two joins was missed when the outcomes were written, so both joins ran twice, and each side's scan read both kinds of rows.
Fix: Pair old and new rows in one join whose cached result serves both writes. Each side reads only its own files of the delivery and the logged batches in which the other side has new rows; closing starts from the waiting list instead of the whole log.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1474 -> 1280 s, shuffle 4.38 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 5.98 -> 4.34 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 4447 -> 3381 s, shuffle 26.03 -> 10.80 GB, spill 0.00 -> 0.00 GB, read 35.14 -> 25.17 GB, longest task 23 -> 17 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1430 -> 1237 s, shuffle 4.37 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 5.98 -> 4.31 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -1,14 +1,15 @@
 """Feeding the fetcher, and watching whether it keeps up."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from placesieve.country import INDIA, Country
 from placesieve.functions.dates import epoch_micros
-from placesieve.operators.batches import union_batches
+from placesieve.operators.batches import batch_table, union_batches
 from placesieve.operators.dedup import POST_KEY
 from placesieve.operators.joins import join_many_to_one
 from placesieve.operators.payloads import keyed_like_posts
@@ -74,43 +75,74 @@ class FetchDeadlineStream(StreamJob):
         self._clock: int | None = None
 
     def apply(self, delivery: DataFrame, epoch: int) -> None:
-        new = self._receive(delivery, epoch)
+        # Posts and payloads land in different files, so the stored mark lets a scan of one kind skip the other's.
+        new = self._receive(self._marked(delivery), epoch)
+        posted, fetched = self._batches(new)
+        clock = self._advance_clock(fetched)
         self._log.put(new, F.col("file_name"), epoch)
         new_posts, new_payloads = self._split(new)
-        old_posts, old_payloads = self._split(self._log.before(epoch, new, F.col("file_name")))
-        pairs = self._pairs(new_posts, old_payloads.union(new_payloads)).union(self._pairs(old_posts, new_payloads))
-        with cached(pairs):
+        old_posts, _ = self._split(self._logged_before(epoch, fetched))
+        _, old_payloads = self._split(self._logged_before(epoch, posted))
+        first_fetch = min((batch.first_fetch for batch in fetched), default=None)
+        open_posts = old_posts.where(epoch_micros(self._due) >= first_fetch)
+        with cached(self._pairs(open_posts, new_posts, old_payloads, new_payloads)) as pairs:
             waiting = self._waiting.put(
                 union_batches(self._waiting.at(epoch - 1).where("NOT overdue"), new_posts)
                 .join(pairs.select(*POST_KEY).distinct(), POST_KEY, "left_anti")
-                .withColumn("overdue", F.coalesce(epoch_micros(self._due) < self._advance_clock(new), F.lit(False))),
+                .withColumn("overdue", F.coalesce(epoch_micros(self._due) < clock, F.lit(False))),
                 epoch,
             )
             self._outcomes.put(pairs.unionByName(self._as_overdue(waiting.where("overdue"))), epoch)
 
     def close(self) -> None:
         """Once both streams have ended for good, append every post that has no outcome yet as overdue."""
-        posts, _ = self._split(self._log.read())
+        posts = self._waiting.latest().where("NOT overdue")
+        # An epoch that settles every post stores no waiting list, so the latest one may be out of date.
         settled = self._outcomes.apart_from(_CLOSING_EPOCH).select(*POST_KEY).distinct()
         self._outcomes.put(self._as_overdue(posts.join(settled, POST_KEY, "left_anti")), _CLOSING_EPOCH)
 
     def read(self) -> DataFrame:
         return self._outcomes.read().drop("epoch")
 
+    @staticmethod
+    def _marked(arrivals: DataFrame) -> DataFrame:
+        return arrivals.withColumn("is_post", F.col("fetched_at").isNull())
+
     @staticmethod
     def _split(arrivals: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The posts and the payloads among logged rows."""
-        is_post = F.col("fetched_at").isNull()
+        """The posts and the payloads among marked rows."""
+        is_post = F.col("is_post")
         return arrivals.where(is_post).select(*_POST.names), arrivals.where(~is_post).select(*_PAYLOAD_COLUMNS)
 
-    def _pairs(self, posts: DataFrame, payloads: DataFrame) -> DataFrame:
+    @staticmethod
+    def _batches(new: DataFrame) -> tuple[list[Row], list[Row]]:
+        """The batches that got posts, and those that got payloads, with their ``first_fetch`` and ``last_fetch``."""
+        first, last = epoch_micros(F.min("fetched_at")), epoch_micros(F.max("fetched_at"))
+        found = new.groupBy("file_name", "is_post").agg(first.alias("first_fetch"), last.alias("last_fetch")).collect()
+        return [batch for batch in found if batch.is_post], [batch for batch in found if not batch.is_post]
+
+    def _logged_before(self, epoch: int, batches: Sequence[Row]) -> DataFrame:
+        names = batch_table(self.spark, {batch.file_name for batch in batches} - {None})
+        return self._marked(self._log.before(epoch, names, F.col("file_name")))
+
+    def _pairs(
+        self, old_posts: DataFrame, new_posts: DataFrame, old_payloads: DataFrame, new_payloads: DataFrame
+    ) -> DataFrame:
+        """The pairs within the deadline of which the post, the payload or both are new."""
+
+        def stacked(old: DataFrame, new: DataFrame, is_new: str) -> DataFrame:
+            return old.withColumn(is_new, F.lit(False)).union(new.withColumn(is_new, F.lit(True)))
+
+        posts, payloads = stacked(old_posts, new_posts, "new_post"), stacked(old_payloads, new_payloads, "new_payload")
         in_time = F.col("fetched_at").between(F.col("created_at"), self._due)
-        return join_many_to_one(payloads, posts, POST_KEY).where(in_time).withColumn("status", F.lit("fetched"))
+        pairs = join_many_to_one(payloads, posts, POST_KEY).where(in_time).where("new_post OR new_payload")
+        return pairs.withColumn("status", F.lit("fetched")).select(*_OUTCOME.names)
 
-    def _advance_clock(self, new: DataFrame) -> int | None:
+    def _advance_clock(self, fetched: Sequence[Row]) -> int | None:
         """The time of the latest fetch so far. Only after a restart is the whole log needed to find it."""
-        arrivals = self._log.read() if self._clock is None else new
-        self._clock = arrivals.agg(F.greatest(epoch_micros(F.max("fetched_at")), F.lit(self._clock))).first()[0]
+        if self._clock is None:
+            self._clock = self._log.read().agg(epoch_micros(F.max("fetched_at"))).first()[0]
+        self._clock = max({self._clock, *(batch.last_fetch for batch in fetched)} - {None}, default=None)
         return self._clock
 
     @staticmethod

@@ -1,8 +1,9 @@
 """Building small tables and comparing results."""
 
 import io
+import uuid
 import zipfile
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -97,6 +98,20 @@ def files_below(folder: str | Path) -> dict[str, int]:
     return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("part-*")}
 
 
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the tasks of an action read from files, by Spark's own task metrics."""
+    context, tracker, tag = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker(), uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    context.listenerBus().waitUntilEmpty()
+    jobs = [tracker.getJobInfo(job) for job in context.statusTracker().getJobIdsForTag(tag)]
+    stages = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 @contextmanager
 def sql_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in settings}

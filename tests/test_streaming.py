@@ -2,12 +2,14 @@
 
 from collections import defaultdict
 from datetime import datetime, timedelta
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from placesieve import schemas
 from placesieve.definitions import sql_definition
 from placesieve.functions.dates import epoch_micros
 from placesieve.sources.tables import Tables
@@ -19,7 +21,19 @@ from placesieve.streaming.fetching import FetchDeadlineStream, FetchQueueStream
 from placesieve.streaming.ingest import ArchiveStream
 from placesieve.streaming.monitoring import CountryWindowStream, SessionStream
 from tests import by_hand
-from tests.support import DAY_1, DAY_2, assert_rows, files_below, payload, post, run_sql, write_tables, zipped
+from tests.support import (
+    DAY_1,
+    DAY_2,
+    assert_rows,
+    files_below,
+    frame,
+    payload,
+    post,
+    rows_read,
+    run_sql,
+    write_tables,
+    zipped,
+)
 
 
 def stop_after_writing(job):
@@ -132,6 +146,46 @@ def test_the_deadline_includes_exactly_seventy_two_hours(spark, tmp_path):
     assert_rows(outcomes, enumerate(["overdue", "fetched", "fetched", "overdue"]))
 
 
+def test_a_delivery_is_paired_once_and_closing_reads_no_log(spark, tmp_path):
+    def delivery(batch):
+        at = F.lit("2020-02-01").cast("timestamp_ntz")
+        keys = spark.range(1000, numPartitions=1).select(F.lit(batch).alias("file_name"), F.col("id").alias("tweet_id"))
+        fetches = keys.withColumns({"fetched_at": at, "full_text": F.lit("text")}).repartition(2)
+        return keys.withColumn("created_at", at).unionByName(fetches, allowMissingColumns=True)
+
+    job = FetchDeadlineStream(frame(spark, schemas.POSTS, []), frame(spark, schemas.PAYLOADS, []), str(tmp_path))
+    for epoch, batch in enumerate([DAY_1, DAY_2]):
+        # All 2,000 rows are received, counted by batch, logged and paired; the posts are read once more to wait.
+        assert 2000 <= rows_read(spark, partial(job.apply, delivery(batch), epoch)) < 4 * 2000 + 1000 + 100
+    assert rows_read(spark, job.close) <= 2000
+    assert_rows(job.read().groupBy("status").count(), [("fetched", 2000)])
+
+
+@pytest.mark.parametrize("odd", [False, True], ids=["none left waiting", "odd rows"])
+def test_posts_and_payloads_of_different_deliveries_are_paired_once(spark, tmp_path, odd):
+    at, due, hour = datetime(2020, 2, 1), datetime(2020, 2, 4), timedelta(hours=1)
+    posts = [[post(1, DAY_1, 1, created_at=at), post(2, DAY_1, 2, created_at=at)], [post(9, DAY_1, 3, created_at=at)]]
+    posts[1] += [post(10, DAY_2, 4, created_at=at), post(11, DAY_1, 1, created_at=due)]
+    fetches = [[payload(DAY_1, 1, "a", at), payload(DAY_2, 4, None, at)], [payload(DAY_1, 2, "", due)] * 2]
+    fetches[1] += [payload(DAY_1, 3, "b", due), payload(DAY_1, 1, "too late", due + hour)]
+    pairs = [(DAY_1, 1, at, at, "a"), (DAY_2, 4, at, at, None), (DAY_1, 3, at, due, "b")]
+    expected = [(*pair, "fetched") for pair in pairs + [(DAY_1, 2, at, due, "")] * 2]
+    if odd:
+        posts[0] += [post(3, None, 5, created_at=at), post(4, DAY_1, None, created_at=at), post(5, DAY_1, 6)]
+        posts[0] += [post(6, DAY_1, 7, created_at=at), post(7, DAY_1, 8, created_at=due)]
+        fetches[1] += [payload(None, 5, "c", due), payload(DAY_1, None, "d", due), payload(DAY_1, 1, "e", None)]
+        expected += [(DAY_1, 7, at, None, None, "overdue"), (DAY_1, 8, due, None, None, "overdue")]
+    feeds = {f"{tmp_path}/posts": (schemas.POSTS, posts), f"{tmp_path}/payloads": (schemas.PAYLOADS, fetches)}
+    for number in range(2):
+        for folder, (schema, rows) in feeds.items():
+            frame(spark, schema, rows[number]).write.parquet(f"{folder}/{number}")
+        streams = [landing_tables(spark, folder, schema) for folder, (schema, _) in feeds.items()]
+        job = FetchDeadlineStream(*streams, f"{tmp_path}/out")
+        job.catch_up()
+    job.close()
+    assert_rows(job.read(), expected)
+
+
 def test_rows_that_are_sent_twice_count_once(spark, awkward_dir, tmp_path):
     posts, landing = Tables(spark, awkward_dir).posts(), tmp_path / "landing"
     landing.mkdir()
