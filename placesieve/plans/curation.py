@@ -30,7 +30,7 @@ from placesieve.operators.dedup import POST_KEY, first_in_batch
 from placesieve.operators.payloads import keyed_like_posts, merge_payloads
 from placesieve.operators.refine import blank_unmatched, flag_country, flatten_and_flag, keep_matching
 from placesieve.operators.summary import count_authors, count_posts, count_texts
-from placesieve.session import MANY_FILES, default_settings
+from placesieve.session import MANY_FILES, default_settings, unsorted_writes
 from placesieve.sinks.outputs import Outputs
 from placesieve.workspace import scratch_tables, side_by_side
 
@@ -95,8 +95,10 @@ def written_batches(
     payloads = in_batches(payloads, batches) if per_batch else payloads
     payloads = outputs.without_withdrawn_text(keyed_like_posts(payloads))
     with scratch_tables(spark) as store:
-        kept = store(_first_copies(in_batches(posts, batches), country))
-        flagged = flag_country(kept, country)
+        kept = _first_copies(in_batches(posts, batches), country)
+        # Most posts don't match. In a folder of their own, they are read only to be counted.
+        with unsorted_writes(spark, folders=2):
+            flagged = store(flag_country(kept, country), partitionBy=country.mention_flag)
         matching = keep_matching(flagged, country).select(*kept.columns)
 
         def write_ids() -> None:
@@ -139,8 +141,8 @@ def curate(
     A batch without posts stays pending. The outputs of finished batches are not touched. Batches are committed in
     groups of about ``commit_rows`` posts.
     """
-    delivered = batch_sizes(posts if batches is None else in_batches(posts, batches), F.lit(1))
     done = outputs.summary.finished_batches().union(skip)
+    delivered = batch_sizes(posts if batches is None else in_batches(posts, set(batches) - done), F.lit(1))
     plan = RunReport.plan(delivered if batches is None else batches, done, delivered)
     run_no = outputs.summary.begin_run()
     for group in in_groups(plan.processed, delivered, commit_rows):

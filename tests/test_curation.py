@@ -16,7 +16,20 @@ from placesieve.plans.curation import RunReport, curate
 from placesieve.sinks.batch_table import BatchTable
 from placesieve.sinks.outputs import Outputs
 from placesieve.sinks.summary_table import SummaryTable
-from tests.support import DAY_1, DAY_2, DAY_3, DAY_4, assert_rows, files_below, frame, payload, post, write_tables
+from placesieve.sources.tables import Tables
+from tests.support import (
+    DAY_1,
+    DAY_2,
+    DAY_3,
+    DAY_4,
+    assert_rows,
+    files_below,
+    frame,
+    payload,
+    post,
+    rows_read,
+    write_tables,
+)
 
 POSTS = [
     post(1, DAY_1, 1, "in", ["in", "us"]),
@@ -127,6 +140,32 @@ def test_a_stopped_run_is_repaired_even_if_its_input_was_wrong(spark, posts, pay
     assert_complete(outputs)
 
 
+def test_posts_that_are_only_counted_are_read_back_once_and_finished_batches_not_at_all(spark, outputs, tmp_path):
+    elsewhere = [post(number, DAY_1, number, mentions=["us"]) for number in range(100, 5100)]
+    tables = Tables(spark, write_tables(tmp_path, posts=POSTS + elsewhere, payloads=PAYLOADS))
+
+    def run():
+        curate(tables.posts(), tables.payloads(), outputs, [DAY_1, DAY_2, DAY_3])
+
+    # They are read to size the batches, to be deduplicated and to be counted.
+    assert rows_read(spark, run) // len(elsewhere) == 3
+    assert rows_read(spark, run) == len(SUMMARY)
+    assert_rows(outputs.corpus.read(), CORPUS)
+
+
+@pytest.mark.parametrize(
+    ("mentions", "counts"),
+    [(["in"], (3, 3, 0, 3, 1, 0, 2)), (None, (3, 0, 3, 0, 0, 0, 0))],
+    ids=["all posts match", "none does"],
+)
+def test_null_keys_missing_texts_and_repeats_are_counted(spark, outputs, mentions, counts):
+    keys = [(DAY_1, 1), (DAY_1, 1), (DAY_1, 2), (DAY_1, None), (DAY_1, None), (None, 1)]
+    posts = frame(spark, schemas.POSTS, [post(seq, *key, mentions=mentions) for seq, key in enumerate(keys)])
+    fetches = [payload(*key, "text") for key in keys if key[1] != 2] + [payload(DAY_1, 2, None), payload(DAY_1, 2, "")]
+    curate(posts, frame(spark, schemas.PAYLOADS, fetches), outputs, [DAY_1, DAY_2])
+    assert_rows(outputs.summary.read().drop("run_no"), [(DAY_1, *counts)])
+
+
 def test_recleaning_rebuilds_the_same_corpus(posts, payloads, outputs):
     curate(posts, payloads, outputs)
     outputs.corpus.rewrite([DAY_1, DAY_2], outputs.corpus.read().limit(0))

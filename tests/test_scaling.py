@@ -17,6 +17,7 @@ from placesieve.operators.joins import join_many_to_one
 from placesieve.operators.pairs import pairs_in_lists
 from placesieve.operators.payloads import merge_payloads
 from placesieve.plans.curation import curate
+from placesieve.session import unsorted_writes
 from placesieve.sinks.outputs import Outputs
 from placesieve.sources import queries as sources
 from placesieve.sources.archives import parse_archives
@@ -119,6 +120,15 @@ def test_a_run_deduplicates_once_cleans_once_and_caches_nothing(spark, awkward_d
     assert not any("Exchange" in plan for plan in plans if "https?://" in plan), "the corpus needs no shuffle"
 
 
+@pytest.mark.parametrize(("chosen", "limit"), [({}, "3"), ({"spark.sql.optimizer.plannedWrite.enabled": "true"}, "0")])
+def test_only_unplanned_writes_go_without_their_sort(spark, chosen, limit):
+    with sql_settings(spark, chosen):
+        settings = spark.conf.getAll
+        with unsorted_writes(spark, folders=2):
+            assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == limit
+        assert spark.conf.getAll == settings
+
+
 def test_an_archive_is_inflated_once(spark, awkward_dir, plan_of):
     parsed = parse_archives(Tables(spark, awkward_dir).post_archives()).select("tweet_id")
     parsed.collect()
