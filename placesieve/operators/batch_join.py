@@ -2,16 +2,20 @@
 
 import json
 import math
+from collections import Counter
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placesieve.operators.batches import batch_sizes
+from placesieve.operators.batches import batch_sizes, in_batches
 
 # A task's share of both tables: enough rows to be worth a file, and few enough to be sorted in memory.
 _FEWEST_ROWS, _MOST_ROWS = 1_000, 250_000
 
+# A batch's keys are counted in so many buckets. No key has more rows than its bucket.
+_BUCKETS = 64
+
 # The columns that tell where a row of either table was dealt.
 DEALT_BY = ("_part", "_task")
 
@@ -26,20 +30,34 @@ def _tasks_of_batches(sizes: Mapping[str, int], share: int) -> dict[str, list[in
     return tasks
 
 
+def _count_batches(one: DataFrame, many: DataFrame, keys: Sequence[str]) -> tuple[Counter, Counter]:
+    """For each batch, its rows in both tables, and the most rows that any of its keys can have in ``many``."""
+    bucketed = many.select("file_name", F.pmod(F.hash(*keys), _BUCKETS).alias("bucket"))
+    both = bucketed.unionByName(one.select("file_name"), allowMissingColumns=True).dropna(subset="file_name")
+    sizes, key_bounds = Counter(), Counter()
+    for (batch, bucket), rows in batch_sizes(both, F.lit(1), "bucket").items():
+        sizes[batch] += rows
+        if bucket is not None:
+            key_bounds[batch] = max(key_bounds[batch], rows)
+    return sizes, key_bounds
+
+
 def deal_by_batch(one: DataFrame, many: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Lay out a table with one row per key and one that may have hot keys for :func:`join_dealt`.
 
     ``keys`` include ``file_name``. The batches are counted at once; a small one then stays in one task and a large
     one is spread by key over as many as it needs. A key with more than a task's share of ``many`` is cut into parts
-    by input split, and each part gets a copy of its row of ``one``. There are fewer such keys than tasks.
+    by input split, and each part gets a copy of its row of ``one``. There are fewer such keys than tasks, and
+    only the batches whose counts leave room for one are searched for them.
     """
     spark = one.sparkSession
-    sizes = batch_sizes(one.select("file_name").union(many.select("file_name")).dropna(), F.lit(1))
+    sizes, key_bounds = _count_batches(one, many, keys)
     total = sum(sizes.values())
     share = min(max(total // spark.sparkContext.defaultParallelism + 1, _FEWEST_ROWS), _MOST_ROWS)
     tasks = F.from_json(F.lit(json.dumps(_tasks_of_batches(sizes, share))), "map<string, array<int>>")
     layout = spark.range(1, numPartitions=1).select(F.explode(tasks).alias("file_name", "_tasks"))
-    hot = many.groupBy(*keys).agg(F.ceil(F.count("*") / share).alias("_parts")).where(F.col("_parts") > 1)
+    crowded = in_batches(many, [batch for batch, rows in key_bounds.items() if rows > share])
+    hot = crowded.groupBy(*keys).agg(F.ceil(F.count("*") / share).alias("_parts")).where(F.col("_parts") > 1)
     parts = F.coalesce("_parts", F.lit(1))
 
     def dealt(rows: DataFrame, part: Column, *extra: str) -> DataFrame:

@@ -53,9 +53,10 @@ def batch_names(rows: DataFrame) -> set[str]:
     return {row.file_name for row in rows.select("file_name").distinct().collect()}
 
 
-def batch_sizes(rows: DataFrame, size: Column) -> dict[str, int]:
-    """The sum of ``size`` over the rows of each batch that has any."""
-    return dict(rows.groupBy("file_name").agg(or_zero(F.sum(size))).collect())
+def batch_sizes(rows: DataFrame, size: Column, *split_by: str) -> dict:
+    """The sum of ``size`` over the rows of each batch that has any, or of each tuple of batch and ``split_by``."""
+    sums = rows.groupBy("file_name", *split_by).agg(or_zero(F.sum(size))).collect()
+    return {row[:-1]: row[-1] for row in sums} if split_by else dict(sums)
 
 
 def in_groups(batches: Iterable[str], sizes: Mapping[str, int], limit: int) -> Iterator[list[str]]:

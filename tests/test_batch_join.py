@@ -10,7 +10,7 @@ from placesieve.operators import batch_join
 from placesieve.operators.batch_join import deal_by_batch, join_dealt
 from placesieve.operators.dedup import POST_KEY
 from placesieve.plans import queries
-from tests.support import assert_rows, assert_same_rows, sql_settings
+from tests.support import assert_rows, assert_same_rows, rows_read, sql_settings
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -37,6 +37,25 @@ def test_large_batches_and_hot_keys_are_spread_and_no_row_changes(spark, monkeyp
     assert max(map(tasks.count, set(tasks))) < 4500
 
 
+@pytest.mark.parametrize(("repeated", "repeats", "searched"), [(0, 1000, 0), (0, 1001, 1001), (None, 1001, 1001)])
+def test_only_a_batch_that_may_hold_a_hot_key_is_searched(spark, tmp_path, monkeypatch, repeated, repeats, searched):
+    monkeypatch.setattr(batch_join, "_MOST_ROWS", 1000)
+    keys = [(number, "large") for number in range(8000)] + [(repeated, "crowded")] * repeats + [(0, None)]
+    schema, path = "tweet_id long, file_name string", f"{tmp_path}/many"
+    spark.createDataFrame(keys, schema).withColumn("text", F.lit("x")).write.partitionBy("file_name").parquet(path)
+    one = spark.createDataFrame([(0, "large"), (repeated, "crowded"), (0, None), (0, "unfetched")], schema)
+    many, rows = spark.read.parquet(path), []
+
+    def join():
+        rows.extend(join_dealt(*deal_by_batch(one, many, POST_KEY), POST_KEY).collect())
+
+    with sql_settings(spark, NO_BROADCASTS | {"spark.sql.parquet.filterPushdown": "false"}):
+        read = rows_read(spark, join)
+    assert_same_rows(rows, one.join(many, POST_KEY, "left").collect())
+    # Every row is read once to be counted and once to be joined.
+    assert read == pytest.approx(2 * len(keys) + searched, abs=10)
+
+
 def test_empty_tables(spark):
     one = spark.createDataFrame([(1, "a")], POST_KEY)
     many = one.withColumn("text", F.lit("x"))
